@@ -1,5 +1,6 @@
 """The jobs of this package by name, and the plain SQL that states what they return."""
 
+import re
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
@@ -15,30 +16,21 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
 }
 
-_USES = "-- uses:"
-
 
 def has_definition(name: str) -> bool:
-    return name in _definitions()
+    return name in _sql_files()
 
 
 def definition(name: str) -> str:
     """A DuckDB query over the input tables that gives the same rows as the named job.
 
-    Definitions are written to be read, not to scale. Each lies in `<name>.sql` beside its job and
-    lists those that it builds on in a `-- uses:` line; these are put in front of it.
+    Definitions are written to be read, not to scale. Each lies in `<name>.sql` beside its job, and
+    `{{other}}` in it stands for another definition as a subquery.
     """
-    clauses = [f"{part} AS (\n{_definitions()[part]})" for part in _with_dependencies(name)]
-    return "WITH " + ",\n".join(clauses) + f"\nSELECT * FROM {name}"
-
-
-def _with_dependencies(name: str) -> list[str]:
-    lines = [line for line in _definitions()[name].splitlines() if line.startswith(_USES)]
-    used = [part.strip() for line in lines for part in line.removeprefix(_USES).split(",")]
-    return [*dict.fromkeys(deep for part in used for deep in _with_dependencies(part)), name]
+    text = _sql_files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", text)
 
 
 @cache
-def _definitions() -> dict[str, str]:
-    files = Path(__file__).parent.rglob("*.sql")
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+def _sql_files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
