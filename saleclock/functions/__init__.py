@@ -1,5 +1,7 @@
 """Column expressions. All are made of Spark built-ins and run inside the JVM."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """SQL expressions as columns, each called by its key."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def known(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def holds(condition: Column) -> Column:
     """The condition with two values only: unknown counts as false."""
     return F.coalesce(condition, F.lit(False))

@@ -31,5 +31,5 @@ def t_tails(statistic: ColumnOrName, df: ColumnOrName) -> Column:
 
 def _special(family: str, method: str, *arguments: Column) -> Column:
     call = F.reflect(F.lit(f"org.apache.commons.math3.special.{family}"), F.lit(method), *arguments)
-    known = reduce(and_, (argument.isNotNull() for argument in arguments))
-    return F.when(known, call.cast("double"))
+    defined = reduce(and_, (argument.isNotNull() for argument in arguments))
+    return F.when(defined, call.cast("double"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.functions.distributions import chi_square_tail
 
 
@@ -21,7 +22,7 @@ def crosstab(observations: DataFrame, table: Sequence[str]) -> DataFrame:
 
     cell = "struct(row_value, column_value)"
     return (
-        observations.dropna(subset=["row_value", "column_value"])
+        observations.where(known("row_value", "column_value"))
         .groupBy(*table, "row_value", "column_value")
         .count()
         .groupBy(*table)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.sources.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def histograms(
 
     Returns measure, bin_number (from 1, typed like the count), bin_count, bin_low, bin_high and n.
     """
-    counts = materialize(values.dropna(subset="value").groupBy("measure", "value").count())
+    counts = materialize(values.where(known("value")).groupBy("measure", "value").count())
     # In half steps, the range that is widened around a single value is whole as well.
     ranges = (
         counts.groupBy("measure")

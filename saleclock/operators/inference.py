@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.functions.distributions import chi_square_tail, f_tail, t_tails
 from saleclock.operators.quantiles import count_values, rank_values
 from saleclock.operators.reshape import each_of
@@ -23,7 +24,7 @@ def group_moments(rows: DataFrame, group: str, value: str) -> DataFrame:
     """
     constant = f"min({value}) = max({value})"
     return (
-        rows.dropna(subset=[group, value])
+        rows.where(known(group, value))
         .groupBy(F.col(group).alias("label"))
         .agg(
             F.expr("count(*) AS n"),
@@ -151,7 +152,7 @@ def kruskal_wallis_test(rows: DataFrame, group: str, value: str) -> DataFrame:
 def rank_correlation(rows: DataFrame, group: Sequence[str], x: str, y: str) -> DataFrame:
     """Spearman's `rho` of x and y over the `n` rows of each group that have both."""
     points = materialize(
-        rows.dropna(subset=[x, y])
+        rows.where(known(x, y))
         .groupBy(*group, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
         .agg(F.count("*").alias("weight"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleclock.errors import RepeatedKeyError
-from saleclock.functions import ColumnOrName
+from saleclock.functions import ColumnOrName, known
 from saleclock.operators.reshape import union_labelled
 
 
@@ -35,7 +35,7 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)
         .agg(F.sum("copies").alias("n"), F.count("*").alias("variants"))
-        .withColumn("complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key)))
+        .withColumn("complete", known(*key))
     )
     return per_key.selectExpr(
         "sum(n) AS total_rows",
@@ -49,7 +49,7 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The child's non-null keys that the parent lacks, with their `child_rows`."""
-    used = child.dropna(subset=key).groupBy(key).agg(F.count("*").alias("child_rows"))
+    used = child.where(known(key)).groupBy(key).agg(F.count("*").alias("child_rows"))
     return used.join(parent.select(key).distinct(), key, "left_anti")
 
 

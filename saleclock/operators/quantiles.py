@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.operators.windows import GroupSum, RunningSum, with_window_values
 
 # A block spans 1/4096 of its values' magnitude: about 100,000 blocks cover 0 to a trillion.
@@ -26,9 +27,8 @@ def count_values(
 
     `weight` names a column that says how many rows a row stands for.
     """
-    known = " AND ".join(f"{name} IS NOT NULL" for name in (*group, value))
     return (
-        rows.where(known)
+        rows.where(known(*group, value))
         .groupBy(*group, F.col(value).cast("double").alias("value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("frequency"))
     )

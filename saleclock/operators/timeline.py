@@ -1,33 +1,23 @@
 """The distinct events of each key in time order, even if one key holds much of the log.
 
-A first pass counts events per hash bucket of the key. The buckets are few, so it shuffles next to
-nothing and its result has a fixed size. Then the log is handled in two parts:
-
-* Ordinary keys are shuffled once, by key. Removing repeats, windows, joins on the key and
-  aggregates per key all reuse that partitioning.
-* Keys in an overfull bucket lose their repeats before any shuffle and are cut into slices of time:
-  weeks, or hours where a week is still too full, and so on. Window values are carried from slice to
-  slice, so the results are the same as without the cuts. One instant is never cut.
+Every event is shuffled once. Ordinary keys go by key; removing repeats, windows, joins on the key
+and aggregates per key then share that partitioning and a single sort. Heavy keys go by key and
+slice of time, and window values are carried from slice to slice, so the results are the same as
+without the cuts.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.functions.times import instant_at
-from saleclock.operators.reshape import each_of
+from saleclock.operators.reshape import shuffle_partitions, union_all
+from saleclock.operators.skew import Skew, measure_skew
 from saleclock.operators.windows import WindowValue, with_window_values
 
-SLICE_ROWS_SETTING = "spark.saleclock.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-
-BUCKETS = 65_536
-_SECOND = 1_000_000
-# In microseconds: a week, an hour, a minute, a second, a millisecond. Each divides the one before.
-SLICE_WIDTHS = (604_800 * _SECOND, 3_600 * _SECOND, 60 * _SECOND, _SECOND, 1_000)
-
 _SLICE = "_slice"
 
 
@@ -36,44 +26,48 @@ class Timeline:
     """Events laid out for work along each key. Steps return a new timeline; `rows` ends it."""
 
     key: str
-    order: Sequence[Column]
-    delivered_rows: int
-    """How many events came in, repeats included."""
-    end: Column
-    """The latest time of any event, as a constant; null if there is none."""
-    _ordinary: DataFrame
-    _sliced: DataFrame | None = None
-    _slices: DataFrame | None = None
+    order: tuple[str, ...]
+    skew: Skew
+    ordinary: DataFrame
+    sliced: DataFrame | None
 
     @classmethod
     def of(cls, events: DataFrame, key: str, time: str) -> "Timeline":
-        """Lay out events that have a key and a time. This runs the counting pass.
+        """Lay out the events that have a key and a time. This measures their skew at once.
 
         Events at one time are ordered by their other columns, from left to right, nulls last.
         """
-        events = events.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
-        tie_breakers = [name for name in events.columns if name not in (key, time)]
-        order = [F.asc_nulls_last(name) for name in (time, *tie_breakers)]
-
-        load = _measure_load(events, key, time)
-        facts = (key, order, load.rows, instant_at(load.end_micros))
-        if not load.overfull:
-            return cls(*facts, events.repartition(key).distinct())
-
-        is_heavy = _among(_bucket(key), load.overfull)
-        heavy = events.where(is_heavy)
-        sliced = heavy.distinct().withColumn(_SLICE, _slice_start(heavy, key, time, load.limit))
-        return cls(
-            *facts,
-            events.where(~is_heavy).repartition(key).distinct(),
-            sliced.repartition(key, _SLICE),
-            sliced.select(key, _SLICE).distinct(),
-        )
+        events = events.where(known(key, time))
+        order = (time, *(name for name in events.columns if name not in (key, time)))
+        skew = measure_skew(events, key, time)
+
+        sliced = None
+        if skew.heavy_keys:
+            is_heavy = F.col(key).isin(skew.heavy_keys)
+            heavy, events = events.where(is_heavy), events.where(~is_heavy)
+            if skew.has_pile:
+                heavy = heavy.distinct()
+            # Known not to be null, the slice draws no inferred filters, so its shuffle is shared.
+            start = F.coalesce(skew.slice_start(time), F.lit(0))
+            # One key's events compress so well that adaptive execution would merge their partitions.
+            partitions = shuffle_partitions(events.sparkSession)
+            sliced = heavy.withColumn(_SLICE, start).repartition(partitions, _SLICE, key)
+            sliced = _presort(sliced, key, time)
+        timeline = cls(key, order, skew, _presort(events.repartition(key), key, time), sliced)
+
+        # Once the events are sorted anyway, this is much cheaper than `distinct`.
+        is_repeat = " AND ".join(f"{name} <=> lag({name}) OVER {{window}}" for name in order)
+        marked = timeline._with_local_column("_repeat", is_repeat)
+        return marked.transform(lambda rows: rows.where("NOT _repeat").drop("_repeat"))
+
+    @property
+    def end(self) -> Column:
+        """The latest time of any event, as a constant; null if there is none."""
+        return instant_at(self.skew.end_micros)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Apply a step that treats each key on its own."""
-        sliced = None if self._sliced is None else step(self._sliced)
-        return replace(self, _ordinary=step(self._ordinary), _sliced=sliced)
+        return self._apply(step, step)
 
     def where(self, condition: Column | str) -> "Timeline":
         return self.transform(lambda rows: rows.where(condition))
@@ -82,83 +76,55 @@ class Timeline:
         return self.transform(lambda rows: rows.withColumns(columns))
 
     def with_window_values(self, **values: WindowValue) -> "Timeline":
-        """Add values that are taken over each key's events in order."""
-        scope = (values, [self.key], self.order)
-        sliced = None if self._sliced is None else with_window_values(self._sliced, *scope, _SLICE)
-        return replace(self, _ordinary=with_window_values(self._ordinary, *scope), _sliced=sliced)
+        """Add values that are taken over each key's events in order.
+
+        Each call whose values are used sorts the heavy keys' events once more, so ask for
+        independent values together.
+        """
+        scope = (values, [self.key], [F.asc_nulls_last(name) for name in self.order])
+        return self._apply(
+            lambda rows: with_window_values(rows, *scope),
+            lambda rows: with_window_values(rows, *scope, block=_SLICE),
+        )
+
+    def with_tie_flag(self, name: str) -> "Timeline":
+        """Add whether another of the key's events has the same time. An instant is never cut."""
+        time = self.order[0]
+        tied = " OR ".join(f"{time} <=> {side}({time}) OVER {{window}}" for side in ("lag", "lead"))
+        return self._with_local_column(name, tied)
 
     def attach(self, attributes: DataFrame) -> "Timeline":
-        """Left-join a table with one row per key. Each slice of a heavy key gets its own copy."""
-        sliced = None
-        if self._sliced is not None:
-            copies = self._slices.join(attributes, self.key)
-            sliced = self._sliced.join(copies, [self.key, _SLICE], "left")
-        ordinary = self._ordinary.join(attributes, self.key, "left")
-        return replace(self, _ordinary=ordinary, _sliced=sliced)
+        """Left-join a table with one row per key. The rows of the few heavy keys are broadcast."""
+        of_heavy_keys = attributes.where(F.col(self.key).isin(self.skew.heavy_keys))
+        return self._apply(
+            lambda rows: rows.join(attributes, self.key, "left"),
+            lambda rows: rows.join(F.broadcast(of_heavy_keys), self.key, "left"),
+        )
 
     def rows(self) -> DataFrame:
-        if self._sliced is None:
-            return self._ordinary
-        return self._ordinary.unionByName(self._sliced.drop(_SLICE))
-
-
-@dataclass(frozen=True)
-class _Load:
-    rows: int
-    end_micros: int | None
-    limit: int
-    overfull: list[int]
-
-
-def _measure_load(events: DataFrame, key: str, time: str) -> _Load:
-    """Find the buckets with more rows than both the setting and twice the average bucket."""
-    floor = int(events.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    rows, end_micros, large = (
-        events.groupBy(F.expr(f"{_bucket(key)} AS bucket"))
-        .agg(F.expr("count(*) AS n"), F.expr(f"max({time}) AS latest"))
-        .selectExpr(
-            "coalesce(sum(n), 0)",
-            "unix_micros(max(latest))",
-            f"collect_list(struct(bucket, n)) FILTER (WHERE n > {floor})",
-        )
-        .first()
-    )
-    limit = max(floor, 2 * rows // BUCKETS)
-    return _Load(rows, end_micros, limit, [bucket for bucket, n in large if n > limit])
-
-
-def _slice_start(heavy: DataFrame, key: str, time: str, limit: int) -> Column:
-    """The start of the widest slice around each event that is not overfull."""
-    micros = f"unix_micros({time})"
-    starts = {width: f"{micros} - pmod({micros}, {width})" for width in SLICE_WIDTHS}
-    buckets = {width: _bucket(key, starts[width]) for width in SLICE_WIDTHS[:-1]}
-    overfull = _overfull_buckets(heavy, buckets, limit)
-
-    start = F.expr(starts[SLICE_WIDTHS[-1]])
-    for width in reversed(buckets):
-        uncut = F.expr(starts[width])
-        if width in overfull:
-            start = F.when(_among(buckets[width], overfull[width]), start).otherwise(uncut)
-        else:
-            start = uncut
-    # Known not to be null, the slice draws no inferred filters, so its shuffle is shared.
-    return F.coalesce(start, F.lit(0))
-
-
-def _overfull_buckets(
-    rows: DataFrame, buckets: Mapping[int, str], limit: int
-) -> dict[int, list[int]]:
-    cases = {str(width): F.expr(bucket) for width, bucket in buckets.items()}
-    counts = rows.select(each_of(cases, "width", "bucket")).groupBy("width", "bucket").count()
-    overfull: dict[int, list[int]] = {}
-    for width, bucket, _ in counts.where(F.col("count") > limit).collect():
-        overfull.setdefault(int(width), []).append(bucket)
-    return overfull
-
-
-def _bucket(*expressions: str) -> str:
-    return f"pmod(xxhash64({', '.join(expressions)}), {BUCKETS})"
-
-
-def _among(bucket: str, members: Sequence[int]) -> Column:
-    return F.expr(f"{bucket} IN ({', '.join(map(str, sorted(members)))})")
+        parts = [self.ordinary] if self.sliced is None else [self.ordinary, self.sliced.drop(_SLICE)]
+        return union_all(parts)
+
+    def _with_local_column(self, name: str, template: str) -> "Timeline":
+        """Add a SQL expression whose `{window}` need not reach beyond a slice."""
+        order = ", ".join(f"{column} NULLS LAST" for column in self.order)
+
+        def over(cell: str) -> Callable[[DataFrame], DataFrame]:
+            expression = template.format(window=f"(PARTITION BY {cell} ORDER BY {order})")
+            return lambda rows: rows.withColumn(name, F.expr(expression))
+
+        return self._apply(over(self.key), over(f"{_SLICE}, {self.key}"))
+
+    def _apply(self, to_ordinary: Callable, to_sliced: Callable) -> "Timeline":
+        sliced = None if self.sliced is None else to_sliced(self.sliced)
+        return replace(self, ordinary=to_ordinary(self.ordinary), sliced=sliced)
+
+
+def _presort(events: DataFrame, key: str, time: str) -> DataFrame:
+    """Bring each key's events together and nearly in order, by a single 64-bit number.
+
+    That is a radix sort. It spares the exact sort of the windows nearly all comparisons of whole
+    keys, so the two together are faster than the exact sort alone.
+    """
+    rough_place = f"shiftleft(bigint(hash({key})), 32) | (unix_seconds({time}) & {2**32 - 1})"
+    return events.sortWithinPartitions(F.expr(rough_place))

@@ -111,7 +111,8 @@ def with_window_values(
         whole = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns({name: value.within(whole) for name, value in values.items()})
 
-    cell = [*group, block]
+    # With the block first, the sort's 8-byte prefix already tells a hot group's cells apart.
+    cell = [block, *group]
     inside = Window.partitionBy(*cell).orderBy(*order)
     across = Window.partitionBy(*group).orderBy(block)
     carried = {name: f"_inherited_{name}" for name in values}
@@ -125,9 +126,10 @@ def with_window_values(
         *cell, *[v.inherited(F.col(name), across).alias(carried[name]) for name, v in values.items()]
     )
     combined = {name: v.combine(F.col(name), F.col(carried[name])) for name, v in values.items()}
+    # Every row finds its block. The join is an outer one so that it vanishes if no value is used.
     return (
         with_window_values(rows, values, cell, order)
-        .join(inheritance, cell)
+        .join(inheritance, cell, "left")
         .select(*rows.columns, *[result.alias(name) for name, result in combined.items()])
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.functions.buckets import PRICE_BANDS, REVIEW_TIERS
 from saleclock.operators.quantiles import describe
 from saleclock.operators.reshape import each_of, fill_groups, literal_table, union_all
@@ -22,7 +23,7 @@ def explode_facets(games: DataFrame, facets: Mapping[str, Column]) -> DataFrame:
 
     tags = F.transform("tags", lambda tag: entry("tag", tag))
     others = F.array(*[entry(facet, value) for facet, value in facets.items()])
-    return games.select("*", F.inline(F.concat(tags, others))).dropna(subset="facet_value")
+    return games.select("*", F.inline(F.concat(tags, others))).where(known("facet_value"))
 
 
 def list_filter_choices(games: DataFrame) -> DataFrame:

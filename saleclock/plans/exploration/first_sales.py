@@ -7,7 +7,7 @@ timing analysis, use `days_to_first_discount` of the discount summary.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleclock.functions import holds
+from saleclock.functions import holds, known
 from saleclock.functions.buckets import SALE_BINS, review_tier
 from saleclock.functions.times import MICROS_PER_DAY, days_between, micros_between
 from saleclock.operators.histograms import histograms
@@ -41,7 +41,7 @@ FIRST_SALE_RULES = {
 
 def find_first_sales(history: DataFrame, game_info: DataFrame) -> DataFrame:
     """One row per game that has a release date and a sale."""
-    dated = game_info.dropna(subset="release_date")
+    dated = game_info.where(known("release_date"))
     return dated.join(_first_sale_times(history), "game_id").select(
         "game_id",
         "first_sale_at",
@@ -102,7 +102,7 @@ def compare_peaks_by_wait(first_sales: DataFrame) -> DataFrame:
     binned = first_sales.select(
         SALE_BINS.number("first_sale_days").alias("bin_number"), "peak_player_count"
     )
-    binned = materialize(binned.dropna(subset="bin_number"))
+    binned = materialize(binned.where(known("bin_number")))
     sizes = binned.groupBy("bin_number").agg(F.count("*").alias("games"))
     ordinary = binned.where(F.col("peak_player_count") <= BLOCKBUSTER_PEAK)
     peaks = describe(ordinary, ["bin_number"], "peak_player_count").selectExpr(

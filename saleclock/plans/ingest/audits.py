@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.functions.documents import document_id, is_document
 from saleclock.operators.components import connected_components, lowest_partner
 from saleclock.operators.keys import audit_key, orphan_keys
@@ -32,7 +33,7 @@ def group_linked_ids(links: DataFrame) -> DataFrame:
 
     A title ties each of its ids to its lowest one, which connects them without pairing them all.
     """
-    links = links.dropna().distinct()
+    links = links.where(known("title", "game_id")).distinct()
     anchored = materialize(links.join(lowest_partner(links, "title", "game_id"), "title"))
     roots = connected_components(anchored.select("game_id", "lowest"))
     # Counting a title at its lowest id only, the ids' counts add up to the group's.

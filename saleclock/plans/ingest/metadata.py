@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.functions.buckets import review_tier
 from saleclock.functions.documents import document_id, is_document, parse_whole
 from saleclock.functions.times import parse_day
@@ -53,7 +54,7 @@ def flatten_metadata(documents: DataFrame) -> DataFrame:
 def type_games(game_list: DataFrame, metadata: DataFrame) -> DataFrame:
     """One row per listed title whose game has a review score, with a real date and a tier."""
     scored = (
-        metadata.dropna(subset="steam_score")
+        metadata.where(known("steam_score"))
         .withColumn("release_date", parse_day("release_date"))
         .withColumn("has_release_date", F.col("release_date").isNotNull())
         .withColumn("review_tier", review_tier("steam_score"))

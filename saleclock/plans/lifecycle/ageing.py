@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.plans.lifecycle.dimension import describe_games, release_dates
-from saleclock.plans.lifecycle.records import IS_DISCOUNT, price_timeline
-from saleclock.plans.lifecycle.summary import annotate_records, assess, game_activity
+from saleclock.plans.lifecycle.episodes import list_discount_records
+from saleclock.plans.lifecycle.records import price_timeline
+from saleclock.plans.lifecycle.summary import assess, game_activity
 from saleclock.sources.warehouse import read_tables
 
 DAYS_PER_YEAR = 365
@@ -17,13 +18,13 @@ def measure_depth_by_age(
 ) -> DataFrame:
     """The deepest discount of eligible games' episodes, by the game's age when they began."""
     timeline = price_timeline(history)
-    records = annotate_records(timeline, release_dates(game_list, game_info))
-    games = assess(describe_games(game_list, game_info), game_activity(records), timeline.end)
+    activity = game_activity(timeline, game_info)
+    games = assess(describe_games(game_list, game_info), activity, timeline.end)
     eligible = games.where("discount_timing_eligible").select("game_id")
 
     # Counted by age and depth first, a game has few rows in the join however many sales it had.
     depths = (
-        records.where(IS_DISCOUNT)
+        list_discount_records(timeline, release_dates(game_info))
         .groupBy("game_id", "discount_episode_number")
         .agg(
             F.expr(f"int(greatest(min(days_from_release), 0) / {DAYS_PER_YEAR}) AS age_years"),

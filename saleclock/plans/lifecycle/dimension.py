@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.sources.warehouse import read_tables
 
 DIMENSION_COLUMNS = (
@@ -21,19 +22,17 @@ DIMENSION_COLUMNS = (
 
 def listed_ids(game_list: DataFrame) -> DataFrame:
     """The distinct ids in the title mapping."""
-    return game_list.select("game_id").dropna().distinct()
+    return game_list.where(known("game_id")).select("game_id").distinct()
 
 
-def release_dates(game_list: DataFrame, game_info: DataFrame) -> DataFrame:
-    """The `reported_release_date` of each listed game that has one."""
-    dated = game_info.selectExpr("game_id", "release_date AS reported_release_date").dropna()
-    return dated.join(listed_ids(game_list), "game_id", "left_semi")
+def release_dates(game_info: DataFrame) -> DataFrame:
+    return game_info.selectExpr("game_id", "release_date AS reported_release_date")
 
 
 def describe_games(game_list: DataFrame, game_info: DataFrame) -> DataFrame:
     """The dimension without tags. A game whose metadata has no title goes by its first listed."""
     listed = (
-        game_list.dropna(subset="game_id")
+        game_list.where(known("game_id"))
         .groupBy("game_id")
         .agg(F.min_by("title", "list_pos").alias("listed_title"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from saleclock.functions.prices import DISCOUNT, FULL_PRICE, to_dollars
 from saleclock.functions.times import days_between
 from saleclock.operators.timeline import Timeline
-from saleclock.operators.windows import Next, Previous, RunningSum
+from saleclock.operators.windows import Next, Previous, RunningSum, WindowValue
 from saleclock.plans.lifecycle.records import (
     IS_DISCOUNT,
     IS_VALID,
@@ -24,32 +24,39 @@ from saleclock.sources.warehouse import read_table
 MAX_GAP_DAYS = 14
 
 
-def number_episodes(timeline: Timeline, max_gap_days: float = MAX_GAP_DAYS) -> Timeline:
-    """Add what each record follows, whether it starts an episode, and the running numbers."""
-    continues = f"previous_status <=> '{DISCOUNT}' AND gap_days <= {max_gap_days}"
+def mark_episode_starts(timeline: Timeline) -> Timeline:
+    """Add the valid record that each record follows, and whether it `is_episode_start`."""
+    continues = f"follows_discount IS TRUE AND gap_days <= {MAX_GAP_DAYS}"
     return (
         timeline.with_window_values(
-            previous_status=Previous(F.expr(f"if({IS_VALID}, record_status, NULL)")),
+            follows_discount=Previous(F.expr(f"if({IS_VALID}, {IS_DISCOUNT}, NULL)")),
             previous_at=Previous(F.expr(f"if({IS_VALID}, observed_at, NULL)")),
         )
         .with_columns(gap_days=days_between("previous_at", "observed_at"))
         .with_columns(is_episode_start=F.expr(f"{IS_DISCOUNT} AND NOT ({continues})"))
-        .with_window_values(
-            discount_record_number=RunningSum(F.expr(f"int({IS_DISCOUNT})")),
-            discount_episode_number=RunningSum(F.expr("int(is_episode_start)")),
-            previous_start_at=Previous(F.expr("if(is_episode_start, observed_at, NULL)")),
-        )
     )
 
 
-def as_discount_records(records: DataFrame) -> DataFrame:
-    """The published columns of the discounts among dated records with episode numbers."""
-    return records.where(IS_DISCOUNT).select(
+def number_discounts(timeline: Timeline, **further_values: WindowValue) -> Timeline:
+    """Keep the valid discounts, and number them and their episodes within each game."""
+    numbered = mark_episode_starts(timeline).with_window_values(
+        discount_record_number=RunningSum(F.expr(f"int({IS_DISCOUNT})")),
+        discount_episode_number=RunningSum(F.expr("int(is_episode_start)")),
+        **further_values,
+    )
+    return numbered.where(IS_DISCOUNT)
+
+
+def list_discount_records(timeline: Timeline, games: DataFrame) -> DataFrame:
+    """Every valid discount with its episode and with what came before it."""
+    discounts = relate_to_release(number_discounts(timeline), games).rows()
+    previous_status = f"decode(follows_discount, true, '{DISCOUNT}', false, '{FULL_PRICE}')"
+    return discounts.select(
         "game_id",
         "discount_record_number",
         "discount_episode_number",
         "is_episode_start",
-        "previous_status",
+        F.expr(f"{previous_status} AS previous_status"),
         "gap_days",
         "observed_at",
         *prices_in_dollars(),
@@ -72,7 +79,7 @@ def collapse_episodes(timeline: Timeline) -> DataFrame:
         F.expr("count(*) AS record_count"),
         F.expr("min(observed_at) AS started_at"),
         F.expr("max(observed_at) AS last_record_at"),
-        F.expr(f"max(next_at) FILTER (WHERE next_status = '{FULL_PRICE}') AS ended_at"),
+        F.expr("max(next_at) FILTER (WHERE NOT next_is_discount) AS ended_at"),
         F.expr("max(discount_pct) AS max_pct"),
         F.expr("min(deal_cents) AS lowest_cents"),
         of_first_record("deal_cents", "first_deal_cents"),
@@ -80,10 +87,12 @@ def collapse_episodes(timeline: Timeline) -> DataFrame:
         of_first_record("discount_pct", "first_pct"),
         of_first_record("previous_start_at", "previous_start_at"),
     ]
-    valid = timeline.where(IS_VALID).with_window_values(
-        next_status=Next("record_status"), next_at=Next("observed_at")
+    discounts = number_discounts(
+        timeline.where(IS_VALID),
+        next_is_discount=Next(F.expr(IS_DISCOUNT)),
+        next_at=Next("observed_at"),
+        previous_start_at=Previous(F.expr("if(is_episode_start, observed_at, NULL)")),
     )
-    discounts = number_episodes(valid).where(IS_DISCOUNT)
     return discounts.transform(
         lambda rows: rows.groupBy("game_id", "discount_episode_number").agg(*figures)
     ).rows()
@@ -92,8 +101,7 @@ def collapse_episodes(timeline: Timeline) -> DataFrame:
 def discount_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid discount record, numbered within its game and assigned to a sale episode."""
     history, releases = read_history_and_releases(spark, data_dir)
-    numbered = number_episodes(price_timeline(history))
-    return as_discount_records(relate_to_release(numbered, releases).rows())
+    return list_discount_records(price_timeline(history), releases)
 
 
 def discount_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,23 @@
 """Building the two analysis tables: write them as drafts, check the drafts, then publish."""
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.operators.keys import require_unique
 from saleclock.operators.timeline import Timeline
 from saleclock.plans.lifecycle.checks import check_tables
-from saleclock.plans.lifecycle.dimension import (
-    DIMENSION_COLUMNS,
-    describe_games,
-    release_dates,
-    with_tags,
-)
-from saleclock.plans.lifecycle.episodes import as_discount_records
-from saleclock.plans.lifecycle.records import (
-    IS_DISCOUNT,
-    IS_VALID,
-    as_price_records,
-    price_timeline,
-)
+from saleclock.plans.lifecycle.dimension import DIMENSION_COLUMNS, describe_games, with_tags
+from saleclock.plans.lifecycle.episodes import list_discount_records
+from saleclock.plans.lifecycle.records import list_price_records, price_timeline
 from saleclock.plans.lifecycle.summary import (
     COVERAGE_COLUMNS,
     SUMMARY_COLUMNS,
-    annotate_records,
     assess,
     game_activity,
 )
+from saleclock.session import run_together
 from saleclock.sources.scratch import materialize
 from saleclock.sources.warehouse import Draft, Warehouse, open_warehouses, read_tables
 
@@ -40,62 +29,60 @@ SUMMARY = "game_discount_summary"
 REPORT = "quality_report"
 
 
-@dataclass(frozen=True)
-class _Build:
-    """The annotated records, stored because they have many readers, and the games from them."""
+class AnalysisBuild:
+    """The analysis tables of one state of the core tables.
 
-    timeline: Timeline
-    records: DataFrame
-    games: DataFrame
+    The activity per game has several readers and is stored on construction. Nothing as large as the
+    price log is ever written.
+    """
 
-    @classmethod
-    def of(cls, game_list: DataFrame, game_info: DataFrame, history: DataFrame) -> "_Build":
-        timeline = price_timeline(history)
-        records = materialize(annotate_records(timeline, release_dates(game_list, game_info)))
-        games = assess(describe_games(game_list, game_info), game_activity(records), timeline.end)
-        return cls(timeline, records, games)
+    def __init__(self, game_list: DataFrame, game_info: DataFrame, history: DataFrame):
+        self.timeline: Timeline = price_timeline(history)
+        self.activity = materialize(game_activity(self.timeline, game_info))
+        self.games = assess(describe_games(game_list, game_info), self.activity, self.timeline.end)
+
+    def draft(self, out: Warehouse, game_tags: DataFrame) -> list[Draft]:
+        """Write the dimension and the summary, without publishing them."""
+        dimension = with_tags(self.games, game_tags).select(*DIMENSION_COLUMNS, *COVERAGE_COLUMNS)
+        summary = self.games.select(*SUMMARY_COLUMNS)
+        return run_together(
+            out.spark, lambda: out.draft(DIMENSION, dimension), lambda: out.draft(SUMMARY, summary)
+        )
 
     def check(self, dimension: DataFrame, summary: DataFrame) -> DataFrame:
-        prices, discounts = as_price_records(self.records), as_discount_records(self.records)
+        prices = list_price_records(self.timeline, dimension)
+        discounts = list_discount_records(self.timeline, dimension)
         return check_tables(dimension, prices, discounts, summary)
 
-    def report(self, summary: DataFrame, published: bool) -> DataFrame:
-        of_games = summary.selectExpr("true AS game", "discount_timing_eligible", "right_censored")
-        rows = of_games.unionByName(self.records.select("record_status"), allowMissingColumns=True)
-        return rows.agg(
-            F.count("game").alias("resolved_games"),
-            F.lit(self.timeline.delivered_rows).cast("bigint").alias("source_price_records"),
-            F.count("record_status").alias("distinct_price_records"),
-            F.expr(f"count_if({IS_DISCOUNT}) AS valid_discount_records"),
-            F.expr(f"count_if(NOT {IS_VALID}) AS invalid_price_records"),
-            F.count_if("discount_timing_eligible").alias("eligible_games"),
-            F.count_if("right_censored").alias("censored_games"),
+    def report(self, summary: DataFrame, checks: dict[str, Row]) -> DataFrame:
+        """The one-row quality report. Records of unlisted games count too."""
+        flags = summary.select("game_id", "discount_timing_eligible", "right_censored")
+        counts = self.activity.select("price_record_count", "invalid_price_record_count")
+        return flags.unionByName(counts, allowMissingColumns=True).agg(
+            F.expr("count(game_id) AS resolved_games"),
+            F.expr(f"{self.timeline.skew.rows}L AS source_price_records"),
+            F.expr("coalesce(sum(price_record_count), 0) AS distinct_price_records"),
+            F.expr(f"{checks['discount_count'].checked_rows}L AS valid_discount_records"),
+            F.expr("coalesce(sum(invalid_price_record_count), 0) AS invalid_price_records"),
+            F.expr("count_if(discount_timing_eligible) AS eligible_games"),
+            F.expr("count_if(right_censored) AS censored_games"),
             self.timeline.end.alias("cutoff"),
-            F.lit(published).alias("published"),
+            F.lit(all(check.passed for check in checks.values())).alias("published"),
         )
 
 
-def draft_analysis_tables(
-    out: Warehouse, games: DataFrame, game_tags: DataFrame
-) -> tuple[Draft, Draft]:
-    """Write the dimension and the summary of assessed games, without publishing them."""
-    games = materialize(games)
-    dimension = with_tags(games, game_tags).select(*DIMENSION_COLUMNS, *COVERAGE_COLUMNS)
-    return out.draft(DIMENSION, dimension), out.draft(SUMMARY, games.select(*SUMMARY_COLUMNS))
-
-
 def publish_analysis_tables(data: Warehouse, out: Warehouse) -> DataFrame:
     """Build from the core tables in `data`, publish to `out` if all checks pass, and report."""
     game_list, game_info, game_tags, history = data.read_all(*CORE_TABLES)
     require_unique("game_id", game_info=game_info)
-    build = _Build.of(game_list, game_info, history)
-    dimension, summary = draft_analysis_tables(out, build.games, game_tags)
+    build = AnalysisBuild(game_list, game_info, history)
+    dimension, summary = build.draft(out, game_tags)
 
-    failures = build.check(dimension.rows, summary.rows).where("NOT passed").collect()
-    report = build.report(summary.rows, published=not failures)
-    for failure in failures:
-        log.error("Not publishing: %s has %d violation(s)", failure.check_name, failure.violations)
+    checks = {row.check_name: row for row in build.check(dimension.rows, summary.rows).collect()}
+    report = build.report(summary.rows, checks)
+    failures = {name: check.violations for name, check in checks.items() if not check.passed}
     if failures:
+        log.error("Not publishing to %s. Violations: %s", out.root, failures)
         return report
     stored_report = out.draft(REPORT, report)
     dimension.publish()
@@ -116,6 +103,6 @@ def build_analysis_tables(
 
 def validate_analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each invariant that gates publishing, without publishing."""
-    build = _Build.of(*read_tables(spark, data_dir, "game_list", "game_info", "game_history"))
+    build = AnalysisBuild(*read_tables(spark, data_dir, "game_list", "game_info", "game_history"))
     games = materialize(build.games)
     return build.check(games, games)

@@ -18,8 +18,8 @@ from saleclock.functions.prices import (
 )
 from saleclock.functions.times import days_between
 from saleclock.operators.timeline import Timeline
-from saleclock.operators.windows import Next, Previous, RunningSum
-from saleclock.plans.lifecycle.dimension import release_dates
+from saleclock.operators.windows import Previous, RunningSum
+from saleclock.plans.lifecycle.dimension import listed_ids, release_dates
 from saleclock.sources.warehouse import read_tables
 
 # What makes two deliveries the same record. Within a game, it is also their order.
@@ -65,25 +65,17 @@ def price_timeline(history: DataFrame) -> Timeline:
     return record_timeline(to_records(history))
 
 
-def number_records(timeline: Timeline) -> Timeline:
-    """Add `price_record_number`, and `ambiguous_timestamp` for records that share their time."""
-    return timeline.with_window_values(
-        price_record_number=RunningSum(F.lit(1)),
-        time_before=Previous("observed_at"),
-        time_after=Next("observed_at"),
-    ).with_columns(
-        ambiguous_timestamp=F.expr("observed_at <=> time_before OR observed_at <=> time_after")
-    )
-
-
 def relate_to_release(timeline: Timeline, games: DataFrame) -> Timeline:
     """Add the signed `days_from_release`, null for a game without a release date in `games`."""
     dated = timeline.attach(games.select("game_id", "reported_release_date"))
     return dated.with_columns(days_from_release=days_between("reported_release_date", "observed_at"))
 
 
-def as_price_records(records: DataFrame) -> DataFrame:
-    """The published columns of numbered and dated records."""
+def list_price_records(timeline: Timeline, games: DataFrame) -> DataFrame:
+    """Every record with its number within its game, and whether it shares its time with another."""
+    flagged = timeline.with_tie_flag("ambiguous_timestamp")
+    numbered = flagged.with_window_values(price_record_number=RunningSum(F.lit(1)))
+    records = relate_to_release(numbered, games).rows()
     return records.select(
         "game_id",
         "price_record_number",
@@ -126,17 +118,17 @@ def find_regular_price_changes(history: DataFrame, games: DataFrame) -> DataFram
 
 
 def read_history_and_releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The price log, and the release dates of the listed games."""
     game_list, game_info, history = read_tables(
         spark, data_dir, "game_list", "game_info", "game_history"
     )
-    return history, release_dates(game_list, game_info)
+    return history, release_dates(game_info).join(listed_ids(game_list), "game_id", "left_semi")
 
 
 def price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price log without repeats, each record numbered, checked and dated from release."""
     history, releases = read_history_and_releases(spark, data_dir)
-    numbered = number_records(price_timeline(history))
-    return as_price_records(relate_to_release(numbered, releases).rows())
+    return list_price_records(price_timeline(history), releases)
 
 
 def regular_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,16 @@ long each game has been watched. A new cutoff therefore never needs the records
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleclock.functions import holds
-from saleclock.functions.prices import to_dollars
+from saleclock.functions import holds, named
+from saleclock.functions.prices import CENTS_PER_DOLLAR
 from saleclock.functions.times import days_between
 from saleclock.operators.timeline import Timeline
 from saleclock.plans.lifecycle.dimension import describe_games, release_dates
-from saleclock.plans.lifecycle.episodes import number_episodes
+from saleclock.plans.lifecycle.episodes import mark_episode_starts
 from saleclock.plans.lifecycle.records import (
     IS_DISCOUNT,
     IS_VALID,
-    number_records,
+    RECORD_ORDER,
     price_timeline,
     relate_to_release,
 )
@@ -61,27 +61,30 @@ SUMMARY_COLUMNS = (
     *map(horizon_flag, HORIZONS),
 )
 
-_SINCE_RELEASE = f"FILTER (WHERE {IS_DISCOUNT} AND days_from_release >= {EARLIEST_DAY})"
-_AT_LAUNCH = (
-    f"FILTER (WHERE {IS_VALID} AND regular_cents > 0"
-    f" AND days_from_release BETWEEN {EARLIEST_DAY} AND {LATEST_LAUNCH_PRICE_DAY})"
-)
-# All of these merge from partial results of a fixed size: the median keeps one count per percent,
-# and the episodes since release are numbered without gaps.
+# What a record can count as. Only discounts since release count.
+_ROLES = {
+    "is_valid": IS_VALID,
+    "is_counted": f"{IS_DISCOUNT} AND days_from_release >= {EARLIEST_DAY}",
+    "is_launch_price": (
+        f"{IS_VALID} AND regular_cents > 0"
+        f" AND days_from_release BETWEEN {EARLIEST_DAY} AND {LATEST_LAUNCH_PRICE_DAY}"
+    ),
+}
+_FIRST = f"min(struct({', '.join(RECORD_ORDER)}))"
+# Aggregates over a game's price points, each with the time at which it was first observed.
 ACTIVITY = {
     "first_price_observed_at": "min(observed_at)",
-    "has_ambiguous_price_history": "any(ambiguous_timestamp)",
-    "price_record_count": "count(*)",
-    "invalid_price_record_count": f"count_if(NOT {IS_VALID})",
-    "release_price_usd": f"min_by(regular_price_usd, price_record_number) {_AT_LAUNCH}",
-    "first_discount_at": f"min(observed_at) {_SINCE_RELEASE}",
-    "first_discount_pct": f"min_by(discount_pct, price_record_number) {_SINCE_RELEASE}",
-    "median_discount_pct": f"percentile(discount_pct, 0.5) {_SINCE_RELEASE}",
-    "max_discount_pct": f"max(discount_pct) {_SINCE_RELEASE}",
-    "discount_episode_count": (
-        f"max(discount_episode_number) {_SINCE_RELEASE}"
-        f" - min(discount_episode_number) {_SINCE_RELEASE} + 1"
+    "has_ambiguous_price_history": "any(ambiguous)",
+    "price_record_count": "sum(records)",
+    "invalid_price_record_count": "sum(records) FILTER (WHERE NOT is_valid)",
+    "release_price_usd": (
+        f"({_FIRST} FILTER (WHERE is_launch_price)).regular_cents / {CENTS_PER_DOLLAR}"
     ),
+    "first_discount_at": "min(observed_at) FILTER (WHERE is_counted)",
+    "first_discount_pct": f"({_FIRST} FILTER (WHERE is_counted)).discount_pct",
+    "median_discount_pct": "percentile(discount_pct, 0.5, records) FILTER (WHERE is_counted)",
+    "max_discount_pct": "max(discount_pct) FILTER (WHERE is_counted)",
+    "discount_episode_count": "sum(episodes) FILTER (WHERE is_counted)",
 }
 _WITHOUT_RECORDS = {
     "has_ambiguous_price_history": False,
@@ -91,18 +94,30 @@ _WITHOUT_RECORDS = {
 }
 
 
-def annotate_records(timeline: Timeline, releases: DataFrame) -> DataFrame:
-    """Every record with its number, its episode and its distance from release."""
-    records = relate_to_release(number_episodes(number_records(timeline)), releases).rows()
-    return records.drop(
-        "time_before", "time_after", "previous_at", "previous_start_at", "reported_release_date"
-    )
+def game_activity(timeline: Timeline, game_info: DataFrame) -> DataFrame:
+    """The figures of `ACTIVITY` for each game in the timeline.
+
+    Games return to the same few prices, so records are first counted per price point with cheap
+    aggregates, and the costly ones see far fewer rows. The median keeps a count for each of at most
+    100 percents.
+    """
+    releases = release_dates(game_info)
+    records = relate_to_release(mark_episode_starts(timeline.with_tie_flag("ambiguous")), releases)
+    # An episode that began too early to count is opened by its first record that does.
+    too_early = days_between("reported_release_date", "previous_at") < EARLIEST_DAY
+    price_point = [*RECORD_ORDER[1:], *named(_ROLES)]
+    tallies = [
+        F.expr("min(observed_at) AS observed_at"),
+        F.expr("any(ambiguous) AS ambiguous"),
+        F.expr("count(*) AS records"),
+        F.count_if(F.col("is_episode_start") | too_early).alias("episodes"),
+    ]
 
+    def reduce(rows: DataFrame) -> DataFrame:
+        points = rows.groupBy("game_id", *price_point).agg(*tallies)
+        return points.groupBy("game_id").agg(*named(ACTIVITY))
 
-def game_activity(records: DataFrame) -> DataFrame:
-    """The figures of `ACTIVITY` for each game among the annotated records."""
-    priced = records.withColumn("regular_price_usd", to_dollars("regular_cents"))
-    return priced.groupBy("game_id").agg(*[F.expr(f"{s} AS {n}") for n, s in ACTIVITY.items()])
+    return records.transform(reduce).rows()
 
 
 def assess(games: DataFrame, activity: DataFrame, cutoff: Column) -> DataFrame:
@@ -149,7 +164,7 @@ def assess(games: DataFrame, activity: DataFrame, cutoff: Column) -> DataFrame:
 def summarize_games(game_list: DataFrame, game_info: DataFrame, history: DataFrame) -> DataFrame:
     """Every resolved game with its metadata, coverage and summary columns."""
     timeline = price_timeline(history)
-    activity = game_activity(annotate_records(timeline, release_dates(game_list, game_info)))
+    activity = game_activity(timeline, game_info)
     return assess(describe_games(game_list, game_info), activity, timeline.end)
 
 

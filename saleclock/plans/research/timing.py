@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.operators.inference import rank_correlation
 from saleclock.operators.reshape import each_of, fill_groups, literal_table
 from saleclock.operators.survival import fit_proportional_hazards, kaplan_meier
@@ -27,7 +28,7 @@ _DAY_NUMBER = "int(ceil(coalesce(days_to_first_discount, followup_days))) AS day
 
 def trace_survival(games: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of staying undiscounted, for each price band."""
-    priced = games.dropna(subset="price_band").selectExpr("*", _DAY_NUMBER)
+    priced = games.where(known("price_band")).selectExpr("*", _DAY_NUMBER)
     return kaplan_meier(priced, "price_band", "day_number", "has_observed_discount").selectExpr(
         "price_band",
         "day_number",
