@@ -1,5 +1,7 @@
 """Strict parsing of landed JSON documents."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from saleclock.functions import ColumnOrName
 
 DOCUMENT_SUFFIX = ".json"
 
+# Keys that no body can guess, and so none can imitate the end of its envelope.
+_OPEN, _CLOSE = (secrets.token_hex(8) for _ in range(2))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,18 +31,18 @@ def parse_whole(body: ColumnOrName, data_type: str) -> Column:
     """The body as `data_type` if it is exactly one complete JSON value of that type, else null.
 
     On its own, `from_json` keeps the readable start of a broken body, ignores trailing text and
-    takes a lone object for an array. Inside an envelope, each of those is a syntax or type error,
-    so one parse both reads and checks the body.
+    takes a lone object for an array. Inside an envelope, each of those is an error or disturbs the
+    envelope's keys, so one parse both reads and checks the body.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, error string",
+        F.concat(F.lit(f'{{"parts":{{"{_OPEN}":'), body, F.lit(f',"{_CLOSE}":null}}}}')),
+        f"parts map<string, {data_type}>, error string",
         _STRICT,
     )
 
     def only_value(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(intact, F.get(parsed["values"], 0))
+        intact = parsed["error"].isNull() & (F.map_keys(parsed["parts"]) == F.lit([_OPEN, _CLOSE]))
+        return F.when(intact, parsed["parts"][_OPEN])
 
     # As a lambda argument the envelope is parsed once, however many of its fields are used.
     return F.get(F.transform(F.array(envelope), only_value), 0)

@@ -32,7 +32,7 @@ FIRST_SALE_CHARTS = {
     "first_sale_histogram": (first_sales.bin_waits, ("bin_number",)),
     "first_sale_spread": (first_sales.describe_waits, ("subset", "review_tier")),
     "first_sale_by_score": (first_sales.grid_waits_by_score, ("review_tier", "steam_score", "week")),
-    "engagement_by_sale_bin": (first_sales.compare_peaks_by_wait, ("sale_bin",)),
+    "engagement_by_sale_bin": (first_sales.compare_peaks_by_wait, ("bin_number", "sale_bin")),
 }
 
 

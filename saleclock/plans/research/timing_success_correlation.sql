@@ -1,16 +1,12 @@
 WITH pairs AS (
-    SELECT * FROM unnest(['days_to_first_discount', 'first_discount_pct']) m(discount_measure),
-        unnest(['steam_review_score', 'steam_review_count', 'peak_player_count']) o(outcome)
+    SELECT *, unnest(['steam_review_score', 'steam_review_count', 'peak_player_count']) AS outcome
+    FROM (SELECT unnest(['days_to_first_discount', 'first_discount_pct']) AS discount_measure)
+), measured AS (
+    UNPIVOT (SELECT * FROM {{eligible_games}} WHERE has_observed_discount)
+    ON days_to_first_discount, first_discount_pct INTO NAME discount_measure VALUE x
 ), points AS (
-    SELECT discount_measure, outcome,
-        if(discount_measure = 'first_discount_pct', first_discount_pct, days_to_first_discount) AS x,
-        CASE outcome
-            WHEN 'steam_review_score' THEN steam_review_score
-            WHEN 'steam_review_count' THEN steam_review_count
-            ELSE peak_player_count
-        END AS y
-    FROM pairs, {{eligible_games}}
-    WHERE has_observed_discount AND x IS NOT NULL AND y IS NOT NULL
+    UNPIVOT measured
+    ON steam_review_score, steam_review_count, peak_player_count INTO NAME outcome VALUE y
 ), ranked AS (
     SELECT discount_measure, outcome, (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x,
         (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y

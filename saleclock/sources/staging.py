@@ -1,6 +1,7 @@
 """CSV hand-offs (RFC 4180, with a header) that lose nothing.
 
-Null is an empty cell and empty text a quoted one. Lists and other nested values are JSON text.
+Null is an empty cell and empty text a quoted one. Lists and other nested values are JSON text. A table
+of a single column must not hold null, which would be a blank line.
 """
 
 import uuid
@@ -15,6 +16,7 @@ ROWS_PER_FILE = 2_000_000
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -8,10 +8,19 @@ from pyspark.sql.types import StructType
 from saleclock.errors import MissingTablesError
 from saleclock.sources import filesystem
 from saleclock.sources.commits import Commit, CommitFolder
+from saleclock.sources.folders import read_documents, read_listings
 from saleclock.sources.schemas import CSV_TABLES, PARQUET_TABLES
 from saleclock.sources.scratch import scratch_folder
 from saleclock.sources.staging import read_csv, write_csv
 
+_PARQUET = ".parquet"
+_FILES = ".files"
+_FILE_READERS = {
+    "listing_pastes": read_listings,
+    "info_documents": read_documents,
+    "history_documents": read_documents,
+}
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -29,8 +38,11 @@ class Draft:
 class Warehouse:
     """The tables under one root folder.
 
-    A table is either plain Parquet at `<name>.parquet`, delivered by someone else, or a folder
-    `<name>` of versions written by a job. Where both exist, the latest written version is read.
+    A table is the first of these that exists:
+
+    * `<name>`, a folder of versions that jobs wrote, of which the latest counts;
+    * `<name>.parquet`, a Parquet file or folder that someone else delivered;
+    * `<name>.files`, for listings and documents: a folder of the text or JSON files themselves.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -68,11 +80,11 @@ class Warehouse:
 
     def stream(self, name: str, bytes_per_batch: int) -> DataFrame:
         """Read a delivered table as a stream of the files that it has and will get."""
-        if not filesystem.exists(self.spark, self.path(f"{name}.parquet")):
+        if not filesystem.exists(self.spark, self.path(name + _PARQUET)):
             raise MissingTablesError(self.root, [name])
         reader = self.spark.readStream.schema(PARQUET_TABLES[name])
         # As a glob, the path may be a single file as well as a folder.
-        pattern = self.path(f"{{{name}.parquet}}")
+        pattern = self.path("{" + name + _PARQUET + "}")
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
@@ -91,10 +103,13 @@ class Warehouse:
     def _find(self, name: str) -> str | None:
         if versions := self.commits(name).current():
             return versions[-1].folder
-        delivered = self.path(f"{name}.parquet")
-        return delivered if filesystem.exists(self.spark, delivered) else None
+        suffixes = (_PARQUET, _FILES) if name in _FILE_READERS else (_PARQUET,)
+        delivered = (self.path(name + suffix) for suffix in suffixes)
+        return next((path for path in delivered if filesystem.exists(self.spark, path)), None)
 
     def _load(self, name: str, location: str, schema: StructType | str | None = None) -> DataFrame:
+        if location.endswith(_FILES):
+            return _FILE_READERS[name](self.spark, location)
         if name in CSV_TABLES:
             return read_csv(self.spark, location, schema or CSV_TABLES[name])
         schema = schema or PARQUET_TABLES.get(name)

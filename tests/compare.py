@@ -1,6 +1,8 @@
 """Comparing results with each other and with their SQL definitions."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -63,6 +65,18 @@ def defined_result(name: str, data_dir: str) -> pa.Table:
     return run_sql(definition(name), data_dir)
 
 
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run the query, and give the plan that adaptive execution ended with."""
+    result.collect()
+    return physical_plan(result).split("== Initial Plan ==")[0]
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
