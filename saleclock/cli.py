@@ -78,7 +78,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         elif default is None:
             command.add_argument(flag, help=_OPTION_HELP[name])
         else:
-            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+            hint = f"default: {default}"
+            command.add_argument(flag, type=type(default), default=default, help=hint)
 
 
 def _import_table(

@@ -18,7 +18,7 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
 
 
 def known(*columns: str) -> Column:
-    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the Parquet scan."""
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the scan."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 

@@ -1,58 +1,77 @@
 """Weighted k-means that gives the same clusters for the same points, however they are stored."""
 
-import math
+import logging
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleclock.operators.reshape import lay_out_for_fitting
 from saleclock.sources.scratch import materialize
 
-POINTS_PER_PARTITION = 500_000
-MAX_ITERATIONS = 200
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 300
 MAX_STARTS = 20
+# Clusters have settled if at most this share of the rows is nearer to another cluster's mean.
+MAX_UNSETTLED = 0.01
+
+# The first start is quick. Oversampling can miss points that nearly coincide, and an early stop can
+# leave rows unsettled, so further starts draw uniformly and run until nothing moves.
+_FIRST_START = {"initMode": "k-means||", "tol": 1e-3}
+_FURTHER_START = {"initMode": "random", "tol": 1e-9}
 
 
 def cluster_points(rows: DataFrame, point: str, k: int, seed: int = 0) -> DataFrame:
     """Add each row's `cluster_number`, from 0, and its `distance` from its cluster's mean.
 
     `point` is an array of doubles. Equal points are fitted once, with their count as the weight.
-    The rows are read three times, so pass them stored or cached.
+    The rows are read twice, so pass them stored or cached.
     """
     points = materialize(rows.groupBy(point).agg(F.count("*").cast("double").alias("weight")))
-    distinct = points.count()
-    if distinct < 2:
+    count, dimensions = points.agg(F.count("*"), F.max(F.size(point))).first()
+    if count < 2:
         return rows.withColumns({"cluster_number": F.lit(0), "distance": F.lit(0.0)})
-    model = _fit(points, point, distinct, min(k, distinct), seed)
 
-    def assign(table: DataFrame) -> DataFrame:
-        return model.transform(table.withColumn("features", array_to_vector(point))).drop("features")
+    vector = array_to_vector(point)
+    features = lay_out_for_fitting(points, count, point).withColumn("features", vector)
+    kmeans = KMeans(
+        k=min(k, count), maxIter=MAX_ITERATIONS, weightCol="weight", predictionCol="cluster_number"
+    )
+    for start in range(MAX_STARTS):
+        kmeans.setParams(seed=seed + start, **(_FURTHER_START if start else _FIRST_START))
+        model = kmeans.fit(features)
+        assigned = model.transform(features)
+        means = _cluster_means(assigned, point, dimensions)
+        if len(means) == kmeans.getK() and _unsettled(assigned, point, means) <= MAX_UNSETTLED:
+            break
+    else:
+        log.warning("No start out of %d gave %d settled clusters", MAX_STARTS, kmeans.getK())
 
-    # The model's centres are the means of the previous assignment, not of the final one.
-    axes = range(len(model.clusterCenters()[0]))
-    mean = ", ".join(f"sum(weight * {point}[{axis}]) / sum(weight)" for axis in axes)
-    centres = assign(points).groupBy("cluster_number").agg(F.expr(f"array({mean}) AS centre"))
-    squares = " + ".join(f"pow({point}[{axis}] - centre[{axis}], 2)" for axis in axes)
-    with_centre = assign(rows).join(F.broadcast(centres), "cluster_number")
-    return with_centre.select(*rows.columns, "cluster_number", F.expr(f"sqrt({squares}) AS distance"))
+    clustered = model.transform(rows.withColumn("features", vector))
+    distance = _distances(point, means)[F.col("cluster_number")].alias("distance")
+    return clustered.select(*rows.columns, "cluster_number", distance)
 
 
-def _fit(points: DataFrame, point: str, count: int, k: int, seed: int) -> KMeansModel:
-    """Fit, starting again with another seed if a cluster ends up empty.
+def _cluster_means(assigned: DataFrame, point: str, dimensions: int) -> dict[int, list[float]]:
+    """The means of the final assignment. The model's centres are those of the one before."""
+    mean = ", ".join(f"sum(weight * {point}[{axis}]) / sum(weight)" for axis in range(dimensions))
+    return dict(assigned.groupBy("cluster_number").agg(F.expr(f"array({mean})")).collect())
 
-    The random start depends on how the points are laid out, so the layout is made to depend on
-    nothing but the points.
-    """
-    partitions = math.ceil(count / POINTS_PER_PARTITION) + 1
-    laid_out = points.repartition(partitions, point).sortWithinPartitions(point)
-    features = laid_out.select(array_to_vector(point).alias("features"), "weight")
-    kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, weightCol="weight", predictionCol="cluster_number")
-    for start in range(MAX_STARTS):
-        # Oversampling can miss points that nearly coincide; a uniform draw cannot.
-        model = kmeans.setSeed(seed + start).setInitMode("random" if start else "k-means||").fit(
-            features
-        )
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model
+
+def _unsettled(assigned: DataFrame, point: str, means: dict[int, list[float]]) -> float:
+    misplaced = "distances[cluster_number] > array_min(map_values(distances))"
+    measured = assigned.withColumn("distances", _distances(point, means))
+    return measured.selectExpr(f"sum(if({misplaced}, weight, 0)) / sum(weight)").first()[0]
+
+
+def _distances(point: str, means: dict[int, list[float]]) -> Column:
+    """A map from each cluster's number to the point's Euclidean distance from its mean."""
+
+    def distance(mean: list[float]) -> str:
+        squares = [f"pow({point}[{axis}] - {centre!r}D, 2)" for axis, centre in enumerate(mean)]
+        return f"sqrt({' + '.join(squares)})"
+
+    entries = ", ".join(f"{number}, {distance(mean)}" for number, mean in means.items())
+    return F.expr(f"map({entries})")

@@ -15,6 +15,7 @@ def histograms(
     `bin_count` may use the columns `measure`, `low` and `high`. A bin holds its lower edge, and
     the last bin its upper edge too. Edges are reported in multiples of `unit`, such as 100 for
     values in cents and edges in dollars; a single distinct value gets a range one unit wide.
+    The measures are a short and fixed list: their one range each is broadcast.
 
     Returns measure, bin_number (from 1, typed like the count), bin_count, bin_low, bin_high and n.
     """
@@ -32,7 +33,7 @@ def histograms(
         )
     )
     place = "(2 * CAST(value AS decimal(20)) - origin) * bin_count DIV span"
-    bins = counts.join(ranges, "measure").selectExpr(
+    bins = counts.join(F.broadcast(ranges), "measure").selectExpr(
         *ranges.columns, f"least({place} + 1, bin_count) AS bin_number", "count"
     )
     if keep_empty:

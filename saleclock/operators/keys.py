@@ -70,8 +70,8 @@ def _pick_per_key(pick, rows: DataFrame, key: Sequence[str], order: Sequence) ->
 
 
 def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that equal no row of `others`, with nulls equal to each other."""
-    same = F.expr(" AND ".join(f"mine.{name} <=> other.{name}" for name in rows.columns))
+    """The rows that match no row of `others` in all of its columns. Null matches null."""
+    same = F.expr(" AND ".join(f"mine.{name} <=> other.{name}" for name in others.columns))
     return rows.alias("mine").join(others.alias("other"), same, "left_anti")
 
 

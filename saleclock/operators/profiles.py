@@ -22,7 +22,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             f" count(*) AS total_rows, count(`{name}`) AS non_null_rows)"
             for name, data_type in rows.dtypes
         ]
-        return rows.selectExpr(f"array({', '.join(entries)}) AS columns").select(F.inline("columns"))
+        return rows.selectExpr(f"inline(array({', '.join(entries)}))")
 
     return union_labelled("table_name", {name: profile(rows) for name, rows in tables.items()})
 
@@ -105,4 +105,5 @@ def _cells(
             cases = {name: F.col(name).cast(common_type) for name in names}
             values[table] = rows.select(each_of(cases, "column_name", "value"))
     cells = union_labelled("table_name", values)
-    return literal_table(cells.sparkSession, columns, "table_name string, column_name string"), cells
+    schema = "table_name string, column_name string"
+    return literal_table(cells.sparkSession, columns, schema), cells

@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleclock.functions import known
+from saleclock.operators.reshape import shuffle_partitions
 from saleclock.operators.windows import GroupSum, RunningSum, with_window_values
 
-# A block spans 1/4096 of its values' magnitude: about 100,000 blocks cover 0 to a trillion.
-BLOCKS_PER_LOG_UNIT = 4096
+# Blocks are equally wide on a logarithmic scale, which suits counts, prices and durations without
+# a look at the data. The more shuffle partitions, the narrower: at the narrowest, a block spans
+# 1/16,384 of its values' size, and fewer than half a million cover 0 to a trillion.
+BLOCKS_PER_PARTITION = 16
+MAX_BLOCKS_PER_LOG_UNIT = 16_384
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_IQRS = 1.5
@@ -40,7 +44,9 @@ def rank_values(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     Adds `last_rank` and `mean_rank`, the highest and the average place, from 1, of the rows that
     share the value, and the group's size `n` and `total`.
     """
-    block = F.expr(f"coalesce(floor(sign(value) * log1p(abs(value)) * {BLOCKS_PER_LOG_UNIT}), 0)")
+    partitions = shuffle_partitions(counts.sparkSession)
+    density = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS_PER_LOG_UNIT)
+    block = F.expr(f"coalesce(floor(sign(value) * log1p(abs(value)) * {density}), 0)")
     sums = {
         "last_rank": RunningSum("frequency"),
         "n": GroupSum("frequency"),
@@ -65,13 +71,14 @@ def box_stats(rows: DataFrame, group: Sequence[str], value: str, unit: float = 1
 
     The whiskers are the extreme values within 1.5 interquartile ranges of the quartiles. Whole
     numbers are compared with those fences exactly, so pass cents or microseconds, and a `unit` to
-    divide the results by.
+    divide the results by. The groups are the boxes of a plot, a short and fixed list: their one
+    row each is broadcast.
     """
     counts = count_values(rows, group, value)
     figures = _describe_counts(counts, group)
     low, high = f"q1 - {FENCE_IQRS} * (q3 - q1)", f"q3 + {FENCE_IQRS} * (q3 - q1)"
     boxes = (
-        counts.join(figures, list(group))
+        counts.join(F.broadcast(figures), list(group))
         .groupBy(*group)
         .agg(
             *[F.expr(f"max({name}) AS {name}") for name in figures.columns if name not in group],

@@ -1,11 +1,13 @@
 """Least squares from a single aggregation: only a covariance matrix leaves the cluster."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from saleclock.operators.reshape import literal_table
 
 INTERCEPT = "intercept"
 
@@ -42,6 +44,14 @@ class LinearFit:
     """By term, the intercept included; empty if the fit is not determined."""
 
 
+def estimates_table(
+    spark: SparkSession, terms: Sequence[str], estimates: Mapping[str, Estimate]
+) -> DataFrame:
+    """One row per term, with null figures for a term without an estimate."""
+    rows = [(term, *estimates.get(term, (None, None))) for term in terms]
+    return literal_table(spark, rows, "term string, coefficient double, std_error double")
+
+
 def measure_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """Sums and population covariances of numeric or Boolean columns without nulls."""
     values = [f"double({name})" for name in columns]
@@ -85,5 +95,5 @@ def fit_least_squares(rows: DataFrame, outcome: str, terms: Sequence[str]) -> Li
     coefficients = [moments.means[-1] - slopes @ means, *slopes]
     leverages = np.array([1 + means @ precision @ means, *np.diag(precision)])
     estimates = map(Estimate, coefficients, np.sqrt(leverages * unexplained / residual_df))
-    r_squared = 1 - unexplained / outcome_variance
+    r_squared = float(1 - unexplained / outcome_variance)
     return LinearFit(moments.n, r_squared, dict(zip([INTERCEPT, *terms], estimates)))

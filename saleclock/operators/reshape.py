@@ -1,5 +1,6 @@
 """Small changes of shape that let one scan feed several results."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -58,5 +59,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def lay_out_for_fitting(rows: DataFrame, count: int, key: str) -> DataFrame:
+    """Partition and order `count` rows by a unique key, for a model that passes over them often.
+
+    The layout depends on nothing but the rows, so neither does the fit. Each pass pays for each
+    partition, so these grow slowly: 20 for a million rows, 2,000 for ten billion.
+    """
+    return rows.repartition(math.ceil(math.sqrt(count) / 50), key).sortWithinPartitions(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ nothing, however many keys there are. Only if a bucket is overfull do further pa
 keys, and then at ever narrower slices of their time.
 
 Overfull means more rows than both the `spark.saleclock.sliceRows` setting and twice the average
-bucket. At most half of `BUCKETS` keys or slices can be that full, which bounds all that is collected.
+bucket. At most half of `BUCKETS` keys or slices can be that full, which bounds what is collected.
 """
 
 from dataclasses import dataclass, field, replace
@@ -26,6 +26,7 @@ SLICE_WIDTHS = (604_800 * _SECOND, 600 * _SECOND, _SECOND, 1_000)
 class Skew:
     """How the events of a log are spread over its keys and over time."""
 
+    key: str
     rows: int
     end_micros: int | None
     heavy_keys: list = field(default_factory=list)
@@ -37,6 +38,21 @@ class Skew:
         """Whether even a narrowest slice is overfull, as when one event is repeated endlessly."""
         return SLICE_WIDTHS[-1] in self.overfull
 
+    @property
+    def is_heavy(self) -> Column:
+        return F.col(self.key).isin(self.heavy_keys)
+
+    def of_heavy_keys(self, per_key: DataFrame) -> DataFrame:
+        """The heavy keys' part of a table with one row per key: bounded, and so broadcast."""
+        return F.broadcast(per_key.where(self.is_heavy))
+
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows that have this skew to a table with one row per key, shuffling no heavy key."""
+        if not self.heavy_keys:
+            return rows.join(per_key, self.key, how)
+        heavy = rows.where(self.is_heavy).join(self.of_heavy_keys(per_key), self.key, how)
+        return rows.where(~self.is_heavy).join(per_key, self.key, how).unionByName(heavy)
+
     def slice_start(self, time: str) -> Column:
         """The start of the widest slice around a heavy key's event that is not overfull."""
         *wider, narrowest = SLICE_WIDTHS[: len(self.overfull) + 1]
@@ -61,7 +77,7 @@ def measure_skew(events: DataFrame, key: str, time: str) -> Skew:
         )
         .first()
     )
-    skew = Skew(rows, end_micros)
+    skew = Skew(key, rows, end_micros)
     limit = max(floor, 2 * rows // BUCKETS)
     suspects = [number for number, n in large if n > limit]
     if not suspects:

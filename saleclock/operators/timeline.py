@@ -6,18 +6,21 @@ slice of time, and window values are carried from slice to slice, so the results
 without the cuts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleclock.functions import known
+from saleclock.functions import known, named
 from saleclock.functions.times import instant_at
-from saleclock.operators.reshape import shuffle_partitions, union_all
+from saleclock.operators.reshape import shuffle_partitions
 from saleclock.operators.skew import Skew, measure_skew
 from saleclock.operators.windows import WindowValue, with_window_values
 
+# A column of every timeline: whether the key's event before has the same time.
+TIED = "tied_with_previous"
+
 _SLICE = "_slice"
 
 
@@ -32,10 +35,13 @@ class Timeline:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, events: DataFrame, key: str, time: str) -> "Timeline":
+    def of(
+        cls, events: DataFrame, key: str, time: str, only: DataFrame | None = None
+    ) -> "Timeline":
         """Lay out the events that have a key and a time. This measures their skew at once.
 
         Events at one time are ordered by their other columns, from left to right, nulls last.
+        `only` is a table of distinct keys to keep; `skew` and `end` still describe all events.
         """
         events = events.where(known(key, time))
         order = (time, *(name for name in events.columns if name not in (key, time)))
@@ -43,21 +49,17 @@ class Timeline:
 
         sliced = None
         if skew.heavy_keys:
-            is_heavy = F.col(key).isin(skew.heavy_keys)
-            heavy, events = events.where(is_heavy), events.where(~is_heavy)
-            if skew.has_pile:
-                heavy = heavy.distinct()
-            # Known not to be null, the slice draws no inferred filters, so its shuffle is shared.
-            start = F.coalesce(skew.slice_start(time), F.lit(0))
-            # One key's events compress so well that adaptive execution would merge their partitions.
-            partitions = shuffle_partitions(events.sparkSession)
-            sliced = heavy.withColumn(_SLICE, start).repartition(partitions, _SLICE, key)
-            sliced = _presort(sliced, key, time)
+            heavy, events = events.where(skew.is_heavy), events.where(~skew.is_heavy)
+            if only is not None:
+                heavy = heavy.join(skew.of_heavy_keys(only), key, "left_semi")
+            sliced = _presort(_slice(heavy, skew, time), key, time)
+        if only is not None:
+            events = events.join(only, key, "left_semi")
         timeline = cls(key, order, skew, _presort(events.repartition(key), key, time), sliced)
 
         # Once the events are sorted anyway, this is much cheaper than `distinct`.
-        is_repeat = " AND ".join(f"{name} <=> lag({name}) OVER {{window}}" for name in order)
-        marked = timeline._with_local_column("_repeat", is_repeat)
+        same = [f"{name} <=> lag({name}) OVER {{window}}" for name in order]
+        marked = timeline._with_local_columns({TIED: same[0], "_repeat": " AND ".join(same)})
         return marked.transform(lambda rows: rows.where("NOT _repeat").drop("_repeat"))
 
     @property
@@ -90,28 +92,29 @@ class Timeline:
     def with_tie_flag(self, name: str) -> "Timeline":
         """Add whether another of the key's events has the same time. An instant is never cut."""
         time = self.order[0]
-        tied = " OR ".join(f"{time} <=> {side}({time}) OVER {{window}}" for side in ("lag", "lead"))
-        return self._with_local_column(name, tied)
+        tied = f"{TIED} OR {time} <=> lead({time}) OVER {{window}}"
+        return self._with_local_columns({name: tied})
 
     def attach(self, attributes: DataFrame) -> "Timeline":
         """Left-join a table with one row per key. The rows of the few heavy keys are broadcast."""
-        of_heavy_keys = attributes.where(F.col(self.key).isin(self.skew.heavy_keys))
         return self._apply(
             lambda rows: rows.join(attributes, self.key, "left"),
-            lambda rows: rows.join(F.broadcast(of_heavy_keys), self.key, "left"),
+            lambda rows: rows.join(self.skew.of_heavy_keys(attributes), self.key, "left"),
         )
 
     def rows(self) -> DataFrame:
-        parts = [self.ordinary] if self.sliced is None else [self.ordinary, self.sliced.drop(_SLICE)]
-        return union_all(parts)
+        if self.sliced is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.sliced.drop(_SLICE))
 
-    def _with_local_column(self, name: str, template: str) -> "Timeline":
-        """Add a SQL expression whose `{window}` need not reach beyond a slice."""
+    def _with_local_columns(self, templates: Mapping[str, str]) -> "Timeline":
+        """Add SQL expressions whose `{window}` need not reach beyond a slice."""
         order = ", ".join(f"{column} NULLS LAST" for column in self.order)
 
         def over(cell: str) -> Callable[[DataFrame], DataFrame]:
-            expression = template.format(window=f"(PARTITION BY {cell} ORDER BY {order})")
-            return lambda rows: rows.withColumn(name, F.expr(expression))
+            window = f"(PARTITION BY {cell} ORDER BY {order})"
+            columns = named({name: sql.format(window=window) for name, sql in templates.items()})
+            return lambda rows: rows.select("*", *columns)
 
         return self._apply(over(self.key), over(f"{_SLICE}, {self.key}"))
 
@@ -120,6 +123,17 @@ class Timeline:
         return replace(self, ordinary=to_ordinary(self.ordinary), sliced=sliced)
 
 
+def _slice(heavy: DataFrame, skew: Skew, time: str) -> DataFrame:
+    """Shuffle the heavy keys' events by slice. A pile of copies is thinned out beforehand."""
+    if skew.has_pile:
+        heavy = heavy.distinct()
+    # Known not to be null, the slice draws no inferred filters, so all passes share its shuffle.
+    start = F.coalesce(skew.slice_start(time), F.lit(0))
+    # One key's events compress so well that adaptive execution would merge their partitions.
+    partitions = shuffle_partitions(heavy.sparkSession)
+    return heavy.withColumn(_SLICE, start).repartition(partitions, _SLICE, skew.key)
+
+
 def _presort(events: DataFrame, key: str, time: str) -> DataFrame:
     """Bring each key's events together and nearly in order, by a single 64-bit number.
 

@@ -122,9 +122,8 @@ def with_window_values(
         .groupBy(*cell)
         .agg(*[value.summary(F.col("_position")).alias(name) for name, value in values.items()])
     )
-    inheritance = summaries.select(
-        *cell, *[v.inherited(F.col(name), across).alias(carried[name]) for name, v in values.items()]
-    )
+    inherited = {carried[name]: v.inherited(F.col(name), across) for name, v in values.items()}
+    inheritance = summaries.withColumns(inherited).drop(*values)
     combined = {name: v.combine(F.col(name), F.col(carried[name])) for name, v in values.items()}
     # Every row finds its block. The join is an outer one so that it vanishes if no value is used.
     return (

@@ -3,7 +3,8 @@ WITH buckets AS (
         unnest(['0–30', '31–90', '91–180', '181–365', '366+']) AS timing
     FROM plan_requests
 ), timed AS (
-    SELECT *, 1 + len([n FOR n IN [30, 90, 180, 365] IF days_to_first_discount > n]) AS bucket_number
+    SELECT *,
+        1 + len([n FOR n IN [30, 90, 180, 365] IF days_to_first_discount > n]) AS bucket_number
     FROM {{plan_matches}}
     WHERE days_to_first_discount IS NOT NULL
 )

@@ -16,7 +16,7 @@ FACET = ["facet", "facet_value"]
 
 
 def explode_facets(games: DataFrame, facets: Mapping[str, Column]) -> DataFrame:
-    """A game's row once for each of its tags and once for each other facet that it has a value of."""
+    """A game's row once for each of its tags and once for each of its other facet values."""
 
     def entry(facet: str, value: Column) -> Column:
         return F.struct(F.lit(facet).alias("facet"), value.cast("string").alias("facet_value"))
@@ -29,7 +29,8 @@ def explode_facets(games: DataFrame, facets: Mapping[str, Column]) -> DataFrame:
 def list_filter_choices(games: DataFrame) -> DataFrame:
     """The tags, the first and last release year and the price bands, with their games."""
     facets = {"year": F.col("release_year"), "price_band": F.col("price_band")}
-    counts = materialize(explode_facets(games, facets).groupBy(*FACET).agg(F.count("*").alias("games")))
+    members = explode_facets(games, facets)
+    counts = materialize(members.groupBy(*FACET).agg(F.count("*").alias("games")))
 
     years = counts.where("facet = 'year'").selectExpr(
         "min_by(struct(facet_value, games), int(facet_value)) AS year_min",

@@ -9,7 +9,8 @@ pairs(row_variable, column_variable, row_value, column_value) AS (
     SELECT *, count(*) AS n FROM pairs WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
 )
 SELECT row_variable, column_variable, row_value, column_value, coalesce(n, 0) AS games,
-    coalesce(n, 0) / sum(n) OVER (PARTITION BY row_variable, column_variable, row_value) AS row_share
+    coalesce(n, 0) / sum(n) OVER (PARTITION BY row_variable, column_variable, row_value)
+        AS row_share
 FROM (SELECT DISTINCT row_variable, column_variable, row_value FROM counts)
 NATURAL JOIN (SELECT DISTINCT row_variable, column_variable, column_value FROM counts)
 NATURAL LEFT JOIN counts

@@ -40,13 +40,13 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_games_on_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct games with a sale per month; years and 'all' merge the months' sketches."""
+    """Estimated numbers of different games with a sale per month, per year and ever."""
     months = (
         sale_rows(read_table(spark, data_dir, "game_history"))
         .groupBy(F.trunc(utc_date("observed_at"), "month").alias("month"))
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("game_id", SKETCH_BITS).alias("games"))
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.expr("array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')")
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")

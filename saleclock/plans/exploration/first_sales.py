@@ -15,7 +15,7 @@ from saleclock.operators.quantiles import box_stats, describe
 from saleclock.operators.reshape import fill_groups, literal_table, union_labelled
 from saleclock.plans.exploration.sales import sale_rows
 from saleclock.sources.scratch import materialize
-from saleclock.sources.warehouse import Warehouse, read_table, read_tables
+from saleclock.sources.warehouse import open_warehouse, read_table, read_tables
 
 FIRST_SALES = "first_sales"
 WAIT_BINS = 100
@@ -136,7 +136,7 @@ def build_first_sale_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store each dated game's first sale and its signed distance from release."""
-    out = Warehouse.for_output(spark, out_dir)
+    out = open_warehouse(spark, data_dir, out_dir)
     return out.replace(FIRST_SALES, read_first_sales(spark, data_dir))
 
 

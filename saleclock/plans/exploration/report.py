@@ -1,14 +1,26 @@
 """The whole exploration in one job."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.operators.reshape import each_of, union_labelled
-from saleclock.plans.exploration import catalog, first_sales, profiles, sales, tags
+from saleclock.plans.exploration import catalog, profiles, sales, tags
+from saleclock.plans.exploration.first_sales import (
+    FIRST_SALES,
+    bin_waits,
+    compare_peaks_by_wait,
+    describe_waits,
+    find_first_sales,
+    grid_waits_by_score,
+    screen_anomalies,
+)
 from saleclock.session import run_together
-from saleclock.sources.warehouse import Warehouse, read_table
+from saleclock.sources.warehouse import open_warehouse, read_tables
+
+Labels = tuple[str, ...]
 
 # Each chart's query, and the columns that label its marks. The other columns are figures.
 CHARTS = {
@@ -29,15 +41,15 @@ CHARTS = {
 }
 # Likewise for the charts that are drawn from the first-sale table.
 FIRST_SALE_CHARTS = {
-    "first_sale_histogram": (first_sales.bin_waits, ("bin_number",)),
-    "first_sale_spread": (first_sales.describe_waits, ("subset", "review_tier")),
-    "first_sale_by_score": (first_sales.grid_waits_by_score, ("review_tier", "steam_score", "week")),
-    "engagement_by_sale_bin": (first_sales.compare_peaks_by_wait, ("bin_number", "sale_bin")),
+    "first_sale_histogram": (bin_waits, ("bin_number",)),
+    "first_sale_spread": (describe_waits, ("subset", "review_tier")),
+    "first_sale_by_score": (grid_waits_by_score, ("review_tier", "steam_score", "week")),
+    "engagement_by_sale_bin": (compare_peaks_by_wait, ("bin_number", "sale_bin")),
 }
 
 
-def list_figures(table: DataFrame, labels: tuple[str, ...]) -> DataFrame:
-    """A chart's table in long form: the `mark` that its labels spell, a `figure` and its `value`."""
+def list_figures(table: DataFrame, labels: Labels) -> DataFrame:
+    """A chart's table in long form: the `mark` that the labels spell, a `figure`, its `value`."""
     figures = {name: F.col(name).cast("double") for name in table.columns if name not in labels}
     mark = F.concat_ws(" / ", *labels).alias("mark")
     return table.select(mark, each_of(figures, "figure", "value"))
@@ -48,20 +60,20 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns all the charts' figures in one long table: chart, mark, figure and value.
     """
-    out = Warehouse.for_output(spark, out_dir)
-    firsts = first_sales.build_first_sale_table(spark, data_dir, out.root)
-    history = read_table(spark, data_dir, "game_history")
-
-    charts = {q.__name__: (partial(q, spark, data_dir), labels) for q, labels in CHARTS.items()}
-    charts |= {name: (partial(q, firsts), labels) for name, (q, labels) in FIRST_SALE_CHARTS.items()}
+    out = open_warehouse(spark, data_dir, out_dir)
+    game_info, _, history = read_tables(spark, data_dir, *profiles.ANALYSED_TABLES)
+    first_sales = out.replace(FIRST_SALES, find_first_sales(history, game_info))
 
-    def deliver(name: str) -> DataFrame:
-        query, labels = charts[name]
-        return list_figures(out.replace(name, query()), labels)
+    def deliver(name: str, labels: Labels, query: Callable, *inputs) -> DataFrame:
+        return list_figures(out.replace(name, query(*inputs)), labels)
 
     def deliver_anomalies() -> DataFrame:
-        anomalies = out.replace("price_anomalies", first_sales.screen_anomalies(history, firsts))
+        anomalies = out.replace("price_anomalies", screen_anomalies(history, first_sales))
         return list_figures(anomalies.groupBy("rule_name").count(), ("rule_name",))
 
-    steps = {name: partial(deliver, name) for name in charts} | {"price_anomalies": deliver_anomalies}
+    steps = {"price_anomalies": deliver_anomalies}
+    for query, labels in CHARTS.items():
+        steps[query.__name__] = partial(deliver, query.__name__, labels, query, spark, data_dir)
+    for name, (query, labels) in FIRST_SALE_CHARTS.items():
+        steps[name] = partial(deliver, name, labels, query, first_sales)
     return union_labelled("chart", dict(zip(steps, run_together(spark, *steps.values()))))

@@ -18,6 +18,7 @@ from saleclock.plans.ingest.metadata import (
     enrich_game_info,
     load_game_metadata,
     upsert_game_info,
+    upsert_game_tags,
 )
 from saleclock.plans.ingest.rebuild import rebuild_from_raw
 from saleclock.plans.ingest.titles import clean_title_listings, resolve_title_ids, unresolved_titles
@@ -41,4 +42,5 @@ __all__ = [
     "title_id_groups",
     "unresolved_titles",
     "upsert_game_info",
+    "upsert_game_tags",
 ]

@@ -8,7 +8,7 @@ from saleclock.plans.ingest.metadata import parse_metadata
 from saleclock.plans.lifecycle.dimension import tag_lists
 from saleclock.sources.folders import read_documents, write_documents
 from saleclock.sources.scratch import scratch_folder
-from saleclock.sources.warehouse import Warehouse, read_table, read_tables
+from saleclock.sources.warehouse import open_warehouse, read_table
 
 
 def inspect_documents(files: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def csv_staging_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Hand the title catalog on as CSV, and return it as the next stage will read it."""
-    out = Warehouse.for_output(spark, out_dir)
-    tables = read_tables(spark, data_dir, "game_list", "game_info", "game_tags")
-    out.replace("title_catalog", catalog_titles(*tables))
-    return out.read("title_catalog")
+    tables = open_warehouse(spark, data_dir, out_dir)
+    catalog = catalog_titles(*tables.read_all("game_list", "game_info", "game_tags"))
+    tables.replace("title_catalog", catalog)
+    return tables.read("title_catalog")

@@ -11,10 +11,11 @@ from saleclock.functions.documents import document_id, is_document, parse_whole
 from saleclock.functions.times import parse_day
 from saleclock.operators.keys import last_per_key, repeated_keys, require_unique, upsert
 from saleclock.operators.reshape import with_costly_column
-from saleclock.plans.ingest.titles import current_mapping
 from saleclock.plans.lifecycle.dimension import listed_ids
-from saleclock.sources.schemas import INFO_BODY, PARQUET_TABLES
-from saleclock.sources.warehouse import Warehouse, open_warehouses, read_tables
+from saleclock.session import run_together
+from saleclock.sources.schemas import INFO_BODY
+from saleclock.sources.scratch import materialize
+from saleclock.sources.warehouse import Warehouse, open_warehouse, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +23,6 @@ log = logging.getLogger(__name__)
 REVIEW_SOURCE = "Steam"
 
 ENGAGEMENT_COLUMNS = ("early_access", "peak_player_count")
-_BUILT_GAME_INFO = f"{PARQUET_TABLES['game_info']}, has_release_date boolean, review_tier string"
 
 
 def parse_metadata(documents: DataFrame) -> DataFrame:
@@ -52,14 +52,16 @@ def flatten_metadata(documents: DataFrame) -> DataFrame:
 
 
 def type_games(game_list: DataFrame, metadata: DataFrame) -> DataFrame:
-    """One row per listed title whose game has a review score, with a real date and a tier."""
-    scored = (
-        metadata.where(known("steam_score"))
-        .withColumn("release_date", parse_day("release_date"))
-        .withColumn("has_release_date", F.col("release_date").isNotNull())
-        .withColumn("review_tier", review_tier("steam_score"))
+    """One row per listed title whose game has a review score, with a real release date or none."""
+    scored = metadata.where(known("steam_score"))
+    dated = scored.withColumn("release_date", parse_day("release_date"))
+    return game_list.join(dated, "game_id").select("title", *dated.columns)
+
+
+def with_derived_columns(games: DataFrame) -> DataFrame:
+    return games.withColumns(
+        {"has_release_date": known("release_date"), "review_tier": review_tier("steam_score")}
     )
-    return game_list.join(scored, "game_id").select("title", *scored.columns, "list_pos")
 
 
 def bridge_tags(games: DataFrame) -> DataFrame:
@@ -68,17 +70,17 @@ def bridge_tags(games: DataFrame) -> DataFrame:
     return games.select("game_id", "title", tag)
 
 
-def keep_last_title(games: DataFrame) -> DataFrame:
+def keep_last_title(titles: DataFrame) -> DataFrame:
     """One row per game id: that of the title listed last."""
-    return last_per_key(games, ["game_id"], "list_pos").drop("list_pos")
+    return last_per_key(titles, ["game_id"], "list_pos").drop("list_pos")
 
 
-def store_staged_metadata(data: Warehouse, out: Warehouse) -> DataFrame:
+def store_staged_metadata(tables: Warehouse) -> DataFrame:
     """Replace the staging CSV, and list the ids whose document has to be fetched (again)."""
-    documents = data.read("info_documents")
-    listed = listed_ids(current_mapping(data, out))
+    game_list, documents = tables.read_all("game_list", "info_documents")
+    listed = listed_ids(game_list)
     metadata = flatten_metadata(documents).drop(*ENGAGEMENT_COLUMNS)
-    staged = out.replace("staged_metadata", metadata.join(listed, "game_id"))
+    staged = tables.replace("staged_metadata", metadata.join(listed, "game_id"))
 
     landed = documents.select(document_id("file_name").alias("game_id"), "file_name")
     to_fetch = (
@@ -86,52 +88,69 @@ def store_staged_metadata(data: Warehouse, out: Warehouse) -> DataFrame:
         .join(landed, "game_id", "left")
         .selectExpr("game_id", "if(file_name IS NULL, 'missing', 'unreadable') AS reason")
     )
-    out.replace("metadata_to_fetch", to_fetch)
+    tables.replace("metadata_to_fetch", to_fetch)
     return staged
 
 
-def store_core_tables(data: Warehouse, out: Warehouse) -> DataFrame:
+def store_core_tables(tables: Warehouse) -> DataFrame:
     """Replace the game table, still with a row per title, and the tag table."""
-    games = type_games(current_mapping(data, out), out.read("staged_metadata"))
-    out.replace("game_tags", bridge_tags(games))
-    return out.replace("game_info", games.drop("tags", "list_pos"))
+    games = type_games(*tables.read_all("game_list", "staged_metadata"))
+    game_info, _ = run_together(
+        tables.spark,
+        lambda: tables.replace("game_info", with_derived_columns(games.drop("tags"))),
+        lambda: tables.replace("game_tags", bridge_tags(games)),
+    )
+    return game_info
+
 
+def store_enriched_games(tables: Warehouse) -> DataFrame:
+    """Replace the game table by one with a row per id and with the engagement columns.
 
-def store_enriched_games(data: Warehouse, out: Warehouse) -> DataFrame:
-    """Replace the game table by one with a row per id and with the engagement columns."""
-    games = out.read("game_info", _BUILT_GAME_INFO).drop(*ENGAGEMENT_COLUMNS)
-    repeats = out.replace("repeated_game_ids", repeated_keys(games, "game_id"))
+    A game whose document is no longer there keeps the values that it has.
+    """
+    games, game_list, documents = tables.read_all("game_info", "game_list", "info_documents")
+    repeats = tables.replace("repeated_game_ids", repeated_keys(games, "game_id"))
     if log.isEnabledFor(logging.INFO):
         log.info("%d game ids have several titles; each keeps its last", repeats.count())
 
-    places = current_mapping(data, out).select("title", "list_pos")
-    single = keep_last_title(games.join(places, "title", "left"))
-    metadata = flatten_metadata(data.read("info_documents"))
-    engagement = metadata.select("game_id", *ENGAGEMENT_COLUMNS)
-    require_unique("game_id", game_info=single, info_documents=engagement)
-    enriched = single.join(engagement, "game_id", "left")
-    return out.replace("game_info", enriched.select(*single.columns, *ENGAGEMENT_COLUMNS))
+    single = keep_last_title(games.join(game_list.select("title", "list_pos"), "title", "left"))
+    engagement = F.struct(*ENGAGEMENT_COLUMNS)
+    fetched = materialize(flatten_metadata(documents).select("game_id", engagement.alias("new")))
+    require_unique("game_id", game_info=single, info_documents=fetched)
+    enriched = (
+        with_derived_columns(single)
+        .join(fetched, "game_id", "left")
+        .withColumn("new", F.coalesce("new", engagement))
+    )
+    others = enriched.drop("title", "new", *ENGAGEMENT_COLUMNS).columns
+    return tables.replace("game_info", enriched.select("title", *others, "new.*"))
 
 
 def load_game_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the metadata documents of all listed games into the staging CSV."""
-    return store_staged_metadata(*open_warehouses(spark, data_dir, out_dir))
+    return store_staged_metadata(open_warehouse(spark, data_dir, out_dir))
 
 
 def build_core_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the typed game table and the tag table from the mapping and the staged metadata."""
-    data, out = open_warehouses(spark, data_dir, out_dir)
-    if not out.has("staged_metadata"):
-        store_staged_metadata(data, out)
-    return store_core_tables(data, out)
+    """Build the typed game table and the tag table from the mapping and the staged metadata.
+
+    The metadata is what `load_game_metadata` last staged; it is run if it never was.
+    """
+    tables = open_warehouse(spark, data_dir, out_dir)
+    if not tables.has("staged_metadata"):
+        store_staged_metadata(tables)
+    return store_core_tables(tables)
 
 
 def enrich_game_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reduce the built game table to a row per id, and add early access and peak players."""
-    data, out = open_warehouses(spark, data_dir, out_dir)
-    if not out.has("game_info"):
-        build_core_tables(spark, data_dir, out.root)
-    return store_enriched_games(data, out)
+    """Reduce the built game table to a row per id, and add early access and peak players.
+
+    The table is the one in `out_dir`; `build_core_tables` is run if there is none.
+    """
+    tables = open_warehouse(spark, data_dir, out_dir)
+    if not tables.has_written("game_info"):
+        build_core_tables(spark, data_dir, tables.root)
+    return store_enriched_games(tables)
 
 
 def build_tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +161,17 @@ def build_tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_game_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply newly fetched metadata to the stored game table: add new games, refresh known ones."""
-    data, out = open_warehouses(spark, data_dir, out_dir)
-    stored = (out if out.has("game_info") else data).read("game_info")
-    games = type_games(current_mapping(data, out), flatten_metadata(data.read("info_documents")))
-    incoming = keep_last_title(games).select(*stored.columns)
-    return out.replace("game_info", upsert(stored, incoming, "game_id"))
+    tables = open_warehouse(spark, data_dir, out_dir)
+    stored, game_list, documents = tables.read_all("game_info", "game_list", "info_documents")
+    incoming = type_games(keep_last_title(game_list), flatten_metadata(documents))
+    return tables.replace("game_info", upsert(stored, incoming.select(*stored.columns), "game_id"))
+
+
+def upsert_game_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give newly fetched games their current tags in the stored tag table, and keep the rest."""
+    tables = open_warehouse(spark, data_dir, out_dir)
+    stored, game_list, documents = tables.read_all("game_tags", "game_list", "info_documents")
+    games = type_games(game_list, flatten_metadata(documents))
+    fetched = materialize(games.select("game_id", "title", "tags"))
+    kept = stored.join(materialize(listed_ids(fetched)), "game_id", "left_anti")
+    return tables.replace("game_tags", kept.unionByName(bridge_tags(fetched)))

@@ -14,52 +14,67 @@ from saleclock.plans.ingest.metadata import (
 )
 from saleclock.plans.ingest.titles import store_mapping, store_titles
 from saleclock.plans.lifecycle.publish import SUMMARY, publish_analysis_tables
+from saleclock.session import run_together
 from saleclock.sources import filesystem
-from saleclock.sources.warehouse import Warehouse
+from saleclock.sources.warehouse import Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
 LANDED_TABLES = ("listing_pastes", "lookup_responses", "info_documents", "history_documents")
 
 
-def _publish(data: Warehouse, out: Warehouse) -> None:
-    if not publish_analysis_tables(out, out).first().published:
-        raise FailedChecksError(f"The tables built from {data.root} were not published")
+def _publish(tables: Warehouse) -> None:
+    if not publish_analysis_tables(tables).first().published:
+        raise FailedChecksError(f"The analysis tables in {tables.root} were not replaced")
 
 
 STAGES = {
     "titles": store_titles,
     "mapping": store_mapping,
-    "metadata": store_staged_metadata,
     "history": store_price_history,
+    "metadata": store_staged_metadata,
     "core_tables": store_core_tables,
     "enrichment": store_enriched_games,
     "analysis_tables": _publish,
 }
 
 
-def run_stages(data: Warehouse, out: Warehouse) -> list[str]:
-    """Run the stages that have not finished for this batch yet, and return their names.
+def run_stages(tables: Warehouse) -> list[str]:
+    """Run the stages that have not finished for the landed batch yet, and return their names.
 
-    A batch is known by the sizes and dates of its files, so a new one starts from the first stage.
     A stage that stopped halfway is run again, which is harmless.
     """
-    signatures = [filesystem.signature(data.spark, found) for found in data.locate(*LANDED_TABLES)]
-    batch = hashlib.sha256("\n".join(signatures).encode()).hexdigest()[:16]
-    finished = filesystem.child_names(out.spark, out.path("_progress", batch))
+    progress = tables.path("_progress", _batch_name(tables))
+    finished = filesystem.child_names(tables.spark, progress)
     pending = [name for name in STAGES if name not in finished]
-    for name in pending:
-        log.info("Batch %s: running stage %s", batch, name)
-        STAGES[name](data, out)
-        filesystem.touch(out.spark, out.path("_progress", batch, name))
+
+    def run(*names: str) -> None:
+        for name in names:
+            if name in pending:
+                log.info("Running stage %s", name)
+                STAGES[name](tables)
+                filesystem.touch(tables.spark, f"{progress}/{name}")
+
+    run("titles", "mapping")
+    run_together(
+        tables.spark, lambda: run("history"), lambda: run("metadata", "core_tables", "enrichment")
+    )
+    run("analysis_tables")
     return pending
 
 
+def _batch_name(tables: Warehouse) -> str:
+    """A name from the sizes and dates of the landed files, so that a new batch starts afresh."""
+    paths = [path for paths in tables.locate(*LANDED_TABLES).values() for path in paths]
+    signatures = [filesystem.signature(tables.spark, path) for path in paths]
+    return hashlib.sha256("\n".join(signatures).encode()).hexdigest()[:16]
+
+
 def rebuild_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all stages from listings and documents to the analysis tables, resuming after a stop."""
-    out = Warehouse.for_output(spark, out_dir)
-    run_stages(Warehouse(spark, data_dir), out)
-    return out.read(SUMMARY).select(
+    tables = open_warehouse(spark, data_dir, out_dir)
+    run_stages(tables)
+    return tables.read(SUMMARY).select(
         "game_id",
         "discount_timing_eligible",
         "price_record_count",

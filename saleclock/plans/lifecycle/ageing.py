@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import named
+from saleclock.operators.timeline import TIED
 from saleclock.plans.lifecycle.dimension import describe_games, release_dates
-from saleclock.plans.lifecycle.episodes import list_discount_records
-from saleclock.plans.lifecycle.records import price_timeline
-from saleclock.plans.lifecycle.summary import assess, game_activity
+from saleclock.plans.lifecycle.episodes import number_episodes
+from saleclock.plans.lifecycle.records import IS_DISCOUNT, price_timeline, relate_to_release
+from saleclock.plans.lifecycle.summary import COVERAGE, with_eligibility
 from saleclock.sources.warehouse import read_tables
 
 DAYS_PER_YEAR = 365
@@ -18,23 +20,13 @@ def measure_depth_by_age(
 ) -> DataFrame:
     """The deepest discount of eligible games' episodes, by the game's age when they began."""
     timeline = price_timeline(history)
-    activity = game_activity(timeline, game_info)
-    games = assess(describe_games(game_list, game_info), activity, timeline.end)
-    eligible = games.where("discount_timing_eligible").select("game_id")
-
-    # Counted by age and depth first, a game has few rows in the join however many sales it had.
-    depths = (
-        list_discount_records(timeline, release_dates(game_info))
-        .groupBy("game_id", "discount_episode_number")
-        .agg(
-            F.expr(f"int(greatest(min(days_from_release), 0) / {DAYS_PER_YEAR}) AS age_years"),
-            F.expr("max(discount_pct) AS max_pct"),
-        )
-        .groupBy("game_id", "age_years", "max_pct")
-        .agg(F.count("*").alias("n"))
-    )
+    records = relate_to_release(number_episodes(timeline), release_dates(game_info))
+    depths = records.transform(_count_depths).rows()
+    games = describe_games(game_list, game_info).join(depths, "game_id")
     return (
-        depths.join(eligible, "game_id")
+        with_eligibility(games, timeline.end)
+        .where("discount_timing_eligible")
+        .select("game_id", F.inline("depths"))
         .groupBy("age_years")
         .agg(
             F.expr("sum(n) AS episodes"),
@@ -46,6 +38,30 @@ def measure_depth_by_age(
     )
 
 
+def _count_depths(records: DataFrame) -> DataFrame:
+    """Each game's episodes counted by age and depth, in a list of at most 100 entries a year.
+
+    What decides the game's eligibility is gathered along the way, which saves a pass over the log.
+    """
+    start_day = f"min(days_from_release) FILTER (WHERE {IS_DISCOUNT})"
+    coverage = [F.expr("min(observed_at) AS observed_at"), F.expr(f"any({TIED}) AS {TIED}")]
+    return (
+        records.groupBy("game_id", "discount_episode_number")
+        .agg(
+            F.expr(f"int(greatest({start_day}, 0) / {DAYS_PER_YEAR}) AS age_years"),
+            F.expr(f"max(discount_pct) FILTER (WHERE {IS_DISCOUNT}) AS max_pct"),
+            *coverage,
+        )
+        .groupBy("game_id", "age_years", "max_pct")
+        .agg(F.count("*").alias("n"), *coverage)
+        .groupBy("game_id")
+        .agg(
+            F.expr("collect_list(if(max_pct > 0, struct(age_years, max_pct, n), NULL)) AS depths"),
+            *named(COVERAGE),
+        )
+    )
+
+
 def discount_depth_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep sales get in each year after release."""
     tables = read_tables(spark, data_dir, "game_list", "game_info", "game_history")

@@ -37,19 +37,18 @@ def mark_episode_starts(timeline: Timeline) -> Timeline:
     )
 
 
-def number_discounts(timeline: Timeline, **further_values: WindowValue) -> Timeline:
-    """Keep the valid discounts, and number them and their episodes within each game."""
-    numbered = mark_episode_starts(timeline).with_window_values(
+def number_episodes(timeline: Timeline, **further_values: WindowValue) -> Timeline:
+    """Add how many discount records and episodes the game has had, up to and with each record."""
+    return mark_episode_starts(timeline).with_window_values(
         discount_record_number=RunningSum(F.expr(f"int({IS_DISCOUNT})")),
         discount_episode_number=RunningSum(F.expr("int(is_episode_start)")),
         **further_values,
     )
-    return numbered.where(IS_DISCOUNT)
 
 
 def list_discount_records(timeline: Timeline, games: DataFrame) -> DataFrame:
     """Every valid discount with its episode and with what came before it."""
-    discounts = relate_to_release(number_discounts(timeline), games).rows()
+    discounts = relate_to_release(number_episodes(timeline).where(IS_DISCOUNT), games).rows()
     previous_status = f"decode(follows_discount, true, '{DISCOUNT}', false, '{FULL_PRICE}')"
     return discounts.select(
         "game_id",
@@ -65,11 +64,12 @@ def list_discount_records(timeline: Timeline, games: DataFrame) -> DataFrame:
     )
 
 
-def collapse_episodes(timeline: Timeline) -> DataFrame:
+def collapse_episodes(timeline: Timeline, earlier: str = "0") -> DataFrame:
     """Reduce a timeline of classified records to one row per episode.
 
     An episode has an `ended_at` only if the next valid record shows the full price. The columns
-    started_at, first_deal_cents, first_regular_cents and first_pct identify its first record.
+    started_at, first_deal_cents, first_regular_cents and first_pct identify its first record. If
+    the timeline lacks the start of games' logs, `earlier` names a column with the episodes missed.
     """
 
     def of_first_record(column: str, name: str):
@@ -87,15 +87,14 @@ def collapse_episodes(timeline: Timeline) -> DataFrame:
         of_first_record("discount_pct", "first_pct"),
         of_first_record("previous_start_at", "previous_start_at"),
     ]
-    discounts = number_discounts(
+    discounts = number_episodes(
         timeline.where(IS_VALID),
         next_is_discount=Next(F.expr(IS_DISCOUNT)),
         next_at=Next("observed_at"),
         previous_start_at=Previous(F.expr("if(is_episode_start, observed_at, NULL)")),
-    )
-    return discounts.transform(
-        lambda rows: rows.groupBy("game_id", "discount_episode_number").agg(*figures)
-    ).rows()
+    ).where(IS_DISCOUNT)
+    number = F.expr(f"discount_episode_number + {earlier} AS discount_episode_number")
+    return discounts.transform(lambda rows: rows.groupBy("game_id", number).agg(*figures)).rows()
 
 
 def discount_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.operators.keys import require_unique
-from saleclock.operators.timeline import Timeline
 from saleclock.plans.lifecycle.checks import check_tables
 from saleclock.plans.lifecycle.dimension import DIMENSION_COLUMNS, describe_games, with_tags
 from saleclock.plans.lifecycle.episodes import list_discount_records
@@ -19,7 +18,7 @@ from saleclock.plans.lifecycle.summary import (
 )
 from saleclock.session import run_together
 from saleclock.sources.scratch import materialize
-from saleclock.sources.warehouse import Draft, Warehouse, open_warehouses, read_tables
+from saleclock.sources.warehouse import Draft, Warehouse, open_warehouse, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +36,7 @@ class AnalysisBuild:
     """
 
     def __init__(self, game_list: DataFrame, game_info: DataFrame, history: DataFrame):
-        self.timeline: Timeline = price_timeline(history)
+        self.timeline = price_timeline(history)
         self.activity = materialize(game_activity(self.timeline, game_info))
         self.games = assess(describe_games(game_list, game_info), self.activity, self.timeline.end)
 
@@ -71,20 +70,20 @@ class AnalysisBuild:
         )
 
 
-def publish_analysis_tables(data: Warehouse, out: Warehouse) -> DataFrame:
-    """Build from the core tables in `data`, publish to `out` if all checks pass, and report."""
-    game_list, game_info, game_tags, history = data.read_all(*CORE_TABLES)
+def publish_analysis_tables(tables: Warehouse) -> DataFrame:
+    """Build from the core tables, publish if all checks pass, and return the report."""
+    game_list, game_info, game_tags, history = tables.read_all(*CORE_TABLES)
     require_unique("game_id", game_info=game_info)
     build = AnalysisBuild(game_list, game_info, history)
-    dimension, summary = build.draft(out, game_tags)
+    dimension, summary = build.draft(tables, game_tags)
 
     checks = {row.check_name: row for row in build.check(dimension.rows, summary.rows).collect()}
     report = build.report(summary.rows, checks)
     failures = {name: check.violations for name, check in checks.items() if not check.passed}
     if failures:
-        log.error("Not publishing to %s. Violations: %s", out.root, failures)
+        log.error("Not publishing to %s. Violations: %s", tables.root, failures)
         return report
-    stored_report = out.draft(REPORT, report)
+    stored_report = tables.draft(REPORT, report)
     dimension.publish()
     summary.publish()
     return stored_report.publish()
@@ -98,11 +97,10 @@ def build_analysis_tables(
     Returns the one-row quality report. If a check fails, `published` is false and the tables and
     the report in `out_dir` stay as they were.
     """
-    return publish_analysis_tables(*open_warehouses(spark, data_dir, out_dir))
+    return publish_analysis_tables(open_warehouse(spark, data_dir, out_dir))
 
 
 def validate_analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each invariant that gates publishing, without publishing."""
     build = AnalysisBuild(*read_tables(spark, data_dir, "game_list", "game_info", "game_history"))
-    games = materialize(build.games)
-    return build.check(games, games)
+    return build.check(build.games, build.games)

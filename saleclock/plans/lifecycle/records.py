@@ -56,19 +56,20 @@ def prices_in_dollars() -> list[Column]:
     ]
 
 
-def record_timeline(records: DataFrame) -> Timeline:
-    """Each game's distinct records in order, with their `record_status`."""
-    return Timeline.of(records, "game_id", "observed_at").transform(classify)
+def record_timeline(records: DataFrame, only: DataFrame | None = None) -> Timeline:
+    """Each game's distinct records in order, with their `record_status`; or `only` some games'."""
+    return Timeline.of(records, "game_id", "observed_at", only).transform(classify)
 
 
-def price_timeline(history: DataFrame) -> Timeline:
-    return record_timeline(to_records(history))
+def price_timeline(history: DataFrame, only: DataFrame | None = None) -> Timeline:
+    return record_timeline(to_records(history), only)
 
 
 def relate_to_release(timeline: Timeline, games: DataFrame) -> Timeline:
     """Add the signed `days_from_release`, null for a game without a release date in `games`."""
     dated = timeline.attach(games.select("game_id", "reported_release_date"))
-    return dated.with_columns(days_from_release=days_between("reported_release_date", "observed_at"))
+    days = days_between("reported_release_date", "observed_at")
+    return dated.with_columns(days_from_release=days)
 
 
 def list_price_records(timeline: Timeline, games: DataFrame) -> DataFrame:

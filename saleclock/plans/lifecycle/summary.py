@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from saleclock.functions import holds, named
 from saleclock.functions.prices import CENTS_PER_DOLLAR
 from saleclock.functions.times import days_between
-from saleclock.operators.timeline import Timeline
+from saleclock.operators.timeline import TIED, Timeline
 from saleclock.plans.lifecycle.dimension import describe_games, release_dates
 from saleclock.plans.lifecycle.episodes import mark_episode_starts
 from saleclock.plans.lifecycle.records import (
@@ -72,9 +72,12 @@ _ROLES = {
 }
 _FIRST = f"min(struct({', '.join(RECORD_ORDER)}))"
 # Aggregates over a game's price points, each with the time at which it was first observed.
-ACTIVITY = {
+COVERAGE = {
     "first_price_observed_at": "min(observed_at)",
-    "has_ambiguous_price_history": "any(ambiguous)",
+    "has_ambiguous_price_history": f"any({TIED})",
+}
+ACTIVITY = {
+    **COVERAGE,
     "price_record_count": "sum(records)",
     "invalid_price_record_count": "sum(records) FILTER (WHERE NOT is_valid)",
     "release_price_usd": (
@@ -101,14 +104,13 @@ def game_activity(timeline: Timeline, game_info: DataFrame) -> DataFrame:
     aggregates, and the costly ones see far fewer rows. The median keeps a count for each of at most
     100 percents.
     """
-    releases = release_dates(game_info)
-    records = relate_to_release(mark_episode_starts(timeline.with_tie_flag("ambiguous")), releases)
+    records = relate_to_release(mark_episode_starts(timeline), release_dates(game_info))
     # An episode that began too early to count is opened by its first record that does.
     too_early = days_between("reported_release_date", "previous_at") < EARLIEST_DAY
     price_point = [*RECORD_ORDER[1:], *named(_ROLES)]
     tallies = [
         F.expr("min(observed_at) AS observed_at"),
-        F.expr("any(ambiguous) AS ambiguous"),
+        F.expr(f"any({TIED}) AS {TIED}"),
         F.expr("count(*) AS records"),
         F.count_if(F.col("is_episode_start") | too_early).alias("episodes"),
     ]
@@ -120,35 +122,36 @@ def game_activity(timeline: Timeline, game_info: DataFrame) -> DataFrame:
     return records.transform(reduce).rows()
 
 
-def assess(games: DataFrame, activity: DataFrame, cutoff: Column) -> DataFrame:
-    """Every game with its activity, and with all coverage and summary columns as of the cutoff.
+def with_eligibility(games: DataFrame, cutoff: Column) -> DataFrame:
+    """Add, to games with the `COVERAGE` figures, whether they are fit for timing analysis.
 
-    A game is eligible for timing analysis if its log starts at release and never contradicts
-    itself. An eligible game without a discount is right-censored: it may yet get one. A horizon
-    flag is null until the game has been watched that long, even if it was discounted already,
-    since counting only the early answers would overstate the share.
+    That takes a release by the cutoff, and a log that starts with it and never contradicts itself.
     """
     eligible = F.expr(
         "is_game AND followup_days >= 0 AND NOT has_ambiguous_price_history AND"
         f" price_coverage_start_days BETWEEN {EARLIEST_DAY} AND {LATEST_COVERAGE_START_DAY}"
     )
+    spans = {"price_coverage_start_days": "first_price_observed_at", "followup_days": cutoff}
+    return games.withColumns(
+        {name: days_between("reported_release_date", end) for name, end in spans.items()}
+    ).withColumn("discount_timing_eligible", holds(eligible))
+
+
+def assess(games: DataFrame, activity: DataFrame, cutoff: Column) -> DataFrame:
+    """Every game with its activity, and with all coverage and summary columns as of the cutoff.
+
+    An eligible game without a discount is right-censored: it may yet get one. A horizon flag is
+    null until the game has been watched that long, even if it was discounted already, since
+    counting only the early answers would overstate the share.
+    """
     within = [
         f"if(discount_timing_eligible AND followup_days >= {days},"
         f" coalesce(wait <= {days}, false), NULL) AS {horizon_flag(days)}"
         for days in HORIZONS
     ]
-    release = "reported_release_date"
     return (
-        games.join(activity, "game_id", "left")
-        .fillna(_WITHOUT_RECORDS)
-        .withColumns(
-            {
-                "price_coverage_start_days": days_between(release, "first_price_observed_at"),
-                "followup_days": days_between(release, cutoff),
-                "wait": days_between(release, "first_discount_at"),
-            }
-        )
-        .withColumn("discount_timing_eligible", holds(eligible))
+        with_eligibility(games.join(activity, "game_id", "left").fillna(_WITHOUT_RECORDS), cutoff)
+        .withColumn("wait", days_between("reported_release_date", "first_discount_at"))
         .selectExpr(
             "*",
             "price_record_count > 0 AS has_price_history",

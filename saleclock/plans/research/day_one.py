@@ -10,7 +10,8 @@ from saleclock.plans.exploration.first_sales import read_first_sales
 
 def with_log_peak(games: DataFrame) -> DataFrame:
     """The games with a possible peak, and its logarithm, which tames the blockbusters."""
-    return games.where("peak_player_count >= 0").withColumn("log_peak", F.log1p("peak_player_count"))
+    possible = games.where("peak_player_count >= 0")
+    return possible.withColumn("log_peak", F.log1p("peak_player_count"))
 
 
 def day_one_sample(first_sales: DataFrame) -> DataFrame:

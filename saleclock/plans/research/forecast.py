@@ -5,6 +5,7 @@ only what the dashboard's filters see. Its features are hashed tokens, so it nee
 takes missing values and unseen tags in its stride.
 """
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from saleclock.functions.buckets import REVIEW_TIERS
 from saleclock.functions.times import utc_month
+from saleclock.operators.reshape import lay_out_for_fitting
 from saleclock.plans.dashboard.cohorts import read_eligible_games
 from saleclock.sources.scratch import materialize
 
@@ -20,6 +22,8 @@ FIRST_TEST_YEAR = 2023
 FEATURES = 2**14
 # The penalty is that of a normal prior with this variance on each weight, so data outweighs it.
 PRIOR_VARIANCE = 0.1
+# Fitting stops once the loss improves by less than this share; more passes leave the ranking as is.
+TOLERANCE = 1e-3
 
 PRICE_STEPS = (3, 5, 10, 15, 20, 30, 40, 60)
 SCORE_STEPS = REVIEW_TIERS.edges[1:-1]
@@ -61,18 +65,19 @@ def forecast_early_discounts(games: DataFrame, first_test_year: int = FIRST_TEST
             describe_as_tokens(first_test_year).alias("tokens"),
         )
     )
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
-    featured = hashing.transform(examples).withColumn("target", F.col("label").cast("double"))
-    train = featured.where("data_split = 'train'")
-
+    train = examples.where("data_split = 'train'").withColumn("target", F.expr("double(label)"))
     size, share = train.selectExpr("count(*)", "coalesce(avg(target), 0.5)").first()
     if size == 0 or share in (0, 1):
         return examples.drop("tokens").withColumn("probability", F.lit(share))
-    model = LogisticRegression(
-        labelCol="target", regParam=1 / (PRIOR_VARIANCE * size), standardization=False, tol=1e-5
-    ).fit(train)
-    probability = vector_to_array("probability")[1].alias("probability")
-    return model.transform(featured).select("game_id", "data_split", "label", probability)
+
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
+    penalty = 1 / (PRIOR_VARIANCE * size)
+    regression = LogisticRegression(
+        labelCol="target", regParam=penalty, standardization=False, tol=TOLERANCE
+    )
+    model = Pipeline(stages=[hashing, regression]).fit(lay_out_for_fitting(train, size, "game_id"))
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return model.transform(examples).select("game_id", "data_split", "label", probability)
 
 
 def early_discount_classifier(

@@ -7,8 +7,7 @@ from saleclock.functions.buckets import price_tier
 from saleclock.functions.prices import CENTS_PER_DOLLAR, to_cents, to_dollars
 from saleclock.operators.histograms import histograms
 from saleclock.operators.inference import kruskal_wallis_test, one_way_anova, pairwise_t_tests
-from saleclock.operators.regression import INTERCEPT, fit_least_squares
-from saleclock.operators.reshape import literal_table
+from saleclock.operators.regression import INTERCEPT, estimates_table, fit_least_squares
 from saleclock.plans.research.day_one import with_log_peak
 from saleclock.sources.warehouse import read_table, read_tables
 
@@ -24,7 +23,7 @@ REGRESSION_TERMS = {
 
 
 def top_prices(history: DataFrame) -> DataFrame:
-    """Each game's highest regular price over all its rows, when it was first asked, and its tier."""
+    """Each game's highest regular price, valid or not, when it was first asked, and its tier."""
     highest_first = "if(cents IS NULL, NULL, struct(-cents, observed_at))"
     return (
         history.withColumn("cents", to_cents("regular_price"))
@@ -100,11 +99,6 @@ def peak_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = [f"{formula} AS {term}" for term, formula in REGRESSION_TERMS.items()]
     sample = games.selectExpr("log_peak", *terms).dropna()
     fit = fit_least_squares(sample, "log_peak", list(REGRESSION_TERMS))
-    return literal_table(
-        spark,
-        [
-            (term, *fit.estimates.get(term, (None, None)), fit.n, fit.r_squared)
-            for term in (INTERCEPT, *REGRESSION_TERMS)
-        ],
-        "term string, coefficient double, std_error double, games bigint, r_squared double",
+    return estimates_table(spark, [INTERCEPT, *REGRESSION_TERMS], fit.estimates).withColumns(
+        {"games": F.lit(fit.n).cast("bigint"), "r_squared": F.lit(fit.r_squared).cast("double")}
     )

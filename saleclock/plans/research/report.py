@@ -20,7 +20,7 @@ from saleclock.plans.research.releases import (
 from saleclock.plans.research.tags import top_tags_by_median_peak
 from saleclock.session import run_together
 from saleclock.sources.scratch import materialize
-from saleclock.sources.warehouse import Warehouse
+from saleclock.sources.warehouse import Warehouse, open_warehouse
 
 REPORT_COLUMNS = ("test_name", "games", "statistic", "df1", "df2", "p_value", "effect_size")
 # What each kind of test puts in the columns after the name.
@@ -36,8 +36,9 @@ def peak_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         return games.selectExpr(f"string({group}) AS group_label", f"double({value}) AS value")
 
     day_one = day_one_sample(read_first_sales(spark, data_dir))
+    catalog = read_catalog(spark, data_dir)
     samples = {
-        "release_month": sample(read_catalog(spark, data_dir), "release_month", "peak_player_count"),
+        "release_month": sample(catalog, "release_month", "peak_player_count"),
         "day_one_sale": sample(day_one, "day_one_sale", "log_peak"),
         "price_tier": sample(read_tier_sample(spark, data_dir), "price_tier", "log_peak"),
     }
@@ -63,7 +64,7 @@ def engagement_research_report(
     monthly peaks, the comparisons of price tiers and the ranking of tags are stored as well.
     """
     Warehouse(spark, data_dir).locate("game_info", "game_tags", "game_history")
-    out = Warehouse.for_output(spark, out_dir)
+    out = open_warehouse(spark, data_dir, out_dir)
 
     def line(name: str, result: DataFrame, figures: tuple[str, ...]) -> DataFrame:
         return result.selectExpr(name, *figures).toDF(*REPORT_COLUMNS)

@@ -1,15 +1,14 @@
-WITH tests AS (
-    SELECT unnest(['mature', 'achievements', 'early_access', 'early_access_since_2013']) AS test_name
+WITH tests(test_name) AS (
+    VALUES ('mature'), ('achievements'), ('early_access'), ('early_access_since_2013')
+), games AS (
+    SELECT *, if(release_date > TIMESTAMPTZ '2013-01-01 00:00:00+00', early_access, NULL)
+        AS early_access_since_2013
+    FROM {{catalog_games}}
+), flags AS (
+    UNPIVOT games ON mature, achievements, early_access, early_access_since_2013
+    INTO NAME test_name VALUE flag
 ), counts AS (
-    SELECT test_name, review_tier, CASE test_name
-        WHEN 'mature' THEN mature
-        WHEN 'achievements' THEN achievements
-        WHEN 'early_access' THEN early_access
-        ELSE if(release_date > TIMESTAMPTZ '2013-01-01 00:00:00+00', early_access, NULL)
-    END AS flag, count(*) AS n
-    FROM tests, {{catalog_games}}
-    WHERE flag IS NOT NULL
-    GROUP BY ALL
+    SELECT test_name, review_tier, flag, count(*) AS n FROM flags GROUP BY ALL
 ), cells AS (
     SELECT *, (r - 1) * (c - 1) AS df, row_total * column_total / games AS expected,
         abs(coalesce(n, 0) - expected) AS gap

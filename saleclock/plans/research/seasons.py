@@ -11,7 +11,7 @@ from saleclock.sources.warehouse import read_table
 
 
 def seasonal_profiles(history: DataFrame) -> DataFrame:
-    """Each game's sale_count, and its `profile`: the share of those sales in each calendar month."""
+    """Each game's sale_count, and its `profile`: its sales' shares by calendar month."""
     shares = ", ".join(f"count_if(month = {month}) / count(*)" for month in range(1, 13))
     return (
         distinct_sales(history)

@@ -1,12 +1,11 @@
 """What goes with an early first discount, among the games whose timing can be trusted."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.functions import known
 from saleclock.operators.inference import rank_correlation
+from saleclock.operators.regression import estimates_table
 from saleclock.operators.reshape import each_of, fill_groups, literal_table
 from saleclock.operators.survival import fit_proportional_hazards, kaplan_meier
 from saleclock.plans.dashboard.cohorts import eligible_games
@@ -42,19 +41,17 @@ def trace_survival(games: DataFrame) -> DataFrame:
 def model_hazard(games: DataFrame) -> DataFrame:
     """One row per term of a Cox model. A hazard ratio above 1 means an earlier discount."""
     terms = [f"{formula} AS {term}" for term, formula in HAZARD_TERMS.items()]
-    sample = materialize(games.selectExpr(_DAY_NUMBER, "has_observed_discount", *terms).dropna())
-    fit = fit_proportional_hazards(sample, "day_number", "has_observed_discount", list(HAZARD_TERMS))
-
-    def row(term: str) -> tuple:
-        coefficient, std_error = fit.estimates.get(term, (None, None))
-        ratio = None if coefficient is None else math.exp(coefficient)
-        return term, coefficient, ratio, std_error, fit.subjects, fit.events
-
-    return literal_table(
-        games.sparkSession,
-        [row(term) for term in HAZARD_TERMS],
-        "term string, coefficient double, hazard_ratio double, std_error double, games bigint,"
-        " discounted_games bigint",
+    event = "has_observed_discount"
+    sample = materialize(games.selectExpr(_DAY_NUMBER, event, *terms).dropna())
+    fit = fit_proportional_hazards(sample, "day_number", event, list(HAZARD_TERMS))
+    estimates = estimates_table(games.sparkSession, list(HAZARD_TERMS), fit.estimates)
+    return estimates.selectExpr(
+        "term",
+        "coefficient",
+        "exp(coefficient) AS hazard_ratio",
+        "std_error",
+        f"{fit.subjects}L AS games",
+        f"{fit.events}L AS discounted_games",
     )
 
 

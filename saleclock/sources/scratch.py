@@ -1,7 +1,8 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Keeping intermediate results, in ways that survive the loss of any executor."""
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,16 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise SharedFolderError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="saleclock-"))
+    context.setCheckpointDir(_own_temporary_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    """A new folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="saleclock-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path. All those of one application share a parent, to be expired together."""
     application = spark.sparkContext.applicationId

@@ -1,7 +1,7 @@
 """CSV hand-offs (RFC 4180, with a header) that lose nothing.
 
-Null is an empty cell and empty text a quoted one. Lists and other nested values are JSON text. A table
-of a single column must not hold null, which would be a blank line.
+Null is an empty cell and empty text a quoted one. Lists and other nested values are JSON text. A
+table of a single column must not hold null, which would be a blank line.
 """
 
 import uuid
@@ -31,14 +31,14 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     flat.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote. A header or a cell that does not fit the schema is an error."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     flat = StructType([StructField(f.name, StringType()) if _is_nested(f) else f for f in schema])
     # Spark also reads a quoted cell as null if it equals the null marker, so none may equal it.
     options = {"nullValue": uuid.uuid4().hex, "multiLine": "true", "enforceSchema": "false"}
-    rows = spark.read.schema(flat).options(**_DIALECT, **options).csv(folder, mode="FAILFAST")
+    rows = spark.read.schema(flat).options(**_DIALECT, **options).csv(path, mode="FAILFAST")
     nested = {f.name: F.from_json(f.name, f.dataType) for f in schema if _is_nested(f)}
     return rows.withColumns(nested)
 

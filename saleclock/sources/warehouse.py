@@ -24,7 +24,7 @@ _FILE_READERS = {
 
 @dataclass(frozen=True)
 class Draft:
-    """A new version of a table that is written, and can be checked, but that readers don't see."""
+    """Rows that are written for a table, and can be checked, but that its readers don't see yet."""
 
     rows: DataFrame
     table: CommitFolder
@@ -36,23 +36,19 @@ class Draft:
 
 
 class Warehouse:
-    """The tables under one root folder.
+    """The tables under a root folder and, for those that are not there, under a `source` folder.
 
-    A table is the first of these that exists:
+    Only the root is written to. In either folder, a table is the first of these that exists:
 
     * `<name>`, a folder of versions that jobs wrote, of which the latest counts;
     * `<name>.parquet`, a Parquet file or folder that someone else delivered;
     * `<name>.files`, for listings and documents: a folder of the text or JSON files themselves.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, source: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
-
-    @classmethod
-    def for_output(cls, spark: SparkSession, out_dir: str | None) -> "Warehouse":
-        """The warehouse at `out_dir` or, without one, a new one in the shared scratch folder."""
-        return cls(spark, out_dir or scratch_folder(spark))
+        self._folders = [str(folder).rstrip("/") for folder in (root, source) if folder]
+        self.root = self._folders[0]
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -61,66 +57,82 @@ class Warehouse:
         return CommitFolder(self.spark, self.path(name))
 
     def has(self, name: str) -> bool:
-        return self._find(name) is not None
+        return bool(self._find(name))
+
+    def has_written(self, name: str) -> bool:
+        """Whether a job has stored the table under the root."""
+        return bool(self.commits(name).current())
 
-    def locate(self, *names: str) -> list[str]:
-        """Where each table's current data lies. One error names all the missing tables."""
+    def locate(self, *names: str) -> dict[str, list[str]]:
+        """The paths of each table's current data. One error names all the missing tables."""
         locations = {name: self._find(name) for name in names}
-        missing = [name for name, location in locations.items() if location is None]
-        if missing:
-            raise MissingTablesError(self.root, missing)
-        return [locations[name] for name in names]
+        if missing := [name for name, paths in locations.items() if not paths]:
+            raise MissingTablesError(self._folders[-1], missing)
+        return locations
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """Read a table with the given schema, or else with the one declared for its name."""
-        return self._load(name, self.locate(name)[0], schema)
+    def read(self, name: str) -> DataFrame:
+        return self.read_all(name)[0]
 
     def read_all(self, *names: str) -> list[DataFrame]:
-        return [self._load(name, found) for name, found in zip(names, self.locate(*names))]
+        """Read tables, each with the schema that is declared for its name if there is one."""
+        return [self._load(name, paths) for name, paths in self.locate(*names).items()]
 
     def stream(self, name: str, bytes_per_batch: int) -> DataFrame:
-        """Read a delivered table as a stream of the files that it has and will get."""
-        if not filesystem.exists(self.spark, self.path(name + _PARQUET)):
-            raise MissingTablesError(self.root, [name])
+        """Read a delivered table as a stream of the Parquet files that it has and will get."""
+        folder, delivered = self._folders[-1], name + _PARQUET
+        if not filesystem.exists(self.spark, f"{folder}/{delivered}"):
+            raise MissingTablesError(folder, [name])
         reader = self.spark.readStream.schema(PARQUET_TABLES[name])
         # As a glob, the path may be a single file as well as a folder.
-        pattern = self.path("{" + name + _PARQUET + "}")
+        pattern = f"{folder}/{{{delivered}}}"
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
+        """Write a new version of the table, to be published later or never."""
+        return self._write(name, rows, full=True)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the rows the table's content, all at once, and return them as stored."""
+        return self.draft(name, rows).publish()
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add the rows to a table that was written here, all at once, and return them as stored."""
+        return self._write(name, rows, full=False).publish()
+
+    def _write(self, name: str, rows: DataFrame, *, full: bool) -> Draft:
         table = self.commits(name)
-        commit = table.begin(table.next_number(), full=True)
+        commit = table.begin(table.next_number(), full=full)
         if name in CSV_TABLES:
             write_csv(rows, commit.folder)
         else:
             rows.write.parquet(commit.folder)
-        return Draft(self._load(name, commit.folder, rows.schema), table, commit)
+        return Draft(self._load(name, [commit.folder], rows.schema), table, commit)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's content, all at once, and return them as stored."""
-        return self.draft(name, rows).publish()
-
-    def _find(self, name: str) -> str | None:
-        if versions := self.commits(name).current():
-            return versions[-1].folder
+    def _find(self, name: str) -> list[str]:
         suffixes = (_PARQUET, _FILES) if name in _FILE_READERS else (_PARQUET,)
-        delivered = (self.path(name + suffix) for suffix in suffixes)
-        return next((path for path in delivered if filesystem.exists(self.spark, path)), None)
-
-    def _load(self, name: str, location: str, schema: StructType | str | None = None) -> DataFrame:
-        if location.endswith(_FILES):
-            return _FILE_READERS[name](self.spark, location)
+        for folder in self._folders:
+            if commits := CommitFolder(self.spark, f"{folder}/{name}").current():
+                return [commit.folder for commit in commits]
+            for suffix in suffixes:
+                if filesystem.exists(self.spark, path := f"{folder}/{name}{suffix}"):
+                    return [path]
+        return []
+
+    def _load(self, name: str, paths: list[str], written: StructType | None = None) -> DataFrame:
+        if paths[0].endswith(_FILES):
+            return _FILE_READERS[name](self.spark, paths[0])
         if name in CSV_TABLES:
-            return read_csv(self.spark, location, schema or CSV_TABLES[name])
-        schema = schema or PARQUET_TABLES.get(name)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(location)
+            return read_csv(self.spark, paths, CSV_TABLES[name])
+        schema = written or PARQUET_TABLES.get(name)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
 
+def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
+    """The tables of a job that writes: to `out_dir` or, without one, to a new scratch folder.
 
-def open_warehouses(
-    spark: SparkSession, data_dir: str, out_dir: str | None
-) -> tuple[Warehouse, Warehouse]:
-    """The input and the output of a job."""
-    return Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir)
+    What earlier jobs stored there goes before `data_dir`, so jobs that share it form a chain.
+    """
+    return Warehouse(spark, out_dir or scratch_folder(spark), source=data_dir)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ recent records, unless its past is what arrives.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.operators.skew import measure_skew
 from saleclock.plans.lifecycle.episodes import collapse_episodes
 from saleclock.plans.lifecycle.records import (
     IS_VALID,
@@ -20,7 +21,7 @@ from saleclock.plans.lifecycle.records import (
 )
 from saleclock.sources.incremental import AppendTable, UpsertTable
 from saleclock.sources.scratch import materialize
-from saleclock.sources.warehouse import Warehouse, open_warehouses
+from saleclock.sources.warehouse import Warehouse, open_warehouse
 from saleclock.streaming.follower import Follower
 
 _NUMBER = "discount_episode_number"
@@ -38,52 +39,53 @@ class DiscountEpisodes(Follower):
     name = "discount_episodes"
     feed = "game_history"
 
-    def __init__(self, data: Warehouse, out: Warehouse):
-        super().__init__(data, out)
-        self.records = AppendTable(out.commits("episode_records"), RECORD_SCHEMA)
-        self.episodes = UpsertTable(out.commits(self.name), _SCHEMA, ["game_id", _NUMBER])
+    def __init__(self, tables: Warehouse):
+        super().__init__(tables)
+        self.records = AppendTable(tables.commits("episode_records"), RECORD_SCHEMA)
+        self.episodes = UpsertTable(tables.commits(self.name), _SCHEMA, ["game_id", _NUMBER])
 
     def apply(self, rows, batch):
         if self.episodes.has_batch(batch):
             return
         valid = classify(to_records(rows)).where(IS_VALID)
         arrived = self.records.append_new(valid, batch, time="observed_at")
-        if not self.episodes.exists():
+        if self.episodes.exists():
+            self._revise(arrived, batch)
+        else:
             self.episodes.upsert(collapse_episodes(record_timeline(arrived)), batch)
-            return
 
+    def result(self):
+        return self.episodes.read().drop(*_FIRST_RECORD[1:])
+
+    def _revise(self, arrived: DataFrame, batch: int) -> None:
+        """Replace the episodes from each touched game's anchor on, and drop those left over."""
+        records = self.records.read()
+        skew = measure_skew(records, "game_id", "observed_at")
         touched = materialize(arrived.groupBy("game_id").agg(F.min("observed_at").alias("since")))
-        stored = self.episodes.read(matching=touched.select("game_id"))
+        stored = materialize(self.episodes.read(lambda versions: skew.join(versions, touched)))
         anchors = materialize(_find_anchors(touched, stored))
-        revised = materialize(_episodes_from_anchors(self.records.read(), anchors))
-        reopened = stored.join(anchors, "game_id").where(f"{_NUMBER} > settled")
-        self.episodes.upsert(revised, batch, reopened.join(revised, self.episodes.key, "left_anti"))
 
-    def result(self):
-        return self.episodes.read().drop(*_FIRST_RECORD[1:])
+        from_anchor = F.col("anchor").isNull() | (F.struct(*RECORD_ORDER) >= F.col("anchor"))
+        recent = materialize(skew.join(records, anchors).where(from_anchor).drop("anchor"))
+        revised = materialize(collapse_episodes(record_timeline(recent), earlier="settled"))
+
+        reopened = skew.join(stored, anchors).where(f"{_NUMBER} > settled")
+        self.episodes.upsert(revised, batch, reopened.join(revised, self.episodes.key, "left_anti"))
 
 
 def _find_anchors(touched: DataFrame, episodes: DataFrame) -> DataFrame:
     """Per touched game: the episodes `settled` before its anchor, and the anchor's first record."""
     first_record = F.struct(*[F.col(c).alias(name) for c, name in zip(_FIRST_RECORD, RECORD_ORDER)])
     anchors = (
-        episodes.join(touched, "game_id")
-        .where("started_at < since")
+        episodes.where("started_at < since")
         .groupBy("game_id")
         .agg((F.max(_NUMBER) - 1).alias("settled"), F.max(first_record).alias("anchor"))
     )
     return touched.select("game_id").join(anchors, "game_id", "left").fillna(0, "settled")
 
 
-def _episodes_from_anchors(records: DataFrame, anchors: DataFrame) -> DataFrame:
-    from_anchor = F.col("anchor").isNull() | (F.struct(*RECORD_ORDER) >= F.col("anchor"))
-    recent = records.join(anchors, "game_id").where(from_anchor).select(*records.columns)
-    episodes = collapse_episodes(record_timeline(materialize(recent)))
-    return episodes.join(anchors, "game_id").withColumn(_NUMBER, F.expr(f"{_NUMBER} + settled"))
-
-
 def stream_discount_episodes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain sale episodes from the price feed, as late records extend, split or join them."""
-    return DiscountEpisodes(*open_warehouses(spark, data_dir, out_dir)).catch_up()
+    return DiscountEpisodes(open_warehouse(spark, data_dir, out_dir)).catch_up()

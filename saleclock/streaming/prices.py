@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from saleclock.functions.prices import to_dollars
 from saleclock.functions.times import days_between, utc_date
 from saleclock.operators.keys import first_per_key
+from saleclock.operators.skew import measure_skew
 from saleclock.plans.exploration.sales import SALE_SCHEMA, sale_rows
 from saleclock.plans.lifecycle.records import (
     IS_DISCOUNT,
@@ -18,7 +19,7 @@ from saleclock.plans.lifecycle.records import (
 )
 from saleclock.plans.lifecycle.summary import EARLIEST_DAY
 from saleclock.sources.incremental import AppendTable, UpsertTable
-from saleclock.sources.warehouse import Warehouse, open_warehouses
+from saleclock.sources.warehouse import Warehouse, open_warehouse
 from saleclock.streaming.follower import Follower, fold_into
 
 
@@ -28,9 +29,10 @@ class PriceRecords(Follower):
     name = "distinct_price_records"
     feed = "game_history"
 
-    def __init__(self, data: Warehouse, out: Warehouse):
-        super().__init__(data, out)
-        self.records = AppendTable(out.commits(self.name), f"{RECORD_SCHEMA}, record_status string")
+    def __init__(self, tables: Warehouse):
+        super().__init__(tables)
+        schema = f"{RECORD_SCHEMA}, record_status string"
+        self.records = AppendTable(tables.commits(self.name), schema)
 
     def apply(self, rows, batch):
         self.records.append_new(classify(to_records(rows)), batch, time="observed_at")
@@ -47,14 +49,14 @@ class CurrentPrices(Follower):
     name = "current_prices"
     feed = "game_history"
 
-    def __init__(self, data: Warehouse, out: Warehouse):
-        super().__init__(data, out)
+    def __init__(self, tables: Warehouse):
+        super().__init__(tables)
         schema = f"{RECORD_SCHEMA}, lowest_cents bigint"
-        self.prices = UpsertTable(out.commits(self.name), schema, ["game_id"])
+        self.prices = UpsertTable(tables.commits(self.name), schema, ["game_id"])
 
     def apply(self, rows, batch):
         valid = classify(to_records(rows)).where(IS_VALID)
-        fold_into(self.prices, valid.withColumn("lowest_cents", F.col("deal_cents")), batch, _latest)
+        fold_into(self.prices, valid.selectExpr("*", "deal_cents AS lowest_cents"), batch, _latest)
 
     def result(self):
         return self.prices.read().select(
@@ -73,16 +75,15 @@ class FirstDiscounts(Follower):
     name = "first_discounts"
     feed = "game_history"
 
-    def __init__(self, data: Warehouse, out: Warehouse):
-        super().__init__(data, out)
+    def __init__(self, tables: Warehouse):
+        super().__init__(tables)
         schema = f"{RECORD_SCHEMA}, days_from_release double"
-        self.firsts = UpsertTable(out.commits(self.name), schema, ["game_id"])
+        self.firsts = UpsertTable(tables.commits(self.name), schema, ["game_id"])
 
     def apply(self, rows, batch):
+        skew = measure_skew(rows, "game_id", "observed_at")
         discounts = (
-            classify(to_records(rows))
-            .where(IS_DISCOUNT)
-            .join(self.data.read("game_info"), "game_id")
+            skew.join(classify(to_records(rows)).where(IS_DISCOUNT), self.tables.read("game_info"))
             .withColumn("days_from_release", days_between("release_date", "observed_at"))
             .where(F.col("days_from_release") >= EARLIEST_DAY)
             .select("game_id", *RECORD_ORDER, "days_from_release")
@@ -104,11 +105,11 @@ class DailySales(Follower):
     name = "daily_sale_counts"
     feed = "game_history"
 
-    def __init__(self, data: Warehouse, out: Warehouse):
-        super().__init__(data, out)
-        self.sales = AppendTable(out.commits("counted_sales"), SALE_SCHEMA)
+    def __init__(self, tables: Warehouse):
+        super().__init__(tables)
+        self.sales = AppendTable(tables.commits("counted_sales"), SALE_SCHEMA)
         schema = "sale_date date, sale_count bigint, total_pct bigint, max_pct int"
-        self.days = UpsertTable(out.commits(self.name), schema, ["sale_date"])
+        self.days = UpsertTable(tables.commits(self.name), schema, ["sale_date"])
 
     def apply(self, rows, batch):
         new_sales = self.sales.append_new(sale_rows(rows), batch, time="observed_at")
@@ -149,25 +150,25 @@ def stream_price_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of distinct, classified price records up to date from the price feed."""
-    return PriceRecords(*open_warehouses(spark, data_dir, out_dir)).catch_up()
+    return PriceRecords(open_warehouse(spark, data_dir, out_dir)).catch_up()
 
 
 def stream_current_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each game's current price and lowest price ever up to date from the price feed."""
-    return CurrentPrices(*open_warehouses(spark, data_dir, out_dir)).catch_up()
+    return CurrentPrices(open_warehouse(spark, data_dir, out_dir)).catch_up()
 
 
 def stream_first_discounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Detect each game's first discount, and revise it when an earlier one arrives late."""
-    return FirstDiscounts(*open_warehouses(spark, data_dir, out_dir)).catch_up()
+    return FirstDiscounts(open_warehouse(spark, data_dir, out_dir)).catch_up()
 
 
 def stream_daily_sale_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Count sales per day of event time, correcting past days when late rows come."""
-    return DailySales(*open_warehouses(spark, data_dir, out_dir)).catch_up()
+    return DailySales(open_warehouse(spark, data_dir, out_dir)).catch_up()

@@ -127,7 +127,8 @@ def _plans(rng: Random) -> list[dict]:
 
 
 def _pastes(rng: Random, titles: list[str]) -> list[dict]:
-    noise = ["", "-", "Price", "price", "2019", "87.5%", "$9.99", "$5%", "-50%", "\u0662\u0660", "1."]
+    noise = ["", "-", "Price", "2019", "87.5%", "$9.99", "\u0662\u0660"]
+    noise += ["price", "$5%", "-50%", "1."]
     endings = ["\n", "\r", "\r\n", "\x0b", "\x0c", "\x1c", "\x85", "\u2028", "\u2029"]
     spaces = ["", "", " ", "\t", "\u00a0", "\u3000"]
 

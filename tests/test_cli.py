@@ -15,7 +15,8 @@ def test_every_job_is_a_documented_command():
 
 def test_job_parameters_become_options(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "data", **worked.TABLES)
-    assert main(["plan_benchmark", data_dir, "--days", "30", "--depth", "5", "--save", out_dir]) == 0
+    options = ["--days", "30", "--depth", "5", "--save", out_dir]
+    assert main(["plan_benchmark", data_dir, *options]) == 0
     assert tuples(spark.read.parquet(out_dir)) == [(4, 4, 2, 2, 50.0, 50.0, True)]
 
 

@@ -18,7 +18,7 @@ SITUATIONS = {
 
 @pytest.fixture(scope="module")
 def results(request):
-    """The results of the selected cases. Small jobs leave most cores idle, so several run at once."""
+    """The results of the selected cases. Small jobs leave cores idle, so several run at once."""
 
     def run(name, session, data_dir):
         result = JOBS[name](session, data_dir)

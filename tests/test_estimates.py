@@ -19,6 +19,8 @@ from saleclock.plans.research.day_one import day_one_peak_interval
 from saleclock.sources.warehouse import read_table
 from tests.compare import assert_same_rows, defined_result, keyed, records, run_sql, tuples
 
+NORMAL_95 = np.array([-1.96, 1.96])
+
 
 @pytest.fixture(params=[("spark", "sample_dir"), ("strained_spark", "awkward_dir")], ids="-".join)
 def situation(request):
@@ -33,10 +35,11 @@ def test_estimated_quantiles_are_near_their_place(situation):
                 values[row["observed_at"].year, measure].append(row[measure])
 
     estimates = keyed(approx_price_quantiles(*situation), "price_year", "measure", "percentile")
-    assert set(estimates) == {(*group, percentile) for group in values for percentile in PERCENTILES}
+    assert set(estimates) == {(*group, p) for group in values for p in PERCENTILES}
     for (year, measure, percentile), row in estimates.items():
         ordered = sorted(values[year, measure])
-        first, last = bisect_left(ordered, row["estimate"]) + 1, bisect_right(ordered, row["estimate"])
+        first = bisect_left(ordered, row["estimate"]) + 1
+        last = bisect_right(ordered, row["estimate"])
         slack = 0.001 * len(ordered) + 1
         assert row["n"] == len(ordered)
         assert first <= last
@@ -73,7 +76,7 @@ def test_early_access_intervals_are_near_the_normal_ones(situation):
         if error == 0:
             assert row["ci_low"] == row["ci_high"]
         if games >= 30:
-            normal = pytest.approx(share + np.array([-1.96, 1.96]) * error, abs=error / 2 + 2 / games)
+            normal = pytest.approx(share + NORMAL_95 * error, abs=error / 2 + 2 / games)
             assert [row["ci_low"], row["ci_high"]] == normal
 
 
@@ -87,10 +90,11 @@ def test_day_one_intervals_are_near_the_normal_ones(situation):
     for flag, row in intervals.items():
         sample = np.array(peaks[flag])
         assert [row["games"], row["mean_log_peak"]] == pytest.approx([len(sample), sample.mean()])
-        assert sample.min() <= row["ci_low"] <= row["mean_log_peak"] <= row["ci_high"] <= sample.max()
+        assert sample.min() <= row["ci_low"] <= row["mean_log_peak"]
+        assert row["mean_log_peak"] <= row["ci_high"] <= sample.max()
         if len(sample) >= 100:
             error = sample.std(ddof=1) / np.sqrt(len(sample))
-            normal = pytest.approx(sample.mean() + np.array([-1.96, 1.96]) * error, abs=error / 2)
+            normal = pytest.approx(sample.mean() + NORMAL_95 * error, abs=error / 2)
             assert [row["ci_low"], row["ci_high"]] == normal
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from saleclock.errors import RejectedDocumentsError
+from saleclock.plans.dashboard.cohorts import read_eligible_games
 from saleclock.plans.ingest.history import load_price_history, merge_price_history
 from saleclock.plans.ingest.metadata import (
     ENGAGEMENT_COLUMNS,
@@ -15,10 +16,12 @@ from saleclock.plans.ingest.metadata import (
     enrich_game_info,
     load_game_metadata,
     upsert_game_info,
+    upsert_game_tags,
 )
 from saleclock.plans.ingest.rebuild import rebuild_from_raw, run_stages
 from saleclock.plans.ingest.titles import resolve_title_ids
-from saleclock.sources.warehouse import Warehouse, open_warehouses, read_table
+from saleclock.plans.lifecycle.publish import build_analysis_tables
+from saleclock.sources.warehouse import Warehouse, open_warehouse, read_table
 from tests.builders import (
     day,
     deliver,
@@ -69,23 +72,27 @@ def test_resolving_upserts_once_and_lists_the_unanswered(spark, batch_dir, out_d
         ("C", "c", "inserted"),
         ("D", "d", "unchanged"),
     ]
-    mapping = tuples(read_table(spark, out_dir, "game_list"), "list_pos", "title", "game_id")
+    columns = ("list_pos", "title", "game_id")
+    mapping = tuples(read_table(spark, out_dir, "game_list"), *columns)
     assert [title for _, title, _ in mapping] == ["A", "B", "Also A", "D", "Aa", "C"]
 
-    (folder,) = Warehouse(spark, out_dir).locate("unanswered_titles")
+    (folder,) = Warehouse(spark, out_dir).locate("unanswered_titles")["unanswered_titles"]
     files = [file.read_text().splitlines() for file in sorted(Path(folder).glob("*.csv"))]
     assert [line for lines in files for line in lines[1:]] == ["-50%", "A", "Z"]
 
     again = resolve_title_ids(spark, batch_dir, out_dir)
     assert set(tuples(again, "change_kind")) == {("unchanged",)}
-    assert tuples(read_table(spark, out_dir, "game_list"), "list_pos", "title", "game_id") == mapping
+    assert tuples(read_table(spark, out_dir, "game_list"), *columns) == mapping
 
 
 def test_the_first_batch_creates_the_mapping(spark, tmp_path):
     for name in ("listing_pastes", "lookup_responses"):
         deliver(tmp_path, name, BATCH[name])
-    created = resolve_title_ids(spark, str(tmp_path))
-    assert tuples(created) == [("Aa", "a", "inserted"), ("B", None, "inserted"), ("C", "c", "inserted")]
+    assert tuples(resolve_title_ids(spark, str(tmp_path))) == [
+        ("Aa", "a", "inserted"),
+        ("B", None, "inserted"),
+        ("C", "c", "inserted"),
+    ]
 
 
 def test_metadata_load_says_what_to_fetch_again(spark, batch_dir, out_dir):
@@ -96,7 +103,8 @@ def test_metadata_load_says_what_to_fetch_again(spark, batch_dir, out_dir):
 
 def test_enriching_survives_a_stop_and_a_repeat(spark, batch_dir, out_dir):
     build_core_tables(spark, batch_dir, out_dir)
-    assert tuples(read_table(spark, out_dir, "game_tags")) == [("a", "A", "x"), ("a", "Also A", "x")]
+    tags = read_table(spark, out_dir, "game_tags")
+    assert tuples(tags) == [("a", "A", "x"), ("a", "Also A", "x")]
 
     with stopping_before_commit("game_info"), pytest.raises(Stopped):
         enrich_game_info(spark, batch_dir, out_dir)
@@ -130,7 +138,7 @@ def test_a_strict_load_fails_and_writes_nothing(spark, batch_dir, out_dir):
 
 
 def test_merging_neither_loses_nor_doubles_records(spark, batch_dir, out_dir):
-    with stopping_before_commit("merged_price_records"), pytest.raises(Stopped):
+    with stopping_before_commit("game_history"), pytest.raises(Stopped):
         merge_price_history(spark, batch_dir, out_dir)
     untouched = ("z", 1, 0, 0, 1, day(0))
     for counts in [(1, 2, 1, 2), (2, 2, 0, 2)]:
@@ -140,14 +148,23 @@ def test_merging_neither_loses_nor_doubles_records(spark, batch_dir, out_dir):
 
 def test_rebuild_resumes_after_a_stop_and_starts_over_for_a_new_batch(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "landing", **BATCH)
-    data, out = open_warehouses(spark, data_dir, out_dir)
+    tables = open_warehouse(spark, data_dir, out_dir)
     with stopping_before_commit("game_info"), pytest.raises(Stopped):
-        run_stages(data, out)
-    assert run_stages(data, out) == ["core_tables", "enrichment", "analysis_tables"]
-    assert run_stages(data, out) == []
+        run_stages(tables)
+    assert run_stages(tables) == ["core_tables", "enrichment", "analysis_tables"]
+    assert run_stages(tables) == []
     expected = defined_result("rebuild_from_raw", data_dir)
     assert_same_rows(rebuild_from_raw(spark, data_dir, out_dir), expected)
 
     write_tables(tmp_path / "landing", **{**BATCH, "history_documents": []})
     with stopping_before_commit("candidate_titles"), pytest.raises(Stopped):
-        run_stages(data, out)
+        run_stages(tables)
+
+
+def test_jobs_that_share_an_output_folder_form_a_chain(spark, tmp_path, out_dir):
+    stored = {"game_history": BATCH["game_history"][:1]}
+    data_dir = write_tables(tmp_path / "data", **{**BATCH, **stored})
+    for job in (upsert_game_info, upsert_game_tags, merge_price_history, build_analysis_tables):
+        job(spark, data_dir, out_dir)
+    games = read_eligible_games(spark, data_dir, published_dir=out_dir)
+    assert tuples(games, "title", "tags", "days_to_first_discount") == [("Also A", ["x"], 9)]

@@ -165,6 +165,7 @@ def test_seasonal_clusters_are_settled_and_repeatable(spark, strained_spark, dat
 @pytest.mark.parametrize("places", [[0], [0, 1], [0, 1e-6, 2e-6, 1], [0, 1e-3, 2e-3, 3e-3, 1]])
 def test_every_cluster_is_used_if_there_are_points_enough(spark, places):
     rows = literal_table(spark, [([place, 1.0],) for place in places] * 2, "point array<double>")
-    clustered = set(tuples(cluster_points(rows, "point", 4).selectExpr("point[0]", "cluster_number")))
+    result = cluster_points(rows, "point", 4)
+    clustered = set(tuples(result.selectExpr("point[0]", "cluster_number")))
     assert len(clustered) == len(places)
     assert {number for _, number in clustered} == set(range(min(4, len(places))))

@@ -89,7 +89,8 @@ def test_rows_are_numbered_across_ranges_despite_ties(spark):
 )
 def test_coarse_key_join_broadcasts_only_what_is_small(spark, limit, strategy):
     facts = spark.range(50).selectExpr("id", "int(id % 3) AS kind")
-    requests = literal_table(spark, [(0, "a"), (0, "b"), (1, "c"), (9, "d")], "kind int, name string")
+    wanted = [(0, "a"), (0, "b"), (1, "c"), (9, "d")]
+    requests = literal_table(spark, wanted, "kind int, name string")
     joined = join_on_coarse_key(facts, requests, ["kind"], "id", max_broadcast_bytes=limit)
     assert strategy in physical_plan(joined)
     assert tuples(joined) == tuples(facts.join(requests, "kind"))

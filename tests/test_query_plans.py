@@ -5,6 +5,9 @@ import re
 import pytest
 
 from saleclock.catalog import JOBS
+from saleclock.plans.ingest.handoffs import catalog_titles
+from saleclock.plans.ingest.metadata import bridge_tags, flatten_metadata, type_games
+from tests.builders import document, game, info_body, table
 from tests.compare import executed_plan, physical_plan
 
 
@@ -31,7 +34,8 @@ def test_heavy_games_share_one_shuffle_among_all_passes(strained_spark, awkward_
 
 @pytest.mark.parametrize("name", ["numeric_summary", "price_box_stats", "first_sale_spread"])
 def test_exact_quantiles_read_the_log_once(spark, awkward_dir, name):
-    assert count(r"FileScan parquet \[[^\]]*discount_pct", executed_plan(JOBS[name](spark, awkward_dir))) == 1
+    plan = executed_plan(JOBS[name](spark, awkward_dir))
+    assert count(r"FileScan parquet \[[^\]]*discount_pct", plan) == 1
 
 
 def test_the_benchmark_computes_nothing_that_it_does_not_need(spark, sample_dir):
@@ -56,3 +60,22 @@ def test_a_document_is_parsed_once(spark, sample_dir, name):
 def test_plans_meet_games_in_an_equi_join(spark, sample_dir):
     plan = physical_plan(JOBS["horizon_curve"](spark, sample_dir))
     assert re.search(r"BroadcastHashJoin \[_band#\d+, _access#\d+\]", plan)
+
+
+@pytest.mark.parametrize("name", ["bridge", "catalog"])
+def test_an_id_with_very_many_titles_is_split_in_its_join(spark, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    game_list = session.range(9000).selectExpr(
+        "md5(string(id)) AS title", "if(id < 8000, 'hot', string(id)) AS game_id"
+    )
+    if name == "bridge":
+        documents = table(session, "info_documents", [document("hot", info_body(tags=["x"]))])
+        result = bridge_tags(type_games(game_list, flatten_metadata(documents)))
+    else:
+        game_tags = table(session, "game_tags", [{"game_id": "hot", "tag": "x"}])
+        result = catalog_titles(game_list, table(session, "game_info", [game("hot")]), game_tags)
+    assert "skew=true" in executed_plan(result)

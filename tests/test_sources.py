@@ -102,7 +102,8 @@ def test_upsert_table_follows_a_dictionary_through_compactions(spark, out_dir):
 
 def test_documents_come_back_from_their_files_unchanged(spark, out_dir):
     bodies = {"plain": "{}", "a b+c%20é": '{\r\n  "type": "ü"\n}\n', "empty": ""}
-    write_documents(table(spark, "info_documents", [*map(document, *zip(*bodies.items()))]), out_dir)
+    documents = [document(name, body) for name, body in bodies.items()]
+    write_documents(table(spark, "info_documents", documents), out_dir)
     assert tuples(read_documents(spark, out_dir), "file_name", "body", "byte_count") == sorted(
         (f"{name}.json", body, len(body.encode())) for name, body in bodies.items() if body
     )
@@ -120,7 +121,8 @@ def test_documents_are_written_nowhere_but_in_a_new_folder(spark, tmp_path, out_
 def test_jobs_read_folders_of_loose_files(spark, tmp_path):
     (tmp_path / "listing_pastes.files").mkdir()
     (tmp_path / "listing_pastes.files" / "top.txt").write_bytes("Price\r\nÉlan\r$5\nNA".encode())
-    assert tuples(clean_title_listings(spark, str(tmp_path))) == [("top.txt", "NA"), ("top.txt", "Élan")]
+    titles = clean_title_listings(spark, str(tmp_path))
+    assert tuples(titles) == [("top.txt", "NA"), ("top.txt", "Élan")]
 
     documents = table(spark, "history_documents", [document("a", [history_entry(0, 1.0, 2.0, 50)])])
     write_documents(documents, str(tmp_path / "history_documents.files"))

@@ -39,7 +39,8 @@ def figures(result, *names):
 )
 def test_chi_square(spark, counts, expected):
     rows = [(0, r, c) for r, row in enumerate(counts) for c, n in enumerate(row) for _ in range(n)]
-    observations = literal_table(spark, rows + [(0, None, 0)], "t int, row_value int, column_value int")
+    rows.append((0, None, 0))
+    observations = literal_table(spark, rows, "t int, row_value int, column_value int")
     result = chi_square_test(crosstab(observations, ["t"]), ["t"])
     assert figures(result, "df", "chi_square", "p_value", "cramers_v") == pytest.approx(expected)
 
@@ -100,8 +101,13 @@ def test_kruskal_wallis(spark, samples, expected):
 def test_rank_correlation_ignores_the_scale(spark):
     rows = [("rising", x, 10.0**x) for x in range(6)] + [("falling", x, -x) for x in (1, 1, 2, 9)]
     rows += [("flat", x, 3.0) for x in range(3)] + [("lone", 1, 1.0), ("lone", 2, None)]
-    result = rank_correlation(literal_table(spark, rows, "g string, a int, b double"), ["g"], "a", "b")
-    assert tuples(result) == [("falling", 4, -1), ("flat", 3, None), ("lone", 1, None), ("rising", 6, 1)]
+    points = literal_table(spark, rows, "g string, a int, b double")
+    assert tuples(rank_correlation(points, ["g"], "a", "b")) == [
+        ("falling", 4, -1),
+        ("flat", 3, None),
+        ("lone", 1, None),
+        ("rising", 6, 1),
+    ]
 
 
 def test_bootstrap_matches_resampling_by_hand_and_ignores_layout(spark):

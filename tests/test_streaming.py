@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from saleclock.sources.warehouse import open_warehouses
+from saleclock.sources.warehouse import open_warehouse
 from saleclock.streaming.documents import HistoryDocuments, TitleMapping
 from saleclock.streaming.episodes import DiscountEpisodes
 from saleclock.streaming.prices import CurrentPrices, DailySales, FirstDiscounts, PriceRecords
@@ -33,7 +33,7 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(spark, awkward_dir, tmp_p
     rows = Random(name).sample(tables[follower.feed], len(tables[follower.feed]))
 
     def catch_up():
-        return follower(*open_warehouses(spark, str(tmp_path), out_dir)).catch_up(bytes_per_batch=1)
+        return follower(open_warehouse(spark, str(tmp_path), out_dir)).catch_up(bytes_per_batch=1)
 
     deliver(tmp_path, follower.feed, rows[0::3])
     catch_up()
@@ -46,7 +46,7 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(spark, awkward_dir, tmp_p
 
 
 def test_late_records_join_split_and_renumber_episodes(spark, empty_dir, out_dir):
-    episodes = DiscountEpisodes(*open_warehouses(spark, empty_dir, out_dir))
+    episodes = DiscountEpisodes(open_warehouse(spark, empty_dir, out_dir))
 
     def after(batch: int, *records: tuple[float, int]) -> list[tuple]:
         rows = [price("a", at, 10 - percent / 10, 10.0, percent) for at, percent in records]
@@ -64,18 +64,18 @@ def test_late_records_join_split_and_renumber_episodes(spark, empty_dir, out_dir
 
 
 def test_a_new_record_rewrites_only_the_last_episodes(spark, empty_dir, out_dir):
-    data, out = open_warehouses(spark, empty_dir, out_dir)
-    episodes = DiscountEpisodes(data, out)
+    tables = open_warehouse(spark, empty_dir, out_dir)
+    episodes = DiscountEpisodes(tables)
     sales = [price(name, 30 * month, 5.0, 10.0, 50) for name in "ab" for month in range(51)]
     episodes.apply(table(spark, "game_history", sales[:-1]), 1)
     episodes.apply(table(spark, "game_history", sales[-1:]), 2)
     assert episodes.result().count() == 102
-    assert spark.read.parquet(out.commits(episodes.name).current()[-1].folder).count() == 2
+    assert spark.read.parquet(tables.commits(episodes.name).current()[-1].folder).count() == 2
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, out_dir):
     data_dir = deliver(tmp_path, "game_history", [price("a", 5, 10.0, 10.0, 0)])
-    prices = CurrentPrices(*open_warehouses(spark, data_dir, out_dir))
+    prices = CurrentPrices(open_warehouse(spark, data_dir, out_dir))
     query = prices.start(every="100 milliseconds")
     try:
         query.processAllAvailable()
