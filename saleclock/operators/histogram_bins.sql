@@ -13,12 +13,13 @@ WITH ranges AS (
     WHERE value IS NOT NULL
     GROUP BY ALL
 ), bins AS (
-    SELECT measure, bin_count, unnest(generate_series(1, bin_count)) AS bin_number,
-        low / unit - if(low = high, 0.5, 0) AS origin,
-        if(low = high, 1, (high - low) / unit) / bin_count AS width
+    SELECT *, unnest(generate_series(1, bin_count)) AS bin_number,
+        2 * low - if(low = high, unit, 0) AS twice_low,
+        2 * high + if(low = high, unit, 0) - twice_low AS twice_span
     FROM ranges
 )
 SELECT measure, bins.bin_number::INTEGER AS bin_number, bin_count,
-    origin + width * (bins.bin_number - 1) AS bin_low, origin + width * bins.bin_number AS bin_high,
+    (twice_low * bin_count + twice_span * (bins.bin_number - 1)) / 2 / unit / bin_count AS bin_low,
+    (twice_low * bin_count + twice_span * bins.bin_number) / 2 / unit / bin_count AS bin_high,
     coalesce(n, 0) AS n
 FROM bins LEFT JOIN counts USING (measure, bin_number)
