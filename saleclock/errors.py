@@ -27,3 +27,7 @@ class FailedChecksError(SaleclockError):
 
 class SharedFolderError(SaleclockError):
     """The session runs on a cluster but names no folder that all machines can reach."""
+
+
+class LostProgressError(SaleclockError):
+    """A stream counts its batches from an earlier point than the table that it feeds."""

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleclock.operators.quantiles import count_values
-from saleclock.operators.reshape import shuffle_partitions
 
 # Sums in another order differ in their last digits; these many decimals stay the same.
 _DECIMALS = 10
@@ -39,7 +38,7 @@ def mean_intervals(
     means = (
         count_values(rows, [group], value)
         # Each row is about to become a thousand, which its size in the shuffle does not show.
-        .repartition(shuffle_partitions(rows.sparkSession), "value")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "value")
         .select(group, "value", weights)
         .where("weight > 0")
         .groupBy(group, "resample")

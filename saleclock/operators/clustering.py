@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleclock.operators.reshape import lay_out_for_fitting
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ neighbours are ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleclock.functions import known
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 
 
 def histograms(

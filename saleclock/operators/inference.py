@@ -14,7 +14,7 @@ from saleclock.functions import known
 from saleclock.functions.distributions import chi_square_tail, f_tail, t_tails
 from saleclock.operators.quantiles import count_values, rank_values
 from saleclock.operators.reshape import each_of
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 
 
 def group_moments(rows: DataFrame, group: str, value: str) -> DataFrame:

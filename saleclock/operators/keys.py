@@ -1,12 +1,12 @@
 """Checking keys, picking one row per key, and merging tables by key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleclock.errors import RepeatedKeyError
-from saleclock.functions import ColumnOrName, known
+from saleclock.functions import ColumnOrName, known, named
 from saleclock.operators.reshape import union_labelled
 
 
@@ -47,10 +47,26 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     ).fillna(0)
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The child's non-null keys that the parent lacks, with their `child_rows`."""
-    used = child.where(known(key)).groupBy(key).agg(F.count("*").alias("child_rows"))
-    return used.join(parent.select(key).distinct(), key, "left_anti")
+def orphan_keys(
+    tables: Mapping[str, DataFrame], dependencies: Sequence[tuple[str, str]], key: str
+) -> DataFrame:
+    """For each child_table and its parent_table, the non-null keys that only the child has.
+
+    One shuffle counts every key's rows in all the tables; `child_rows` is the child's count.
+    """
+    counts = (
+        union_labelled("source", {name: rows.select(key) for name, rows in tables.items()})
+        .where(known(key))
+        .groupBy(key)
+        .agg(*named({name: f"count_if(source = '{name}')" for name in tables}))
+    )
+    pairs = ", ".join(
+        f"struct('{child}' AS child_table, '{parent}' AS parent_table, {key},"
+        f" {child} AS child_rows, {parent} AS parent_rows)"
+        for child, parent in dependencies
+    )
+    compared = counts.selectExpr(f"inline(array({pairs}))")
+    return compared.where("child_rows > 0 AND parent_rows = 0").drop("parent_rows")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:
@@ -70,9 +86,15 @@ def _pick_per_key(pick, rows: DataFrame, key: Sequence[str], order: Sequence) ->
 
 
 def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that match no row of `others` in all of its columns. Null matches null."""
+    """The rows that match no row of `others` in all of its columns. Null matches null.
+
+    An anti join cannot broadcast its left side, so a few rows would have all of a huge `others`
+    shuffled. A semi join can, and goes first; if it shuffles, the anti join reuses that. The rows
+    are read twice, so pass them stored or cached.
+    """
     same = F.expr(" AND ".join(f"mine.{name} <=> other.{name}" for name in others.columns))
-    return rows.alias("mine").join(others.alias("other"), same, "left_anti")
+    matched = others.alias("other").join(rows.alias("mine"), same, "left_semi")
+    return rows.alias("mine").join(matched, same, "left_anti")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saleclock.functions import ColumnOrName
 from saleclock.operators.windows import RunningSum, with_window_values
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 
 RANGE = "_range"
 

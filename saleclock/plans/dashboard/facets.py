@@ -10,7 +10,7 @@ from saleclock.functions.buckets import PRICE_BANDS, REVIEW_TIERS
 from saleclock.operators.quantiles import describe
 from saleclock.operators.reshape import each_of, fill_groups, literal_table, union_all
 from saleclock.plans.dashboard.cohorts import read_eligible_games
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 
 FACET = ["facet", "facet_value"]
 

@@ -12,9 +12,9 @@ from saleclock.functions.buckets import SALE_BINS, review_tier
 from saleclock.functions.times import MICROS_PER_DAY, days_between, micros_between
 from saleclock.operators.histograms import histograms
 from saleclock.operators.quantiles import box_stats, describe
-from saleclock.operators.reshape import fill_groups, literal_table, union_labelled
+from saleclock.operators.reshape import each_of, fill_groups, literal_table
 from saleclock.plans.exploration.sales import sale_rows
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 from saleclock.sources.warehouse import open_warehouse, read_table, read_tables
 
 FIRST_SALES = "first_sales"
@@ -116,16 +116,21 @@ def compare_peaks_by_wait(first_sales: DataFrame) -> DataFrame:
 
 def screen_anomalies(history: DataFrame, first_sales: DataFrame) -> DataFrame:
     """One row for each price row or first sale and each rule that it meets."""
-    findings = {}
-    for rows, time, rules in (
-        (history, "observed_at", PRICE_RULES),
-        (first_sales, "first_sale_at", FIRST_SALE_RULES),
-    ):
-        for name, (column, test) in rules.items():
-            findings[name] = rows.where(f"{column} {test}").selectExpr(
-                "game_id", f"{time} AS event_at", f"double({column}) AS amount"
-            )
-    return union_labelled("rule_name", findings)
+    of_prices = _apply_rules(history, "observed_at", PRICE_RULES)
+    return of_prices.unionByName(_apply_rules(first_sales, "first_sale_at", FIRST_SALE_RULES))
+
+
+def _apply_rules(rows: DataFrame, time: str, rules: dict[str, tuple[str, str]]) -> DataFrame:
+    suspicious = rows.where(" OR ".join(f"{column} {test}" for column, test in rules.values()))
+    amounts = {
+        name: F.expr(f"if({column} {test}, double({column}), NULL)")
+        for name, (column, test) in rules.items()
+    }
+    return (
+        suspicious.select("game_id", time, each_of(amounts, "rule_name", "amount"))
+        .where(known("amount"))
+        .selectExpr("rule_name", "game_id", f"{time} AS event_at", "amount")
+    )
 
 
 def read_first_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from saleclock.operators.components import connected_components, lowest_partner
 from saleclock.operators.keys import audit_key, orphan_keys
 from saleclock.operators.reshape import union_all, union_labelled
 from saleclock.plans.ingest.titles import lookup_answers
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 from saleclock.sources.warehouse import read_tables
 
 KEYS = {
@@ -60,26 +60,22 @@ def orphan_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     *core, documents = read_tables(spark, data_dir, *KEYS, "history_documents")
     tables = dict(zip(KEYS, core))
     tables["history_documents"] = documents.select(document_id("file_name").alias("game_id"))
-    return union_all(
-        orphan_keys(tables[child], tables[parent], "game_id").select(
-            F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"), "*"
-        )
-        for child, parent in DEPENDENCIES
-    )
+    return orphan_keys(tables, DEPENDENCIES, "game_id")
 
 
 def pending_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of a stopped collection: listed ids whose documents have not landed."""
-    game_list, *landed = read_tables(
+    game_list, info, history = read_tables(
         spark, data_dir, "game_list", "info_documents", "history_documents"
     )
 
-    def pending(documents: DataFrame) -> DataFrame:
+    def landed(documents: DataFrame) -> DataFrame:
         files = documents.where(is_document("file_name"))
-        ids = files.select(document_id("file_name").alias("game_id"))
-        return orphan_keys(game_list, ids, "game_id").select("game_id")
+        return files.select(document_id("file_name").alias("game_id"))
 
-    return union_labelled("kind", dict(zip(("info", "history"), map(pending, landed))))
+    tables = {"listed": game_list, "info": landed(info), "history": landed(history)}
+    missing = orphan_keys(tables, [("listed", "info"), ("listed", "history")], "game_id")
+    return missing.selectExpr("parent_table AS kind", "game_id")
 
 
 def title_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from saleclock.operators.reshape import spread
 from saleclock.plans.ingest.metadata import parse_metadata
 from saleclock.plans.lifecycle.dimension import tag_lists
+from saleclock.scratch import scratch_folder
 from saleclock.sources.folders import read_documents, write_documents
-from saleclock.sources.scratch import scratch_folder
 from saleclock.sources.warehouse import open_warehouse, read_table
 
 

@@ -12,9 +12,9 @@ from saleclock.functions.times import parse_day
 from saleclock.operators.keys import last_per_key, repeated_keys, require_unique, upsert
 from saleclock.operators.reshape import with_costly_column
 from saleclock.plans.lifecycle.dimension import listed_ids
+from saleclock.scratch import materialize
 from saleclock.session import run_together
 from saleclock.sources.schemas import INFO_BODY
-from saleclock.sources.scratch import materialize
 from saleclock.sources.warehouse import Warehouse, open_warehouse, read_tables
 
 log = logging.getLogger(__name__)

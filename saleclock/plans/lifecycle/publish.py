@@ -16,8 +16,8 @@ from saleclock.plans.lifecycle.summary import (
     assess,
     game_activity,
 )
+from saleclock.scratch import materialize
 from saleclock.session import run_together
-from saleclock.sources.scratch import materialize
 from saleclock.sources.warehouse import Draft, Warehouse, open_warehouse, read_tables
 
 log = logging.getLogger(__name__)

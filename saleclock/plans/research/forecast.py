@@ -16,7 +16,7 @@ from saleclock.functions.buckets import REVIEW_TIERS
 from saleclock.functions.times import utc_month
 from saleclock.operators.reshape import lay_out_for_fitting
 from saleclock.plans.dashboard.cohorts import read_eligible_games
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 
 FIRST_TEST_YEAR = 2023
 FEATURES = 2**14

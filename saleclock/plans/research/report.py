@@ -18,8 +18,8 @@ from saleclock.plans.research.releases import (
     review_tier_independence,
 )
 from saleclock.plans.research.tags import top_tags_by_median_peak
+from saleclock.scratch import materialize
 from saleclock.session import run_together
-from saleclock.sources.scratch import materialize
 from saleclock.sources.warehouse import Warehouse, open_warehouse
 
 REPORT_COLUMNS = ("test_name", "games", "statistic", "df1", "df2", "p_value", "effect_size")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from saleclock.functions.times import utc_month
 from saleclock.operators.clustering import cluster_points
 from saleclock.plans.exploration.sales import distinct_sales
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 from saleclock.sources.warehouse import read_table
 
 

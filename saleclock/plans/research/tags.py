@@ -7,7 +7,7 @@ from saleclock.operators.quantiles import describe
 from saleclock.operators.ranking import top_k
 from saleclock.plans.exploration.tags import count_tag_rows
 from saleclock.plans.lifecycle.dimension import tag_lists
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 from saleclock.sources.warehouse import read_tables
 
 # The median of fewer games than this says more about those games than about their tags.

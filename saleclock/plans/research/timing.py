@@ -10,7 +10,7 @@ from saleclock.operators.reshape import each_of, fill_groups, literal_table
 from saleclock.operators.survival import fit_proportional_hazards, kaplan_meier
 from saleclock.plans.dashboard.cohorts import eligible_games
 from saleclock.plans.lifecycle.summary import read_and_summarize
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 
 HAZARD_TERMS = {
     "log_price": "ln(release_price_usd)",

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +50,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that computes rows now and keeps them on the executors until the block ends.
+
+    This suits steps that repeat without end, such as a stream's batches, as it leaves no files
+    behind. The planner learns the true size, and lineage rebuilds what a lost executor held.
+    """
+    with ExitStack() as releases:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            releases.callback(rows.persist().unpersist)
+            rows.count()
+            return rows
+
+        yield keep

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from saleclock.errors import MissingTablesError
+from saleclock.scratch import scratch_folder
 from saleclock.sources import filesystem
 from saleclock.sources.commits import Commit, CommitFolder
 from saleclock.sources.folders import read_documents, read_listings
 from saleclock.sources.schemas import CSV_TABLES, PARQUET_TABLES
-from saleclock.sources.scratch import scratch_folder
 from saleclock.sources.staging import read_csv, write_csv
 
 _PARQUET = ".parquet"
@@ -77,15 +77,15 @@ class Warehouse:
         """Read tables, each with the schema that is declared for its name if there is one."""
         return [self._load(name, paths) for name, paths in self.locate(*names).items()]
 
-    def stream(self, name: str, bytes_per_batch: int) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int) -> DataFrame:
         """Read a delivered table as a stream of the Parquet files that it has and will get."""
         folder, delivered = self._folders[-1], name + _PARQUET
         if not filesystem.exists(self.spark, f"{folder}/{delivered}"):
             raise MissingTablesError(folder, [name])
-        reader = self.spark.readStream.schema(PARQUET_TABLES[name])
+        # By default Spark would skip a late file whose date is a week behind the newest.
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
         # As a glob, the path may be a single file as well as a folder.
-        pattern = f"{folder}/{{{delivered}}}"
-        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+        return reader.schema(PARQUET_TABLES[name]).parquet(f"{folder}/{{{delivered}}}")
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
         """Write a new version of the table, to be published later or never."""

@@ -19,8 +19,8 @@ from saleclock.plans.lifecycle.records import (
     record_timeline,
     to_records,
 )
+from saleclock.scratch import caching
 from saleclock.sources.incremental import AppendTable, UpsertTable
-from saleclock.sources.scratch import materialize
 from saleclock.sources.warehouse import Warehouse, open_warehouse
 from saleclock.streaming.follower import Follower
 
@@ -61,16 +61,17 @@ class DiscountEpisodes(Follower):
         """Replace the episodes from each touched game's anchor on, and drop those left over."""
         records = self.records.read()
         skew = measure_skew(records, "game_id", "observed_at")
-        touched = materialize(arrived.groupBy("game_id").agg(F.min("observed_at").alias("since")))
-        stored = materialize(self.episodes.read(lambda versions: skew.join(versions, touched)))
-        anchors = materialize(_find_anchors(touched, stored))
-
         from_anchor = F.col("anchor").isNull() | (F.struct(*RECORD_ORDER) >= F.col("anchor"))
-        recent = materialize(skew.join(records, anchors).where(from_anchor).drop("anchor"))
-        revised = materialize(collapse_episodes(record_timeline(recent), earlier="settled"))
-
-        reopened = skew.join(stored, anchors).where(f"{_NUMBER} > settled")
-        self.episodes.upsert(revised, batch, reopened.join(revised, self.episodes.key, "left_anti"))
+        with caching() as keep:
+            touched = keep(arrived.groupBy("game_id").agg(F.min("observed_at").alias("since")))
+            stored = keep(self.episodes.read(lambda versions: skew.join(versions, touched)))
+            anchors = keep(_find_anchors(touched, stored))
+            recent = keep(skew.join(records, anchors).where(from_anchor).drop("anchor"))
+            revised = keep(collapse_episodes(record_timeline(recent), earlier="settled"))
+
+            reopened = skew.join(stored, anchors).where(f"{_NUMBER} > settled")
+            left_over = reopened.join(revised, self.episodes.key, "left_anti")
+            self.episodes.upsert(revised, batch, removed=left_over)
 
 
 def _find_anchors(touched: DataFrame, episodes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from saleclock.plans.research.forecast import (
 from saleclock.plans.research.pricing import REGRESSION_TERMS, peak_regression
 from saleclock.plans.research.seasons import seasonal_sale_clusters
 from saleclock.plans.research.timing import HAZARD_TERMS, first_discount_hazard_model
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 from tests.compare import assert_same_rows, defined_result, keyed, run_sql, tuples
 
 

@@ -11,7 +11,7 @@ from saleclock.plans.lifecycle.episodes import discount_records
 from saleclock.plans.lifecycle.publish import DIMENSION, REPORT, SUMMARY, build_analysis_tables
 from saleclock.plans.lifecycle.records import price_records
 from saleclock.plans.lifecycle.summary import game_discount_summary
-from saleclock.sources.scratch import materialize
+from saleclock.scratch import materialize
 from saleclock.sources.warehouse import Warehouse, read_table, read_tables
 from tests import worked
 from tests.builders import deliver, game, price, write_tables

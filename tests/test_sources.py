@@ -6,15 +6,15 @@ import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from saleclock.errors import SharedFolderError
+from saleclock.errors import LostProgressError, SharedFolderError
 from saleclock.operators.reshape import literal_table
 from saleclock.plans.ingest.history import load_price_history
 from saleclock.plans.ingest.titles import clean_title_listings
+from saleclock.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from saleclock.sources.commits import CommitFolder
 from saleclock.sources.folders import read_documents, write_documents
 from saleclock.sources.imports import import_table
 from saleclock.sources.incremental import AppendTable, UpsertTable
-from saleclock.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from saleclock.sources.staging import read_csv, write_csv
 from saleclock.sources.warehouse import Warehouse
 from tests.awkward import ODD_TEXTS
@@ -77,6 +77,8 @@ def test_append_table_takes_each_row_and_each_batch_once(spark, out_dir):
     assert add(3, old, new, late) == [late, new]
     assert add(3, old, new, late) == [late, new]
     assert tuples(log.read()) == [late, old, new]
+    with pytest.raises(LostProgressError):
+        add(1, (day(20), 4))
 
 
 def test_upsert_table_follows_a_dictionary_through_compactions(spark, out_dir):

@@ -1,5 +1,6 @@
 """Streams must end where the batch definitions do, however the feed is cut up or interrupted."""
 
+import os
 from random import Random
 
 import pytest
@@ -8,7 +9,13 @@ from pyspark.errors import StreamingQueryException
 from saleclock.sources.warehouse import open_warehouse
 from saleclock.streaming.documents import HistoryDocuments, TitleMapping
 from saleclock.streaming.episodes import DiscountEpisodes
-from saleclock.streaming.prices import CurrentPrices, DailySales, FirstDiscounts, PriceRecords
+from saleclock.streaming.prices import (
+    CurrentPrices,
+    DailySales,
+    FirstDiscounts,
+    PriceRecords,
+    stream_price_records,
+)
 from tests.awkward import awkward_tables
 from tests.builders import day, deliver, price, table
 from tests.compare import assert_same_rows, defined_result, tuples
@@ -25,8 +32,18 @@ FOLLOWERS = {
 }
 
 
-@pytest.mark.parametrize("name", FOLLOWERS)
-def test_shuffled_deliveries_and_a_stop_change_nothing(spark, awkward_dir, tmp_path, out_dir, name):
+@pytest.mark.parametrize(
+    ("name", "session"),
+    [
+        *[(name, "spark") for name in FOLLOWERS],
+        ("stream_first_discounts", "strained_spark"),
+        ("stream_discount_episodes", "strained_spark"),
+    ],
+)
+def test_shuffled_deliveries_and_a_stop_change_nothing(
+    request, awkward_dir, tmp_path, out_dir, name, session
+):
+    spark = request.getfixturevalue(session)
     follower, tables = FOLLOWERS[name], awkward_tables()
     for static in ("game_info", "game_list"):
         deliver(tmp_path, static, tables[static])
@@ -73,6 +90,15 @@ def test_a_new_record_rewrites_only_the_last_episodes(spark, empty_dir, out_dir)
     assert spark.read.parquet(tables.commits(episodes.name).current()[-1].folder).count() == 2
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path, out_dir):
+    data_dir = deliver(tmp_path, "game_history", [price("a", 5, 10.0, 10.0, 0)])
+    stream_price_records(spark, data_dir, out_dir)
+    deliver(tmp_path, "game_history", [price("a", 1, 4.0, 10.0, 60)])
+    long_ago = day(-3000).timestamp()
+    os.utime(tmp_path / "game_history.parquet" / "part-1.parquet", (long_ago, long_ago))
+    assert stream_price_records(spark, data_dir, out_dir).count() == 2
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, out_dir):
     data_dir = deliver(tmp_path, "game_history", [price("a", 5, 10.0, 10.0, 0)])
     prices = CurrentPrices(open_warehouse(spark, data_dir, out_dir))
