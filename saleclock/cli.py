@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 import saleclock
 from saleclock.catalog import JOBS
 from saleclock.errors import SaleclockError
-from saleclock.session import build_session
+from saleclock.session import build_session, size_shuffles
+from saleclock.sources.filesystem import total_bytes
 from saleclock.sources.imports import import_table
 from saleclock.sources.schemas import PARQUET_TABLES
 from saleclock.sources.warehouse import Warehouse
@@ -28,8 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "rows"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(saleclock.__name__).setLevel(logging.INFO)
+    spark = build_session(master)
+    if "data_dir" in options:
+        size_shuffles(spark, total_bytes(spark, options["data_dir"]))
     try:
-        result = job(build_session(master), **options)
+        result = job(spark, **options)
     except SaleclockError as error:
         print(f"saleclock: {error}", file=sys.stderr)
         return 1

@@ -35,9 +35,11 @@ def top_k_per_group(
 def cut_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add the number of each row's range, among ranges of about equal size along the order.
 
-    The result is stored, because the bounds come from a sample and would differ on a second run.
+    The bounds come from a first look at the rows, and would differ on a second run. So the rows are
+    stored before, to be computed only once, and after.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+    ranges = materialize(rows).repartitionByRange(*order)
+    return materialize(ranges.withColumn(RANGE, F.spark_partition_id()))
 
 
 def number_rows(

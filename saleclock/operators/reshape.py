@@ -38,6 +38,11 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def label_table(spark: SparkSession, name: str, labels: Iterable[str]) -> DataFrame:
+    """A `literal_table` of one text column."""
+    return literal_table(spark, [(label,) for label in labels], f"{name} string")
+
+
 def fill_groups(groups: DataFrame, figures: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Every row of `groups` with its figures. An empty group has `counts` of 0, the rest null."""
     key = [name for name in groups.columns if name in figures.columns]

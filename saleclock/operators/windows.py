@@ -5,6 +5,7 @@ Each block is scanned on its own and reduced to one row; a window over those few
 what every block inherits from its neighbours, and a join hands that back.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,22 +16,22 @@ from saleclock.functions import ColumnOrName, as_column
 
 
 @dataclass(frozen=True, eq=False)
-class WindowValue:
+class WindowValue(ABC):
     """Something that a row learns about `value` from the other rows of its group."""
 
     value: ColumnOrName
 
+    @abstractmethod
     def within(self, rows: WindowSpec) -> Column:
         """The result over the ordered rows of one block."""
-        raise NotImplementedError
 
+    @abstractmethod
     def summary(self, position: Column) -> Column:
         """The aggregate of a block that the other blocks need."""
-        raise NotImplementedError
 
+    @abstractmethod
     def inherited(self, summary: Column, blocks: WindowSpec) -> Column:
         """What a block gets from the ordered summaries of its group's blocks."""
-        raise NotImplementedError
 
     def combine(self, within: Column, inherited: Column) -> Column:
         """The result over the whole group."""

@@ -8,9 +8,10 @@ from saleclock.functions.times import utc_month, utc_year
 from saleclock.operators.bootstrap import mean_intervals
 from saleclock.operators.crosstabs import crosstab
 from saleclock.operators.histograms import histograms
-from saleclock.operators.reshape import each_of, fill_groups, literal_table
+from saleclock.operators.reshape import fill_groups, literal_table
 from saleclock.sources.warehouse import read_table
 
+RECENT_YEAR = 2024
 HISTOGRAM_BINS = {"steam_score": 25, "collected": 50, "steam_review_count": 500}
 # Each as its row variable and its column variable.
 CROSSTABS = (
@@ -22,9 +23,9 @@ CROSSTABS = (
 )
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The game table with each game's review_tier, release_year and release_month."""
-    return read_table(spark, data_dir, "game_info").withColumns(
+def with_categories(game_info: DataFrame) -> DataFrame:
+    """Add each game's review_tier, release_year and release_month."""
+    return game_info.withColumns(
         {
             "review_tier": review_tier("steam_score"),
             "release_year": utc_year("release_date"),
@@ -37,44 +38,44 @@ def calendar_months(spark: SparkSession, name: str) -> DataFrame:
     return literal_table(spark, [(month,) for month in range(1, 13)], f"{name} int")
 
 
-def catalog_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distributions of review score, owner count and review count."""
-    games = read_table(spark, data_dir, "game_info")
-    values = games.select(each_of({name: name for name in HISTOGRAM_BINS}, "measure", "value"))
+def bin_catalog(game_info: DataFrame) -> DataFrame:
+    """A histogram of each column in `HISTOGRAM_BINS`."""
+    values = game_info.unpivot([], list(HISTOGRAM_BINS), "measure", "value")
     bins = F.map_from_arrays(F.lit(list(HISTOGRAM_BINS)), F.lit(list(HISTOGRAM_BINS.values())))
     counted = histograms(values, bins[F.col("measure")])
     return counted.drop("bin_count").withColumnRenamed("n", "games")
 
 
-def catalog_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review tier, maturity, achievements, early access and release month against each other."""
+def cross_categories(game_info: DataFrame) -> DataFrame:
+    """Each table of `CROSSTABS`, with every cell's games and their share of its row."""
     cells = ", ".join(
         f"struct('{row}' AS row_variable, '{column}' AS column_variable,"
         f" string({row}) AS row_value, string({column}) AS column_value)"
         for row, column in CROSSTABS
     )
-    observations = read_catalog(spark, data_dir).selectExpr(f"inline(array({cells}))")
+    observations = with_categories(game_info).selectExpr(f"inline(array({cells}))")
     return crosstab(observations, ["row_variable", "column_variable"]).selectExpr(
         *observations.columns, "n AS games", "n / row_total AS row_share"
     )
 
 
-def release_seasonality(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Releases per calendar month, over all years and in one recent year."""
+def count_releases_by_month(game_info: DataFrame, year: int = RECENT_YEAR) -> DataFrame:
+    """Twelve rows, with the releases of all years and those of the given one."""
     counts = (
-        read_catalog(spark, data_dir)
+        with_categories(game_info)
         .groupBy("release_month")
         .agg(
             F.count("*").alias("releases"),
             F.count_if(F.col("release_year") == year).alias(f"releases_{year}"),
         )
     )
-    return fill_groups(calendar_months(spark, "release_month"), counts, counts.columns[1:])
+    months = calendar_months(game_info.sparkSession, "release_month")
+    return fill_groups(months, counts, counts.columns[1:])
 
 
-def early_access_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of early-access games per release year, with a 95 percent bootstrap interval."""
-    return mean_intervals(read_catalog(spark, data_dir), "release_year", "early_access").selectExpr(
+def measure_early_access(game_info: DataFrame) -> DataFrame:
+    """Per release year, the games with a known flag and the share of them in early access."""
+    return mean_intervals(with_categories(game_info), "release_year", "early_access").selectExpr(
         "release_year",
         "n AS games",
         "bigint(total) AS early_access_games",
@@ -82,3 +83,23 @@ def early_access_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         "ci_low",
         "ci_high",
     )
+
+
+def catalog_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distributions of review score, owner count and review count."""
+    return bin_catalog(read_table(spark, data_dir, "game_info"))
+
+
+def catalog_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review tier, maturity, achievements, early access and release month against each other."""
+    return cross_categories(read_table(spark, data_dir, "game_info"))
+
+
+def release_seasonality(spark: SparkSession, data_dir: str, year: int = RECENT_YEAR) -> DataFrame:
+    """Releases per calendar month, over all years and in one recent year."""
+    return count_releases_by_month(read_table(spark, data_dir, "game_info"), year)
+
+
+def early_access_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of early-access games per release year, with a 95 percent bootstrap interval."""
+    return measure_early_access(read_table(spark, data_dir, "game_info"))

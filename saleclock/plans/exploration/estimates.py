@@ -1,6 +1,6 @@
 """Sketch-based figures: one scan of the log, and only fixed-size summaries are shuffled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.functions.times import utc_date, utc_year
@@ -13,36 +13,36 @@ PERCENTILES = (1, 25, 50, 75, 99)
 QUANTILE_ACCURACY = 5_000
 # 2 ** 15 registers give a standard error of about 0.6 percent.
 SKETCH_BITS = 15
+TASKS_PER_CORE = 4
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of prices and discounts for each year."""
+def estimate_quantiles(history: DataFrame) -> DataFrame:
+    """Per year, measure and percentile: the exact number of values, and one near that place."""
     fractions = F.lit([percentile / 100 for percentile in PERCENTILES])
-    sketches = [
-        F.struct(
+
+    def sketch(measure: str) -> Column:
+        values = F.col(measure).cast("double")
+        return F.struct(
             F.lit(measure).alias("measure"),
-            F.count(measure).alias("n"),
-            F.percentile_approx(F.col(measure).cast("double"), fractions, QUANTILE_ACCURACY).alias(
-                "estimates"
-            ),
+            F.count(values).alias("n"),
+            F.percentile_approx(values, fractions, QUANTILE_ACCURACY).alias("estimates"),
         )
-        for measure in MEASURES
-    ]
+
     estimate = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates"))
     return (
-        read_table(spark, data_dir, "game_history")
+        _in_long_tasks(history)
         .groupBy(utc_year("observed_at").alias("price_year"))
-        .agg(F.array(*sketches).alias("sketches"))
+        .agg(F.array(*map(sketch, MEASURES)).alias("sketches"))
         .select("price_year", F.inline("sketches"))
         .select("*", estimate.alias("percentile", "estimate"))
         .select("price_year", "measure", "percentile", "n", "estimate")
     )
 
 
-def approx_games_on_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of different games with a sale per month, per year and ever."""
+def estimate_games_on_sale(history: DataFrame) -> DataFrame:
+    """One row per month with a sale. Those for years and for 'all' merge the months' sketches."""
     months = (
-        sale_rows(read_table(spark, data_dir, "game_history"))
+        _in_long_tasks(sale_rows(history))
         .groupBy(F.trunc(utc_date("observed_at"), "month").alias("month"))
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("game_id", SKETCH_BITS).alias("games"))
     )
@@ -55,3 +55,18 @@ def approx_games_on_sale(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("games")).alias("games_estimate"),
         )
     )
+
+
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """A group's sketches, one per task, are merged in one place: bound them by the cores."""
+    return rows.coalesce(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of prices and discounts for each year."""
+    return estimate_quantiles(read_table(spark, data_dir, "game_history"))
+
+
+def approx_games_on_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated numbers of different games with a sale per month, per year and ever."""
+    return estimate_games_on_sale(read_table(spark, data_dir, "game_history"))

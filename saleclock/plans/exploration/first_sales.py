@@ -15,7 +15,7 @@ from saleclock.operators.quantiles import box_stats, describe
 from saleclock.operators.reshape import each_of, fill_groups, literal_table
 from saleclock.plans.exploration.sales import sale_rows
 from saleclock.scratch import materialize
-from saleclock.sources.warehouse import open_warehouse, read_table, read_tables
+from saleclock.sources.warehouse import Warehouse, open_warehouse, read_table, read_tables
 
 FIRST_SALES = "first_sales"
 WAIT_BINS = 100
@@ -133,6 +133,22 @@ def _apply_rules(rows: DataFrame, time: str, rules: dict[str, tuple[str, str]])
     )
 
 
+def flag_early_access(history: DataFrame, game_info: DataFrame) -> DataFrame:
+    """Every game with its flag before and after. No flag is switched off, and none is guessed."""
+    sold_early = holds(F.col("first_sale_at") < F.col("release_date"))
+    return game_info.join(_first_sale_times(history), "game_id", "left").select(
+        "game_id",
+        sold_early.alias("sold_before_release"),
+        F.col("early_access").alias("early_access_before"),
+        (sold_early | F.col("early_access")).alias("early_access"),
+    )
+
+
+def store_first_sales(tables: Warehouse) -> DataFrame:
+    first_sales = find_first_sales(*tables.read_all("game_history", "game_info"))
+    return tables.replace(FIRST_SALES, first_sales)
+
+
 def read_first_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_first_sales(*read_tables(spark, data_dir, "game_history", "game_info"))
 
@@ -141,8 +157,7 @@ def build_first_sale_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store each dated game's first sale and its signed distance from release."""
-    out = open_warehouse(spark, data_dir, out_dir)
-    return out.replace(FIRST_SALES, read_first_sales(spark, data_dir))
+    return store_first_sales(open_warehouse(spark, data_dir, out_dir))
 
 
 def first_sale_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +188,7 @@ def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_early_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's early-access flag, switched on if the game was on sale before its release."""
-    history, game_info = read_tables(spark, data_dir, "game_history", "game_info")
-    sold_early = holds(F.col("first_sale_at") < F.col("release_date"))
-    return game_info.join(_first_sale_times(history), "game_id", "left").select(
-        "game_id",
-        sold_early.alias("sold_before_release"),
-        F.col("early_access").alias("early_access_before"),
-        (sold_early | F.col("early_access")).alias("early_access"),
-    )
+    return flag_early_access(*read_tables(spark, data_dir, "game_history", "game_info"))
 
 
 def _first_sale_times(history: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """What the three analysed tables hold, column by column, as they are stored."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleclock.functions.buckets import review_tier
+from saleclock.functions import known
 from saleclock.operators.profiles import (
     correlate,
     count_categories,
@@ -12,6 +14,7 @@ from saleclock.operators.profiles import (
     profile_columns,
 )
 from saleclock.operators.reshape import union_all
+from saleclock.plans.exploration.catalog import with_categories
 from saleclock.sources.warehouse import read_table, read_tables
 
 CATEGORICAL_COLUMNS = {
@@ -29,6 +32,19 @@ CATEGORICAL_COLUMNS = {
 ANALYSED_TABLES = tuple(CATEGORICAL_COLUMNS)
 
 
+def tally_categories(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with each value of the `CATEGORICAL_COLUMNS`, given the tables by name."""
+    tables = {**tables, "game_info": with_categories(tables["game_info"])}
+    return union_all(count_categories(tables[t], names) for t, names in CATEGORICAL_COLUMNS.items())
+
+
+def correlate_attributes(game_info: DataFrame) -> DataFrame:
+    """The correlations of all numbers and flags, and of whether the release date is known."""
+    names = [name for name, kind in game_info.dtypes if kind in ("boolean", "int", "bigint")]
+    variables = {name: F.col(name) for name in names}
+    return correlate(game_info, {**variables, "has_release_date": known("release_date")})
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column and how much of it is filled."""
     return profile_columns(_by_name(spark, data_dir, *ANALYSED_TABLES))
@@ -46,16 +62,12 @@ def text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each value of the categorical columns occurs."""
-    tables = _by_name(spark, data_dir, *ANALYSED_TABLES)
-    tables["game_info"] = tables["game_info"].withColumn("review_tier", review_tier("steam_score"))
-    return union_all(count_categories(tables[t], names) for t, names in CATEGORICAL_COLUMNS.items())
+    return tally_categories(_by_name(spark, data_dir, *ANALYSED_TABLES))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the numeric and Boolean attributes of games go together."""
-    games = read_table(spark, data_dir, "game_info")
-    variables = {name: F.col(name) for name, t in games.dtypes if t in ("boolean", "int", "bigint")}
-    return correlate(games, {**variables, "has_release_date": F.col("release_date").isNotNull()})
+    return correlate_attributes(read_table(spark, data_dir, "game_info"))
 
 
 def _by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

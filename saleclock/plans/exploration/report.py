@@ -2,53 +2,77 @@
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.operators.profiles import COLUMN, describe_numbers, describe_texts, profile_columns
 from saleclock.operators.reshape import each_of, union_labelled
-from saleclock.plans.exploration import catalog, profiles, sales, tags
+from saleclock.plans.exploration.catalog import (
+    bin_catalog,
+    count_releases_by_month,
+    cross_categories,
+    measure_early_access,
+)
 from saleclock.plans.exploration.first_sales import (
-    FIRST_SALES,
     bin_waits,
     compare_peaks_by_wait,
     describe_waits,
-    find_first_sales,
     grid_waits_by_score,
     screen_anomalies,
+    store_first_sales,
+)
+from saleclock.plans.exploration.profiles import (
+    ANALYSED_TABLES,
+    correlate_attributes,
+    tally_categories,
 )
+from saleclock.plans.exploration.sales import bin_depths, box_prices, count_sales_by_month
+from saleclock.plans.exploration.tags import rank_tags, rank_tags_by_tier
 from saleclock.session import run_together
-from saleclock.sources.warehouse import open_warehouse, read_tables
-
-Labels = tuple[str, ...]
-
-# Each chart's query, and the columns that label its marks. The other columns are figures.
-CHARTS = {
-    profiles.column_profile: ("table_name", "column_name", "data_type"),
-    profiles.numeric_summary: ("table_name", "column_name"),
-    profiles.text_summary: ("table_name", "column_name", "top_value"),
-    profiles.value_frequencies: ("column_name", "value_text"),
-    profiles.correlation_matrix: ("column_a", "column_b"),
-    catalog.catalog_histograms: ("measure", "bin_number"),
-    catalog.catalog_crosstabs: ("row_variable", "row_value", "column_variable", "column_value"),
-    catalog.release_seasonality: ("release_month",),
-    catalog.early_access_by_year: ("release_year",),
-    tags.top_tags: ("tag",),
-    tags.top_tags_per_review_tier: ("review_tier", "tag"),
-    sales.price_box_stats: ("measure",),
-    sales.discount_depth_histograms: ("measure", "bin_number"),
-    sales.sale_seasonality: ("sale_month",),
-}
-# Likewise for the charts that are drawn from the first-sale table.
-FIRST_SALE_CHARTS = {
-    "first_sale_histogram": (bin_waits, ("bin_number",)),
-    "first_sale_spread": (describe_waits, ("subset", "review_tier")),
-    "first_sale_by_score": (grid_waits_by_score, ("review_tier", "steam_score", "week")),
-    "engagement_by_sale_bin": (compare_peaks_by_wait, ("bin_number", "sale_bin")),
-}
-
-
-def list_figures(table: DataFrame, labels: Labels) -> DataFrame:
+from saleclock.sources.warehouse import open_warehouse
+
+
+class Chart(NamedTuple):
+    """The query behind a chart, its inputs, and the columns that label the chart's marks."""
+
+    query: Callable[..., DataFrame]
+    inputs: list
+    labels: list[str]
+
+
+def list_charts(analysed: dict[str, DataFrame], first_sales: DataFrame) -> dict[str, Chart]:
+    """Every chart of the exploration, under the name of the job that gives its table alone."""
+    games, tags, history = (analysed[name] for name in ANALYSED_TABLES)
+    cell = ["row_variable", "row_value", "column_variable", "column_value"]
+    return {
+        "column_profile": Chart(profile_columns, [analysed], [*COLUMN, "data_type"]),
+        "numeric_summary": Chart(describe_numbers, [analysed], COLUMN),
+        "text_summary": Chart(describe_texts, [analysed], [*COLUMN, "top_value"]),
+        "value_frequencies": Chart(tally_categories, [analysed], ["column_name", "value_text"]),
+        "correlation_matrix": Chart(correlate_attributes, [games], ["column_a", "column_b"]),
+        "catalog_histograms": Chart(bin_catalog, [games], ["measure", "bin_number"]),
+        "catalog_crosstabs": Chart(cross_categories, [games], cell),
+        "release_seasonality": Chart(count_releases_by_month, [games], ["release_month"]),
+        "early_access_by_year": Chart(measure_early_access, [games], ["release_year"]),
+        "top_tags": Chart(rank_tags, [tags], ["tag"]),
+        "top_tags_per_review_tier": Chart(rank_tags_by_tier, [tags, games], ["review_tier", "tag"]),
+        "price_box_stats": Chart(box_prices, [history], ["measure"]),
+        "discount_depth_histograms": Chart(bin_depths, [history], ["measure", "bin_number"]),
+        "sale_seasonality": Chart(count_sales_by_month, [history], ["sale_month"]),
+        "first_sale_histogram": Chart(bin_waits, [first_sales], ["bin_number"]),
+        "first_sale_spread": Chart(describe_waits, [first_sales], ["subset", "review_tier"]),
+        "first_sale_by_score": Chart(
+            grid_waits_by_score, [first_sales], ["review_tier", "steam_score", "week"]
+        ),
+        "engagement_by_sale_bin": Chart(
+            compare_peaks_by_wait, [first_sales], ["bin_number", "sale_bin"]
+        ),
+    }
+
+
+def list_figures(table: DataFrame, labels: list[str]) -> DataFrame:
     """A chart's table in long form: the `mark` that the labels spell, a `figure`, its `value`."""
     figures = {name: F.col(name).cast("double") for name in table.columns if name not in labels}
     mark = F.concat_ws(" / ", *labels).alias("mark")
@@ -60,20 +84,19 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns all the charts' figures in one long table: chart, mark, figure and value.
     """
-    out = open_warehouse(spark, data_dir, out_dir)
-    game_info, _, history = read_tables(spark, data_dir, *profiles.ANALYSED_TABLES)
-    first_sales = out.replace(FIRST_SALES, find_first_sales(history, game_info))
+    tables = open_warehouse(spark, data_dir, out_dir)
+    analysed = dict(zip(ANALYSED_TABLES, tables.read_all(*ANALYSED_TABLES)))
+    first_sales = store_first_sales(tables)
 
-    def deliver(name: str, labels: Labels, query: Callable, *inputs) -> DataFrame:
-        return list_figures(out.replace(name, query(*inputs)), labels)
+    def deliver(name: str, chart: Chart) -> DataFrame:
+        return list_figures(tables.replace(name, chart.query(*chart.inputs)), chart.labels)
 
     def deliver_anomalies() -> DataFrame:
-        anomalies = out.replace("price_anomalies", screen_anomalies(history, first_sales))
-        return list_figures(anomalies.groupBy("rule_name").count(), ("rule_name",))
-
-    steps = {"price_anomalies": deliver_anomalies}
-    for query, labels in CHARTS.items():
-        steps[query.__name__] = partial(deliver, query.__name__, labels, query, spark, data_dir)
-    for name, (query, labels) in FIRST_SALE_CHARTS.items():
-        steps[name] = partial(deliver, name, labels, query, first_sales)
+        found = screen_anomalies(analysed["game_history"], first_sales)
+        per_rule = tables.replace("price_anomalies", found).groupBy("rule_name").count()
+        return list_figures(per_rule, ["rule_name"])
+
+    charts = list_charts(analysed, first_sales)
+    steps = {name: partial(deliver, name, chart) for name, chart in charts.items()}
+    steps["price_anomalies"] = deliver_anomalies
     return union_labelled("chart", dict(zip(steps, run_together(spark, *steps.values()))))

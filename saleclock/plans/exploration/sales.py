@@ -11,7 +11,7 @@ from saleclock.functions.prices import CENTS_PER_DOLLAR, is_sale, to_cents
 from saleclock.functions.times import utc_month
 from saleclock.operators.histograms import histograms
 from saleclock.operators.quantiles import box_stats
-from saleclock.operators.reshape import each_of, fill_groups, literal_table
+from saleclock.operators.reshape import each_of, fill_groups, label_table
 from saleclock.plans.exploration.catalog import calendar_months
 from saleclock.sources.warehouse import read_table
 
@@ -28,10 +28,10 @@ def distinct_sales(history: DataFrame) -> DataFrame:
     return sale_rows(history).distinct()
 
 
-def discount_range_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's number of sales, and its lowest, highest and average discount."""
-    sales = distinct_sales(read_table(spark, data_dir, "game_history"))
-    return sales.groupBy("game_id").agg(
+def summarize_sales(history: DataFrame) -> DataFrame:
+    """One row per game with a sale. Each sale weighs the same, however long it lasted."""
+    per_game = distinct_sales(history).groupBy("game_id")
+    return per_game.agg(
         F.count("*").alias("sale_count"),
         F.min("discount_pct").alias("min_pct"),
         F.max("discount_pct").alias("max_pct"),
@@ -39,9 +39,8 @@ def discount_range_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def discount_depth_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of depth over all sales, and over games' shallowest and deepest."""
-    history = read_table(spark, data_dir, "game_history")
+def bin_depths(history: DataFrame) -> DataFrame:
+    """Histograms of the percent of every 'sale', and of each game's 'game_min' and 'game_max'."""
     extremes = (
         sale_rows(history)
         .groupBy("game_id")
@@ -52,26 +51,46 @@ def discount_depth_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms(depths.unionByName(extremes), F.lit(DEPTH_BINS)).drop("bin_count")
 
 
-def sale_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, and the games that had one, per calendar month."""
+def count_sales_by_month(history: DataFrame) -> DataFrame:
+    """Twelve rows. A sale counts only in the month in which it was observed."""
     counts = (
-        distinct_sales(read_table(spark, data_dir, "game_history"))
+        distinct_sales(history)
         .groupBy(utc_month("observed_at").alias("sale_month"))
         .agg(F.count("*").alias("sale_count"), F.count_distinct("game_id").alias("games"))
     )
-    return fill_groups(calendar_months(spark, "sale_month"), counts, ["sale_count", "games"])
+    months = calendar_months(history.sparkSession, "sale_month")
+    return fill_groups(months, counts, ["sale_count", "games"])
 
 
-def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of deal price, regular price and discount."""
+def box_prices(history: DataFrame) -> DataFrame:
+    """A box for each of the two prices and the percent, over all rows as they are stored."""
     in_hundredths = {
         "deal_price": to_cents("deal_price"),
         "regular_price": to_cents("regular_price"),
         "discount_pct": F.col("discount_pct").cast("bigint") * CENTS_PER_DOLLAR,
     }
-    history = read_table(spark, data_dir, "game_history")
     values = history.select(each_of(in_hundredths, "measure", "value"))
     boxes = box_stats(values, ["measure"], "value", unit=CENTS_PER_DOLLAR)
-    measures = literal_table(spark, [(name,) for name in in_hundredths], "measure string")
+    measures = label_table(history.sparkSession, "measure", in_hundredths)
     figures = boxes.drop("mean", "stddev", "min_value", "max_value")
     return fill_groups(measures, figures, ["n", "outliers_low", "outliers_high"])
+
+
+def discount_range_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's number of sales, and its lowest, highest and average discount."""
+    return summarize_sales(read_table(spark, data_dir, "game_history"))
+
+
+def discount_depth_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of depth over all sales, and over games' shallowest and deepest."""
+    return bin_depths(read_table(spark, data_dir, "game_history"))
+
+
+def sale_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, and the games that had one, per calendar month."""
+    return count_sales_by_month(read_table(spark, data_dir, "game_history"))
+
+
+def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of deal price, regular price and discount."""
+    return box_prices(read_table(spark, data_dir, "game_history"))

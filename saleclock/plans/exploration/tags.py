@@ -7,22 +7,23 @@ from saleclock.functions.buckets import REVIEW_TIERS, review_tier
 from saleclock.operators.ranking import top_k, top_k_per_group
 from saleclock.sources.warehouse import read_table, read_tables
 
+TOP_TAGS = 7
+TOP_TAGS_PER_TIER = 6
+
 
 def count_tag_rows(game_tags: DataFrame) -> DataFrame:
     """The `tag_rows` of each game and tag: few per game, however many titles it has."""
     return game_tags.groupBy("game_id", "tag").agg(F.count("*").alias("tag_rows"))
 
 
-def top_tags(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
-    """The seven most used tags."""
-    game_tags = read_table(spark, data_dir, "game_tags")
+def rank_tags(game_tags: DataFrame, k: int = TOP_TAGS) -> DataFrame:
     counts = game_tags.groupBy("tag").agg(F.count("*").alias("tag_rows"))
     return top_k(counts, k, score="tag_rows", label="tag", rank="tag_rank")
 
 
-def top_tags_per_review_tier(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """The six most used tags in each review tier but the lowest, which has too few games."""
-    game_tags, game_info = read_tables(spark, data_dir, "game_tags", "game_info")
+def rank_tags_by_tier(
+    game_tags: DataFrame, game_info: DataFrame, k: int = TOP_TAGS_PER_TIER
+) -> DataFrame:
     tiers = game_info.select("game_id", review_tier("steam_score").alias("review_tier"))
     counts = (
         count_tag_rows(game_tags)
@@ -31,3 +32,15 @@ def top_tags_per_review_tier(spark: SparkSession, data_dir: str, k: int = 6) ->
         .agg(F.sum("tag_rows").alias("tag_rows"))
     )
     return top_k_per_group(counts, "review_tier", k, score="tag_rows", label="tag", rank="tag_rank")
+
+
+def top_tags(spark: SparkSession, data_dir: str, k: int = TOP_TAGS) -> DataFrame:
+    """The seven most used tags."""
+    return rank_tags(read_table(spark, data_dir, "game_tags"), k)
+
+
+def top_tags_per_review_tier(
+    spark: SparkSession, data_dir: str, k: int = TOP_TAGS_PER_TIER
+) -> DataFrame:
+    """The six most used tags in each review tier but the lowest, which has too few games."""
+    return rank_tags_by_tier(*read_tables(spark, data_dir, "game_tags", "game_info"), k)

@@ -1,6 +1,6 @@
 """How likely a first discount within 90 days is, for games with too few comparable ones.
 
-A ridge logistic regression learns from older releases; newer ones are held out to judge it. It sees
+A ridge logistic regression learns from older releases; newer ones are held out to test it. It sees
 only what the dashboard's filters see. Its features are hashed tokens, so it needs no vocabulary and
 takes missing values and unseen tags in its stride.
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import named
 from saleclock.functions.buckets import price_tier
 from saleclock.functions.prices import CENTS_PER_DOLLAR, to_cents, to_dollars
 from saleclock.operators.histograms import histograms
@@ -37,15 +38,23 @@ def top_prices(history: DataFrame) -> DataFrame:
     )
 
 
-def read_priced_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_games(history: DataFrame, game_info: DataFrame) -> DataFrame:
     """Every game in the price log with its top price and, if there is any, its metadata."""
-    history, game_info = read_tables(spark, data_dir, "game_history", "game_info")
     return top_prices(history).join(game_info, "game_id", "left")
 
 
-def read_tier_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    games = with_log_peak(read_priced_games(spark, data_dir))
-    return games.select("price_tier", "peak_player_count", "log_peak")
+def tier_sample(priced_games: DataFrame) -> DataFrame:
+    """The tier, the peak and the log peak of the games with a possible peak."""
+    return with_log_peak(priced_games).select("price_tier", "peak_player_count", "log_peak")
+
+
+def bin_top_prices(history: DataFrame) -> DataFrame:
+    """The histogram of paid games. It has no empty bins: one absurd price would make millions."""
+    paid = top_prices(history).where("top_cents > 0")
+    values = paid.selectExpr("'top_price' AS measure", "top_cents AS value")
+    bin_count = F.expr(f"greatest(high DIV {BIN_WIDTH_CENTS}, 1)")
+    counted = histograms(values, bin_count, unit=CENTS_PER_DOLLAR, keep_empty=False)
+    return counted.drop("measure").withColumnRenamed("n", "games")
 
 
 def compare_tiers(sample: DataFrame) -> DataFrame:
@@ -58,6 +67,26 @@ def compare_tier_pairs(sample: DataFrame) -> DataFrame:
     )
 
 
+def compare_tier_ranks(sample: DataFrame) -> DataFrame:
+    test = kruskal_wallis_test(sample, "price_tier", "peak_player_count")
+    return test.withColumnRenamed("n", "games")
+
+
+def regress_peaks(priced_games: DataFrame) -> DataFrame:
+    """One row per term of a least-squares fit of log peak, over the games that have all terms."""
+    games = with_log_peak(priced_games).where("top_price >= 0")
+    sample = games.select("log_peak", *named(REGRESSION_TERMS)).dropna()
+    fit = fit_least_squares(sample, "log_peak", list(REGRESSION_TERMS))
+    estimates = estimates_table(sample.sparkSession, [INTERCEPT, *REGRESSION_TERMS], fit.estimates)
+    return estimates.withColumns(
+        {"games": F.lit(fit.n).cast("bigint"), "r_squared": F.lit(fit.r_squared).cast("double")}
+    )
+
+
+def read_priced_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_games(*read_tables(spark, data_dir, "game_history", "game_info"))
+
+
 def game_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's highest regular price ever, and the price tier that it puts the game in."""
     return read_priced_games(spark, data_dir).select(
@@ -66,39 +95,25 @@ def game_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of paid games' top prices, in bins about five dollars wide.
-
-    Empty bins are left out, since a single absurd price would make millions of them.
-    """
-    paid = top_prices(read_table(spark, data_dir, "game_history")).where("top_cents > 0")
-    values = paid.selectExpr("'top_price' AS measure", "top_cents AS value")
-    bin_count = F.expr(f"greatest(high DIV {BIN_WIDTH_CENTS}, 1)")
-    counted = histograms(values, bin_count, unit=CENTS_PER_DOLLAR, keep_empty=False)
-    return counted.drop("measure").withColumnRenamed("n", "games")
+    """The distribution of paid games' top prices, in bins about five dollars wide."""
+    return bin_top_prices(read_table(spark, data_dir, "game_history"))
 
 
 def price_tier_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether log peaks differ between price tiers, and how much the tiers explain."""
-    return compare_tiers(read_tier_sample(spark, data_dir))
+    return compare_tiers(tier_sample(read_priced_games(spark, data_dir)))
 
 
 def price_tier_pairwise_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare log peaks between every two price tiers, with corrected p-values and effect sizes."""
-    return compare_tier_pairs(read_tier_sample(spark, data_dir))
+    return compare_tier_pairs(tier_sample(read_priced_games(spark, data_dir)))
 
 
 def price_tier_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare peaks across price tiers by their ranks, assuming no distribution."""
-    test = kruskal_wallis_test(read_tier_sample(spark, data_dir), "price_tier", "peak_player_count")
-    return test.withColumnRenamed("n", "games")
+    return compare_tier_ranks(tier_sample(read_priced_games(spark, data_dir)))
 
 
 def peak_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How log peak goes with price once review score and the three flags are held fixed."""
-    games = with_log_peak(read_priced_games(spark, data_dir)).where("top_price >= 0")
-    terms = [f"{formula} AS {term}" for term, formula in REGRESSION_TERMS.items()]
-    sample = games.selectExpr("log_peak", *terms).dropna()
-    fit = fit_least_squares(sample, "log_peak", list(REGRESSION_TERMS))
-    return estimates_table(spark, [INTERCEPT, *REGRESSION_TERMS], fit.estimates).withColumns(
-        {"games": F.lit(fit.n).cast("bigint"), "r_squared": F.lit(fit.r_squared).cast("double")}
-    )
+    return regress_peaks(read_priced_games(spark, data_dir))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.operators.crosstabs import chi_square_test, crosstab
 from saleclock.operators.inference import one_way_anova
 from saleclock.operators.quantiles import describe
-from saleclock.operators.reshape import each_of, fill_groups, literal_table
-from saleclock.plans.exploration.catalog import read_catalog
+from saleclock.operators.reshape import each_of, fill_groups, label_table
+from saleclock.plans.exploration.catalog import with_categories
+from saleclock.sources.warehouse import read_table
 
 # Before 2013 the shop had no early access, so older games could only blur that comparison.
 TESTED_FLAGS = {
@@ -20,27 +22,41 @@ TESTED_FLAGS = {
 }
 
 
-def peak_by_release_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and median of peak players for each calendar month of release."""
-    games = read_catalog(spark, data_dir)
+def describe_monthly_peaks(game_info: DataFrame) -> DataFrame:
+    """One row per month with a release. Its `games` are those with a known peak."""
+    games = with_categories(game_info).where(known("release_month"))
     peaks = describe(games, ["release_month"], "peak_player_count").selectExpr(
         "release_month", "n AS games", "mean AS mean_peak", "median AS median_peak"
     )
-    return fill_groups(games.select("release_month").dropna().distinct(), peaks, ["games"])
+    return fill_groups(games.select("release_month").distinct(), peaks, ["games"])
 
 
-def release_month_anova(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether peak players differ between release months."""
-    analysis = one_way_anova(read_catalog(spark, data_dir), "release_month", "peak_player_count")
+def compare_months(game_info: DataFrame) -> DataFrame:
+    analysis = one_way_anova(with_categories(game_info), "release_month", "peak_player_count")
     return analysis.withColumnRenamed("n", "games")
 
 
-def review_tier_independence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether review tier is independent of maturity, achievements and early access."""
+def compare_flags_with_tiers(game_info: DataFrame) -> DataFrame:
+    """A chi-square test of review tier against each of the `TESTED_FLAGS`."""
     flags = {name: F.expr(flag) for name, flag in TESTED_FLAGS.items()}
-    observations = read_catalog(spark, data_dir).select(
+    observations = with_categories(game_info).select(
         F.col("review_tier").alias("row_value"), each_of(flags, "test_name", "column_value")
     )
     results = chi_square_test(crosstab(observations, ["test_name"]), ["test_name"])
-    tests = literal_table(spark, [(name,) for name in flags], "test_name string")
+    tests = label_table(game_info.sparkSession, "test_name", flags)
     return fill_groups(tests, results.withColumnRenamed("n", "games"), ["games"])
+
+
+def peak_by_release_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and median of peak players for each calendar month of release."""
+    return describe_monthly_peaks(read_table(spark, data_dir, "game_info"))
+
+
+def release_month_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether peak players differ between release months."""
+    return compare_months(read_table(spark, data_dir, "game_info"))
+
+
+def review_tier_independence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether review tier is independent of maturity, achievements and early access."""
+    return compare_flags_with_tiers(read_table(spark, data_dir, "game_info"))

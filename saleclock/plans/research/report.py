@@ -1,26 +1,29 @@
 """The engagement study as a whole: its box plots, and one line for each hypothesis test."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from saleclock.operators.quantiles import box_stats
+from saleclock.operators.quantiles import QUARTILES, box_stats
 from saleclock.operators.reshape import union_all, union_labelled
-from saleclock.plans.exploration.catalog import read_catalog
-from saleclock.plans.exploration.first_sales import (
-    FIRST_SALES,
-    build_first_sale_table,
-    read_first_sales,
-)
+from saleclock.plans.exploration.catalog import with_categories
+from saleclock.plans.exploration.first_sales import FIRST_SALES, find_first_sales, store_first_sales
 from saleclock.plans.research.day_one import compare_day_one_peaks, day_one_sample
-from saleclock.plans.research.pricing import compare_tier_pairs, compare_tiers, read_tier_sample
+from saleclock.plans.research.pricing import (
+    compare_tier_pairs,
+    compare_tiers,
+    price_games,
+    tier_sample,
+)
 from saleclock.plans.research.releases import (
-    peak_by_release_month,
-    release_month_anova,
-    review_tier_independence,
+    compare_flags_with_tiers,
+    compare_months,
+    describe_monthly_peaks,
 )
-from saleclock.plans.research.tags import top_tags_by_median_peak
+from saleclock.plans.research.tags import rank_tags_by_peak
 from saleclock.scratch import materialize
 from saleclock.session import run_together
-from saleclock.sources.warehouse import Warehouse, open_warehouse
+from saleclock.sources.warehouse import open_warehouse, read_tables
 
 REPORT_COLUMNS = ("test_name", "games", "statistic", "df1", "df2", "p_value", "effect_size")
 # What each kind of test puts in the columns after the name.
@@ -29,70 +32,67 @@ _CHI_SQUARE_TEST = ("games", "chi_square", "df", "NULL", "p_value", "cramers_v")
 _T_TEST = ("day_one_games + other_games", "t_statistic", "df", "NULL", "p_value", "peak_ratio")
 
 
-def peak_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot figures of peaks by release month, and of log peaks by day-one sale and by tier."""
+def box_peaks(game_info: DataFrame, first_sales: DataFrame, tiers: DataFrame) -> DataFrame:
+    """One box for each group of the study's three comparisons of peaks."""
 
     def sample(games: DataFrame, group: str, value: str) -> DataFrame:
         return games.selectExpr(f"string({group}) AS group_label", f"double({value}) AS value")
 
-    day_one = day_one_sample(read_first_sales(spark, data_dir))
-    catalog = read_catalog(spark, data_dir)
     samples = {
-        "release_month": sample(catalog, "release_month", "peak_player_count"),
-        "day_one_sale": sample(day_one, "day_one_sale", "log_peak"),
-        "price_tier": sample(read_tier_sample(spark, data_dir), "price_tier", "log_peak"),
+        "release_month": sample(with_categories(game_info), "release_month", "peak_player_count"),
+        "day_one_sale": sample(day_one_sample(first_sales), "day_one_sale", "log_peak"),
+        "price_tier": sample(tiers, "price_tier", "log_peak"),
     }
     group = ["comparison", "group_label"]
-    return box_stats(union_labelled("comparison", samples), group, "value").selectExpr(
-        *group,
-        "n",
-        "q1",
-        "median",
-        "q3",
-        "whisker_low",
-        "whisker_high",
-        "outliers_low + outliers_high AS outliers",
-    )
+    boxes = box_stats(union_labelled("comparison", samples), group, "value")
+    outliers = "outliers_low + outliers_high AS outliers"
+    return boxes.selectExpr(*group, "n", *QUARTILES, "whisker_low", "whisker_high", outliers)
 
 
-def engagement_research_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Run the study of what goes with player peaks and review scores: one row per test.
-
-    The first-sale table is read from `out_dir`, and built if it is not there. Beside the tests, the
-    monthly peaks, the comparisons of price tiers and the ranking of tags are stored as well.
-    """
-    Warehouse(spark, data_dir).locate("game_info", "game_tags", "game_history")
-    out = open_warehouse(spark, data_dir, out_dir)
+def list_tests(game_info: DataFrame, first_sales: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The study's six tests in the `REPORT_COLUMNS`. No p-value is corrected for the others."""
 
     def line(name: str, result: DataFrame, figures: tuple[str, ...]) -> DataFrame:
         return result.selectExpr(name, *figures).toDF(*REPORT_COLUMNS)
 
-    def stored_first_sales() -> DataFrame:
-        if out.has(FIRST_SALES):
-            return out.read(FIRST_SALES)
-        return build_first_sale_table(spark, data_dir, out.root)
-
-    first_sales, tiers = run_together(
-        spark, stored_first_sales, lambda: materialize(read_tier_sample(spark, data_dir))
-    )
-
-    def tests() -> DataFrame:
-        flags = review_tier_independence(spark, data_dir).where("test_name <> 'mature'")
-        lines = [
-            line("'release_month'", release_month_anova(spark, data_dir), _F_TEST),
+    flags = compare_flags_with_tiers(game_info).where("test_name <> 'mature'")
+    return union_all(
+        [
+            line("'release_month'", compare_months(game_info), _F_TEST),
             line("test_name", flags, _CHI_SQUARE_TEST),
             line("'day_one_sale'", compare_day_one_peaks(first_sales), _T_TEST),
             line("'price_tier'", compare_tiers(tiers), _F_TEST),
         ]
-        return union_all(lines)
+    )
+
+
+def peak_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of peaks by release month, and of log peaks by day-one sale and by tier."""
+    history, game_info = read_tables(spark, data_dir, "game_history", "game_info")
+    tiers = tier_sample(price_games(history, game_info))
+    return box_peaks(game_info, find_first_sales(history, game_info), tiers)
 
-    report, *_ = run_together(
+
+def engagement_research_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the study of what goes with player peaks and review scores: one row per test.
+
+    The first-sale table is the one that was last stored, and is built if there is none. Beside the
+    tests, the monthly peaks, the comparisons of price tiers and the ranking of tags are stored.
+    """
+    tables = open_warehouse(spark, data_dir, out_dir)
+    game_info, game_tags, history = tables.read_all("game_info", "game_tags", "game_history")
+    first_sales, tiers = run_together(
         spark,
-        lambda: out.replace("engagement_tests", tests()),
-        lambda: out.replace("peak_by_release_month", peak_by_release_month(spark, data_dir)),
-        lambda: out.replace("price_tier_pairwise_tests", compare_tier_pairs(tiers)),
-        lambda: out.replace("top_tags_by_median_peak", top_tags_by_median_peak(spark, data_dir)),
+        lambda: tables.read(FIRST_SALES) if tables.has(FIRST_SALES) else store_first_sales(tables),
+        lambda: materialize(tier_sample(price_games(history, game_info))),
     )
-    return report
+    results = {
+        "engagement_tests": list_tests(game_info, first_sales, tiers),
+        "peak_by_release_month": describe_monthly_peaks(game_info),
+        "price_tier_pairwise_tests": compare_tier_pairs(tiers),
+        "top_tags_by_median_peak": rank_tags_by_peak(game_tags, game_info),
+    }
+    tests, *_ = run_together(spark, *[partial(tables.replace, *entry) for entry in results.items()])
+    return tests

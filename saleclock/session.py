@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_STEPS = 6
+# Of compressed input. That is about three million log rows, which a task sorts in memory.
+BYTES_PER_SHUFFLE_PARTITION = 32 * 1024 * 1024
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +40,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session sets it already."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(setting, max(cores, input_bytes // BYTES_PER_SHUFFLE_PARTITION))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, so that one's small stages fill the gaps of another's.
 

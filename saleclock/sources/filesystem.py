@@ -28,6 +28,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all the files below a folder; 0 if it does not exist."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+
 def signature(spark: SparkSession, location: str) -> str:
     """A short text that changes when the file or folder does."""
     system, path = _resolve(spark, location)

@@ -2,8 +2,7 @@
 
 A late record can extend, split or join episodes, but it cannot change anything before the last
 episode that started earlier than it. For each game in a batch, that episode is the anchor: only the
-records from its start on are worked through again. A game with a long past costs no more than its
-recent records, unless its past is what arrives.
+records from its start on are sorted and worked through again, however long the game's past is.
 """
 
 from pyspark.sql import DataFrame, SparkSession

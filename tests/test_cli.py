@@ -2,6 +2,8 @@ import pytest
 
 from saleclock.catalog import JOBS
 from saleclock.cli import build_parser, main
+from saleclock.operators.reshape import shuffle_partitions
+from saleclock.session import BYTES_PER_SHUFFLE_PARTITION, size_shuffles
 from tests import worked
 from tests.builders import write_tables
 from tests.compare import tuples
@@ -30,3 +32,12 @@ def test_missing_tables_are_reported_without_a_trace(tmp_path, capsys):
 def test_a_build_that_does_not_publish_fails(tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "data", game_history=worked.HISTORY)
     assert main(["build_analysis_tables", data_dir, "--out-dir", out_dir]) == 1
+
+
+def test_shuffles_are_sized_to_the_input_unless_they_are_set(spark):
+    session = spark.newSession()
+    size_shuffles(session, 1000 * BYTES_PER_SHUFFLE_PARTITION)
+    assert shuffle_partitions(session) == 8
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, 1000 * BYTES_PER_SHUFFLE_PARTITION)
+    assert shuffle_partitions(session) == 1000

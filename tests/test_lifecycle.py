@@ -106,3 +106,6 @@ def test_refresh_follows_late_records_the_cutoff_and_new_metadata(spark, tmp_pat
     history += [price("b", 380, 5.0, 10.0, 50, 1060), price("c", 305.5, 3.0, 30.0, 90, 1090)]
     later = refresh("later", game_history=history, game_info=[*info, game("f")])
     assert [later[name]["discount_timing_eligible"] for name in "cf"] == [False, T]
+
+    history += [price("e", 50, 1.0, 5.0, 80, 1000)]
+    assert refresh("backdated", game_history=history, game_info=info)["e"]["new_records"] == 1

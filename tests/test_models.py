@@ -124,7 +124,7 @@ def test_classifier_is_calibrated_and_ranks_held_out_games(spark, samples):
     assert area >= 0.65
 
 
-def test_classifier_never_sees_the_labels_that_judge_it(spark, awkward_dir):
+def test_classifier_never_sees_the_held_out_labels(spark, awkward_dir):
     games = materialize(read_eligible_games(spark, awkward_dir))
     label = "discounted_within_90_days"
     scored = forecast_early_discounts(games).toArrow()
