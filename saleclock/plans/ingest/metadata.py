@@ -92,6 +92,12 @@ def store_staged_metadata(tables: Warehouse) -> DataFrame:
     return staged
 
 
+def store_unreadable_metadata(tables: Warehouse) -> DataFrame:
+    """Replace the quarantine of metadata documents by those that cannot be read."""
+    unreadable = parse_metadata(tables.read("info_documents")).where("info IS NULL")
+    return tables.replace("metadata_quarantine", unreadable.select("game_id", "fetched_at", "body"))
+
+
 def store_core_tables(tables: Warehouse) -> DataFrame:
     """Replace the game table, still with a row per title, and the tag table."""
     games = type_games(*tables.read_all("game_list", "staged_metadata"))

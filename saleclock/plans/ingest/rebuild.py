@@ -11,6 +11,7 @@ from saleclock.plans.ingest.metadata import (
     store_core_tables,
     store_enriched_games,
     store_staged_metadata,
+    store_unreadable_metadata,
 )
 from saleclock.plans.ingest.titles import store_mapping, store_titles
 from saleclock.plans.lifecycle.publish import SUMMARY, publish_analysis_tables
@@ -32,6 +33,7 @@ STAGES = {
     "titles": store_titles,
     "mapping": store_mapping,
     "history": store_price_history,
+    "metadata_quarantine": store_unreadable_metadata,
     "metadata": store_staged_metadata,
     "core_tables": store_core_tables,
     "enrichment": store_enriched_games,
@@ -57,7 +59,9 @@ def run_stages(tables: Warehouse) -> list[str]:
 
     run("titles", "mapping")
     run_together(
-        tables.spark, lambda: run("history"), lambda: run("metadata", "core_tables", "enrichment")
+        tables.spark,
+        lambda: run("history", "metadata_quarantine"),
+        lambda: run("metadata", "core_tables", "enrichment"),
     )
     run("analysis_tables")
     return pending

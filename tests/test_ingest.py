@@ -155,6 +155,8 @@ def test_rebuild_resumes_after_a_stop_and_starts_over_for_a_new_batch(spark, tmp
     assert run_stages(tables) == []
     expected = defined_result("rebuild_from_raw", data_dir)
     assert_same_rows(rebuild_from_raw(spark, data_dir, out_dir), expected)
+    quarantines = tables.read_all("metadata_quarantine", "history_quarantine")
+    assert [tuples(rows, "game_id") for rows in quarantines] == [[("b",)], [("d",)]]
 
     write_tables(tmp_path / "landing", **{**BATCH, "history_documents": []})
     with stopping_before_commit("candidate_titles"), pytest.raises(Stopped):

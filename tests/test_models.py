@@ -113,15 +113,41 @@ def test_hazard_of_two_groups_that_fail_on_one_day(spark):
     assert fit.estimates["a"] == pytest.approx((math.log(3), math.sqrt(1 / 6 + 1 / 2)))
 
 
+def area_under_curve(scored) -> float:
+    early = scored.label.astype(bool)
+    return (scored.probability.rank()[early].mean() - (early.sum() + 1) / 2) / (~early).sum()
+
+
 def test_classifier_is_calibrated_and_ranks_held_out_games(spark, samples):
     scored = early_discount_classifier(spark, str(samples / "sf0.1")).toPandas()
     train, test = (scored[scored.data_split == split] for split in ("train", "test"))
     assert scored.probability.between(0, 1).all()
     assert train.probability.mean() == pytest.approx(train.label.mean(), abs=0.01)
-
-    early = test.label.astype(bool)
-    area = (test.probability.rank()[early].mean() - (early.sum() + 1) / 2) / (~early).sum()
-    assert area >= 0.65
+    assert area_under_curve(test) >= 0.65
+
+
+def test_classifier_finds_a_planted_pattern_and_scores_odd_games(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for number in range(900):
+        tags = [tag for tag in ("Bargain", "Puzzle", "Co-op") if rng.random() < 0.5]
+        dollars, year = float(rng.choice([4, 50])), 2023 if number % 3 == 0 else 2020
+        early = rng.random() < 0.05 + 0.6 * ("Bargain" in tags) + 0.3 * (dollars < 10)
+        rows.append((str(number), tags, dollars, 70, False, year, early))
+    rows += [(name, ["Never seen"], None, None, None, 2031, None) for name in ("odd", "odd twin")]
+    rows += [("bare", [], None, None, None, 1990, True)]
+    schema = (
+        "game_id string, tags array<string>, release_price_usd double, steam_review_score int,"
+        " early_access boolean, release_year int, discounted_within_90_days boolean"
+    )
+    released = F.expr("make_timestamp(release_year, 6, 15, 0, 0, 0)")
+    games = literal_table(spark, rows, schema).withColumn("reported_release_date", released)
+
+    scored = forecast_early_discounts(games).toPandas().set_index("game_id")
+    assert scored.probability.between(0, 1).all()
+    assert area_under_curve(scored[scored.data_split == "test"]) >= 0.8
+    assert scored.data_split["odd"] == "unlabeled"
+    assert scored.probability["odd"] == scored.probability["odd twin"]
 
 
 def test_classifier_never_sees_the_held_out_labels(spark, awkward_dir):
