@@ -6,6 +6,8 @@ makes the work follow the number of distinct values. Draws are seeded by the gro
 neither row order, partitioning nor a retried task changes the result.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,28 +28,16 @@ def mean_intervals(
     seed: int = 0,
 ) -> DataFrame:
     """Each group's n, total and mean, and the percentile interval ci_low to ci_high of the mean."""
-
-    @F.pandas_udf("array<bigint>")
-    def draw(seeds: pd.Series, frequencies: pd.Series) -> pd.Series:
-        generators = (np.random.default_rng(seed % 2**64) for seed in seeds.tolist())
-        return pd.Series([g.poisson(k, resamples) for g, k in zip(generators, frequencies)])
-
-    draws = draw(F.xxhash64(F.lit(seed), group, "value"), "frequency")
-    # Resample 0 is the sample itself.
-    weights = F.posexplode(F.concat(F.array("frequency"), draws)).alias("resample", "weight")
     means = (
-        count_values(rows, [group], value)
-        # Each row is about to become a thousand, which its size in the shuffle does not show.
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "value")
-        .select(group, "value", weights)
-        .where("weight > 0")
+        _resample(count_values(rows, [group], value), group, resamples, seed)
         .groupBy(group, "resample")
         .agg(
-            F.expr("sum(weight) AS n"),
-            F.expr("sum(weight * value) AS total"),
-            F.expr("min(value) AS lowest"),
-            F.expr("max(value) AS highest"),
+            F.expr("sum(n) AS n"),
+            F.expr("sum(total) AS total"),
+            F.expr("min(lowest) AS lowest"),
+            F.expr("max(highest) AS highest"),
         )
+        .where("n > 0")
     )
     tail = (1 - level) / 2
     sample = [
@@ -72,3 +62,28 @@ def mean_intervals(
             clamp(f"round(bounds[1], {_DECIMALS})", "mean", "highest") + " AS ci_high",
         )
     )
+
+
+def _resample(counts: DataFrame, group: str, resamples: int, seed: int) -> DataFrame:
+    """Partial sums `n` and `total` per group and resample. Resample 0 is the sample itself."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for label, part in batch.groupby(group):
+                n, total = np.zeros(resamples + 1, dtype="int64"), np.zeros(resamples + 1)
+                for value, frequency, own_seed in zip(part.value, part.frequency, part.seed):
+                    draws = np.random.default_rng(own_seed % 2**64).poisson(frequency, resamples)
+                    weights = np.concatenate(([frequency], draws))
+                    n += weights
+                    total += weights * value
+                sums = {group: label, "resample": range(resamples + 1), "n": n, "total": total}
+                yield pd.DataFrame(sums).assign(lowest=part.value.min(), highest=part.value.max())
+
+    schema = (
+        f"{group} {dict(counts.dtypes)[group]}, resample bigint, n bigint, total double,"
+        " lowest double, highest double"
+    )
+    # A row costs a thousand draws, which its size in the shuffle does not show.
+    dealt = counts.repartition(counts.sparkSession.sparkContext.defaultParallelism, "value")
+    seeded = dealt.withColumn("seed", F.xxhash64(F.lit(seed), group, "value"))
+    return seeded.mapInPandas(add_up, schema)

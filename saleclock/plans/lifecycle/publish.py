@@ -1,12 +1,13 @@
 """Building the two analysis tables: write them as drafts, check the drafts, then publish."""
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.operators.keys import require_unique
-from saleclock.plans.lifecycle.checks import check_tables
+from saleclock.plans.lifecycle.checks import check_games, check_records, check_tables
 from saleclock.plans.lifecycle.dimension import DIMENSION_COLUMNS, describe_games, with_tags
 from saleclock.plans.lifecycle.episodes import list_discount_records
 from saleclock.plans.lifecycle.records import list_price_records, price_timeline
@@ -29,30 +30,35 @@ REPORT = "quality_report"
 
 
 class AnalysisBuild:
-    """The analysis tables of one state of the core tables.
-
-    The activity per game has several readers and is stored on construction. Nothing as large as the
-    price log is ever written.
-    """
+    """The analysis tables of one state of the core tables. Nothing log-sized is written."""
 
     def __init__(self, game_list: DataFrame, game_info: DataFrame, history: DataFrame):
+        self.game_info = game_info
+        self.games = describe_games(game_list, game_info)
         self.timeline = price_timeline(history)
-        self.activity = materialize(game_activity(self.timeline, game_info))
-        self.games = assess(describe_games(game_list, game_info), self.activity, self.timeline.end)
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The figures per game. They have several readers, and are stored on first use."""
+        return materialize(game_activity(self.timeline, self.game_info))
+
+    def assessed_games(self) -> DataFrame:
+        return assess(self.games, self.activity, self.timeline.end)
+
+    def records(self) -> tuple[DataFrame, DataFrame]:
+        """The price records and the discount records."""
+        prices = list_price_records(self.timeline, self.games)
+        return prices, list_discount_records(self.timeline, self.games)
 
     def draft(self, out: Warehouse, game_tags: DataFrame) -> list[Draft]:
         """Write the dimension and the summary, without publishing them."""
-        dimension = with_tags(self.games, game_tags).select(*DIMENSION_COLUMNS, *COVERAGE_COLUMNS)
-        summary = self.games.select(*SUMMARY_COLUMNS)
+        games = self.assessed_games()
+        dimension = with_tags(games, game_tags).select(*DIMENSION_COLUMNS, *COVERAGE_COLUMNS)
+        summary = games.select(*SUMMARY_COLUMNS)
         return run_together(
             out.spark, lambda: out.draft(DIMENSION, dimension), lambda: out.draft(SUMMARY, summary)
         )
 
-    def check(self, dimension: DataFrame, summary: DataFrame) -> DataFrame:
-        prices = list_price_records(self.timeline, dimension)
-        discounts = list_discount_records(self.timeline, dimension)
-        return check_tables(dimension, prices, discounts, summary)
-
     def report(self, summary: DataFrame, checks: dict[str, Row]) -> DataFrame:
         """The one-row quality report. Records of unlisted games count too."""
         flags = summary.select("game_id", "discount_timing_eligible", "right_censored")
@@ -73,11 +79,19 @@ class AnalysisBuild:
 def publish_analysis_tables(tables: Warehouse) -> DataFrame:
     """Build from the core tables, publish if all checks pass, and return the report."""
     game_list, game_info, game_tags, history = tables.read_all(*CORE_TABLES)
-    require_unique("game_id", game_info=game_info)
     build = AnalysisBuild(game_list, game_info, history)
-    dimension, summary = build.draft(tables, game_tags)
 
-    checks = {row.check_name: row for row in build.check(dimension.rows, summary.rows).collect()}
+    def draft_and_check() -> tuple[Draft, Draft, list[Row]]:
+        require_unique("game_id", game_info=game_info)
+        dimension, summary = build.draft(tables, game_tags)
+        return dimension, summary, check_games(dimension.rows, summary.rows).collect()
+
+    (dimension, summary, of_games), of_records = run_together(
+        tables.spark,
+        draft_and_check,
+        lambda: check_records(build.games, *build.records()).collect(),
+    )
+    checks = {row.check_name: row for row in of_games + of_records}
     report = build.report(summary.rows, checks)
     failures = {name: check.violations for name, check in checks.items() if not check.passed}
     if failures:
@@ -103,4 +117,4 @@ def build_analysis_tables(
 def validate_analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each invariant that gates publishing, without publishing."""
     build = AnalysisBuild(*read_tables(spark, data_dir, "game_list", "game_info", "game_history"))
-    return build.check(build.games, build.games)
+    return check_tables(build.games, *build.records(), build.assessed_games())
