@@ -18,7 +18,7 @@ INVALID = "invalid"
 
 def to_cents(dollars: ColumnOrName) -> Column:
     """Whole cents, with halves going to the even neighbour."""
-    return F.rint(as_column(dollars) * CENTS_PER_DOLLAR).try_cast("bigint")
+    return F.rint(as_column(dollars) * float(CENTS_PER_DOLLAR)).try_cast("bigint")
 
 
 def to_dollars(cents: ColumnOrName) -> Column:

@@ -5,9 +5,10 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
-from saleclock.operators.quantiles import describe
+from saleclock.functions import named
+from saleclock.operators.quantiles import QUARTILES, describe
 from saleclock.operators.reshape import each_of, fill_groups, literal_table, union_labelled
 
 COLUMN = ["table_name", "column_name"]
@@ -33,6 +34,15 @@ def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     return fill_groups(columns, describe(values, COLUMN, "value"), ["n"])
 
 
+def describe_times(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, extremes and exact quartiles of every timestamp column, in whole seconds."""
+    columns, seconds = _cells(tables, TimestampType, "bigint")
+    places = {"earliest": "min_value", **{name: name for name in QUARTILES}, "latest": "max_value"}
+    instants = {name: f"timestamp_seconds(floor({figure}))" for name, figure in places.items()}
+    figures = describe(seconds, COLUMN, "value").select(*COLUMN, "n", *named(instants))
+    return fill_groups(columns, figures, ["n"])
+
+
 def describe_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, distinct count and commonest value (the lowest on a tie) of every text column."""
     columns, values = _cells(tables, StringType, "string")

@@ -23,6 +23,9 @@ MAX_BLOCKS_PER_LOG_UNIT = 16_384
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_IQRS = 1.5
 
+_IS_LOW = f"value < q1 - {FENCE_IQRS} * (q3 - q1)"
+_IS_HIGH = f"value > q3 + {FENCE_IQRS} * (q3 - q1)"
+
 
 def count_values(
     rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None
@@ -76,22 +79,31 @@ def box_stats(rows: DataFrame, group: Sequence[str], value: str, unit: float = 1
     """
     counts = count_values(rows, group, value)
     figures = _describe_counts(counts, group)
-    low, high = f"q1 - {FENCE_IQRS} * (q3 - q1)", f"q3 + {FENCE_IQRS} * (q3 - q1)"
     boxes = (
         counts.join(F.broadcast(figures), list(group))
         .groupBy(*group)
         .agg(
             *[F.expr(f"max({name}) AS {name}") for name in figures.columns if name not in group],
-            F.expr(f"min(value) FILTER (WHERE value >= {low}) AS whisker_low"),
-            F.expr(f"max(value) FILTER (WHERE value <= {high}) AS whisker_high"),
-            F.expr(f"sum(if(value < {low}, frequency, 0)) AS outliers_low"),
-            F.expr(f"sum(if(value > {high}, frequency, 0)) AS outliers_high"),
+            F.expr(f"min(value) FILTER (WHERE NOT {_IS_LOW}) AS whisker_low"),
+            F.expr(f"max(value) FILTER (WHERE NOT {_IS_HIGH}) AS whisker_high"),
+            F.expr(f"sum(if({_IS_LOW}, frequency, 0)) AS outliers_low"),
+            F.expr(f"sum(if({_IS_HIGH}, frequency, 0)) AS outliers_high"),
         )
     )
     scaled = ["mean", "stddev", "min_value", *QUARTILES, "max_value", "whisker_low", "whisker_high"]
     return boxes.withColumns({name: F.expr(f"{name} / {unit}") for name in scaled})
 
 
+def outliers(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each `value` that `box_stats` leaves beyond a whisker, with its `side` and `frequency`."""
+    counts = count_values(rows, group, value)
+    return (
+        counts.join(F.broadcast(_describe_counts(counts, group)), list(group))
+        .where(f"{_IS_LOW} OR {_IS_HIGH}")
+        .selectExpr(*group, "value", f"if({_IS_LOW}, 'low', 'high') AS side", "frequency")
+    )
+
+
 def _describe_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     squares = "if(count(*) = 1, 0, sum(frequency * pow(value - total / n, 2)))"
     return (

@@ -21,6 +21,7 @@ from saleclock.plans.exploration.profiles import (
     correlation_matrix,
     numeric_summary,
     text_summary,
+    timestamp_summary,
     value_frequencies,
 )
 from saleclock.plans.exploration.report import exploration_report
@@ -28,6 +29,7 @@ from saleclock.plans.exploration.sales import (
     discount_depth_histograms,
     discount_range_per_game,
     price_box_stats,
+    price_outliers,
     sale_seasonality,
 )
 from saleclock.plans.exploration.tags import top_tags, top_tags_per_review_tier
@@ -52,9 +54,11 @@ __all__ = [
     "numeric_summary",
     "price_anomalies",
     "price_box_stats",
+    "price_outliers",
     "release_seasonality",
     "sale_seasonality",
     "text_summary",
+    "timestamp_summary",
     "top_tags",
     "top_tags_per_review_tier",
     "value_frequencies",

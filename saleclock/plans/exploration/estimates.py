@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.functions.times import utc_date, utc_year
-from saleclock.plans.exploration.sales import sale_rows
+from saleclock.plans.exploration.sales import MEASURES, sale_rows
 from saleclock.sources.warehouse import read_table
 
-MEASURES = ("deal_price", "regular_price", "discount_pct")
 PERCENTILES = (1, 25, 50, 75, 99)
 # An estimate is off by at most one place in this many.
 QUANTILE_ACCURACY = 5_000

@@ -11,6 +11,7 @@ from saleclock.operators.profiles import (
     count_categories,
     describe_numbers,
     describe_texts,
+    describe_times,
     profile_columns,
 )
 from saleclock.operators.reshape import union_all
@@ -55,6 +56,11 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_numbers(_by_name(spark, data_dir, "game_info", "game_history"))
 
 
+def timestamp_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The span and the exact quartiles of every timestamp column."""
+    return describe_times(_by_name(spark, data_dir, "game_info", "game_history"))
+
+
 def text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values every text column has, how many distinct ones, and the commonest."""
     return describe_texts(_by_name(spark, data_dir, *ANALYSED_TABLES))

@@ -7,7 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleclock.operators.profiles import COLUMN, describe_numbers, describe_texts, profile_columns
+from saleclock.operators.profiles import (
+    COLUMN,
+    describe_numbers,
+    describe_texts,
+    describe_times,
+    profile_columns,
+)
 from saleclock.operators.reshape import each_of, union_labelled
 from saleclock.plans.exploration.catalog import (
     bin_catalog,
@@ -28,7 +34,12 @@ from saleclock.plans.exploration.profiles import (
     correlate_attributes,
     tally_categories,
 )
-from saleclock.plans.exploration.sales import bin_depths, box_prices, count_sales_by_month
+from saleclock.plans.exploration.sales import (
+    bin_depths,
+    box_prices,
+    count_sales_by_month,
+    find_outlying_prices,
+)
 from saleclock.plans.exploration.tags import rank_tags, rank_tags_by_tier
 from saleclock.session import run_together
 from saleclock.sources.warehouse import open_warehouse
@@ -49,6 +60,7 @@ def list_charts(analysed: dict[str, DataFrame], first_sales: DataFrame) -> dict[
     return {
         "column_profile": Chart(profile_columns, [analysed], [*COLUMN, "data_type"]),
         "numeric_summary": Chart(describe_numbers, [analysed], COLUMN),
+        "timestamp_summary": Chart(describe_times, [analysed], COLUMN),
         "text_summary": Chart(describe_texts, [analysed], [*COLUMN, "top_value"]),
         "value_frequencies": Chart(tally_categories, [analysed], ["column_name", "value_text"]),
         "correlation_matrix": Chart(correlate_attributes, [games], ["column_a", "column_b"]),
@@ -59,6 +71,7 @@ def list_charts(analysed: dict[str, DataFrame], first_sales: DataFrame) -> dict[
         "top_tags": Chart(rank_tags, [tags], ["tag"]),
         "top_tags_per_review_tier": Chart(rank_tags_by_tier, [tags, games], ["review_tier", "tag"]),
         "price_box_stats": Chart(box_prices, [history], ["measure"]),
+        "price_outliers": Chart(find_outlying_prices, [history], ["measure", "side", "amount"]),
         "discount_depth_histograms": Chart(bin_depths, [history], ["measure", "bin_number"]),
         "sale_seasonality": Chart(count_sales_by_month, [history], ["sale_month"]),
         "first_sale_histogram": Chart(bin_waits, [first_sales], ["bin_number"]),
@@ -82,7 +95,8 @@ def list_figures(table: DataFrame, labels: list[str]) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the table behind every exploratory chart, the first sales and the anomalies.
 
-    Returns all the charts' figures in one long table: chart, mark, figure and value.
+    Returns all the charts' figures in one long table: chart, mark, figure and value. Times are
+    given there in seconds since 1970.
     """
     tables = open_warehouse(spark, data_dir, out_dir)
     analysed = dict(zip(ANALYSED_TABLES, tables.read_all(*ANALYSED_TABLES)))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from saleclock.functions.prices import CENTS_PER_DOLLAR, is_sale, to_cents
 from saleclock.functions.times import utc_month
 from saleclock.operators.histograms import histograms
-from saleclock.operators.quantiles import box_stats
+from saleclock.operators.quantiles import box_stats, outliers
 from saleclock.operators.reshape import each_of, fill_groups, label_table
 from saleclock.plans.exploration.catalog import calendar_months
 from saleclock.sources.warehouse import read_table
 
 SALE_SCHEMA = "game_id string, observed_at timestamp, discount_pct int"
+MEASURES = ("deal_price", "regular_price", "discount_pct")
 DEPTH_BINS = 25
 
 
@@ -64,18 +65,24 @@ def count_sales_by_month(history: DataFrame) -> DataFrame:
 
 def box_prices(history: DataFrame) -> DataFrame:
     """A box for each of the two prices and the percent, over all rows as they are stored."""
-    in_hundredths = {
-        "deal_price": to_cents("deal_price"),
-        "regular_price": to_cents("regular_price"),
-        "discount_pct": F.col("discount_pct").cast("bigint") * CENTS_PER_DOLLAR,
-    }
-    values = history.select(each_of(in_hundredths, "measure", "value"))
-    boxes = box_stats(values, ["measure"], "value", unit=CENTS_PER_DOLLAR)
-    measures = label_table(history.sparkSession, "measure", in_hundredths)
+    boxes = box_stats(_in_hundredths(history), ["measure"], "value", unit=CENTS_PER_DOLLAR)
+    measures = label_table(history.sparkSession, "measure", MEASURES)
     figures = boxes.drop("mean", "stddev", "min_value", "max_value")
     return fill_groups(measures, figures, ["n", "outliers_low", "outliers_high"])
 
 
+def find_outlying_prices(history: DataFrame) -> DataFrame:
+    """The points beyond the whiskers of `box_prices`, each once, with its number of rows."""
+    return outliers(_in_hundredths(history), ["measure"], "value").selectExpr(
+        "measure", f"value / {CENTS_PER_DOLLAR} AS amount", "side", "frequency AS row_count"
+    )
+
+
+def _in_hundredths(history: DataFrame) -> DataFrame:
+    """Every `measure` of every row as a whole `value`: cents, or hundredths of a percent."""
+    return history.select(each_of({name: to_cents(name) for name in MEASURES}, "measure", "value"))
+
+
 def discount_range_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's number of sales, and its lowest, highest and average discount."""
     return summarize_sales(read_table(spark, data_dir, "game_history"))
@@ -94,3 +101,8 @@ def sale_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of deal price, regular price and discount."""
     return box_prices(read_table(spark, data_dir, "game_history"))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices and discounts that a box plot draws as outliers, and how often each occurs."""
+    return find_outlying_prices(read_table(spark, data_dir, "game_history"))

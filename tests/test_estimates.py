@@ -9,12 +9,12 @@ import pytest
 from saleclock.catalog import JOBS, has_definition
 from saleclock.plans.exploration.catalog import early_access_by_year
 from saleclock.plans.exploration.estimates import (
-    MEASURES,
     PERCENTILES,
     approx_games_on_sale,
     approx_price_quantiles,
 )
 from saleclock.plans.exploration.report import exploration_report
+from saleclock.plans.exploration.sales import MEASURES
 from saleclock.plans.research.day_one import day_one_peak_interval
 from saleclock.sources.warehouse import read_table
 from tests.compare import assert_same_rows, defined_result, keyed, records, run_sql, tuples
@@ -101,7 +101,7 @@ def test_day_one_intervals_are_near_the_normal_ones(situation):
 def test_exploration_report_stores_and_lists_every_chart(spark, awkward_dir, out_dir):
     report = keyed(exploration_report(spark, awkward_dir, out_dir), "chart", "mark", "figure")
     charts = {chart for chart, _, _ in report}
-    assert len(charts) == 19
+    assert len(charts) == 21
     for chart in filter(has_definition, charts):
         assert_same_rows(read_table(spark, out_dir, chart), defined_result(chart, awkward_dir))
     for row in records(defined_result("top_tags", awkward_dir)):
