@@ -3,7 +3,7 @@
 A change of depth does not start an episode, and an invalid record does not split one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.functions.prices import DISCOUNT, FULL_PRICE, to_dollars
@@ -64,7 +64,7 @@ def list_discount_records(timeline: Timeline, games: DataFrame) -> DataFrame:
     )
 
 
-def collapse_episodes(timeline: Timeline, earlier: str = "0") -> DataFrame:
+def collapse_episodes(timeline: Timeline, earlier: str | None = None) -> DataFrame:
     """Reduce a timeline of classified records to one row per episode.
 
     An episode has an `ended_at` only if the next valid record shows the full price. The columns
@@ -72,7 +72,7 @@ def collapse_episodes(timeline: Timeline, earlier: str = "0") -> DataFrame:
     the timeline lacks the start of games' logs, `earlier` names a column with the episodes missed.
     """
 
-    def of_first_record(column: str, name: str):
+    def of_first_record(column: str, name: str) -> Column:
         return F.expr(f"max({column}) FILTER (WHERE is_episode_start) AS {name}")
 
     figures = [
@@ -93,7 +93,7 @@ def collapse_episodes(timeline: Timeline, earlier: str = "0") -> DataFrame:
         next_at=Next("observed_at"),
         previous_start_at=Previous(F.expr("if(is_episode_start, observed_at, NULL)")),
     ).where(IS_DISCOUNT)
-    number = F.expr(f"discount_episode_number + {earlier} AS discount_episode_number")
+    number = F.expr(f"discount_episode_number + {earlier or 0} AS discount_episode_number")
     return discounts.transform(lambda rows: rows.groupBy("game_id", number).agg(*figures)).rows()
 
 

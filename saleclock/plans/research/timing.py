@@ -1,6 +1,6 @@
 """What goes with an early first discount, among the games whose timing can be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.functions import known
@@ -58,7 +58,7 @@ def model_hazard(games: DataFrame) -> DataFrame:
 def correlate_timing_with_success(games: DataFrame) -> DataFrame:
     """Spearman's rho of each discount measure with each outcome, over the discounted games."""
 
-    def each(names: tuple[str, ...], label: str, value: str):
+    def each(names: tuple[str, ...], label: str, value: str) -> Column:
         return each_of({name: F.col(name).cast("double") for name in names}, label, value)
 
     points = (

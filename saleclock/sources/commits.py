@@ -52,6 +52,12 @@ class CommitFolder:
                     break
         return found[::-1]
 
+    def superseded(self) -> list[str]:
+        """The subfolders that the table no longer needs, for a retention policy to expire."""
+        current = self.current()
+        settled = [c for c in self._attempts() if current and c.number <= current[-1].number]
+        return sorted(commit.folder for commit in settled if commit not in current)
+
     def next_number(self) -> int:
         commits = self.current()
         return commits[-1].number + 1 if commits else 0

@@ -1,6 +1,9 @@
 """Folders of loose files: one JSON document per game, or the text files of pasted listings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyarrow import RecordBatch, fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.functions.documents import DOCUMENT_SUFFIX
@@ -37,9 +40,7 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     filesystem.touch(spark, f"{folder}/_STARTED")
     location = filesystem.qualified(spark, folder).removeprefix("file:")
 
-    def write_files(batches):
-        from pyarrow import fs
-
+    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         system, root = fs.FileSystem.from_uri(location)
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"].to_pylist()):
@@ -57,7 +58,7 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     filesystem.touch(spark, f"{folder}/_SUCCESS")
 
 
-def _file_name():
+def _file_name() -> Column:
     """The name of the file being read. Spark gives it percent-encoded, with plus signs intact."""
     encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     return F.url_decode(encoded).alias("file_name")

@@ -3,12 +3,18 @@
 import pytest
 
 from saleclock.plans.dashboard.benchmarks import (
+    answer_plans,
     dashboard_plan_answers,
     depth_by_timing,
     horizon_curve,
     plan_benchmark,
 )
-from saleclock.plans.dashboard.cohorts import comparable_games
+from saleclock.plans.dashboard.cohorts import (
+    Plan,
+    comparable_games,
+    plan_table,
+    read_eligible_games,
+)
 from saleclock.plans.lifecycle.episodes import discount_episodes
 from saleclock.plans.lifecycle.publish import build_analysis_tables
 from saleclock.plans.lifecycle.refresh import RUNNING_SUMMARY, refresh_discount_summary
@@ -82,6 +88,13 @@ def test_build_feeds_the_dashboard(spark, worked_dir, out_dir):
     assert ranked == [(1, "c"), (2, "a"), (3, "h"), (4, "b")]
 
 
+def test_plans_can_be_made_in_code(spark, worked_dir):
+    plans = [Plan(), Plan(price_band="$60+", target_depth=10), Plan(early_access="No"), Plan(["x"])]
+    answers = answer_plans(read_eligible_games(spark, worked_dir), plan_table(spark, *plans))
+    counts = tuples(answers, "plan_id", "cohort_games", "matched_games")
+    assert counts == [(1, 4, 1), (2, 1, 1), (3, 0, 0), (4, 0, 0)]
+
+
 def test_refresh_follows_late_records_the_cutoff_and_new_metadata(spark, tmp_path, out_dir):
     def refresh(folder: str, **changes):
         data_dir = write_tables(tmp_path / folder, **{**worked.TABLES, **changes})

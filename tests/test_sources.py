@@ -64,6 +64,18 @@ def test_an_abandoned_draft_is_never_read(spark, out_dir):
     assert tuples(out.read("numbers")) == [(0,)]
 
 
+def test_only_replaced_and_abandoned_folders_are_superseded(spark, out_dir):
+    out = Warehouse(spark, out_dir)
+    replaced = out.draft("numbers", spark.range(1))
+    replaced.publish()
+    abandoned = out.draft("numbers", spark.range(2))
+    out.replace("numbers", spark.range(3))
+    out.append("numbers", spark.range(4))
+    out.draft("numbers", spark.range(5))
+    assert out.read("numbers").count() == 7
+    assert out.commits("numbers").superseded() == [replaced.commit.folder, abandoned.commit.folder]
+
+
 def test_append_table_takes_each_row_and_each_batch_once(spark, out_dir):
     schema = "at timestamp, value int"
     log = AppendTable(CommitFolder(spark, out_dir), schema)
