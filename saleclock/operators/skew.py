@@ -4,8 +4,8 @@ The first pass counts events per hash bucket of the key. The buckets are few, so
 nothing, however many keys there are. Only if a bucket is overfull do further passes look at its
 keys, and then at ever narrower slices of their time.
 
-Overfull means more rows than both the `spark.saleclock.sliceRows` setting and twice the average
-bucket. At most half of `BUCKETS` keys or slices can be that full, which bounds what is collected.
+Nothing counts as overfull with less than twice the rows of the average bucket. At most half of
+`BUCKETS` keys or slices can be that full, which bounds what is collected.
 """
 
 from dataclasses import dataclass, field, replace
@@ -13,8 +13,12 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleclock.operators.reshape import shuffle_partitions
+
 SLICE_ROWS_SETTING = "spark.saleclock.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+# Without the setting, cutting pays off above this many rows and this share of a shuffle partition.
+MIN_SLICE_ROWS = 100_000
+PARTITION_SHARE = 0.25
 
 BUCKETS = 65_536
 _SECOND = 1_000_000
@@ -65,7 +69,8 @@ class Skew:
 
 def measure_skew(events: DataFrame, key: str, time: str) -> Skew:
     """Count the events, which have a key and a time. This runs at least one Spark job."""
-    floor = int(events.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    setting = events.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
+    floor = int(setting or MIN_SLICE_ROWS)
     bucket = f"pmod(xxhash64({key}), {BUCKETS})"
     rows, end_micros, large = (
         events.groupBy(F.expr(f"{bucket} AS bucket"))
@@ -79,6 +84,8 @@ def measure_skew(events: DataFrame, key: str, time: str) -> Skew:
     )
     skew = Skew(key, rows, end_micros)
     limit = max(floor, 2 * rows // BUCKETS)
+    if setting is None:
+        limit = max(limit, int(PARTITION_SHARE * rows / shuffle_partitions(events.sparkSession)))
     suspects = [number for number, n in large if n > limit]
     if not suspects:
         return skew

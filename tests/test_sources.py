@@ -172,3 +172,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SharedFolderError):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: chosen[-1] if chosen else None,
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(session), shared_folder(session)] == chosen * 2
+    assert Path(chosen[0]).is_dir()
