@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleclock.llm.arrays import merge_labels
+from saleclock.llm.arrays import merge_labels, owners
 from saleclock.llm.pivots import (
     SLACK,
     Layout,
@@ -102,13 +102,15 @@ def _range_join(vectors: DataFrame, min_cosine: float, block_vectors: int) -> Da
     )
     layout = _lay_out(pivots, reach, zones.toArrow(), block_vectors)
 
-    replicate = partial(_replicate, layout=spark.sparkContext.broadcast(layout))
+    shared = spark.sparkContext.broadcast(layout)
+    replicate = partial(_replicate, layout=shared)
+    join = partial(_join_blocks, layout=shared, min_cosine=min_cosine)
     blocks = (
         map_batches(located, replicate, f"{member}, block int, visitor int")
         .repartitionById(min(int(layout.blocks.sum()), 4 * shuffle_partitions(spark)), "block")
         .sortWithinPartitions("block", "visitor")
     )
-    compared = map_batches(blocks, partial(_join_blocks, min_cosine=min_cosine), schema)
+    compared = map_batches(blocks, join, schema)
     cores = located.join(F.broadcast(zones.where("zone % 2 = 1")), "zone")
     return settle(compared.union(cores.selectExpr("vec_id", "size - 1", "partner")))
 
@@ -140,8 +142,9 @@ def _replicate(batches: Batches, layout: Broadcast) -> Iterator[Columns]:
         yield {**_members(part.take(rows)), "block": hosts, "visitor": np.ones_like(hosts)}
 
 
-def _join_blocks(batches: Batches, min_cosine: float) -> Iterator[Columns]:
-    for _, block in grouped(batches, "block"):
+def _join_blocks(batches: Batches, layout: Broadcast, min_cosine: float) -> Iterator[Columns]:
+    is_core = owners(layout.value.blocks) % 2 == 1
+    for (number,), block in grouped(batches, "block"):
         sides = grouped(block, "visitor")
         own = pa.concat_batches(list(next(sides)[1])).sort_by("vec_id")
         residents = {
@@ -153,6 +156,8 @@ def _join_blocks(batches: Batches, min_cosine: float) -> Iterator[Columns]:
                 if hosts := residents.get(matrix.shape[1]):
                     yield hosts.receive(part["vec_id"].to_numpy()[rows], matrix)
         for hosts in residents.values():
+            if not is_core[number]:
+                hosts.link_with_each_other()
             yield hosts.report()
 
 
@@ -163,12 +168,15 @@ class _Residents:
         self._ids, self._matrix, self._units = ids, matrix, unit(matrix)
         self._min_cosine = min_cosine
         self._links, self._labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        step = max(1, _WORKING_NUMBERS // len(ids))
-        for start in range(0, len(ids), step):
-            later, earlier = self._neighbours(matrix[start : start + step], start + step)
+
+    def link_with_each_other(self) -> None:
+        size = len(self._ids)
+        step = max(1, _WORKING_NUMBERS // size)
+        for start in range(0, size, step):
+            later, earlier = self._neighbours(self._matrix[start : start + step], start + step)
             once = start + later > earlier
             later, earlier = start + later[once], earlier[once]
-            self._links += np.bincount(np.append(later, earlier), minlength=len(ids))
+            self._links += np.bincount(np.append(later, earlier), minlength=size)
             self._labels = merge_labels(self._labels, later, earlier)
 
     def receive(self, ids: np.ndarray, matrix: np.ndarray) -> Columns:
