@@ -31,3 +31,7 @@ class SharedFolderError(SaleclockError):
 
 class LostProgressError(SaleclockError):
     """A stream counts its batches from an earlier point than the table that it feeds."""
+
+
+class NotConvergedError(SaleclockError):
+    """An iterative fit used up its steps before it settled."""

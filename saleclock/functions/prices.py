@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from saleclock.functions import ColumnOrName, as_column
 
 CENTS_PER_DOLLAR = 100
+# The difference of two such amounts still fits a 64-bit integer.
+MAX_CENTS = 4e18
 
 DISCOUNT = "valid_discount"
 FULL_PRICE = "valid_full_price"
@@ -17,8 +19,15 @@ INVALID = "invalid"
 
 
 def to_cents(dollars: ColumnOrName) -> Column:
-    """Whole cents, with halves going to the even neighbour."""
-    return F.rint(as_column(dollars) * float(CENTS_PER_DOLLAR)).try_cast("bigint")
+    """`rounded_cents` as an integer. An amount beyond `MAX_CENTS` stays at that bound."""
+    cents = rounded_cents(dollars)
+    bounded = F.when(F.abs(cents) > MAX_CENTS, F.sign(cents) * MAX_CENTS).otherwise(cents)
+    return bounded.try_cast("bigint")
+
+
+def rounded_cents(dollars: ColumnOrName) -> Column:
+    """Whole cents as a double, with halves going to the even neighbour."""
+    return F.rint(as_column(dollars) * float(CENTS_PER_DOLLAR))
 
 
 def to_dollars(cents: ColumnOrName) -> Column:

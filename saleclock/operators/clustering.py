@@ -1,17 +1,14 @@
 """Weighted k-means that gives the same clusters for the same points, however they are stored."""
 
-import logging
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleclock.errors import NotConvergedError
 from saleclock.operators.reshape import lay_out_for_fitting
 from saleclock.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 MAX_ITERATIONS = 300
 MAX_STARTS = 20
 # Clusters have settled if at most this share of the rows is nearer to another cluster's mean.
@@ -47,7 +44,7 @@ def cluster_points(rows: DataFrame, point: str, k: int, seed: int = 0) -> DataFr
         if len(means) == kmeans.getK() and _unsettled(assigned, point, means) <= MAX_UNSETTLED:
             break
     else:
-        log.warning("No start out of %d gave %d settled clusters", MAX_STARTS, kmeans.getK())
+        raise NotConvergedError(f"None of {MAX_STARTS} starts gave settled clusters")
 
     clustered = model.transform(rows.withColumn("features", vector))
     distance = _distances(point, means)[F.col("cluster_number")].alias("distance")

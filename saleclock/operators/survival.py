@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleclock.errors import NotConvergedError
 from saleclock.operators.regression import SINGULAR, Estimate, measure_moments
 
 MAX_NEWTON_STEPS = 60
@@ -94,7 +95,7 @@ def _maximize(subjects: DataFrame, size: int, flat_below: float) -> _Likelihood
             return best
         trial = _evaluate(subjects, best.coefficients + damping * step)
         best, damping = (trial, 1.0) if trial.is_no_worse_than(best) else (best, damping / 2)
-    return None
+    raise NotConvergedError(f"The likelihood still rose after {MAX_NEWTON_STEPS} steps")
 
 
 def _evaluate(subjects: DataFrame, coefficients: np.ndarray) -> _Likelihood:

@@ -22,8 +22,6 @@ FIRST_TEST_YEAR = 2023
 FEATURES = 2**14
 # The penalty is that of a normal prior with this variance on each weight, so data outweighs it.
 PRIOR_VARIANCE = 0.1
-# Fitting stops once the loss improves by less than this share; more passes leave the ranking as is.
-TOLERANCE = 1e-3
 
 PRICE_STEPS = (3, 5, 10, 15, 20, 30, 40, 60)
 SCORE_STEPS = REVIEW_TIERS.edges[1:-1]
@@ -72,9 +70,7 @@ def forecast_early_discounts(games: DataFrame, first_test_year: int = FIRST_TEST
 
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
     penalty = 1 / (PRIOR_VARIANCE * size)
-    regression = LogisticRegression(
-        labelCol="target", regParam=penalty, standardization=False, tol=TOLERANCE
-    )
+    regression = LogisticRegression(labelCol="target", regParam=penalty, standardization=False)
     model = Pipeline(stages=[hashing, regression]).fit(lay_out_for_fitting(train, size, "game_id"))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return model.transform(examples).select("game_id", "data_split", "label", probability)

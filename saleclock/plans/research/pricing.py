@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from saleclock.functions import named
 from saleclock.functions.buckets import price_tier
-from saleclock.functions.prices import CENTS_PER_DOLLAR, to_cents, to_dollars
+from saleclock.functions.prices import CENTS_PER_DOLLAR, rounded_cents, to_cents, to_dollars
 from saleclock.operators.histograms import histograms
 from saleclock.operators.inference import kruskal_wallis_test, one_way_anova, pairwise_t_tests
 from saleclock.operators.regression import INTERCEPT, estimates_table, fit_least_squares
@@ -27,13 +27,14 @@ def top_prices(history: DataFrame) -> DataFrame:
     """Each game's highest regular price, valid or not, when it was first asked, and its tier."""
     highest_first = "if(cents IS NULL, NULL, struct(-cents, observed_at))"
     return (
-        history.withColumn("cents", to_cents("regular_price"))
+        history.withColumn("cents", rounded_cents("regular_price"))
         .groupBy("game_id")
         .agg(
             F.expr("max(cents) AS top_cents"),
             F.expr(f"min_by(observed_at, {highest_first}) AS top_price_at"),
         )
         .withColumn("top_price", to_dollars("top_cents"))
+        .withColumn("top_cents", to_cents("top_price"))
         .withColumn("price_tier", price_tier("top_price"))
     )
 

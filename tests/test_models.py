@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleclock.catalog import definition
+from saleclock.errors import NotConvergedError
+from saleclock.operators import clustering, survival
 from saleclock.operators.clustering import cluster_points
 from saleclock.operators.regression import INTERCEPT, fit_least_squares
 from saleclock.operators.reshape import literal_table
@@ -195,3 +197,13 @@ def test_every_cluster_is_used_if_there_are_points_enough(spark, places):
     clustered = set(tuples(result.selectExpr("point[0]", "cluster_number")))
     assert len(clustered) == len(places)
     assert {number for _, number in clustered} == set(range(min(4, len(places))))
+
+
+def test_fits_that_run_out_of_steps_raise(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(survival, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(NotConvergedError):
+        first_discount_hazard_model(spark, sample_dir)
+    monkeypatch.setattr(clustering, "MAX_STARTS", 1)
+    monkeypatch.setattr(clustering, "MAX_UNSETTLED", -1)
+    with pytest.raises(NotConvergedError):
+        cluster_points(spark.range(4).selectExpr("array(double(id)) AS point"), "point", 2)
