@@ -6,17 +6,22 @@ makes the work follow the number of distinct values. Draws are seeded by the gro
 neither row order, partitioning nor a retried task changes the result.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleclock.operators.quantiles import count_values
+from saleclock.operators.reshape import shuffle_partitions
 
 # Sums in another order differ in their last digits; these many decimals stay the same.
 _DECIMALS = 10
+# A resample of n rows is empty with chance exp(-n). Smaller groups draw spares to replace those.
+_NEVER_EMPTY_FROM = 40
+_DRAWS_PER_BLOCK = 1 << 20
 
 
 def mean_intervals(
@@ -38,6 +43,8 @@ def mean_intervals(
             F.expr("max(highest) AS highest"),
         )
         .where("n > 0")
+        .withColumn("resample", F.rank().over(Window.partitionBy(group).orderBy("resample")) - 1)
+        .where(F.col("resample") <= resamples)
     )
     tail = (1 - level) / 2
     sample = [
@@ -67,23 +74,40 @@ def mean_intervals(
 def _resample(counts: DataFrame, group: str, resamples: int, seed: int) -> DataFrame:
     """Partial sums `n` and `total` per group and resample. Resample 0 is the sample itself."""
 
+    def uniforms(seeds: np.ndarray, draws: int) -> np.ndarray:
+        """For each seed, a row of the first outputs of the SplitMix64 generator."""
+        bits = seeds[:, None] + np.arange(1, draws + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
+        bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+        bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+        return ((bits ^ bits >> 31) >> 11) / 2.0**53
+
+    def poisson(mean: int, chances: np.ndarray) -> np.ndarray:
+        """Invert the distribution, which has no weight to speak of beyond these bounds."""
+        reach = 12 + 8 * math.isqrt(mean)
+        outcomes = np.arange(max(mean - reach, 0), mean + reach)
+        cumulative = np.exp(np.append(0, np.log(mean / outcomes[1:]).cumsum())).cumsum()
+        return outcomes[np.searchsorted(cumulative, chances * cumulative[-1])]
+
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for label, part in batch.groupby(group):
-                n, total = np.zeros(resamples + 1, dtype="int64"), np.zeros(resamples + 1)
-                for value, frequency, own_seed in zip(part.value, part.frequency, part.seed):
-                    draws = np.random.default_rng(own_seed % 2**64).poisson(frequency, resamples)
-                    weights = np.concatenate(([frequency], draws))
-                    n += weights
-                    total += weights * value
-                sums = {group: label, "resample": range(resamples + 1), "n": n, "total": total}
+            for (label, draws), part in batch.groupby([group, "draws"]):
+                n, total = np.zeros(draws + 1, dtype="int64"), np.zeros(draws + 1)
+                numbers = np.arange(len(part)) * draws // _DRAWS_PER_BLOCK
+                for (frequency, _), block in part.groupby(["frequency", numbers]):
+                    chances = uniforms(block.seed.to_numpy().view(np.uint64), draws)
+                    weights = np.insert(poisson(frequency, chances), 0, frequency, axis=1)
+                    n += weights.sum(axis=0)
+                    total += block.value.to_numpy() @ weights
+                sums = {group: label, "resample": range(draws + 1), "n": n, "total": total}
                 yield pd.DataFrame(sums).assign(lowest=part.value.min(), highest=part.value.max())
 
     schema = (
         f"{group} {dict(counts.dtypes)[group]}, resample bigint, n bigint, total double,"
         " lowest double, highest double"
     )
+    spares = F.when(F.sum("frequency") < _NEVER_EMPTY_FROM, resamples + 200).otherwise(0)
+    planned = counts.join(counts.groupBy(group).agg((spares + resamples).alias("draws")), group)
     # A row costs a thousand draws, which its size in the shuffle does not show.
-    dealt = counts.repartition(counts.sparkSession.sparkContext.defaultParallelism, "value")
+    dealt = planned.repartition(shuffle_partitions(counts.sparkSession), "value")
     seeded = dealt.withColumn("seed", F.xxhash64(F.lit(seed), group, "value"))
     return seeded.mapInPandas(add_up, schema)
