@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 import saleclock
 from saleclock.catalog import JOBS
 from saleclock.errors import SaleclockError
-from saleclock.session import build_session, size_shuffles
-from saleclock.sources.filesystem import total_bytes
+from saleclock.session import build_session, size_shuffles_by_input
 from saleclock.sources.imports import import_table
 from saleclock.sources.schemas import PARQUET_TABLES
 from saleclock.sources.warehouse import Warehouse
@@ -30,8 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(saleclock.__name__).setLevel(logging.INFO)
     spark = build_session(master)
-    if "data_dir" in options:
-        size_shuffles(spark, total_bytes(spark, options["data_dir"]))
+    size_shuffles_by_input(spark)
     try:
         result = job(spark, **options)
     except SaleclockError as error:

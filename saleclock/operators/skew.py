@@ -4,8 +4,8 @@ The first pass counts events per hash bucket of the key. The buckets are few, so
 nothing, however many keys there are. Only if a bucket is overfull do further passes look at its
 keys, and then at ever narrower slices of their time.
 
-Nothing counts as overfull with less than twice the rows of the average bucket. At most half of
-`BUCKETS` keys or slices can be that full, which bounds what is collected.
+What counts as overfull does not grow with the log. Only the `MAX_CUTS` fullest keys and slices are
+cut, which bounds what is collected; any others just make longer tasks, with the same results.
 """
 
 from dataclasses import dataclass, field, replace
@@ -19,6 +19,8 @@ SLICE_ROWS_SETTING = "spark.saleclock.sliceRows"
 # Without the setting, cutting pays off above this many rows and this share of a shuffle partition.
 MIN_SLICE_ROWS = 100_000
 PARTITION_SHARE = 0.25
+MAX_SLICE_ROWS = 5_000_000
+MAX_CUTS = 32_768
 
 BUCKETS = 65_536
 _SECOND = 1_000_000
@@ -67,25 +69,32 @@ class Skew:
         return F.expr(start)
 
 
-def measure_skew(events: DataFrame, key: str, time: str) -> Skew:
-    """Count the events, which have a key and a time. This runs at least one Spark job."""
+def slice_limit(rows: int, partitions: int) -> int:
+    """The most events that a key or a slice keeps in one task, in a log of so many."""
+    return min(max(int(PARTITION_SHARE * rows / partitions), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+
+
+def measure_skew(events: DataFrame, key: str, time: str, counts: DataFrame | None = None) -> Skew:
+    """Count the events, which have a key and a time. This runs at least one Spark job.
+
+    `counts` spares the first pass: rows of a key, a number `n` of its events, and their `latest`.
+    """
     setting = events.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
-    floor = int(setting or MIN_SLICE_ROWS)
     bucket = f"pmod(xxhash64({key}), {BUCKETS})"
+    if counts is None:
+        counts = events.selectExpr(key, "1 AS n", f"{time} AS latest")
     rows, end_micros, large = (
-        events.groupBy(F.expr(f"{bucket} AS bucket"))
-        .agg(F.expr("count(*) AS n"), F.expr(f"max({time}) AS latest"))
+        counts.groupBy(F.expr(f"{bucket} AS bucket"))
+        .agg(F.expr("sum(n) AS n"), F.expr("max(latest) AS latest"))
         .selectExpr(
             "coalesce(sum(n), 0)",
             "unix_micros(max(latest))",
-            f"collect_list(struct(bucket, n)) FILTER (WHERE n > {floor})",
+            f"collect_list(struct(bucket, n)) FILTER (WHERE n > {setting or MIN_SLICE_ROWS})",
         )
         .first()
     )
     skew = Skew(key, rows, end_micros)
-    limit = max(floor, 2 * rows // BUCKETS)
-    if setting is None:
-        limit = max(limit, int(PARTITION_SHARE * rows / shuffle_partitions(events.sparkSession)))
+    limit = int(setting or slice_limit(rows, shuffle_partitions(events.sparkSession)))
     suspects = [number for number, n in large if n > limit]
     if not suspects:
         return skew
@@ -106,18 +115,19 @@ def _find_overfull(
     events: DataFrame, key: str, time: str, level: int, limit: int
 ) -> tuple[list, list[int]]:
     """The keys with more than `limit` events, and the starts of their slices that have as many."""
-    found = (
+    overfull = (
         events.groupBy(key, F.expr(f"{_start(time, SLICE_WIDTHS[level])} AS start"))
         .count()
         .groupBy(key)
         .agg(
             F.expr("sum(count) AS n"),
-            F.expr(f"collect_list(start) FILTER (WHERE count > {limit}) AS starts"),
+            F.expr(f"collect_list(struct(count, start)) FILTER (WHERE count > {limit}) AS slices"),
         )
         .where(f"n > {limit}")
-        .collect()
+        .selectExpr(key, "inline(array_append(slices, struct(n AS count, bigint(NULL) AS start)))")
     )
-    return sorted(row[key] for row in found), sorted({s for row in found for s in row.starts})
+    found = overfull.orderBy(F.desc("count")).limit(MAX_CUTS).collect()
+    return sorted({row[key] for row in found}), sorted({row.start for row in found} - {None})
 
 
 def _start(time: str, width: int) -> str:

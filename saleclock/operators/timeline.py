@@ -36,16 +36,22 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, events: DataFrame, key: str, time: str, only: DataFrame | None = None
+        cls,
+        events: DataFrame,
+        key: str,
+        time: str,
+        only: DataFrame | None = None,
+        counts: DataFrame | None = None,
     ) -> "Timeline":
         """Lay out the events that have a key and a time. This measures their skew at once.
 
         Events at one time are ordered by their other columns, from left to right, nulls last.
         `only` is a table of distinct keys to keep; `skew` and `end` still describe all events.
+        `counts` is passed on to `measure_skew`.
         """
         events = events.where(known(key, time))
         order = (time, *(name for name in events.columns if name not in (key, time)))
-        skew = measure_skew(events, key, time)
+        skew = measure_skew(events, key, time, counts)
 
         sliced = None
         if skew.heavy_keys:
@@ -102,6 +108,12 @@ class Timeline:
             lambda rows: rows.join(self.skew.of_heavy_keys(attributes), self.key, "left"),
         )
 
+    def parts(self) -> list["Timeline"]:
+        """The ordinary and the heavy keys apart, so that the `rows` of each keep their layout."""
+        if self.sliced is None:
+            return [self]
+        return [replace(self, sliced=None), replace(self, ordinary=self.ordinary.limit(0))]
+
     def rows(self) -> DataFrame:
         if self.sliced is None:
             return self.ordinary

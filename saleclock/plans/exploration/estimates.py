@@ -3,36 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.functions.times import utc_date, utc_year
+from saleclock.operators.reshape import each_of
 from saleclock.plans.exploration.sales import MEASURES, sale_rows
 from saleclock.sources.warehouse import read_table
 
 PERCENTILES = (1, 25, 50, 75, 99)
-# An estimate is off by at most one place in this many.
-QUANTILE_ACCURACY = 5_000
+# KLL sketches of this size place an estimate within about one place in 5,000.
+QUANTILE_SKETCH_SIZE = 16_384
 # 2 ** 15 registers give a standard error of about 0.6 percent.
 SKETCH_BITS = 15
-TASKS_PER_CORE = 4
+# Sketches are merged in two levels: first those of so many tasks, then the results.
+TASKS_PER_MERGE = 1024
 
 
 def estimate_quantiles(history: DataFrame) -> DataFrame:
     """Per year, measure and percentile: the exact number of values, and one near that place."""
+    measures = each_of({name: F.col(name).cast("double") for name in MEASURES}, "measure", "value")
     fractions = F.lit([percentile / 100 for percentile in PERCENTILES])
-
-    def sketch(measure: str) -> Column:
-        values = F.col(measure).cast("double")
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(values).alias("n"),
-            F.percentile_approx(values, fractions, QUANTILE_ACCURACY).alias("estimates"),
-        )
-
-    estimate = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates"))
+    estimates = F.kll_sketch_get_quantile_double("sketch", fractions)
+    estimate = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), estimates))
     return (
-        _in_long_tasks(history)
-        .groupBy(utc_year("observed_at").alias("price_year"))
-        .agg(F.array(*map(sketch, MEASURES)).alias("sketches"))
-        .select("price_year", F.inline("sketches"))
+        history.select(utc_year("observed_at").alias("price_year"), _task_group(), measures)
+        .where(known("value"))
+        .groupBy("price_year", "measure", "task_group")
+        .agg(
+            F.count("*").alias("n"),
+            F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("price_year", "measure")
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch"))
         .select("*", estimate.alias("percentile", "estimate"))
         .select("price_year", "measure", "percentile", "n", "estimate")
     )
@@ -41,9 +42,12 @@ def estimate_quantiles(history: DataFrame) -> DataFrame:
 def estimate_games_on_sale(history: DataFrame) -> DataFrame:
     """One row per month with a sale. Those for years and for 'all' merge the months' sketches."""
     months = (
-        _in_long_tasks(sale_rows(history))
-        .groupBy(F.trunc(utc_date("observed_at"), "month").alias("month"))
+        sale_rows(history)
+        .select("game_id", F.trunc(utc_date("observed_at"), "month").alias("month"), _task_group())
+        .groupBy("month", "task_group")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("game_id", SKETCH_BITS).alias("games"))
+        .groupBy("month")
+        .agg(F.sum("n").alias("n"), F.hll_union_agg("games").alias("games"))
     )
     periods = F.expr("array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')")
     return (
@@ -56,9 +60,8 @@ def estimate_games_on_sale(history: DataFrame) -> DataFrame:
     )
 
 
-def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """A group's sketches, one per task, are merged in one place: bound them by the cores."""
-    return rows.coalesce(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+def _task_group() -> Column:
+    return F.expr(f"spark_partition_id() div {TASKS_PER_MERGE} AS task_group")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

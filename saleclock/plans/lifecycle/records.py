@@ -56,13 +56,13 @@ def prices_in_dollars() -> list[Column]:
     ]
 
 
-def record_timeline(records: DataFrame, only: DataFrame | None = None) -> Timeline:
-    """Each game's distinct records in order, with their `record_status`; or `only` some games'."""
-    return Timeline.of(records, "game_id", "observed_at", only).transform(classify)
+def record_timeline(records: DataFrame, **options: DataFrame) -> Timeline:
+    """Each game's distinct records in order, with their `record_status`. See `Timeline.of`."""
+    return Timeline.of(records, "game_id", "observed_at", **options).transform(classify)
 
 
-def price_timeline(history: DataFrame, only: DataFrame | None = None) -> Timeline:
-    return record_timeline(to_records(history), only)
+def price_timeline(history: DataFrame, **options: DataFrame) -> Timeline:
+    return record_timeline(to_records(history), **options)
 
 
 def relate_to_release(timeline: Timeline, games: DataFrame) -> Timeline:

@@ -12,6 +12,11 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_STEPS = 6
 # Of compressed input. That is about three million log rows, which a task sorts in memory.
 BYTES_PER_SHUFFLE_PARTITION = 32 * 1024 * 1024
+# Spark tracks every partition of every map task. Beyond two terabytes, tasks spill instead.
+MAX_SHUFFLE_PARTITIONS = 65_536
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SIZED_BY_INPUT = "spark.saleclock.sizeShufflesByInput"
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,12 +45,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Fit the number of shuffle partitions to the input, unless the session sets it already."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is None:
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set(setting, max(cores, input_bytes // BYTES_PER_SHUFFLE_PARTITION))
+def size_shuffles_by_input(spark: SparkSession) -> None:
+    """From now on let `note_input` set the number of shuffle partitions, unless it is set."""
+    if spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_SIZED_BY_INPUT, "true")
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+
+def note_input(spark: SparkSession, measure_bytes: Callable[[], int]) -> None:
+    """Raise the number of shuffle partitions to suit a table that a job is about to read."""
+    if spark.conf.get(_SIZED_BY_INPUT, None):
+        wanted = min(measure_bytes() // BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(_PARTITIONS, max(wanted, int(spark.conf.get(_PARTITIONS))))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -3,7 +3,8 @@ import pytest
 from saleclock.catalog import JOBS
 from saleclock.cli import build_parser, main
 from saleclock.operators.reshape import shuffle_partitions
-from saleclock.session import BYTES_PER_SHUFFLE_PARTITION, size_shuffles
+from saleclock.operators.skew import slice_limit
+from saleclock.session import BYTES_PER_SHUFFLE_PARTITION, note_input, size_shuffles_by_input
 from tests import worked
 from tests.builders import write_tables
 from tests.compare import tuples
@@ -34,10 +35,20 @@ def test_a_build_that_does_not_publish_fails(tmp_path, out_dir):
     assert main(["build_analysis_tables", data_dir, "--out-dir", out_dir]) == 1
 
 
-def test_shuffles_are_sized_to_the_input_unless_they_are_set(spark):
+def test_shuffles_are_sized_to_the_largest_input_unless_they_are_set(spark):
     session = spark.newSession()
-    size_shuffles(session, 1000 * BYTES_PER_SHUFFLE_PARTITION)
+    size_shuffles_by_input(session)
+    note_input(session, lambda: 1000 * BYTES_PER_SHUFFLE_PARTITION)
     assert shuffle_partitions(session) == 8
     session.conf.unset("spark.sql.shuffle.partitions")
-    size_shuffles(session, 1000 * BYTES_PER_SHUFFLE_PARTITION)
+    size_shuffles_by_input(session)
+    note_input(session, lambda: 1000 * BYTES_PER_SHUFFLE_PARTITION)
+    note_input(session, lambda: 1)
     assert shuffle_partitions(session) == 1000
+    note_input(session, lambda: 100 * 10**12)
+    assert shuffle_partitions(session) == 65_536
+
+
+def test_slices_stop_growing_with_the_log():
+    assert slice_limit(10**6, 8) == 100_000
+    assert slice_limit(10**13, 65_536) == slice_limit(10**14, 65_536) == 5_000_000
