@@ -1,6 +1,6 @@
 """First looks at a table. Each reads it once, however many columns it covers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -10,46 +10,73 @@ from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 from saleclock.functions import named
 from saleclock.operators.quantiles import QUARTILES, describe
 from saleclock.operators.reshape import each_of, fill_groups, literal_table, union_labelled
+from saleclock.scratch import materialize
 
 COLUMN = ["table_name", "column_name"]
 
+# The columns that `tally_values` adds.
+_TALLIED, _ROWS = "_tallied_column", "_rows"
+
+
+def tally_values(rows: DataFrame) -> DataFrame:
+    """Count the values of every column in one scan, and store the counts column by column.
+
+    The result can stand in for the rows wherever columns are looked at one at a time: in the
+    functions here but `correlate`, and in any that reads through `weighted`.
+    """
+    names = rows.columns
+    tallied = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])
+    each_column = rows.groupingSets([[name] for name in names], *names)
+    counts = each_column.agg(F.count("*").alias(_ROWS), tallied.alias(_TALLIED))
+    return materialize(counts, _TALLIED)
+
+
+def weighted(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Some columns of a table or of its tally, with the `weight` in rows that each row has."""
+    if _TALLIED not in rows.columns:
+        return rows.select(*names, F.lit(1).cast("long").alias("weight"))
+    return rows.where(F.col(_TALLIED).isin(*names)).select(*names, F.col(_ROWS).alias("weight"))
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The data_type, total_rows and non_null_rows of every column."""
 
     def profile(rows: DataFrame) -> DataFrame:
+        types = dict(rows.drop(_TALLIED, _ROWS).dtypes)
+        times_counted = len(types) if _TALLIED in rows.columns else 1
         entries = [
             f"struct('{name}' AS column_name, '{data_type}' AS data_type,"
-            f" count(*) AS total_rows, count(`{name}`) AS non_null_rows)"
-            for name, data_type in rows.dtypes
+            f" nvl(sum(weight) div {times_counted}, 0) AS total_rows,"
+            f" nvl(sum(nvl2(`{name}`, weight, 0)), 0) AS non_null_rows)"
+            for name, data_type in types.items()
         ]
-        return rows.selectExpr(f"inline(array({', '.join(entries)}))")
+        return weighted(rows, list(types)).selectExpr(f"inline(array({', '.join(entries)}))")
 
     return union_labelled("table_name", {name: profile(rows) for name, rows in tables.items()})
 
 
 def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, spread and exact quartiles of every numeric column."""
-    columns, values = _cells(tables, NumericType, "double")
-    return fill_groups(columns, describe(values, COLUMN, "value"), ["n"])
+    columns, values = _cells(tables, NumericType, lambda number: number.cast("double"))
+    return fill_groups(columns, describe(values, COLUMN, "value", "weight"), ["n"])
 
 
 def describe_times(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, extremes and exact quartiles of every timestamp column, in whole seconds."""
-    columns, seconds = _cells(tables, TimestampType, "bigint")
+    """Count, extremes and exact quartiles of every timestamp column, to the microsecond."""
+    columns, micros = _cells(tables, TimestampType, F.unix_micros)
     places = {"earliest": "min_value", **{name: name for name in QUARTILES}, "latest": "max_value"}
-    instants = {name: f"timestamp_seconds(floor({figure}))" for name, figure in places.items()}
-    figures = describe(seconds, COLUMN, "value").select(*COLUMN, "n", *named(instants))
+    instants = {name: f"timestamp_micros(floor({figure}))" for name, figure in places.items()}
+    figures = describe(micros, COLUMN, "value", "weight").select(*COLUMN, "n", *named(instants))
     return fill_groups(columns, figures, ["n"])
 
 
 def describe_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, distinct count and commonest value (the lowest on a tie) of every text column."""
-    columns, values = _cells(tables, StringType, "string")
+    columns, values = _cells(tables, StringType, lambda text: text)
     figures = (
         values.where("value IS NOT NULL")
         .groupBy(*COLUMN, "value")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .groupBy(*COLUMN)
         .agg(
             F.expr("sum(count) AS n"),
@@ -65,10 +92,11 @@ def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The row_count of each non-null value of the columns, with the value as text."""
     cases = {name: F.col(name).cast("string") for name in columns}
     return (
-        rows.select(each_of(cases, "column_name", "value_text"))
+        weighted(rows, columns)
+        .select("weight", each_of(cases, "column_name", "value_text"))
         .where("value_text IS NOT NULL")
         .groupBy("column_name", "value_text")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("weight").alias("row_count"))
     )
 
 
@@ -104,16 +132,17 @@ def correlate(rows: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
 
 
 def _cells(
-    tables: Mapping[str, DataFrame], kind: type[DataType], common_type: str
+    tables: Mapping[str, DataFrame], kind: type[DataType], convert: Callable[[Column], Column]
 ) -> tuple[DataFrame, DataFrame]:
-    """The tables' columns of one kind, and all of their values in a single `value` column."""
+    """The tables' columns of one kind, and each `value` of any of them with its `weight`."""
     columns, values = [], {}
     for table, rows in tables.items():
-        names = [field.name for field in rows.schema if isinstance(field.dataType, kind)]
+        fields = rows.drop(_TALLIED, _ROWS).schema
+        names = [field.name for field in fields if isinstance(field.dataType, kind)]
         if names:
             columns += [(table, name) for name in names]
-            cases = {name: F.col(name).cast(common_type) for name in names}
-            values[table] = rows.select(each_of(cases, "column_name", "value"))
+            cases = each_of({name: convert(F.col(name)) for name in names}, "column_name", "value")
+            values[table] = weighted(rows, names).select("weight", cases)
     cells = union_labelled("table_name", values)
     schema = "table_name string, column_name string"
     return literal_table(cells.sparkSession, columns, schema), cells

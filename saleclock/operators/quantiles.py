@@ -69,7 +69,9 @@ def describe(
     return _describe_counts(count_values(rows, group, value, weight), group)
 
 
-def box_stats(rows: DataFrame, group: Sequence[str], value: str, unit: float = 1) -> DataFrame:
+def box_stats(
+    rows: DataFrame, group: Sequence[str], value: str, unit: float = 1, weight: str | None = None
+) -> DataFrame:
     """`describe`, with whisker_low, whisker_high, outliers_low and outliers_high.
 
     The whiskers are the extreme values within 1.5 interquartile ranges of the quartiles. Whole
@@ -77,7 +79,7 @@ def box_stats(rows: DataFrame, group: Sequence[str], value: str, unit: float = 1
     divide the results by. The groups are the boxes of a plot, a short and fixed list: their one
     row each is broadcast.
     """
-    counts = count_values(rows, group, value)
+    counts = count_values(rows, group, value, weight)
     figures = _describe_counts(counts, group)
     boxes = (
         counts.join(F.broadcast(figures), list(group))
@@ -94,9 +96,11 @@ def box_stats(rows: DataFrame, group: Sequence[str], value: str, unit: float = 1
     return boxes.withColumns({name: F.expr(f"{name} / {unit}") for name in scaled})
 
 
-def outliers(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def outliers(
+    rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Each `value` that `box_stats` leaves beyond a whisker, with its `side` and `frequency`."""
-    counts = count_values(rows, group, value)
+    counts = count_values(rows, group, value, weight)
     return (
         counts.join(F.broadcast(_describe_counts(counts, group)), list(group))
         .where(f"{_IS_LOW} OR {_IS_HIGH}")

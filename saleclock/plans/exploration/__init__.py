@@ -14,6 +14,7 @@ from saleclock.plans.exploration.first_sales import (
     first_sale_by_score,
     first_sale_histogram,
     first_sale_spread,
+    first_year_sales_by_score,
     price_anomalies,
 )
 from saleclock.plans.exploration.profiles import (
@@ -51,6 +52,7 @@ __all__ = [
     "first_sale_by_score",
     "first_sale_histogram",
     "first_sale_spread",
+    "first_year_sales_by_score",
     "numeric_summary",
     "price_anomalies",
     "price_box_stats",

@@ -97,6 +97,15 @@ def grid_waits_by_score(first_sales: DataFrame) -> DataFrame:
     )
 
 
+def grid_first_year_by_score(first_sales: DataFrame) -> DataFrame:
+    """The same plot up to exactly 365 days, as games per score and whole day since release."""
+    return (
+        first_sales.where(SUBSETS["first_year"])
+        .groupBy("review_tier", "steam_score", F.expr("int(first_sale_days) AS day"))
+        .agg(F.count("*").alias("games"))
+    )
+
+
 def compare_peaks_by_wait(first_sales: DataFrame) -> DataFrame:
     """Per sale bin, its games, and the peaks of those among them that are not blockbusters."""
     binned = first_sales.select(
@@ -175,6 +184,11 @@ def first_sale_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_waits_by_score(read_first_sales(spark, data_dir))
 
 
+def first_year_sales_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many games of each review score first went on sale on each day of their first year."""
+    return grid_first_year_by_score(read_first_sales(spark, data_dir))
+
+
 def engagement_by_sale_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak players by how soon after release a game first went on sale."""
     return compare_peaks_by_wait(read_first_sales(spark, data_dir))

@@ -1,4 +1,7 @@
-"""The whole exploration in one job."""
+"""The whole exploration in one job.
+
+The log is scanned three times: for the counts of its values, its distinct sales and its anomalies.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -13,6 +16,7 @@ from saleclock.operators.profiles import (
     describe_texts,
     describe_times,
     profile_columns,
+    tally_values,
 )
 from saleclock.operators.reshape import each_of, union_labelled
 from saleclock.plans.exploration.catalog import (
@@ -22,12 +26,14 @@ from saleclock.plans.exploration.catalog import (
     measure_early_access,
 )
 from saleclock.plans.exploration.first_sales import (
+    FIRST_SALES,
     bin_waits,
     compare_peaks_by_wait,
     describe_waits,
+    find_first_sales,
+    grid_first_year_by_score,
     grid_waits_by_score,
     screen_anomalies,
-    store_first_sales,
 )
 from saleclock.plans.exploration.profiles import (
     ANALYSED_TABLES,
@@ -38,9 +44,11 @@ from saleclock.plans.exploration.sales import (
     bin_depths,
     box_prices,
     count_sales_by_month,
+    distinct_sales,
     find_outlying_prices,
 )
 from saleclock.plans.exploration.tags import rank_tags, rank_tags_by_tier
+from saleclock.scratch import materialize
 from saleclock.session import run_together
 from saleclock.sources.warehouse import open_warehouse
 
@@ -53,8 +61,13 @@ class Chart(NamedTuple):
     labels: list[str]
 
 
-def list_charts(analysed: dict[str, DataFrame], first_sales: DataFrame) -> dict[str, Chart]:
-    """Every chart of the exploration, under the name of the job that gives its table alone."""
+def list_charts(
+    analysed: dict[str, DataFrame], sales: DataFrame, first_sales: DataFrame
+) -> dict[str, Chart]:
+    """Every chart of the exploration, under the name of the job that gives its table alone.
+
+    The analysed price log may be given as its `tally_values`.
+    """
     games, tags, history = (analysed[name] for name in ANALYSED_TABLES)
     cell = ["row_variable", "row_value", "column_variable", "column_value"]
     return {
@@ -72,13 +85,16 @@ def list_charts(analysed: dict[str, DataFrame], first_sales: DataFrame) -> dict[
         "top_tags_per_review_tier": Chart(rank_tags_by_tier, [tags, games], ["review_tier", "tag"]),
         "price_box_stats": Chart(box_prices, [history], ["measure"]),
         "price_outliers": Chart(find_outlying_prices, [history], ["measure", "side", "amount"]),
-        "discount_depth_histograms": Chart(bin_depths, [history], ["measure", "bin_number"]),
-        "sale_seasonality": Chart(count_sales_by_month, [history], ["sale_month"]),
+        "discount_depth_histograms": Chart(bin_depths, [sales], ["measure", "bin_number"]),
+        "sale_seasonality": Chart(count_sales_by_month, [sales], ["sale_month"]),
         "first_sale_histogram": Chart(bin_waits, [first_sales], ["bin_number"]),
         "first_sale_spread": Chart(describe_waits, [first_sales], ["subset", "review_tier"]),
         "first_sale_by_score": Chart(
             grid_waits_by_score, [first_sales], ["review_tier", "steam_score", "week"]
         ),
+        "first_year_sales_by_score": Chart(
+            grid_first_year_by_score, [first_sales], ["review_tier", "steam_score", "day"]
+        ),
         "engagement_by_sale_bin": Chart(
             compare_peaks_by_wait, [first_sales], ["bin_number", "sale_bin"]
         ),
@@ -100,17 +116,21 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     tables = open_warehouse(spark, data_dir, out_dir)
     analysed = dict(zip(ANALYSED_TABLES, tables.read_all(*ANALYSED_TABLES)))
-    first_sales = store_first_sales(tables)
+    history = analysed["game_history"]
+    analysed["game_history"], sales = run_together(
+        spark, lambda: tally_values(history), lambda: materialize(distinct_sales(history))
+    )
+    first_sales = tables.replace(FIRST_SALES, find_first_sales(sales, analysed["game_info"]))
 
     def deliver(name: str, chart: Chart) -> DataFrame:
         return list_figures(tables.replace(name, chart.query(*chart.inputs)), chart.labels)
 
     def deliver_anomalies() -> DataFrame:
-        found = screen_anomalies(analysed["game_history"], first_sales)
+        found = screen_anomalies(history, first_sales)
         per_rule = tables.replace("price_anomalies", found).groupBy("rule_name").count()
         return list_figures(per_rule, ["rule_name"])
 
-    charts = list_charts(analysed, first_sales)
+    charts = list_charts(analysed, sales, first_sales)
     steps = {name: partial(deliver, name, chart) for name, chart in charts.items()}
     steps["price_anomalies"] = deliver_anomalies
     return union_labelled("chart", dict(zip(steps, run_together(spark, *steps.values()))))

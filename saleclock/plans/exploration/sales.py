@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saleclock.functions.prices import CENTS_PER_DOLLAR, is_sale, to_cents
 from saleclock.functions.times import utc_month
 from saleclock.operators.histograms import histograms
+from saleclock.operators.profiles import weighted
 from saleclock.operators.quantiles import box_stats, outliers
 from saleclock.operators.reshape import each_of, fill_groups, label_table
 from saleclock.plans.exploration.catalog import calendar_months
@@ -40,32 +41,29 @@ def summarize_sales(history: DataFrame) -> DataFrame:
     )
 
 
-def bin_depths(history: DataFrame) -> DataFrame:
-    """Histograms of the percent of every 'sale', and of each game's 'game_min' and 'game_max'."""
+def bin_depths(sales: DataFrame) -> DataFrame:
+    """Histograms of `distinct_sales`: of every 'sale', and of each 'game_min' and 'game_max'."""
     extremes = (
-        sale_rows(history)
-        .groupBy("game_id")
+        sales.groupBy("game_id")
         .agg(F.min("discount_pct").alias("game_min"), F.max("discount_pct").alias("game_max"))
         .unpivot([], ["game_min", "game_max"], "measure", "value")
     )
-    depths = distinct_sales(history).selectExpr("'sale' AS measure", "discount_pct AS value")
+    depths = sales.selectExpr("'sale' AS measure", "discount_pct AS value")
     return histograms(depths.unionByName(extremes), F.lit(DEPTH_BINS)).drop("bin_count")
 
 
-def count_sales_by_month(history: DataFrame) -> DataFrame:
-    """Twelve rows. A sale counts only in the month in which it was observed."""
-    counts = (
-        distinct_sales(history)
-        .groupBy(utc_month("observed_at").alias("sale_month"))
-        .agg(F.count("*").alias("sale_count"), F.count_distinct("game_id").alias("games"))
+def count_sales_by_month(sales: DataFrame) -> DataFrame:
+    """Twelve rows. Each of the `distinct_sales` counts in the month in which it was observed."""
+    counts = sales.groupBy(utc_month("observed_at").alias("sale_month")).agg(
+        F.count("*").alias("sale_count"), F.count_distinct("game_id").alias("games")
     )
-    months = calendar_months(history.sparkSession, "sale_month")
+    months = calendar_months(sales.sparkSession, "sale_month")
     return fill_groups(months, counts, ["sale_count", "games"])
 
 
 def box_prices(history: DataFrame) -> DataFrame:
     """A box for each of the two prices and the percent, over all rows as they are stored."""
-    boxes = box_stats(_in_hundredths(history), ["measure"], "value", unit=CENTS_PER_DOLLAR)
+    boxes = box_stats(_in_hundredths(history), ["measure"], "value", CENTS_PER_DOLLAR, "weight")
     measures = label_table(history.sparkSession, "measure", MEASURES)
     figures = boxes.drop("mean", "stddev", "min_value", "max_value")
     return fill_groups(measures, figures, ["n", "outliers_low", "outliers_high"])
@@ -73,14 +71,15 @@ def box_prices(history: DataFrame) -> DataFrame:
 
 def find_outlying_prices(history: DataFrame) -> DataFrame:
     """The points beyond the whiskers of `box_prices`, each once, with its number of rows."""
-    return outliers(_in_hundredths(history), ["measure"], "value").selectExpr(
+    return outliers(_in_hundredths(history), ["measure"], "value", "weight").selectExpr(
         "measure", f"value / {CENTS_PER_DOLLAR} AS amount", "side", "frequency AS row_count"
     )
 
 
 def _in_hundredths(history: DataFrame) -> DataFrame:
     """Every `measure` of every row as a whole `value`: cents, or hundredths of a percent."""
-    return history.select(each_of({name: to_cents(name) for name in MEASURES}, "measure", "value"))
+    values = each_of({name: to_cents(name) for name in MEASURES}, "measure", "value")
+    return weighted(history, MEASURES).select("weight", values)
 
 
 def discount_range_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +89,12 @@ def discount_range_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_depth_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of depth over all sales, and over games' shallowest and deepest."""
-    return bin_depths(read_table(spark, data_dir, "game_history"))
+    return bin_depths(distinct_sales(read_table(spark, data_dir, "game_history")))
 
 
 def sale_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, and the games that had one, per calendar month."""
-    return count_sales_by_month(read_table(spark, data_dir, "game_history"))
+    return count_sales_by_month(distinct_sales(read_table(spark, data_dir, "game_history")))
 
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ WITH names(table_name, column_name) AS (
     UNION ALL SELECT 'game_history', 'fetched_at', fetched_at FROM game_history
 ), figures AS (
     SELECT table_name, column_name, count(instant) AS n, [
-        to_timestamp(floor(seconds))
-        FOR seconds IN quantile_cont(floor(epoch(instant)), [0, 0.25, 0.5, 0.75, 1])
+        make_timestamptz(floor(micros)::BIGINT)
+        FOR micros IN quantile_cont(epoch_us(instant)::DECIMAL(38, 2), [0, 0.25, 0.5, 0.75, 1])
     ] AS places
     FROM names LEFT JOIN times USING (table_name, column_name)
     GROUP BY table_name, column_name

@@ -11,6 +11,7 @@ from saleclock.plans.research.pricing import (
     top_price_histogram,
 )
 from saleclock.plans.research.releases import (
+    early_access_tiers_since_2013,
     peak_by_release_month,
     release_month_anova,
     review_tier_independence,
@@ -27,6 +28,7 @@ from saleclock.plans.research.timing import (
 __all__ = [
     "day_one_peak_interval",
     "day_one_sale_test",
+    "early_access_tiers_since_2013",
     "early_discount_classifier",
     "engagement_research_report",
     "first_discount_hazard_model",

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.functions import known
+from saleclock.functions.buckets import REVIEW_TIERS
 from saleclock.operators.crosstabs import chi_square_test, crosstab
 from saleclock.operators.inference import one_way_anova
 from saleclock.operators.quantiles import describe
-from saleclock.operators.reshape import each_of, fill_groups, label_table
+from saleclock.operators.reshape import each_of, fill_groups, label_table, literal_table
 from saleclock.plans.exploration.catalog import with_categories
 from saleclock.sources.warehouse import read_table
 
@@ -47,6 +48,23 @@ def compare_flags_with_tiers(game_info: DataFrame) -> DataFrame:
     return fill_groups(tests, results.withColumnRenamed("n", "games"), ["games"])
 
 
+def count_recent_tiers(game_info: DataFrame) -> DataFrame:
+    """Ten rows: the games of each review tier with and without early access, since 2013."""
+    counts = game_info.groupBy(
+        REVIEW_TIERS.number("steam_score").alias("tier_number"),
+        F.expr(TESTED_FLAGS["early_access_since_2013"]).alias("early_access"),
+    ).agg(F.count("*").alias("games"))
+    cells = [(*tier, flag) for tier in REVIEW_TIERS.numbered_labels() for flag in (False, True)]
+    schema = "tier_number int, review_tier string, early_access boolean"
+    grid = literal_table(game_info.sparkSession, cells, schema)
+    return fill_groups(grid, counts, ["games"]).select(*grid.columns, "games")
+
+
+def early_access_tiers_since_2013(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games by review tier and early access, among releases after 1 January 2013."""
+    return count_recent_tiers(read_table(spark, data_dir, "game_info"))
+
+
 def peak_by_release_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and median of peak players for each calendar month of release."""
     return describe_monthly_peaks(read_table(spark, data_dir, "game_info"))

@@ -40,15 +40,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/saleclock-{application}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows now and read them back, which cuts their lineage.
 
     Unlike a checkpoint, Parquet is compressed, can be read column by column, and tells the planner
-    its true size.
+    its true size. Readers that filter on a `partition_by` column skip the other rows.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -45,8 +45,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert _kinds(actual) == _kinds(expected), f"{_kinds(actual)} != {_kinds(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    names = actual.column_names
     for got, wanted in zip(tuples(actual), tuples(expected)):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
+        assert got == wanted or all(map(_close, names, got, wanted)), f"{got} != {wanted}"
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -77,6 +78,13 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result).split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query without shuffles, and give the number of rows that it took from its files."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
@@ -85,7 +93,10 @@ def _kinds(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 
 
-def _close(got, wanted) -> bool:
+def _close(column: str, got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
+        # Tiny p-values must agree in their digits too, though a tail magnifies rounding.
+        if column.startswith("p_") and not math.isclose(got, wanted, rel_tol=1e-6, abs_tol=1e-300):
+            return False
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted

@@ -101,13 +101,19 @@ def test_day_one_intervals_are_near_the_normal_ones(situation):
 def test_exploration_report_stores_and_lists_every_chart(spark, awkward_dir, out_dir):
     report = keyed(exploration_report(spark, awkward_dir, out_dir), "chart", "mark", "figure")
     charts = {chart for chart, _, _ in report}
-    assert len(charts) == 21
+    assert len(charts) == 22
     for chart in filter(has_definition, charts):
         assert_same_rows(read_table(spark, out_dir, chart), defined_result(chart, awkward_dir))
     for row in records(defined_result("top_tags", awkward_dir)):
         assert report["top_tags", row["tag"], "tag_rows"]["value"] == row["tag_rows"]
 
 
+def test_research_report_stores_its_three_side_tables(spark, awkward_dir, out_dir):
+    JOBS["engagement_research_report"](spark, awkward_dir, out_dir)
+    for name in ("peak_by_release_month", "price_tier_pairwise_tests", "top_tags_by_median_peak"):
+        assert_same_rows(read_table(spark, out_dir, name), defined_result(name, awkward_dir))
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if not has_definition(name)])
 def test_empty_tables_give_no_estimates(spark, empty_dir, name):
     for row in records(JOBS[name](spark, empty_dir)):
