@@ -22,6 +22,12 @@ def known(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that changes with any value of any row, but not with the order of the rows."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.sum(row_hash.cast("decimal(28)"))
+
+
 def holds(condition: Column) -> Column:
     """The condition with two values only: unknown counts as false."""
     return F.coalesce(condition, F.lit(False))

@@ -15,8 +15,15 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    "maxStringLen": str(2**31 - 1),
 }
 
+# The grammar of a JSON object whose values are strings or null.
+_GAP = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MEMBER = f"{_GAP}{_STRING}{_GAP}:{_GAP}(?:{_STRING}|null){_GAP}"
+_FLAT_OBJECT = rf"\A{_GAP}\{{(?:{_MEMBER}(?:,{_MEMBER})*+)\}}{_GAP}\z"
+
 
 def is_document(file_name: ColumnOrName) -> Column:
     return F.endswith(file_name, F.lit(DOCUMENT_SUFFIX))
@@ -46,3 +53,23 @@ def parse_whole(body: ColumnOrName, data_type: str) -> Column:
 
     # As a lambda argument the envelope is parsed once, however many of its fields are used.
     return F.get(F.transform(F.array(envelope), only_value), 0)
+
+
+def parse_members(body: ColumnOrName) -> Column:
+    """The `key` and `value` of each member of one complete JSON object of strings, else null.
+
+    The JSON parser refuses keys of over 50,000 characters, but not values. So a well-formed object
+    that it refuses is read again as an array in which keys and values alternate.
+    """
+    tokens = F.regexp_extract_all(body, F.lit(f"{_STRING}|null"), 0)
+    as_array = F.concat(F.lit("["), F.array_join(tokens, ","), F.lit("]"))
+
+    def pair_up(items: Column) -> Column:
+        def member(at: Column) -> Column:
+            return F.struct(items[at].alias("key"), items[at + 1].alias("value"))
+
+        return F.transform(F.sequence(F.lit(0), F.array_size(items) - 2, F.lit(2)), member)
+
+    paired = F.transform(F.array(parse_whole(as_array, "array<string>")), pair_up)[0]
+    parsed = F.map_entries(parse_whole(body, "map<string, string>"))
+    return F.coalesce(parsed, F.when(F.rlike(body, F.lit(_FLAT_OBJECT)), paired))

@@ -22,8 +22,10 @@ from saleclock.plans.ingest.metadata import (
 )
 from saleclock.plans.ingest.rebuild import rebuild_from_raw
 from saleclock.plans.ingest.titles import clean_title_listings, resolve_title_ids, unresolved_titles
+from saleclock.plans.ingest.update import apply_collection_batch
 
 __all__ = [
+    "apply_collection_batch",
     "build_core_tables",
     "build_tag_bridge",
     "clean_title_listings",

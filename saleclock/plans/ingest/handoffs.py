@@ -33,10 +33,10 @@ def catalog_titles(game_list: DataFrame, game_info: DataFrame, game_tags: DataFr
 def scan_document_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the metadata documents as a file per game in a new folder, and take stock of it."""
+    """Land the metadata documents as files in a new folder, and take stock of those not empty."""
     folder = out_dir or scratch_folder(spark)
     write_documents(spread(read_table(spark, data_dir, "info_documents")), folder)
-    return inspect_documents(read_documents(spark, folder))
+    return inspect_documents(read_documents(spark, folder).where("byte_count > 0"))
 
 
 def csv_staging_round_trip(

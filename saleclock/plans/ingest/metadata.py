@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.functions import known
-from saleclock.functions.buckets import review_tier
 from saleclock.functions.documents import document_id, is_document, parse_whole
 from saleclock.functions.times import parse_day
 from saleclock.operators.keys import last_per_key, repeated_keys, require_unique, upsert
@@ -14,7 +13,7 @@ from saleclock.operators.reshape import with_costly_column
 from saleclock.plans.lifecycle.dimension import listed_ids
 from saleclock.scratch import materialize
 from saleclock.session import run_together
-from saleclock.sources.schemas import INFO_BODY
+from saleclock.sources.schemas import INFO_BODY, with_derived_columns
 from saleclock.sources.warehouse import Warehouse, open_warehouse, read_tables
 
 log = logging.getLogger(__name__)
@@ -58,12 +57,6 @@ def type_games(game_list: DataFrame, metadata: DataFrame) -> DataFrame:
     return game_list.join(dated, "game_id").select("title", *dated.columns)
 
 
-def with_derived_columns(games: DataFrame) -> DataFrame:
-    return games.withColumns(
-        {"has_release_date": known("release_date"), "review_tier": review_tier("steam_score")}
-    )
-
-
 def bridge_tags(games: DataFrame) -> DataFrame:
     """One row per title and distinct tag. Titles are unique, so this needs no shuffle."""
     tag = F.explode(F.array_distinct(F.array_compact("tags"))).alias("tag")
@@ -132,6 +125,25 @@ def store_enriched_games(tables: Warehouse) -> DataFrame:
     return tables.replace("game_info", enriched.select("title", *others, "new.*"))
 
 
+def store_upserted_games(tables: Warehouse) -> DataFrame:
+    """Upsert the usable documents into the game table, and return it with each change_kind."""
+    stored, game_list, documents = tables.read_all("game_info", "game_list", "info_documents")
+    stored = stored.drop("has_release_date", "review_tier")
+    incoming = type_games(keep_last_title(game_list), flatten_metadata(documents))
+    merged = materialize(upsert(stored, incoming.select(*stored.columns), "game_id"))
+    tables.replace("game_info", with_derived_columns(merged.drop("change_kind")))
+    return merged
+
+
+def store_upserted_tags(tables: Warehouse) -> DataFrame:
+    """Replace the tags of the games that have a usable document."""
+    stored, game_list, documents = tables.read_all("game_tags", "game_list", "info_documents")
+    games = type_games(game_list, flatten_metadata(documents))
+    fetched = materialize(games.select("game_id", "title", "tags"))
+    kept = stored.join(materialize(listed_ids(fetched)), "game_id", "left_anti")
+    return tables.replace("game_tags", kept.unionByName(bridge_tags(fetched)))
+
+
 def load_game_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the metadata documents of all listed games into the staging CSV."""
     return store_staged_metadata(open_warehouse(spark, data_dir, out_dir))
@@ -167,17 +179,9 @@ def build_tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_game_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply newly fetched metadata to the stored game table: add new games, refresh known ones."""
-    tables = open_warehouse(spark, data_dir, out_dir)
-    stored, game_list, documents = tables.read_all("game_info", "game_list", "info_documents")
-    incoming = type_games(keep_last_title(game_list), flatten_metadata(documents))
-    return tables.replace("game_info", upsert(stored, incoming.select(*stored.columns), "game_id"))
+    return store_upserted_games(open_warehouse(spark, data_dir, out_dir))
 
 
 def upsert_game_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give newly fetched games their current tags in the stored tag table, and keep the rest."""
-    tables = open_warehouse(spark, data_dir, out_dir)
-    stored, game_list, documents = tables.read_all("game_tags", "game_list", "info_documents")
-    games = type_games(game_list, flatten_metadata(documents))
-    fetched = materialize(games.select("game_id", "title", "tags"))
-    kept = stored.join(materialize(listed_ids(fetched)), "game_id", "left_anti")
-    return tables.replace("game_tags", kept.unionByName(bridge_tags(fetched)))
+    return store_upserted_tags(open_warehouse(spark, data_dir, out_dir))

@@ -5,7 +5,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleclock.errors import FailedChecksError
+from saleclock.functions import fingerprint
+from saleclock.operators.reshape import union_labelled
 from saleclock.plans.ingest.history import store_price_history
 from saleclock.plans.ingest.metadata import (
     store_core_tables,
@@ -25,8 +26,7 @@ LANDED_TABLES = ("listing_pastes", "lookup_responses", "info_documents", "histor
 
 
 def _publish(tables: Warehouse) -> None:
-    if not publish_analysis_tables(tables).first().published:
-        raise FailedChecksError(f"The analysis tables in {tables.root} were not replaced")
+    publish_analysis_tables(tables).require_published()
 
 
 STAGES = {
@@ -46,7 +46,7 @@ def run_stages(tables: Warehouse) -> list[str]:
 
     A stage that stopped halfway is run again, which is harmless.
     """
-    progress = tables.path("_progress", _batch_name(tables))
+    progress = _progress_folder(tables)
     finished = filesystem.child_names(tables.spark, progress)
     pending = [name for name in STAGES if name not in finished]
 
@@ -67,11 +67,21 @@ def run_stages(tables: Warehouse) -> list[str]:
     return pending
 
 
-def _batch_name(tables: Warehouse) -> str:
-    """A name from the sizes and dates of the landed files, so that a new batch starts afresh."""
-    paths = [path for paths in tables.locate(*LANDED_TABLES).values() for path in paths]
-    signatures = [filesystem.signature(tables.spark, path) for path in paths]
-    return hashlib.sha256("\n".join(signatures).encode()).hexdigest()[:16]
+def _progress_folder(tables: Warehouse) -> str:
+    """The folder of the last rebuild if its inputs had the same content, and else a new one."""
+    inputs = dict(zip(LANDED_TABLES, tables.read_all(*LANDED_TABLES)))
+    inputs["game_list"] = tables.read_delivered("game_list")
+    prints = {n: rows.agg(fingerprint(*rows.columns).alias("of")) for n, rows in inputs.items()}
+    content = repr(sorted(union_labelled("name", prints).collect()))
+    digest = hashlib.sha256(content.encode()).hexdigest()[:16]
+
+    rebuilds = tables.path("_progress", "rebuilds")
+    earlier = sorted(filesystem.child_names(tables.spark, rebuilds))
+    if earlier and earlier[-1].endswith(digest):
+        return f"{rebuilds}/{earlier[-1]}"
+    folder = f"{rebuilds}/{len(earlier):08d}-{digest}"
+    filesystem.touch(tables.spark, f"{folder}/_STARTED")
+    return folder
 
 
 def rebuild_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,22 @@
 """Building the two analysis tables: write them as drafts, check the drafts, then publish."""
 
 import logging
-from functools import cached_property
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.errors import FailedChecksError
 from saleclock.operators.keys import require_unique
-from saleclock.plans.lifecycle.checks import check_games, check_records, check_tables
-from saleclock.plans.lifecycle.dimension import DIMENSION_COLUMNS, describe_games, with_tags
+from saleclock.operators.reshape import union_all
+from saleclock.operators.timeline import Timeline
+from saleclock.plans.lifecycle.checks import check_games, check_records, tally_records
+from saleclock.plans.lifecycle.dimension import (
+    DIMENSION_COLUMNS,
+    describe_games,
+    release_dates,
+    with_tags,
+)
 from saleclock.plans.lifecycle.episodes import list_discount_records
 from saleclock.plans.lifecycle.records import list_price_records, price_timeline
 from saleclock.plans.lifecycle.summary import (
@@ -19,7 +27,7 @@ from saleclock.plans.lifecycle.summary import (
 )
 from saleclock.scratch import materialize
 from saleclock.session import run_together
-from saleclock.sources.warehouse import Draft, Warehouse, open_warehouse, read_tables
+from saleclock.sources.warehouse import Warehouse, open_warehouse, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -29,78 +37,97 @@ SUMMARY = "game_discount_summary"
 REPORT = "quality_report"
 
 
-class AnalysisBuild:
-    """The analysis tables of one state of the core tables. Nothing log-sized is written."""
+def tallied_activity(timeline: Timeline, game_info: DataFrame) -> DataFrame:
+    """Per game, its activity and the tallies for the checks, all from one shuffle of the log."""
+    games = release_dates(game_info)
+    tallies = union_all(
+        tally_records(list_price_records(part, games), list_discount_records(part, games))
+        for part in timeline.parts()
+    )
+    return game_activity(timeline, game_info).join(tallies, "game_id", "full")
+
+
+@dataclass(frozen=True)
+class Build:
+    """The tables that a build wrote. They are published unless some checks have `failures`."""
+
+    dimension: DataFrame
+    summary: DataFrame
+    report: DataFrame
+    failures: dict[str, int]
+
+    def require_published(self) -> "Build":
+        if self.failures:
+            raise FailedChecksError(f"The analysis tables were not replaced: {self.failures}")
+        return self
+
 
-    def __init__(self, game_list: DataFrame, game_info: DataFrame, history: DataFrame):
-        self.game_info = game_info
-        self.games = describe_games(game_list, game_info)
-        self.timeline = price_timeline(history)
+@dataclass(frozen=True, eq=False)
+class Analysis:
+    """All that the tables, checks and report are made from. None of it is as large as the log."""
 
-    @cached_property
-    def activity(self) -> DataFrame:
-        """The figures per game. They have several readers, and are stored on first use."""
-        return materialize(game_activity(self.timeline, self.game_info))
+    games: DataFrame
+    activity: DataFrame
+    cutoff: Column
+    source_rows: int
+
+    @classmethod
+    def of(cls, game_list: DataFrame, game_info: DataFrame, history: DataFrame) -> "Analysis":
+        timeline = price_timeline(history)
+        activity = materialize(tallied_activity(timeline, game_info))
+        return cls(describe_games(game_list, game_info), activity, timeline.end, timeline.skew.rows)
 
     def assessed_games(self) -> DataFrame:
-        return assess(self.games, self.activity, self.timeline.end)
+        return assess(self.games, self.activity, self.cutoff)
 
-    def records(self) -> tuple[DataFrame, DataFrame]:
-        """The price records and the discount records."""
-        prices = list_price_records(self.timeline, self.games)
-        return prices, list_discount_records(self.timeline, self.games)
+    def checks(self, dimension: DataFrame, summary: DataFrame) -> DataFrame:
+        return check_games(dimension, summary).unionByName(check_records(dimension, self.activity))
 
-    def draft(self, out: Warehouse, game_tags: DataFrame) -> list[Draft]:
-        """Write the dimension and the summary, without publishing them."""
-        games = self.assessed_games()
-        dimension = with_tags(games, game_tags).select(*DIMENSION_COLUMNS, *COVERAGE_COLUMNS)
-        summary = games.select(*SUMMARY_COLUMNS)
-        return run_together(
-            out.spark, lambda: out.draft(DIMENSION, dimension), lambda: out.draft(SUMMARY, summary)
-        )
+    def failures(self, dimension: DataFrame, summary: DataFrame) -> dict[str, int]:
+        """The number of violations of each check that fails."""
+        checks = self.checks(dimension, summary).collect()
+        return {check.check_name: check.violations for check in checks if not check.passed}
 
-    def report(self, summary: DataFrame, checks: dict[str, Row]) -> DataFrame:
+    def report(self, summary: DataFrame, published: bool) -> DataFrame:
         """The one-row quality report. Records of unlisted games count too."""
         flags = summary.select("game_id", "discount_timing_eligible", "right_censored")
-        counts = self.activity.select("price_record_count", "invalid_price_record_count")
-        return flags.unionByName(counts, allowMissingColumns=True).agg(
+        return flags.unionByName(self.activity.drop("game_id"), allowMissingColumns=True).agg(
             F.expr("count(game_id) AS resolved_games"),
-            F.expr(f"{self.timeline.skew.rows}L AS source_price_records"),
+            F.expr(f"{self.source_rows}L AS source_price_records"),
             F.expr("coalesce(sum(price_record_count), 0) AS distinct_price_records"),
-            F.expr(f"{checks['discount_count'].checked_rows}L AS valid_discount_records"),
+            F.expr("coalesce(sum(valid_discounts), 0) AS valid_discount_records"),
             F.expr("coalesce(sum(invalid_price_record_count), 0) AS invalid_price_records"),
             F.expr("count_if(discount_timing_eligible) AS eligible_games"),
             F.expr("count_if(right_censored) AS censored_games"),
-            self.timeline.end.alias("cutoff"),
-            F.lit(all(check.passed for check in checks.values())).alias("published"),
+            self.cutoff.alias("cutoff"),
+            F.lit(published).alias("published"),
         )
 
+    def publish(self, tables: Warehouse) -> Build:
+        """Write the dimension, the summary and the report, and publish them if all checks pass."""
+        game_info, game_tags = tables.read_all("game_info", "game_tags")
+        games = self.assessed_games()
+        described = with_tags(games, game_tags).select(*DIMENSION_COLUMNS, *COVERAGE_COLUMNS)
+        _, dimension, summary = run_together(
+            tables.spark,
+            lambda: require_unique("game_id", game_info=game_info),
+            lambda: tables.draft(DIMENSION, described),
+            lambda: tables.draft(SUMMARY, games.select(*SUMMARY_COLUMNS)),
+        )
+        failures = self.failures(dimension.rows, summary.rows)
+        report = tables.draft(REPORT, self.report(summary.rows, published=not failures))
+        if failures:
+            log.error("Not publishing to %s. Violations: %s", tables.root, failures)
+        else:
+            for draft in (dimension, summary, report):
+                draft.publish()
+        return Build(dimension.rows, summary.rows, report.rows, failures)
 
-def publish_analysis_tables(tables: Warehouse) -> DataFrame:
-    """Build from the core tables, publish if all checks pass, and return the report."""
-    game_list, game_info, game_tags, history = tables.read_all(*CORE_TABLES)
-    build = AnalysisBuild(game_list, game_info, history)
-
-    def draft_and_check() -> tuple[Draft, Draft, list[Row]]:
-        require_unique("game_id", game_info=game_info)
-        dimension, summary = build.draft(tables, game_tags)
-        return dimension, summary, check_games(dimension.rows, summary.rows).collect()
 
-    (dimension, summary, of_games), of_records = run_together(
-        tables.spark,
-        draft_and_check,
-        lambda: check_records(build.games, *build.records()).collect(),
-    )
-    checks = {row.check_name: row for row in of_games + of_records}
-    report = build.report(summary.rows, checks)
-    failures = {name: check.violations for name, check in checks.items() if not check.passed}
-    if failures:
-        log.error("Not publishing to %s. Violations: %s", tables.root, failures)
-        return report
-    stored_report = tables.draft(REPORT, report)
-    dimension.publish()
-    summary.publish()
-    return stored_report.publish()
+def publish_analysis_tables(tables: Warehouse) -> Build:
+    """Build from the core tables, and publish if all checks pass."""
+    game_list, game_info, _, history = tables.read_all(*CORE_TABLES)
+    return Analysis.of(game_list, game_info, history).publish(tables)
 
 
 def build_analysis_tables(
@@ -111,10 +138,10 @@ def build_analysis_tables(
     Returns the one-row quality report. If a check fails, `published` is false and the tables and
     the report in `out_dir` stay as they were.
     """
-    return publish_analysis_tables(open_warehouse(spark, data_dir, out_dir))
+    return publish_analysis_tables(open_warehouse(spark, data_dir, out_dir)).report
 
 
 def validate_analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each invariant that gates publishing, without publishing."""
-    build = AnalysisBuild(*read_tables(spark, data_dir, "game_list", "game_info", "game_history"))
-    return check_tables(build.games, *build.records(), build.assessed_games())
+    analysis = Analysis.of(*read_tables(spark, data_dir, "game_list", "game_info", "game_history"))
+    return analysis.checks(analysis.games, analysis.assessed_games())

@@ -1,6 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -14,6 +14,18 @@ def touch(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears under its name only once it is whole."""
+    system, path = _resolve(spark, location)
+    _, draft = _resolve(spark, f"{path.getParent().toString()}/.{path.getName()}.draft")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    system.rename(draft, path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, path = _resolve(spark, folder)
@@ -34,12 +46,11 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
 
-def signature(spark: SparkSession, location: str) -> str:
-    """A short text that changes when the file or folder does."""
-    system, path = _resolve(spark, location)
-    content = system.getContentSummary(path)
-    changed_at = system.getFileStatus(path).getModificationTime()
-    return f"{location} {content.getFileCount()} {content.getLength()} {changed_at}"
+def input_files(scan: DataFrame) -> list[str]:
+    """The files that Spark listed for a scan, empty ones included, fetched in a single call."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    joined = strings.join("\n", scan._jdf.inputFiles())
+    return joined.split("\n") if joined else []
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -1,27 +1,47 @@
 """Folders of loose files: one JSON document per game, or the text files of pasted listings."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyarrow import RecordBatch, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from saleclock.functions.documents import DOCUMENT_SUFFIX
+from saleclock.operators.reshape import label_table
 from saleclock.sources import filesystem
 
 # A name that stays inside its folder and that Spark's file listing does not hide.
 _PLAIN_NAME = r"^[^._/\\:][^/\\:]*\z"
+_DOCUMENT_OPTIONS = {"wholetext": True, "pathGlobFilter": f"*{DOCUMENT_SUFFIX}"}
+_SCANNED_PATH = "_metadata.file_path"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty JSON file: the columns of the document tables, and `byte_count`."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{DOCUMENT_SUFFIX}")
-    return files.select(
-        _file_name(),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_size").alias("byte_count"),
-    ).where("byte_count > 0")
+    """One row per JSON file, empty or not: the columns of the document tables, and `byte_count`."""
+    files = spark.read.options(**_DOCUMENT_OPTIONS).format("text").load(folder)
+    return _as_documents(files).unionByName(empty_documents(spark, folder))
+
+
+def stream_documents(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The non-empty JSON files that land in a folder or below it. Each must appear all at once."""
+    reader = reader.options(**_DOCUMENT_OPTIONS, recursiveFileLookup=True)
+    return _as_documents(reader.format("text").load(folder))
+
+
+def empty_documents(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The zero-byte JSON files, which Spark lists but never scans. They have no `fetched_at`."""
+    reader = spark.read.options(**_DOCUMENT_OPTIONS, recursiveFileLookup=recursive)
+    scan = reader.format("binaryFile").load(folder)
+    listed = label_table(spark, "path", filesystem.input_files(scan))
+    empty = listed.select(_local_part("path")).subtract(scan.select(_local_part(_SCANNED_PATH)))
+    return empty.select(
+        _decoded(F.substring_index("path", "/", -1)).alias("file_name"),
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.lit("").alias("body"),
+        F.lit(0).cast("long").alias("byte_count"),
+    )
 
 
 def read_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,22 +50,29 @@ def read_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write each `body` to a file called `file_name`, from the executors, into a new folder.
+    """`land_documents` in a folder that must be new."""
+    if filesystem.exists(documents.sparkSession, folder):
+        raise FileExistsError(folder)
+    land_documents(documents, folder)
+
+
+def land_documents(documents: DataFrame, folder: str) -> None:
+    """Write each `body` to a file called `file_name`, from the executors.
 
-    A task that is run again writes the same bytes to the same names.
+    A file gets its name once it is whole. A task that is run again writes the same files again.
     """
     spark = documents.sparkSession
-    if filesystem.exists(spark, folder):
-        raise FileExistsError(folder)
     filesystem.touch(spark, f"{folder}/_STARTED")
     location = filesystem.qualified(spark, folder).removeprefix("file:")
 
     def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         system, root = fs.FileSystem.from_uri(location)
+        draft = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"].to_pylist()):
-                with system.open_output_stream(f"{root}/{name}", compression=None) as file:
+                with system.open_output_stream(draft, compression=None) as file:
                     file.write(body)
+                system.move(draft, f"{root}/{name}")
             yield batch.select(["file_name"])
 
     name = F.col("file_name")
@@ -58,7 +85,24 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     filesystem.touch(spark, f"{folder}/_SUCCESS")
 
 
+def _as_documents(files: DataFrame) -> DataFrame:
+    return files.select(
+        _file_name(),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_size").alias("byte_count"),
+    ).where("byte_count > 0")
+
+
 def _file_name() -> Column:
-    """The name of the file being read. Spark gives it percent-encoded, with plus signs intact."""
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    return _decoded(F.col("_metadata.file_name")).alias("file_name")
+
+
+def _local_part(location: str) -> Column:
+    """A location without its scheme and host, which Spark spells in several ways."""
+    return F.regexp_replace(location, r"^[^/]*:(//[^/]*)?", "").alias("path")
+
+
+def _decoded(name: Column) -> Column:
+    """Spark gives the names of files percent-encoded, with plus signs intact."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from saleclock.functions.text import strip_space
-from saleclock.sources.schemas import PARQUET_TABLES
+from saleclock.sources.schemas import PARQUET_TABLES, with_derived_columns
 from saleclock.sources.warehouse import Warehouse
 
 _READER_SETTINGS = {
@@ -39,6 +39,8 @@ def import_table(
     types = dict(rows.dtypes)
     fields = StructType.fromDDL(PARQUET_TABLES[name])
     conformed = rows.select(*[_conform(f, types.get(f.name)).alias(f.name) for f in fields])
+    if name == "game_info":
+        conformed = with_derived_columns(conformed)
     Warehouse(reader, out.root).replace(name, conformed)
     return out.read(name)
 

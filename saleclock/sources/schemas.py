@@ -1,5 +1,10 @@
 """The declared schema of every input and hand-off table, and of the JSON bodies inside them."""
 
+from pyspark.sql import DataFrame
+
+from saleclock.functions import known
+from saleclock.functions.buckets import review_tier
+
 _DOCUMENTS = "file_name string, fetched_at timestamp, body string"
 
 PARQUET_TABLES = {
@@ -29,6 +34,9 @@ PARQUET_TABLES = {
     ),
 }
 
+# What a core table has in addition once a job has stored it.
+DERIVED_COLUMNS = {"game_info": "has_release_date boolean, review_tier string"}
+
 # Hand-offs that people and the collection scripts read as well.
 CSV_TABLES = {
     "candidate_titles": "file_name string, title string",
@@ -45,8 +53,6 @@ CSV_TABLES = {
     ),
 }
 
-LOOKUP_BODY = "map<string, string>"
-
 INFO_BODY = """struct<
     type: string, achievements: boolean, mature: boolean, earlyAccess: boolean,
     releaseDate: string, tags: array<string>,
@@ -62,3 +68,10 @@ HISTORY_BODY = """array<struct<
         price: struct<amount: double, currency: string>, regular: struct<amount: double>, cut: int
     >
 >>"""
+
+
+def with_derived_columns(games: DataFrame) -> DataFrame:
+    """Add the game table's `DERIVED_COLUMNS`."""
+    return games.withColumns(
+        {"has_release_date": known("release_date"), "review_tier": review_tier("steam_score")}
+    )

@@ -1,16 +1,19 @@
 """A folder of named tables, which jobs read from and write to."""
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from saleclock.errors import MissingTablesError
+from saleclock.operators.reshape import literal_table
 from saleclock.scratch import scratch_folder
+from saleclock.session import note_input
 from saleclock.sources import filesystem
 from saleclock.sources.commits import Commit, CommitFolder
-from saleclock.sources.folders import read_documents, read_listings
-from saleclock.sources.schemas import CSV_TABLES, PARQUET_TABLES
+from saleclock.sources.folders import read_documents, read_listings, stream_documents
+from saleclock.sources.schemas import CSV_TABLES, DERIVED_COLUMNS, PARQUET_TABLES
 from saleclock.sources.staging import read_csv, write_csv
 
 _PARQUET = ".parquet"
@@ -77,15 +80,38 @@ class Warehouse:
         """Read tables, each with the schema that is declared for its name if there is one."""
         return [self._load(name, paths) for name, paths in self.locate(*names).items()]
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """A table with a declared schema, which has no rows until someone delivers or stores it."""
+        if self.has(name):
+            return self.read(name)
+        return literal_table(self.spark, [], PARQUET_TABLES[name])
+
+    def read_delivered(self, name: str) -> DataFrame:
+        """Like `read_or_empty`, but passing over any versions that jobs have stored."""
+        if paths := self._find(name, stored=False):
+            return self._load(name, paths)
+        return literal_table(self.spark, [], PARQUET_TABLES[name])
+
     def stream(self, name: str, batch_bytes: int) -> DataFrame:
-        """Read a delivered table as a stream of the Parquet files that it has and will get."""
-        folder, delivered = self._folders[-1], name + _PARQUET
-        if not filesystem.exists(self.spark, f"{folder}/{delivered}"):
-            raise MissingTablesError(folder, [name])
+        """Read a table as a stream of the files that it has and will get.
+
+        Of a stored table, these are the versions committed by now; a restart takes in later ones.
+        """
+        paths = self.locate(name)[name]
+        note_input(self.spark, lambda: min(self._measure(paths), batch_bytes))
         # By default Spark would skip a late file whose date is a week behind the newest.
         reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
-        # As a glob, the path may be a single file as well as a folder.
-        return reader.schema(PARQUET_TABLES[name]).parquet(f"{folder}/{{{delivered}}}")
+        if folder := self.loose_files(name):
+            return stream_documents(reader, folder)
+        # As a glob, the path may be a single file as well as one folder or several.
+        names = ",".join(posixpath.basename(path) for path in paths)
+        return reader.schema(PARQUET_TABLES[name]).parquet(
+            f"{posixpath.dirname(paths[0])}/{{{names}}}"
+        )
+
+    def loose_files(self, name: str) -> str | None:
+        """The folder of a table that consists of text or JSON files."""
+        return next((path for path in self._find(name) if path.endswith(_FILES)), None)
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
         """Write a new version of the table, to be published later or never."""
@@ -108,10 +134,10 @@ class Warehouse:
             rows.write.parquet(commit.folder)
         return Draft(self._load(name, [commit.folder], rows.schema), table, commit)
 
-    def _find(self, name: str) -> list[str]:
+    def _find(self, name: str, stored: bool = True) -> list[str]:
         suffixes = (_PARQUET, _FILES) if name in _FILE_READERS else (_PARQUET,)
         for folder in self._folders:
-            if commits := CommitFolder(self.spark, f"{folder}/{name}").current():
+            if stored and (commits := CommitFolder(self.spark, f"{folder}/{name}").current()):
                 return [commit.folder for commit in commits]
             for suffix in suffixes:
                 if filesystem.exists(self.spark, path := f"{folder}/{name}{suffix}"):
@@ -119,13 +145,19 @@ class Warehouse:
         return []
 
     def _load(self, name: str, paths: list[str], written: StructType | None = None) -> DataFrame:
+        note_input(self.spark, lambda: self._measure(paths))
         if paths[0].endswith(_FILES):
             return _FILE_READERS[name](self.spark, paths[0])
         if name in CSV_TABLES:
             return read_csv(self.spark, paths, CSV_TABLES[name])
         schema = written or PARQUET_TABLES.get(name)
+        if name in DERIVED_COLUMNS and not (written or paths[0].endswith(_PARQUET)):
+            schema = f"{schema}, {DERIVED_COLUMNS[name]}"
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
+    def _measure(self, paths: list[str]) -> int:
+        return sum(filesystem.total_bytes(self.spark, path) for path in paths)
+
 
 def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
     """The tables of a job that writes: to `out_dir` or, without one, to a new scratch folder.

@@ -9,7 +9,12 @@ import pytest
 
 from saleclock.errors import RejectedDocumentsError
 from saleclock.plans.dashboard.cohorts import read_eligible_games
-from saleclock.plans.ingest.history import load_price_history, merge_price_history
+from saleclock.plans.ingest.audits import pending_document_ids
+from saleclock.plans.ingest.history import (
+    load_price_history,
+    merge_price_history,
+    rejected_history_documents,
+)
 from saleclock.plans.ingest.metadata import (
     ENGAGEMENT_COLUMNS,
     build_core_tables,
@@ -19,7 +24,8 @@ from saleclock.plans.ingest.metadata import (
     upsert_game_tags,
 )
 from saleclock.plans.ingest.rebuild import rebuild_from_raw, run_stages
-from saleclock.plans.ingest.titles import resolve_title_ids
+from saleclock.plans.ingest.titles import lookup_answers, resolve_title_ids
+from saleclock.plans.ingest.update import apply_collection_batch
 from saleclock.plans.lifecycle.publish import build_analysis_tables
 from saleclock.sources.warehouse import Warehouse, open_warehouse, read_table
 from tests.builders import (
@@ -32,6 +38,7 @@ from tests.builders import (
     paste,
     price,
     response,
+    table,
     write_tables,
 )
 from tests.compare import assert_same_rows, defined_result, tuples
@@ -158,9 +165,53 @@ def test_rebuild_resumes_after_a_stop_and_starts_over_for_a_new_batch(spark, tmp
     quarantines = tables.read_all("metadata_quarantine", "history_quarantine")
     assert [tuples(rows, "game_id") for rows in quarantines] == [[("b",)], [("d",)]]
 
-    write_tables(tmp_path / "landing", **{**BATCH, "history_documents": []})
-    with stopping_before_commit("candidate_titles"), pytest.raises(Stopped):
-        run_stages(tables)
+    # Content of the same length, another mapping, and then the first batch again.
+    first, second = BATCH["history_documents"]
+    deeper = [{**first, "body": first["body"].replace('"cut": 50', '"cut": 75')}, second]
+    for changes in ({"history_documents": deeper}, {"game_list": listing(("A", "e"))}, {}):
+        write_tables(tmp_path / "landing", **{**BATCH, **changes})
+        with stopping_before_commit("candidate_titles"), pytest.raises(Stopped):
+            run_stages(tables)
+    assert len(list(Path(out_dir, "_progress", "rebuilds").iterdir())) == 4
+
+
+def test_an_empty_file_has_landed_and_is_rejected(spark, tmp_path, out_dir):
+    data_dir = deliver(tmp_path, "game_list", listing(("A", "a"), ("B", "b")))
+    for name in ("info_documents", "history_documents"):
+        (tmp_path / f"{name}.files").mkdir()
+        (tmp_path / f"{name}.files" / "a.json").touch()
+    assert tuples(pending_document_ids(spark, data_dir)) == [("history", "b"), ("info", "b")]
+    rejected = rejected_history_documents(spark, data_dir)
+    assert tuples(rejected, "game_id", "unreadable") == [("a", True)]
+    with pytest.raises(RejectedDocumentsError):
+        load_price_history(spark, data_dir, out_dir, strict=True)
+
+
+def test_a_very_long_title_loses_no_answer(spark):
+    long = 'x": \\é' * 12_000
+    whole = response(1, {"before": "a", long: "b", "after": None})
+    flaws = [whole["body"][:-1], whole["body"] + "}", whole["body"].replace(": null", ", null")]
+    responses = [whole, *(response(2, body) for body in flaws)]
+    answers = lookup_answers(table(spark, "lookup_responses", responses))
+    assert tuples(answers) == [("after", None, 1), ("before", "a", 1), (long, "b", 1)]
+
+
+def test_a_collection_batch_is_applied_once_and_the_next_on_top(spark, tmp_path, out_dir):
+    first = write_tables(tmp_path / "first", **BATCH)
+    with stopping_before_commit("game_tags"), pytest.raises(Stopped):
+        apply_collection_batch(spark, first, out_dir)
+    applied = apply_collection_batch(spark, first, out_dir)
+    assert_same_rows(applied, defined_result("apply_collection_batch", first))
+    assert tuples(read_table(spark, out_dir, "unlisted_price_ids")) == [("z", 1)]
+    assert tuples(read_table(spark, out_dir, "history_quarantine"), "game_id") == [("d",)]
+
+    later = {"info_documents": [document("a", "")]}
+    later["history_documents"] = [document("a", [history_entry(4, 2.5, 10.0, 75)])]
+    second = write_tables(tmp_path / "second", **{**BATCH, **later})
+    figures = apply_collection_batch(spark, second, out_dir).where("game_id = 'a'")
+    assert tuples(figures, "tags", "price_record_count", "first_discount_pct") == [(["x"], 3, 75)]
+    stored = read_table(spark, out_dir, "game_info")
+    assert tuples(stored, "game_id", "review_tier", "has_release_date") == [("a", "Good", True)]
 
 
 def test_jobs_that_share_an_output_folder_form_a_chain(spark, tmp_path, out_dir):
@@ -170,3 +221,10 @@ def test_jobs_that_share_an_output_folder_form_a_chain(spark, tmp_path, out_dir)
         job(spark, data_dir, out_dir)
     games = read_eligible_games(spark, data_dir, published_dir=out_dir)
     assert tuples(games, "title", "tags", "days_to_first_discount") == [("Also A", ["x"], 9)]
+
+
+def test_fetched_games_get_new_tags_and_the_others_keep_theirs(spark, tmp_path):
+    stored = [{"game_id": name, "title": name.upper(), "tag": "old"} for name in "abd"]
+    upserted = upsert_game_tags(spark, write_tables(tmp_path, **BATCH, game_tags=stored))
+    expected = [("a", "A", "x"), ("a", "Also A", "x"), ("b", "B", "old"), ("d", "D", "old")]
+    assert tuples(upserted) == expected

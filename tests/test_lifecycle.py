@@ -26,7 +26,7 @@ from saleclock.plans.lifecycle.summary import (
 )
 from saleclock.sources.warehouse import read_table
 from tests import worked
-from tests.builders import day, game, price, write_tables
+from tests.builders import day, game, listing, price, write_tables
 from tests.compare import assert_same_rows, defined_result, keyed, tuples
 
 T, N = True, None
@@ -114,11 +114,29 @@ def test_refresh_follows_late_records_the_cutoff_and_new_metadata(spark, tmp_pat
     assert first["g"]["discount_timing_eligible"] and not first["g"]["was_eligible"]
 
     again = refresh("again", game_history=history, game_info=info)
-    assert not any(row["new_records"] for row in again.values())
+    assert again == first
 
     history += [price("b", 380, 5.0, 10.0, 50, 1060), price("c", 305.5, 3.0, 30.0, 90, 1090)]
     later = refresh("later", game_history=history, game_info=[*info, game("f")])
     assert [later[name]["discount_timing_eligible"] for name in "cf"] == [False, T]
 
     history += [price("e", 50, 1.0, 5.0, 80, 1000)]
-    assert refresh("backdated", game_history=history, game_info=info)["e"]["new_records"] == 1
+    backdated = refresh("backdated", game_history=history, game_info=info)["e"]
+    assert backdated["price_record_count"] == later["e"]["price_record_count"] + 1
+    assert backdated["new_records"] == 0
+
+
+def test_refresh_notices_corrected_and_vanished_rows(spark, tmp_path, out_dir):
+    def refresh(folder: str, *history: dict) -> list[tuple]:
+        games = {"game_list": listing(("A", "a"), ("B", "b")), "game_info": [game("a"), game("b")]}
+        steady = [price("a", 0, 10.0, 10.0, 0), price("a", 300, 10.0, 10.0, 0, 1030)]
+        data_dir = write_tables(tmp_path / folder, game_history=[*steady, *history], **games)
+        outcome = refresh_discount_summary(spark, data_dir, out_dir)
+        published = read_table(spark, out_dir, "game_discount_summary")
+        assert_same_rows(published, defined_result("game_discount_summary", data_dir))
+        return tuples(outcome, "game_id", "price_record_count", "days_to_first_discount")
+
+    of_b = price("b", 0, 5.0, 5.0, 0)
+    assert refresh("first", price("a", 9, 5.0, 10.0, 50), of_b) == [("a", 3, 9), ("b", 1, None)]
+    moved = price("a", 120, 5.0, 10.0, 50)
+    assert refresh("corrected", moved, moved) == [("a", 3, 120), ("b", 0, None)]

@@ -7,6 +7,9 @@ import pytest
 from saleclock.catalog import JOBS
 from saleclock.plans.ingest.handoffs import catalog_titles
 from saleclock.plans.ingest.metadata import bridge_tags, flatten_metadata, type_games
+from saleclock.plans.lifecycle.publish import tallied_activity
+from saleclock.plans.lifecycle.records import price_timeline
+from saleclock.sources.warehouse import read_tables
 from tests.builders import document, game, info_body, table
 from tests.compare import executed_plan, physical_plan
 
@@ -50,13 +53,29 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "body" not in physical_plan(JOBS["pending_document_ids"](spark, sample_dir))
 
 
-@pytest.mark.parametrize(
-    "name", ["rejected_history_documents", "build_tag_bridge", "unresolved_titles"]
-)
+@pytest.mark.parametrize("name", ["rejected_history_documents", "build_tag_bridge"])
 def test_a_document_is_parsed_once(spark, sample_dir, name):
     assert count(r"from_json\(", physical_plan(JOBS[name](spark, sample_dir))) == 1
 
 
+def test_a_response_is_parsed_again_only_if_the_first_parse_fails(spark, sample_dir):
+    plan = physical_plan(JOBS["unresolved_titles"](spark, sample_dir))
+    assert count(r"from_json\(", plan) == 2
+    assert re.search(r"coalesce\(map_entries\(.*from_json\(.*CASE WHEN RLIKE\(.*from_json\(", plan)
+
+
+def test_the_checks_share_the_shuffle_of_the_summary(spark, strained_spark, awkward_dir):
+    for session, parts in ((spark, 1), (strained_spark, 2)):
+        history, game_info = read_tables(session, awkward_dir, "game_history", "game_info")
+        plan = executed_plan(tallied_activity(price_timeline(history), game_info))
+        assert count(r"FileScan parquet \[game_id#\d+,observed_at", plan) == parts
+
+
+@pytest.mark.parametrize("name", ["approx_price_quantiles", "approx_games_on_sale"])
+def test_sketches_leave_the_scan_all_its_tasks(spark, sample_dir, name):
+    assert "Coalesce" not in physical_plan(JOBS[name](spark, sample_dir))
+
+
 def test_plans_meet_games_in_an_equi_join(spark, sample_dir):
     plan = physical_plan(JOBS["horizon_curve"](spark, sample_dir))
     assert re.search(r"BroadcastHashJoin \[_band#\d+, _access#\d+\]", plan)
