@@ -4,6 +4,7 @@ Each `stream_*` function takes in what has landed and returns the result; run it
 `out_dir` to continue. To follow a feed without end, call `start(every=...)` on its follower.
 """
 
+from saleclock.streaming.dashboard import stream_feeds_to_dashboard
 from saleclock.streaming.documents import stream_history_documents, stream_title_mapping
 from saleclock.streaming.episodes import stream_discount_episodes
 from saleclock.streaming.prices import (
@@ -12,13 +13,16 @@ from saleclock.streaming.prices import (
     stream_first_discounts,
     stream_price_records,
 )
+from saleclock.streaming.runs import stream_run_reports
 
 __all__ = [
     "stream_current_prices",
     "stream_daily_sale_counts",
     "stream_discount_episodes",
+    "stream_feeds_to_dashboard",
     "stream_first_discounts",
     "stream_history_documents",
     "stream_price_records",
+    "stream_run_reports",
     "stream_title_mapping",
 ]

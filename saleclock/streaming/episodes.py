@@ -3,12 +3,12 @@
 A late record can extend, split or join episodes, but it cannot change anything before the last
 episode that started earlier than it. For each game in a batch, that episode is the anchor: only the
 records from its start on are sorted and worked through again, however long the game's past is.
+Without an anchor, all that came before the batch was at full price and is not needed either.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleclock.operators.skew import measure_skew
 from saleclock.plans.lifecycle.episodes import collapse_episodes
 from saleclock.plans.lifecycle.records import (
     IS_VALID,
@@ -19,9 +19,9 @@ from saleclock.plans.lifecycle.records import (
     to_records,
 )
 from saleclock.scratch import caching
-from saleclock.sources.incremental import AppendTable, UpsertTable
+from saleclock.sources.incremental import UpsertTable
 from saleclock.sources.warehouse import Warehouse, open_warehouse
-from saleclock.streaming.follower import Follower
+from saleclock.streaming.follower import Follower, price_events
 
 _NUMBER = "discount_episode_number"
 _SCHEMA = (
@@ -40,15 +40,15 @@ class DiscountEpisodes(Follower):
 
     def __init__(self, tables: Warehouse):
         super().__init__(tables)
-        self.records = AppendTable(tables.commits("episode_records"), RECORD_SCHEMA)
+        self.records = price_events(tables, "episode_records", RECORD_SCHEMA)
         self.episodes = UpsertTable(tables.commits(self.name), _SCHEMA, ["game_id", _NUMBER])
 
     def apply(self, rows, batch):
         if self.episodes.has_batch(batch):
             return
         valid = classify(to_records(rows)).where(IS_VALID)
-        arrived = self.records.append_new(valid, batch, time="observed_at")
-        if self.episodes.exists():
+        arrived = self.records.append_new(valid, batch)
+        if self.episodes.exists() and not arrived.isEmpty():
             self._revise(arrived, batch)
         else:
             self.episodes.upsert(collapse_episodes(record_timeline(arrived)), batch)
@@ -58,17 +58,19 @@ class DiscountEpisodes(Follower):
 
     def _revise(self, arrived: DataFrame, batch: int) -> None:
         """Replace the episodes from each touched game's anchor on, and drop those left over."""
-        records = self.records.read()
-        skew = measure_skew(records, "game_id", "observed_at")
-        from_anchor = F.col("anchor").isNull() | (F.struct(*RECORD_ORDER) >= F.col("anchor"))
+        from_anchor = F.coalesce(
+            F.struct(*RECORD_ORDER) >= F.col("anchor"), F.expr("observed_at >= since")
+        )
         with caching() as keep:
             touched = keep(arrived.groupBy("game_id").agg(F.min("observed_at").alias("since")))
-            stored = keep(self.episodes.read(lambda versions: skew.join(versions, touched)))
+            stored = keep(self.episodes.read(lambda versions: versions.join(touched, "game_id")))
             anchors = keep(_find_anchors(touched, stored))
-            recent = keep(skew.join(records, anchors).where(from_anchor).drop("anchor"))
+            starts = anchors.selectExpr("game_id", "nvl(anchor.observed_at, since) AS observed_at")
+            nearby = self.records.read_from(starts).join(anchors, "game_id")
+            recent = keep(nearby.where(from_anchor).drop("anchor", "since"))
             revised = keep(collapse_episodes(record_timeline(recent), earlier="settled"))
 
-            reopened = skew.join(stored, anchors).where(f"{_NUMBER} > settled")
+            reopened = stored.join(anchors, "game_id").where(f"{_NUMBER} > settled")
             left_over = reopened.join(revised, self.episodes.key, "left_anti")
             self.episodes.upsert(revised, batch, removed=left_over)
 
@@ -81,7 +83,7 @@ def _find_anchors(touched: DataFrame, episodes: DataFrame) -> DataFrame:
         .groupBy("game_id")
         .agg((F.max(_NUMBER) - 1).alias("settled"), F.max(first_record).alias("anchor"))
     )
-    return touched.select("game_id").join(anchors, "game_id", "left").fillna(0, "settled")
+    return touched.join(anchors, "game_id", "left").fillna(0, "settled")
 
 
 def stream_discount_episodes(

@@ -18,9 +18,9 @@ from saleclock.plans.lifecycle.records import (
     to_records,
 )
 from saleclock.plans.lifecycle.summary import EARLIEST_DAY
-from saleclock.sources.incremental import AppendTable, UpsertTable
+from saleclock.sources.incremental import UpsertTable
 from saleclock.sources.warehouse import Warehouse, open_warehouse
-from saleclock.streaming.follower import Follower, fold_into
+from saleclock.streaming.follower import Follower, fold_into, price_events
 
 
 class PriceRecords(Follower):
@@ -32,10 +32,10 @@ class PriceRecords(Follower):
     def __init__(self, tables: Warehouse):
         super().__init__(tables)
         schema = f"{RECORD_SCHEMA}, record_status string"
-        self.records = AppendTable(tables.commits(self.name), schema)
+        self.records = price_events(tables, self.name, schema)
 
     def apply(self, rows, batch):
-        self.records.append_new(classify(to_records(rows)), batch, time="observed_at")
+        self.records.append_new(classify(to_records(rows)), batch)
 
     def result(self):
         return self.records.read().select(
@@ -107,12 +107,12 @@ class DailySales(Follower):
 
     def __init__(self, tables: Warehouse):
         super().__init__(tables)
-        self.sales = AppendTable(tables.commits("counted_sales"), SALE_SCHEMA)
+        self.sales = price_events(tables, "counted_sales", SALE_SCHEMA)
         schema = "sale_date date, sale_count bigint, total_pct bigint, max_pct int"
         self.days = UpsertTable(tables.commits(self.name), schema, ["sale_date"])
 
     def apply(self, rows, batch):
-        new_sales = self.sales.append_new(sale_rows(rows), batch, time="observed_at")
+        new_sales = self.sales.append_new(sale_rows(rows), batch)
         figures = new_sales.select(
             utc_date("observed_at").alias("sale_date"),
             F.lit(1).alias("sale_count"),

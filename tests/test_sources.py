@@ -14,12 +14,12 @@ from saleclock.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from saleclock.sources.commits import CommitFolder
 from saleclock.sources.folders import read_documents, write_documents
 from saleclock.sources.imports import import_table
-from saleclock.sources.incremental import AppendTable, UpsertTable
+from saleclock.sources.incremental import EventTable, UpsertTable
 from saleclock.sources.staging import read_csv, write_csv
 from saleclock.sources.warehouse import Warehouse
 from tests.awkward import ODD_TEXTS
 from tests.builders import day, deliver, document, history_entry, listing, table
-from tests.compare import tuples
+from tests.compare import rows_scanned, tuples
 
 
 def test_csv_keeps_every_value(strained_spark, out_dir):
@@ -76,12 +76,13 @@ def test_only_replaced_and_abandoned_folders_are_superseded(spark, out_dir):
     assert out.commits("numbers").superseded() == [replaced.commit.folder, abandoned.commit.folder]
 
 
-def test_append_table_takes_each_row_and_each_batch_once(spark, out_dir):
+def test_event_table_takes_each_row_and_each_batch_once_through_a_compaction(spark, out_dir):
     schema = "at timestamp, value int"
-    log = AppendTable(CommitFolder(spark, out_dir), schema)
+    folder = CommitFolder(spark, out_dir)
+    log = EventTable(folder, schema, key="value", time="at", max_deltas=1)
 
     def add(batch, *rows):
-        return tuples(log.append_new(literal_table(spark, rows, schema), batch, time="at"))
+        return tuples(log.append_new(literal_table(spark, rows, schema), batch))
 
     old, new, late = (day(1), None), (day(9), 2), (day(-5), 3)
     assert add(1, old, old) == [old]
@@ -89,10 +90,25 @@ def test_append_table_takes_each_row_and_each_batch_once(spark, out_dir):
     assert add(3, old, new, late) == [late, new]
     assert add(3, old, new, late) == [late, new]
     assert tuples(log.read()) == [late, old, new]
+    assert len(folder.current()) == 1
     with pytest.raises(LostProgressError):
         add(1, (day(20), 4))
 
 
+def test_a_batch_reads_only_the_stored_events_near_its_own(spark, out_dir):
+    schema = "k bigint, at timestamp"
+    log = EventTable(CommitFolder(spark, out_dir), schema, key="k", time="at")
+    every_fortnight = f"timestamp_seconds({int(day(0).timestamp())} + id div 1000 * 14 * 86400)"
+    log.append_new(spark.range(200_000).selectExpr("id % 1000 AS k", f"{every_fortnight} AS at"), 1)
+
+    repeated, late, new = (7, day(14)), (7, day(15)), (8, day(2790))
+    arriving = literal_table(spark, [repeated, late, new], schema)
+    assert rows_scanned(log.read_near(arriving)) <= 5000
+    assert rows_scanned(log.read_from(arriving.where("k = 7"))) <= 12_000
+    assert tuples(log.append_new(arriving, 2)) == [late, new]
+    assert log.append_new(log.read().where("xxhash64(k, at) % 300 = 0"), 3).isEmpty()
+
+
 def test_upsert_table_follows_a_dictionary_through_compactions(spark, out_dir):
     schema = "k int, v string"
     folder = CommitFolder(spark, out_dir)
@@ -115,11 +131,11 @@ def test_upsert_table_follows_a_dictionary_through_compactions(spark, out_dir):
 
 
 def test_documents_come_back_from_their_files_unchanged(spark, out_dir):
-    bodies = {"plain": "{}", "a b+c%20é": '{\r\n  "type": "ü"\n}\n', "empty": ""}
+    bodies = {"plain": "{}", "a b+c%20é": '{\r\n  "type": "ü"\n}\n', "em pty+%": ""}
     documents = [document(name, body) for name, body in bodies.items()]
     write_documents(table(spark, "info_documents", documents), out_dir)
     assert tuples(read_documents(spark, out_dir), "file_name", "body", "byte_count") == sorted(
-        (f"{name}.json", body, len(body.encode())) for name, body in bodies.items() if body
+        (f"{name}.json", body, len(body.encode())) for name, body in bodies.items()
     )
 
 

@@ -1,12 +1,16 @@
 """Streams must end where the batch definitions do, however the feed is cut up or interrupted."""
 
+import json
 import os
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from saleclock.plans.dashboard.benchmarks import dashboard_plan_answers
+from saleclock.plans.dashboard.cohorts import Plan
 from saleclock.sources.warehouse import open_warehouse
+from saleclock.streaming.dashboard import stream_feeds_to_dashboard
 from saleclock.streaming.documents import HistoryDocuments, TitleMapping
 from saleclock.streaming.episodes import DiscountEpisodes
 from saleclock.streaming.prices import (
@@ -16,8 +20,19 @@ from saleclock.streaming.prices import (
     PriceRecords,
     stream_price_records,
 )
+from saleclock.streaming.runs import stream_run_reports
 from tests.awkward import awkward_tables
-from tests.builders import day, deliver, price, table
+from tests.builders import (
+    day,
+    deliver,
+    game,
+    history_entry,
+    listing,
+    price,
+    response,
+    table,
+    write_tables,
+)
 from tests.compare import assert_same_rows, defined_result, tuples
 from tests.faults import stopping_before_commit
 
@@ -110,3 +125,56 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, out_dir):
     finally:
         query.stop()
     assert tuples(prices.result()) == [("a", day(5), 10.0, 10.0, 0, False, 4.0)]
+
+
+def test_landed_files_reach_the_dashboard(spark, tmp_path, out_dir):
+    stored = {
+        "game_list": listing(("A", "a")),
+        "game_info": [game("a"), game("b")],
+        "game_tags": [],
+        "game_history": [price("a", 0, 10.0, 10.0, 0), price("a", 200, 10.0, 10.0, 0)],
+        "lookup_responses": [],
+        "plan_requests": [{"plan_id": 1, **Plan()._asdict()}],
+    }
+    for name, rows in stored.items():
+        data_dir = deliver(tmp_path / "data", name, rows)
+    files = tmp_path / "data" / "history_documents.files"
+    files.mkdir()
+
+    def follow() -> tuple:
+        answers = stream_feeds_to_dashboard(spark, data_dir, out_dir)
+        figures = ("matched_pct", "distinct_price_records", "cutoff", "rejected_files")
+        return tuples(answers, *figures)[0]
+
+    # The file of b lands before its id is listed, and the one of c is cut off on purpose.
+    (files / "b.json").write_text(json.dumps([history_entry(at, 8.0, 8.0, 0) for at in (0, 300)]))
+    (files / "c.json").write_text("[{")
+    assert follow() == (0, 2, day(200), 1)
+
+    deliver(tmp_path / "data", "lookup_responses", [response(1, {"B": "b"})])
+    (files / "a.json").write_text(json.dumps([history_entry(9, 5.0, 10.0, 50)]))
+    (files / "d.json").touch()
+    with stopping_before_commit("history_load_log"), pytest.raises(StreamingQueryException):
+        follow()
+    (files / "e.json").touch()
+    assert follow() == (50, 5, day(300), 3)
+    assert tuples(dashboard_plan_answers(spark, data_dir, out_dir), "matched_pct") == [(50,)]
+    assert stream_price_records(spark, out_dir).count() == 5
+
+
+def test_each_run_is_reported_once_as_the_log_then_stood(spark, tmp_path, out_dir):
+    def reports(folder: str, history: list[dict]) -> list[tuple]:
+        games = {"game_list": listing(("A", "a")), "game_info": [game("a")]}
+        data_dir = write_tables(tmp_path / folder, game_history=history, **games)
+        return tuples(stream_run_reports(spark, data_dir, out_dir))
+
+    history = [price("a", at, 10.0, 10.0, 0, fetched=30) for at in (0, 20, 20)]
+    history += [price("a", 20, 10.0, 10.0, 0, fetched=60), price("a", 9, 5.0, 10.0, 50, fetched=60)]
+    with stopping_before_commit("run_activity"), pytest.raises(StreamingQueryException):
+        reports("stopped", history)
+    history += [price("a", 20, 1.0, 10.0, 0, fetched=90), price("z", 80, 1.0, 1.0, 0, fetched=90)]
+    assert reports("resumed", history) == [
+        (day(30), 3, 2, 0, 2, 0, 0, 1, 1, day(20), True),
+        (day(60), 2, 1, 1, 3, 1, 0, 1, 0, day(20), True),
+        (day(90), 2, 2, 0, 5, 1, 1, 0, 0, day(80), False),
+    ]
