@@ -65,7 +65,8 @@ WORDINGS = {
         "If a copy of the MPL was not distributed with this file, You can obtain one",
     ),
     "GPL": (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public"
+        " License",
         "You should have received a copy of the GNU General Public License",
     ),
     "LGPL": (

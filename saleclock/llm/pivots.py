@@ -48,7 +48,7 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def choose_pivots(sample: pa.Array, count: int, reach: float) -> np.ndarray:
-    """Up to `count` pivots that start out of each other's reach and move to their cells' centres."""
+    """Up to `count` pivots that start out of each other's reach and move to cell centres."""
     points = directions(sample, np.bincount(sample.value_lengths().to_numpy()).argmax())
     pivots = points[:1]
     for point in points[1 : 4 * count]:

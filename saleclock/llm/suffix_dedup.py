@@ -68,8 +68,9 @@ def strip_repeated_passages(
     rest = _cut(F.when(changed, F.col("row.text").cast("binary")), _join_whole_characters)
     cut = marked.withColumn("rest", rest.cast("string"))
     text = F.when(changed, F.col("rest")).otherwise(F.col("row.text"))
-    survivor = F.when(~changed | F.col("rest").rlike(r"\S"), F.array(cut.row.withField("text", text)))
-    return cut.select(F.inline(survivor))
+    stays = ~changed | F.col("rest").rlike(r"\S")
+    # Unlike a filter, a generator does not have the texts cut a second time.
+    return cut.select(F.inline(F.when(stays, F.array(F.col("row").withField("text", text)))))
 
 
 def _with_repeats(docs: DataFrame, window: int, bucket_windows: int) -> DataFrame:

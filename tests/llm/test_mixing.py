@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from saleclock.llm import jobs
-from saleclock.llm.mixing import cycling_weights, document_sizes, plan_mix, repeat_documents
+from saleclock.llm.mixing import cycling_weights, plan_mix, repeat_documents
 from saleclock.operators.reshape import literal_table
 from tests.compare import physical_plan, records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns

@@ -23,7 +23,8 @@ def without(text: str | None, spans: list[tuple[int, int]]) -> bytes:
 
 
 def assert_matches_brute_force(spark, rows: list[tuple], window: int, **options) -> None:
-    found = records(remove_repeats(with_clashing_columns(documents(spark, rows)), window, **options))
+    docs = with_clashing_columns(documents(spark, rows))
+    found = records(remove_repeats(docs, window, **options))
     spans = plain.repeated_spans([text for _, text in rows], window)
     assert Counter(
         (row["doc_id"], row["kept"], *((span["start"], span["stop"]) for span in row["spans"]))
@@ -62,7 +63,9 @@ def test_random_texts_over_few_letters(spark, window, letters):
 def test_a_passage_in_every_document_is_split_over_buckets(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "MAX_BUCKETS", 40)
     long, short = prose(3, 70), prose(4, 22)
-    texts = [f"{prose(n, 9)}{edited(long, n, n % 2)}{n}{short}{prose(-n, 9)}" for n in range(5, 300)]
+    texts = [
+        f"{prose(n, 9)}{edited(long, n, n % 2)}{n}{short}{prose(-n, 9)}" for n in range(5, 300)
+    ]
     assert_matches_brute_force(spark, list(enumerate(texts)), 200, bucket_windows=2000)
 
 
@@ -95,5 +98,6 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_texts):
     spans, expected = plain.repeated_spans(list(sample_texts.values()), 200), []
     for (doc_id, text), own in zip(sample_texts.items(), spans):
         size, kept = len(text.encode()), without(text, own)
-        expected.append((doc_id, size, size - len(kept), len(own), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(own), digest))
     assert tuples(jobs.repeated_passages(spark, sample_dir)) == sorted(expected)

@@ -72,7 +72,8 @@ def test_every_block_decodes_on_its_own(stretches):
 def test_odd_rows_make_one_ordered_stream(spark, tmp_path):
     rows = [(None, "no id"), (-7, "same"), (-7, "same"), (-7, "then this"), *enumerate(ODD_TEXTS)]
     folder = str(tmp_path / "token files")
-    write_token_files(with_clashing_columns(documents(spark, rows[::-1])), folder, jobs.TOKENIZER, 1)
+    docs = with_clashing_columns(documents(spark, rows[::-1]))
+    write_token_files(docs, folder, jobs.TOKENIZER, 1)
     stored = sorted(records(read_token_files(spark, folder)), key=lambda row: row["start"])
     stream = []
     for row, (doc_id, text) in zip(stored, rows, strict=True):
