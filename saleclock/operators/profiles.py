@@ -1,7 +1,6 @@
 """First looks at a table. Each reads it once, however many columns it covers."""
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,30 +104,17 @@ def correlate(rows: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
 
     It is null where either is constant. Each pair is computed once and listed in both orders.
     """
-    names = list(variables)
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    cells = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in pairs)
-    numbers = F.array(*[value.cast("double") for value in variables.values()])
-    varies = "min(x) < max(x) AND min(y) < max(y)"
-    pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
-    triangle = (
-        rows.select(numbers.alias("numbers"))
-        .selectExpr("numbers", f"inline(array({cells}))")
-        .selectExpr("a", "b", "numbers[a] AS x", "numbers[b] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("a", "b")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"if({varies}, greatest(-1D, least(1D, {pearson})), NULL) AS correlation"),
-        )
-    )
-    places = range(len(names))
-    square = literal_table(
-        rows.sparkSession,
-        [(min(a, b), max(a, b), names[a], names[b]) for a in places for b in places],
-        "a int, b int, column_a string, column_b string",
+    numbers = rows.select(*[value.cast("double").alias(name) for name, value in variables.items()])
+
+    def cell(a: str, b: str) -> str:
+        x, y = sorted((a, b))
+        r = f"try_divide(regr_sxy({x}, {y}), sqrt(regr_sxx({x}, {y}) * regr_syy({x}, {y})))"
+        return f"struct('{a}' AS column_a, '{b}' AS column_b, count({x}, {y}) AS n, {r} AS r)"
+
+    cells = ", ".join(cell(a, b) for a in variables for b in variables)
+    return numbers.selectExpr(f"inline(array({cells}))").selectExpr(
+        "column_a", "column_b", "n", "if(abs(r) > 1, sign(r), r) AS correlation"
     )
-    return fill_groups(square, triangle, ["n"]).drop("a", "b")
 
 
 def _cells(
