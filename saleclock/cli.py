@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +22,11 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> int:
     """Run one job and show or save its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "rows"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(saleclock.__name__).setLevel(logging.INFO)
@@ -44,13 +46,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 1 if refused else 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, about: str = saleclock.__doc__
+) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master (default: that of spark-submit, or local)")
     common.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     common.add_argument("--rows", type=int, default=20, help="rows to show (default: 20)")
 
-    parser = argparse.ArgumentParser(prog="saleclock", description=saleclock.__doc__)
+    parser = argparse.ArgumentParser(prog="saleclock", description=about)
     commands = parser.add_subparsers(metavar="JOB", required=True)
 
     def add_command(name: str, job: Callable) -> argparse.ArgumentParser:
@@ -60,8 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_parameters(add_command(name, job), job)
+    if jobs is not JOBS:
+        return parser
 
     command = add_command("import_table", _import_table)
     command.add_argument("name", choices=list(PARQUET_TABLES))
