@@ -18,7 +18,20 @@ from saleclock.llm.sharding import assign_shards, rendezvous_shard
 from saleclock.llm.suffix_dedup import remove_repeats
 from saleclock.llm.token_files import read_token_files, write_token_files
 from saleclock.llm.vector_dedup import near_duplicate_vectors
-from saleclock.scratch import scratch_folder
+from saleclock.scratch import materialize, scratch_folder
+
+__all__ = [
+    "document_shards",
+    "embedding_duplicates",
+    "license_report",
+    "near_duplicates",
+    "packed_sequences",
+    "page_archive",
+    "quality_verdicts",
+    "repeated_passages",
+    "source_mix",
+    "token_stream",
+]
 
 TOKENIZER = "word_bpe_49k.json"
 # The ids that end a document in token files and in packed sequences.
@@ -124,7 +137,8 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    assigned = assign_shards(digests, "doc_id", [1] * shards, ties=["text_crc32", "size"])
+    ties = ["text_crc32", "size"]
+    assigned = assign_shards(materialize(digests), "doc_id", [1] * shards, ties=ties)
     return assigned.withColumn("grown_shard", rendezvous_shard("doc_id", [1] * (shards + 1)))
 
 

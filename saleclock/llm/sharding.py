@@ -36,14 +36,14 @@ def assign_shards(
     """Add each row's `shard` and its `slot` there, replacing any columns of those names.
 
     Slots run from 0 without gaps, in an order that the seed shuffles. Rows that share a key, null
-    included, get the same shard and neighbouring slots in the order of the `ties` columns. Other
-    columns pass through whatever they hold, and no rows give no rows.
+    included, get the same shard and a slot each; the `ties` columns tell them apart. Other columns
+    pass through whatever they hold, and no rows give no rows.
 
     A shard is numbered in blocks, each starting at the count of those before it, so that no task
-    has to sort a whole shard.
+    has to sort a whole shard or all the rows of a hot key. The rows are read twice.
     """
     block_bits = shuffle_partitions(rows.sparkSession).bit_length() + 1
-    draw = F.xxhash64(key, F.lit(seed))
+    draw = F.xxhash64(key, *ties, F.lit(seed))
     placed = rows.select(
         F.struct("*").alias("row"),
         rendezvous_shard(key, weights, seed).alias("shard"),
@@ -60,7 +60,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as Parquet files of consecutive slots."""
+    """Write the result of `assign_shards` to a new folder, as Parquet files in slot order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
