@@ -129,7 +129,8 @@ def _windows_with_common_token(texts: DataFrame, window: int) -> DataFrame:
             yield {"key": keys, "common": common[which[starts]], **found.joined(starts).places()}
 
     everything = F.struct(F.lit(0).alias("start"), (F.length("text") - window + 1).alias("stop"))
-    whole = texts.withColumn("spans", F.array(everything))
+    # In a fixed order, a task that is run again sends the same runs under the same keys.
+    whole = texts.sortWithinPartitions(*_TEXT).withColumn("spans", F.array(everything))
     listed = map_batches(whole, list_tokens, f"key long, common boolean, {_PLACES}")
     uses = F.count("*").over(Window.partitionBy("key"))
     return listed.withColumn("uses", uses).where("common OR uses > 1")
