@@ -93,11 +93,11 @@ class Warehouse:
         return literal_table(self.spark, [], PARQUET_TABLES[name])
 
     def stream(self, name: str, batch_bytes: int) -> DataFrame:
-        """Read a table as a stream of the files that it has and will get.
+        """Read a table of the source folder as a stream of the files that it has and will get.
 
         Of a stored table, these are the versions committed by now; a restart takes in later ones.
         """
-        paths = self.locate(name)[name]
+        paths = self._source().locate(name)[name]
         note_input(self.spark, lambda: min(self._measure(paths), batch_bytes))
         # By default Spark would skip a late file whose date is a week behind the newest.
         reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
@@ -110,8 +110,8 @@ class Warehouse:
         )
 
     def loose_files(self, name: str) -> str | None:
-        """The folder of a table that consists of text or JSON files."""
-        return next((path for path in self._find(name) if path.endswith(_FILES)), None)
+        """The folder of a table in the source folder, if it consists of text or JSON files."""
+        return next((path for path in self._source()._find(name) if path.endswith(_FILES)), None)
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
         """Write a new version of the table, to be published later or never."""
@@ -125,6 +125,9 @@ class Warehouse:
         """Add the rows to a table that was written here, all at once, and return them as stored."""
         return self._write(name, rows, full=False).publish()
 
+    def _source(self) -> "Warehouse":
+        return Warehouse(self.spark, self._folders[-1])
+
     def _write(self, name: str, rows: DataFrame, *, full: bool) -> Draft:
         table = self.commits(name)
         commit = table.begin(table.next_number(), full=full)

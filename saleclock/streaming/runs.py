@@ -46,9 +46,10 @@ class RunReports(Follower):
         new = self.tables.read(self.feed).withColumn("run", F.unix_micros("fetched_at"))
         if landed := self._deliveries():
             new = new.where(F.col("fetched_at") > instant_at(max(landed)))
-        landing = landings.begin(landings.next_number(), full=False)
-        new.write.partitionBy("run").parquet(landing.folder)
-        landings.finish(landing)
+        if not new.isEmpty():
+            landing = landings.begin(landings.next_number(), full=False)
+            new.write.partitionBy("run").parquet(landing.folder)
+            landings.finish(landing)
 
         filesystem.touch(spark, f"{self.notices}/_STARTED")
         announced = filesystem.child_names(spark, self.notices)

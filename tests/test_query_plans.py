@@ -5,6 +5,7 @@ import re
 import pytest
 
 from saleclock.catalog import JOBS
+from saleclock.operators.components import lowest_partner
 from saleclock.plans.ingest.handoffs import catalog_titles
 from saleclock.plans.ingest.metadata import bridge_tags, flatten_metadata, type_games
 from saleclock.plans.lifecycle.publish import tallied_activity
@@ -81,7 +82,7 @@ def test_plans_meet_games_in_an_equi_join(spark, sample_dir):
     assert re.search(r"BroadcastHashJoin \[_band#\d+, _access#\d+\]", plan)
 
 
-@pytest.mark.parametrize("name", ["bridge", "catalog"])
+@pytest.mark.parametrize("name", ["bridge", "catalog", "components"])
 def test_an_id_with_very_many_titles_is_split_in_its_join(spark, name):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -94,6 +95,8 @@ def test_an_id_with_very_many_titles_is_split_in_its_join(spark, name):
     if name == "bridge":
         documents = table(session, "info_documents", [document("hot", info_body(tags=["x"]))])
         result = bridge_tags(type_games(game_list, flatten_metadata(documents)))
+    elif name == "components":
+        result = game_list.join(lowest_partner(game_list, "game_id", "title"), "game_id")
     else:
         game_tags = table(session, "game_tags", [{"game_id": "hot", "tag": "x"}])
         result = catalog_titles(game_list, table(session, "game_info", [game("hot")]), game_tags)

@@ -130,3 +130,11 @@ def test_bootstrap_matches_resampling_by_hand_and_ignores_layout(spark):
 
     again = keyed(mean_intervals(rows.repartition(5), "label", "value"), "label")
     assert [again["skewed"]["ci_low"], again["skewed"]["ci_high"]] == bounds
+
+
+def test_no_resample_of_a_tiny_group_is_lost_for_being_empty(spark):
+    pairs = groups(spark, {f"pair {number}": [0.0, 1.0] for number in range(400)})
+    intervals = records(mean_intervals(pairs, "label", "value", resamples=1))
+    # A lost resample would leave the interval at the mean: in 31 percent of pairs, not 20.
+    at_the_mean = sum(row["ci_low"] == row["ci_high"] for row in intervals) / len(intervals)
+    assert at_the_mean == pytest.approx(0.2, abs=0.05)
