@@ -79,7 +79,7 @@ def test_build_feeds_the_dashboard(spark, worked_dir, out_dir):
 
     answer = (4, 3, 2, 1, 200 / 3, 100 / 3, T)
     assert tuples(plan_benchmark(spark, worked_dir)) == [answer]
-    assert tuples(dashboard_plan_answers(spark, worked_dir, out_dir)) == [(1, *answer)]
+    assert tuples(dashboard_plan_answers(spark, worked_dir, out_dir)) == [(1, *answer, T)]
     curve = horizon_curve(spark, worked_dir, out_dir)
     assert tuples(curve, *curve.columns[1:4]) == [(30, 4, 2), (90, 3, 2), (180, 3, 2), (365, 3, 2)]
     depths = [row[-2:] for row in tuples(depth_by_timing(spark, worked_dir, out_dir))]
