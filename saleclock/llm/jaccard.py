@@ -78,17 +78,18 @@ def _later_copies(texts: DataFrame, scheme: PartEnum, block_documents: int) -> D
         .where("n > 1")
     )
     members = members.join(groups, "leader")
-    involved = settle(texts.join(members, "doc_id", "left_semi"))
+    largest_group = members.groupBy("doc_id").agg(F.max("blocks").alias("blocks"))
+    involved = settle(texts.join(largest_group, "doc_id"))
 
-    def links_in(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("doc_id", *_TILE).join(involved, "doc_id")
+    def links_in(tiles: DataFrame, among: DataFrame) -> DataFrame:
+        filled = tiles.select("doc_id", *_TILE).join(among.drop("blocks"), "doc_id")
         ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
         return settle(map_batches(ordered, partial(_verify, scheme=scheme), "node long, root long"))
 
-    roots = connected_components(links_in(_block_tiles(members)))
+    roots = connected_components(links_in(_block_tiles(members), involved))
     if not groups.where("blocks > 1").isEmpty():
         tiles = _cross_tiles(members.where("blocks > 1"), roots.toDF("doc_id", "root"))
-        roots = connected_components(roots.union(links_in(tiles)))
+        roots = connected_components(roots.union(links_in(tiles, involved.where("blocks > 1"))))
     return roots.toDF("doc_id", "root")
 
 

@@ -20,8 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleclock.llm.arrays import binary_column, byte_view, look_up, mix, runs, spread
-from saleclock.llm.partenum import PartEnum, Signatures
+from saleclock.llm.arrays import binary_column, byte_view, look_up, mix, offsets_of, runs, spread
+from saleclock.llm.partenum import FINEST_BAND, PartEnum, Signatures
 from saleclock.llm.tasks import Batches, Columns, map_batches, map_groups, portions, settle
 from saleclock.operators.reshape import shuffle_partitions
 
@@ -31,6 +31,7 @@ SAMPLE_ONE_IN, COMMON_FROM = 64, 6
 # Bounds the broadcast at 24 MB. A signature beyond it has under a millionth of all uses.
 MAX_COMMON = 1 << 20
 
+_BANDS = 32
 _ENTRY = np.dtype([("doc_id", "<i8"), ("need", "<i4"), ("band", "<i4")])
 _USES = "doc_id long, band int, need int, frequency long, leader long, signatures long"
 
@@ -50,8 +51,10 @@ def candidate_groups(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     that a few near copies share make one group or a few. `size` is about the document's shingles.
     """
     spark = texts.sparkSession
-    common, estimate = _survey_signatures(texts, scheme)
-    shards = max(estimate // SHARD_SIGNATURES, shuffle_partitions(spark))
+    common, per_band = _sample_signatures(texts, scheme)
+    shard_size = np.clip(per_band.sum() // shuffle_partitions(spark), 1 << 12, SHARD_SIGNATURES)
+    # The sample may have missed the few documents of a band, however long they are.
+    shards = 1 + (per_band + (SAMPLE_ONE_IN << np.arange(_BANDS)) // 2) // shard_size
     shared = spark.sparkContext.broadcast(common)
     pack = partial(_pack, scheme=scheme, common=shared, shards=shards)
     packets = map_batches(texts, pack, "shard long, common boolean, codes binary, entries binary")
@@ -69,15 +72,16 @@ def candidate_groups(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
-def _survey_signatures(texts: DataFrame, scheme: PartEnum) -> tuple[_Common, int]:
-    """The common signatures, and about how many signatures there are in all."""
+def _sample_signatures(texts: DataFrame, scheme: PartEnum) -> tuple[_Common, np.ndarray]:
+    """The common signatures, and about how many signatures each band has, from the finest on."""
 
     def list_signatures(batches: Batches) -> Iterator[Columns]:
         for doc_ids, found in _signed(batches, scheme):
-            yield {"value": found.values.view(np.int64), "doc_id": doc_ids[found.entries]}
+            owner = {"doc_id": doc_ids[found.entries], "band": found.bands[found.entries]}
+            yield {"value": found.values.view(np.int64), **owner}
 
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
-    listed = settle(map_batches(sample, list_signatures, "value long, doc_id long"))
+    listed = settle(map_batches(sample, list_signatures, "value long, doc_id long, band int"))
     commonest = (
         listed.groupBy("value")
         .agg(F.count("*").alias("uses"), F.min("doc_id").alias("leader"))
@@ -89,7 +93,8 @@ def _survey_signatures(texts: DataFrame, scheme: PartEnum) -> tuple[_Common, int
     values, uses, leaders = (column.to_numpy() for column in commonest.columns)
     order = np.argsort(values.view(np.uint64))
     common = _Common(values.view(np.uint64)[order], SAMPLE_ONE_IN * uses[order], leaders[order])
-    return common, SAMPLE_ONE_IN * listed.count()
+    counts = dict(listed.groupBy("band").count().collect())
+    return common, SAMPLE_ONE_IN * np.array([counts.get(FINEST_BAND + n, 0) for n in range(_BANDS)])
 
 
 def _signed(batches: Batches, scheme: PartEnum) -> Iterator[tuple[np.ndarray, Signatures]]:
@@ -99,17 +104,24 @@ def _signed(batches: Batches, scheme: PartEnum) -> Iterator[tuple[np.ndarray, Si
         yield part["doc_id"].to_numpy()[found.rows], found
 
 
-def _pack(batches: Batches, scheme: PartEnum, common: Broadcast, shards: int) -> Iterator[Columns]:
+def _pack(
+    batches: Batches, scheme: PartEnum, common: Broadcast, shards: np.ndarray
+) -> Iterator[Columns]:
     """A row per shard with the 32-bit `codes` of signatures, and the `entries` they belong to.
 
-    A signature's high bits choose its shard and its low bits are its code; a chance collision only
-    adds a candidate. A common signature goes to its document's shard, coded by its rank.
+    Each band has its own `shards`, which keeps a document's signatures together. A signature's high
+    bits choose among them and its low bits are its code; a chance collision only adds a candidate.
+    A common signature goes to a shard chosen by its document, and is coded by its rank.
     """
+    first_shard = offsets_of(shards)
     for doc_ids, found in _signed(batches, scheme):
         entries = np.rec.fromarrays([doc_ids, found.needs, found.bands], dtype=_ENTRY)
-        codes, packet = found.values.astype("<u4"), 2 * ((found.values >> 32) * shards >> 32)
+        codes, draws = found.values.astype("<u4"), found.values >> 33
         hits, ranks = look_up(common.value.values, found.values)
-        codes[hits], packet[hits] = ranks, 2 * (mix(doc_ids[found.entries[hits]]) % shards) + 1
+        codes[hits], draws[hits] = ranks, mix(doc_ids[found.entries[hits]]) >> 33
+        band = (found.bands - FINEST_BAND)[found.entries]
+        packet = 2 * (first_shard[band] + (draws.view(np.int64) * shards[band] >> 31))
+        packet[hits] += 1
         packet, order = _sorted_with_order(packet)
         starts, _ = runs(packet)
         bounds = np.append(starts, len(order))

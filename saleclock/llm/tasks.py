@@ -11,12 +11,14 @@ from weakref import WeakSet
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import saleclock
 from saleclock.llm import files
 from saleclock.llm.arrays import runs, slices_up_to
+from saleclock.operators.reshape import shuffle_partitions
 from saleclock.scratch import materialize, scratch_folder
 from saleclock.sources.filesystem import qualified
 
@@ -48,13 +50,17 @@ def map_batches(
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Call the function with all the rows of each integer key. The caller bounds their size."""
+    """Call the function with all the rows of each key. The caller bounds their size.
+
+    Keys are consecutive integers, so dealing them out in turn loads the tasks evenly.
+    """
 
     def each_group(batches: Batches) -> Iterator[Columns]:
         for _, group in grouped(batches, key):
             yield from function(pa.Table.from_batches(list(group)))
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), each_group, schema)
+    dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), F.col(key).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(key), each_group, schema)
 
 
 def grouped(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
