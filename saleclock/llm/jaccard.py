@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from saleclock.llm.arrays import merge_labels, offsets_of
 from saleclock.llm.columns import ids_and_texts
+from saleclock.llm.forests import lowest_linked
 from saleclock.llm.partenum import PartEnum, Sets
 from saleclock.llm.signature_groups import candidate_groups
 from saleclock.llm.tasks import Batches, Columns, grouped, map_batches, portions, settle
-from saleclock.operators.components import connected_components
 
 BLOCK_DOCUMENTS = 512
+# Up to so many candidates are broadcast, to keep the other texts out of the shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 # A longer document counts towards its block as several.
 _SHINGLES_PER_DOCUMENT = 1024
 _TILE = ("leader", "low", "high")
@@ -68,33 +70,43 @@ def drop_near_duplicates(
 def _later_copies(texts: DataFrame, scheme: PartEnum, block_documents: int) -> DataFrame:
     """The `doc_id` of every document that is linked to a lower one, and the lowest as `root`."""
     texts = texts.where(F.col("doc_id").isNotNull())
-    load = F.greatest(F.col("size") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / block_documents
-    members = settle(candidate_groups(texts, scheme)).withColumn("load", load)
-    # Scouts join every block of their group, to tie together what the blocks find.
-    scouts = F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(3)])
-    groups = settle(
-        members.groupBy("leader")
-        .agg(F.count("*").alias("n"), _blocks().alias("blocks"), scouts.alias("scouts"))
-        .where("n > 1")
-    )
-    members = members.join(groups, "leader")
-    largest_group = members.groupBy("doc_id").agg(F.max("blocks").alias("blocks"))
-    involved = settle(texts.join(largest_group, "doc_id"))
-
-    def links_in(tiles: DataFrame, among: DataFrame) -> DataFrame:
-        filled = tiles.select("doc_id", *_TILE).join(among.drop("blocks"), "doc_id")
+    members = settle(_with_group_layout(candidate_groups(texts, scheme), block_documents))
+    total, crowded = members.agg(F.count("*"), F.count_if(F.col("blocks") > 1)).first()
+
+    def links_in(tiles: DataFrame, among: DataFrame, count: int) -> DataFrame:
+        needed = texts
+        if count <= MAX_BROADCAST_IDS:
+            needed = texts.join(F.broadcast(among.select("doc_id")), "doc_id", "left_semi")
+        filled = tiles.select("doc_id", *_TILE).join(needed, "doc_id")
         ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
-        return settle(map_batches(ordered, partial(_verify, scheme=scheme), "node long, root long"))
+        return map_batches(ordered, partial(_verify, scheme=scheme), "node long, root long")
 
-    roots = connected_components(links_in(_block_tiles(members), involved))
-    if not groups.where("blocks > 1").isEmpty():
-        tiles = _cross_tiles(members.where("blocks > 1"), roots.toDF("doc_id", "root"))
-        roots = connected_components(roots.union(links_in(tiles, involved.where("blocks > 1"))))
+    roots = lowest_linked(links_in(_block_tiles(members), members, total), total)
+    if crowded:
+        crowds = members.where("blocks > 1")
+        tiles = _cross_tiles(crowds, roots.toDF("doc_id", "root"))
+        roots = lowest_linked(roots.union(links_in(tiles, crowds, crowded)), total + crowded)
     return roots.toDF("doc_id", "root")
 
 
-def _blocks() -> Column:
-    return F.ceil(F.sum("load"))
+def _with_group_layout(candidates: DataFrame, block_documents: int) -> DataFrame:
+    """The members of groups of two or more, with their `load` and their group's `blocks`.
+
+    Three members of each group are scouts, which join every block to tie together what they find.
+    """
+    load = F.greatest(F.col("size") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / block_documents
+    members = candidates.withColumn("load", load)
+    scouts = F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(3)])
+    # With the leader as a result of the aggregate, the join shuffles both sides and can be split.
+    groups = members.groupBy(F.col("leader").alias("group")).agg(
+        F.max("leader").alias("leader"),
+        F.count("*").alias("n"),
+        F.ceil(F.sum("load")).alias("blocks"),
+        scouts.alias("scouts"),
+    )
+    is_scout = F.array_contains("scouts", F.col("doc_id")).alias("is_scout")
+    laid_out = members.join(groups.where("n > 1"), "leader")
+    return laid_out.select("leader", "doc_id", "load", "blocks", is_scout)
 
 
 def _block_among(count: str) -> Column:
@@ -104,9 +116,8 @@ def _block_among(count: str) -> Column:
 def _block_tiles(members: DataFrame) -> DataFrame:
     """One tile for each block of each group."""
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    is_scout = F.array_contains("scouts", F.col("doc_id"))
-    block = F.explode(F.when(is_scout, everywhere).otherwise(F.array(_block_among("blocks"))))
-    return members.withColumn("low", block).withColumn("high", F.col("low"))
+    blocks = F.when(F.col("is_scout"), everywhere).otherwise(F.array(_block_among("blocks")))
+    return members.withColumn("low", F.explode(blocks)).withColumn("high", F.col("low"))
 
 
 def _cross_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -116,11 +127,11 @@ def _cross_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     with a later block.
     """
     rooted = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    rooted = settle(rooted.select("leader", "doc_id", "load", "root"))
     loads = rooted.groupBy("leader", "root").agg(F.sum("load").alias("load"))
-    divided = settle(
-        loads.groupBy("leader")
+    divided = (
+        loads.groupBy(F.col("leader").alias("group"))
         .agg(
+            F.max("leader").alias("leader"),
             F.count("*").alias("components"),
             F.max_by("root", F.struct("load", "root")).alias("main"),
             F.ceil(F.max("load")).alias("main_blocks"),

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from saleclock.llm import jobs
+from saleclock.llm import forests, jaccard, jobs
 from saleclock.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from saleclock.llm.partenum import FINEST_BAND, PartEnum
 from saleclock.llm.signature_groups import candidate_groups
@@ -57,7 +57,10 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
 
 
 @pytest.mark.parametrize("block_documents", [512, 20])
-def test_a_crowd_of_near_copies_around_the_threshold(spark, block_documents):
+def test_a_crowd_of_near_copies_around_the_threshold(spark, monkeypatch, block_documents):
+    if block_documents == 20:
+        monkeypatch.setattr(jaccard, "MAX_BROADCAST_IDS", 0)
+        monkeypatch.setattr(forests, "LINKS_PER_TASK", 1000)
     base = prose(2, 110)
     texts = [edited(base, n, 1 + n % 5) for n in range(700)] + [prose(3, 30)] * 50
     assert_matches_brute_force(spark, texts, PartEnum(), block_documents=block_documents)
