@@ -90,22 +90,24 @@ def _later_copies(texts: DataFrame, scheme: PartEnum, block_documents: int) -> D
 
 
 def _with_group_layout(candidates: DataFrame, block_documents: int) -> DataFrame:
-    """The members of groups of two or more, with their `load` and their group's `blocks`.
+    """The members of the groups that need verifying, with their `load` and their group's `blocks`.
 
-    Three members of each group are scouts, which join every block to tie together what they find.
+    A group does not if it has one member, or if all of them also meet under one lower leader. Three
+    members of each group are scouts, which join every block to tie together what the blocks find.
     """
     load = F.greatest(F.col("size") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / block_documents
-    members = candidates.withColumn("load", load)
+    lowest_leader = F.min("leader").over(Window.partitionBy("doc_id"))
+    members = candidates.withColumns({"load": load, "lowest": lowest_leader})
     scouts = F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(3)])
     # With the leader as a result of the aggregate, the join shuffles both sides and can be split.
     groups = members.groupBy(F.col("leader").alias("group")).agg(
         F.max("leader").alias("leader"),
-        F.count("*").alias("n"),
+        F.expr("count(*) > 1 AND (min(lowest) < max(lowest) OR every(lowest = leader)) AS needed"),
         F.ceil(F.sum("load")).alias("blocks"),
         scouts.alias("scouts"),
     )
     is_scout = F.array_contains("scouts", F.col("doc_id")).alias("is_scout")
-    laid_out = members.join(groups.where("n > 1"), "leader")
+    laid_out = members.join(groups.where("needed"), "leader")
     return laid_out.select("leader", "doc_id", "load", "blocks", is_scout)
 
 
