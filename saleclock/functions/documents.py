@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saleclock.functions import ColumnOrName
 
 DOCUMENT_SUFFIX = ".json"
+STRING_MAP = "map<string, string>"
 
 # Keys that no body can guess, and so none can imitate the end of its envelope.
 _OPEN, _CLOSE = (secrets.token_hex(8) for _ in range(2))
@@ -71,5 +72,5 @@ def parse_members(body: ColumnOrName) -> Column:
         return F.transform(F.sequence(F.lit(0), F.array_size(items) - 2, F.lit(2)), member)
 
     paired = F.transform(F.array(parse_whole(as_array, "array<string>")), pair_up)[0]
-    parsed = F.map_entries(parse_whole(body, "map<string, string>"))
+    parsed = F.map_entries(parse_whole(body, STRING_MAP))
     return F.coalesce(parsed, F.when(F.rlike(body, F.lit(_FLAT_OBJECT)), paired))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saleclock.functions.buckets import PRICE_BANDS, SALE_BINS, TIMINGS, price_tier, review_tier
 from saleclock.functions.distributions import chi_square_tail, f_tail, t_tails
-from saleclock.functions.documents import document_id, parse_whole
+from saleclock.functions.documents import STRING_MAP, document_id, parse_whole
 from saleclock.functions.prices import (
     DISCOUNT,
     FULL_PRICE,
@@ -18,7 +18,7 @@ from saleclock.functions.prices import (
 )
 from saleclock.functions.times import parse_day, parse_instant, utc_date
 from saleclock.operators.reshape import literal_table
-from saleclock.sources.schemas import HISTORY_BODY, INFO_BODY, LOOKUP_BODY
+from saleclock.sources.schemas import HISTORY_BODY, INFO_BODY
 from tests.builders import history_entry, info_body
 
 
@@ -127,7 +127,7 @@ def test_document_id_drops_only_the_last_suffix(evaluate):
 @pytest.mark.parametrize(
     ("value", "data_type"),
     [
-        ({"A": "a", "B": None}, LOOKUP_BODY),
+        ({"A": "a", "B": None}, STRING_MAP),
         (info_body(tags=["x", None], other={"deep": [{"er": 1}]}), INFO_BODY),
         ([history_entry(0, 5.5, 11.0, 50), None], HISTORY_BODY),
     ],
