@@ -31,6 +31,8 @@ BUCKET_WINDOWS = 3_000_000
 SAMPLES_PER_BUCKET = 16
 # Bounds the sample and the broadcast. Larger corpora cut each bucket further, by token.
 MAX_BUCKETS = 1 << 16
+# A token is crowded if its windows would fill so many buckets.
+CROWD_BUCKETS = 4
 
 _TEXT = ["doc", "variant"]
 _PLACES = "doc long, variant long, first int, count int"
@@ -98,8 +100,9 @@ def _find_repeats(texts: DataFrame, window: int, bucket_windows: int) -> DataFra
     cells = max(-(-total // bucket_windows), shuffle_partitions(spark))
     buckets = min(cells, MAX_BUCKETS)
     sample = _sample_windows(texts, candidates, window, total, SAMPLES_PER_BUCKET * buckets)
-    splitters = spark.sparkContext.broadcast(Splitters(sample, window, buckets))
-    route = partial(_route, window=window, splitters=splitters, cuts=-(-cells // buckets))
+    crowd_share = CROWD_BUCKETS * bucket_windows / total
+    splitters = Splitters(sample, window, buckets, -(-cells // buckets), crowd_share)
+    route = partial(_route, window=window, splitters=spark.sparkContext.broadcast(splitters))
     schema = f"cell long, {_PLACES}, anchor int, content binary"
     routed = map_batches(texts.join(candidates, _TEXT), route, schema)
     repeated = map_groups(routed, "cell", partial(_search_bucket, window=window), _PLACES)
@@ -123,8 +126,7 @@ def _windows_with_common_token(texts: DataFrame, window: int) -> DataFrame:
             frequent = tokens[common]
             sends = np.zeros(len(found), bool)
             sends[firsts[~already_sent]] = True
-            gap = found.at[1:] != (found.at + found.count)[:-1]
-            starts = np.flatnonzero(np.append(True, gap | sends[1:] | sends[:-1]))
+            starts = np.flatnonzero(found.gaps() | sends | np.roll(sends, 1))
             keys = np.where(sends, hashes, found.identities()).view(np.int64)[starts]
             yield {"key": keys, "common": common[which[starts]], **found.joined(starts).places()}
 
@@ -174,16 +176,15 @@ def _sample_windows(
     return texts.join(F.broadcast(drawn), _TEXT).withColumn("text", content).toArrow()
 
 
-def _route(batches: Batches, window: int, splitters: Broadcast, cuts: int) -> Iterator[Columns]:
-    """Address runs to their buckets. Those already known to repeat travel without content."""
-    cells = splitters.value.buckets * cuts
+def _route(batches: Batches, window: int, splitters: Broadcast) -> Iterator[Columns]:
+    """Address runs to their cells. Those already known to repeat travel without content."""
 
-    def rows(found: Runs, bucket: np.ndarray | None) -> Columns:
-        if bucket is None:
-            cell = found.identities() % cells
+    def rows(found: Runs, cell: np.ndarray | None) -> Columns:
+        if cell is None:
+            found = found.joined(np.flatnonzero(found.gaps()))
+            cell = found.identities() % splitters.value.cells
             content = binary_column(found.data[:0], np.zeros(len(found) + 1, np.int64))
         else:
-            cell = bucket * cuts + (found.token_hashes() % cuts).astype(np.int64)
             content = found.contents()
         return {"cell": cell, "anchor": found.anchor, "content": content, **found.places()}
 
@@ -191,8 +192,8 @@ def _route(batches: Batches, window: int, splitters: Broadcast, cuts: int) -> It
         kinds = found.contents().dictionary_encode().indices.to_numpy()
         _, firsts, which, counts = np.unique_all(kinds)
         yield rows(found[counts[which] > 1], None)
-        for some, bucket in splitters.value.assign(found[firsts]):
-            yield rows(some, bucket)
+        for some, cell in splitters.value.assign(found[firsts]):
+            yield rows(some, cell)
 
 
 def _search_bucket(bucket: pa.Table, window: int) -> Iterator[Columns]:

@@ -29,6 +29,8 @@ from saleclock.llm.arrays import (
 from saleclock.llm.words import eight_bytes
 
 MIN_WINDOW, MAX_WINDOW = 8, 4096
+# Windows that travel alone take far more room than in runs, so they get so many times the cells.
+CROWD_CUTS = 64
 
 # How many windows are scanned, runs copied out, and windows spelled out at a time.
 _SCAN_WINDOWS, _COPY_RUNS, _SPELLED_WINDOWS = 1 << 20, 1 << 14, 1 << 15
@@ -72,10 +74,12 @@ class Runs:
         return byte_rows(self.data, self.at + self.anchor, token_length(self.window))
 
     def token_hashes(self) -> np.ndarray:
-        hashes = np.zeros(len(self), np.uint64)
-        for column in self.tokens().view("<u8").T:
-            hashes = mix(hashes + column)
-        return hashes
+        return _hash_rows(self.tokens())
+
+    def window_hashes(self) -> np.ndarray:
+        """A hash of each run's first window."""
+        content = byte_rows(self.data, self.at, self.window)
+        return _hash_rows(np.pad(content, ((0, 0), (0, -self.window % 8))))
 
     def sort_keys(self) -> np.ndarray:
         """Each run's first window as a string that compares in the order of windows."""
@@ -99,11 +103,19 @@ class Runs:
         """Join each of these runs with those that follow it, up to the next of them."""
         return replace(self[starts], count=np.add.reduceat(self.count, starts))
 
+    def gaps(self) -> np.ndarray:
+        """Whether each run starts elsewhere than where the one before it ends."""
+        return self.at != np.append(-1, self.at + self.count)[:-1]
+
 
 class Splitters:
-    """Sampled windows that cut the order of all windows into buckets of about equal size."""
+    """Sampled windows that cut the order of all windows into buckets of about equal size.
+
+    A task sorts one cell of a bucket at a time. A bucket is divided into `cuts` cells by token, and
+    the windows of a token with more than `crowd_share` of all into further cells by content.
+    """
 
-    def __init__(self, sample: pa.Table, window: int, buckets: int):
+    def __init__(self, sample: pa.Table, window: int, buckets: int, cuts: int, crowd_share: float):
         """The sample has `doc`, `variant` and `first`, and each window's bytes as `text`."""
         data, offsets = byte_view(sample["text"])
         at = offsets[:-1]
@@ -114,23 +126,27 @@ class Splitters:
         kept = byte_rows(data, chosen.at, window).ravel()
         self._windows = replace(chosen, data=kept, at=window * np.arange(len(chosen)))
         self._tokens, self._keys = _strings(chosen.tokens()), chosen.sort_keys()
-        self.buckets = len(chosen) + 1
+        self._cuts, self._crowded_from = cuts, max(1, crowd_share * len(chosen))
+        self.cells = (len(chosen) + 1) * cuts
 
     def assign(self, found: Runs) -> Iterator[tuple[Runs, np.ndarray | None]]:
-        """Runs with their buckets, or with None if they have turned out to be repeats.
+        """Runs with their cells, or with None if they have turned out to be repeats.
 
         Most runs are placed whole by their token. Where splitters fall among the windows of one
         token, as they do for any very common one, those are placed one by one.
         """
         tokens = _strings(found.tokens())
         bucket = np.searchsorted(self._tokens, tokens, "left")
-        whole = bucket == np.searchsorted(self._tokens, tokens, "right")
-        yield found[whole], bucket[whole]
-        divided = found[~whole]
-        for part in slices_up_to(divided.count, _SPELLED_WINDOWS):
-            yield from self._assign_windows(divided[part])
-
-    def _assign_windows(self, divided: Runs) -> Iterator[tuple[Runs, np.ndarray | None]]:
+        inside = np.searchsorted(self._tokens, tokens, "right") - bucket
+        whole, crowded = inside == 0, inside >= self._crowded_from
+        yield found[whole], _cells(bucket[whole], found[whole].token_hashes(), self._cuts)
+        for divided, alone in ((found[~whole & ~crowded], False), (found[crowded], True)):
+            for part in slices_up_to(divided.count, _SPELLED_WINDOWS):
+                yield from self._assign_windows(divided[part], alone)
+
+    def _assign_windows(
+        self, divided: Runs, alone: bool
+    ) -> Iterator[tuple[Runs, np.ndarray | None]]:
         """Equal windows could lie on both sides of a boundary only by equalling its splitter.
 
         So each is compared with that splitter here. A match marks both, and needs no bucket.
@@ -141,11 +157,16 @@ class Splitters:
         boundary = np.minimum(bucket, len(self._keys) - 1)
         elsewhere = self._windows[boundary].identities() != windows.identities()
         matched = (self._keys[boundary] == keys) & elsewhere
-        starts, _ = runs(owners(divided.count), bucket, matched)
-        pieces, settled = windows.joined(starts), matched[starts]
-        yield pieces[~settled], bucket[starts][~settled]
-        yield pieces[settled], None
+        yield windows[matched], None
         yield self._windows[np.unique(boundary[matched])], None
+        if alone:
+            rest, cuts = windows[~matched], self._cuts * CROWD_CUTS
+            yield rest, self.cells + _cells(bucket[~matched], rest.window_hashes(), cuts)
+        else:
+            starts, _ = runs(owners(divided.count), bucket, matched)
+            unsettled = ~matched[starts]
+            rest = windows.joined(starts)[unsettled]
+            yield rest, _cells(bucket[starts][unsettled], rest.token_hashes(), self._cuts)
 
 
 def token_length(window: int) -> int:
@@ -208,5 +229,16 @@ def _integers(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return rows[name].to_numpy().astype(np.int64)
 
 
+def _cells(buckets: np.ndarray, hashes: np.ndarray, cuts: int) -> np.ndarray:
+    return buckets * cuts + (hashes % cuts).astype(np.int64)
+
+
+def _hash_rows(matrix: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(matrix), np.uint64)
+    for column in matrix.view("<u8").T:
+        hashes = mix(hashes + column)
+    return hashes
+
+
 def _strings(matrix: np.ndarray) -> np.ndarray:
     return matrix.view(f"S{matrix.shape[1]}").ravel()

@@ -60,7 +60,9 @@ def test_random_texts_over_few_letters(spark, window, letters):
     assert_matches_brute_force(spark, rows, window, bucket_windows=100)
 
 
-def test_a_passage_in_every_document_is_split_over_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("crowd_buckets", [4, 1000])
+def test_a_passage_in_every_document_is_split_over_buckets(spark, monkeypatch, crowd_buckets):
+    monkeypatch.setattr(suffix_dedup, "CROWD_BUCKETS", crowd_buckets)
     monkeypatch.setattr(suffix_dedup, "MAX_BUCKETS", 40)
     long, short = prose(3, 70), prose(4, 22)
     texts = [
