@@ -25,7 +25,8 @@ from saleclock.llm.partenum import FINEST_BAND, PartEnum, Signatures
 from saleclock.llm.tasks import Batches, Columns, map_batches, map_groups, portions, settle
 from saleclock.operators.reshape import shuffle_partitions
 
-SHARD_SIGNATURES = 1_000_000
+# A shard takes about 70 bytes of memory per signature. The larger, the fuller its packets.
+SHARD_SIGNATURES = 2_000_000
 # One document in so many is sampled, and a signature is common if the sample has it so often.
 SAMPLE_ONE_IN, COMMON_FROM = 64, 6
 # Bounds the broadcast at 24 MB. A signature beyond it has under a millionth of all uses.
@@ -57,8 +58,9 @@ def candidate_groups(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     shards = 1 + (per_band + (SAMPLE_ONE_IN << np.arange(_BANDS)) // 2) // shard_size
     shared = spark.sparkContext.broadcast(common)
     pack = partial(_pack, scheme=scheme, common=shared, shards=shards)
-    packets = map_batches(texts, pack, "shard long, common boolean, codes binary, entries binary")
-    uses = map_groups(packets, "shard", partial(_count_shard, common=shared), _USES)
+    packets = map_batches(texts, pack, "shard long, codes binary, entries binary")
+    count = partial(_count_shard, common=shared, first_common_shard=int(shards.sum()))
+    uses = map_groups(packets, "shard", count, _USES)
 
     commonest_first = Window.partitionBy("doc_id", "band", "need").orderBy(
         F.desc("frequency"), F.desc("leader")
@@ -111,7 +113,7 @@ def _pack(
 
     Each band has its own `shards`, which keeps a document's signatures together. A signature's high
     bits choose among them and its low bits are its code; a chance collision only adds a candidate.
-    A common signature goes to a shard chosen by its document, and is coded by its rank.
+    Common signatures have as many shards again, chosen by document, and are coded by rank.
     """
     first_shard = offsets_of(shards)
     for doc_ids, found in _signed(batches, scheme):
@@ -120,36 +122,41 @@ def _pack(
         hits, ranks = look_up(common.value.values, found.values)
         codes[hits], draws[hits] = ranks, mix(doc_ids[found.entries[hits]]) >> 33
         band = (found.bands - FINEST_BAND)[found.entries]
-        packet = 2 * (first_shard[band] + (draws.view(np.int64) * shards[band] >> 31))
-        packet[hits] += 1
+        packet = first_shard[band] + (draws.view(np.int64) * shards[band] >> 31)
+        packet[hits] += first_shard[-1]
         packet, order = _sorted_with_order(packet)
         starts, _ = runs(packet)
         bounds = np.append(starts, len(order))
         yield {
-            "shard": packet[starts] // 2,
-            "common": packet[starts] % 2 == 1,
+            "shard": packet[starts],
             "codes": binary_column(codes[order], bounds),
             "entries": binary_column(entries.take(found.entries[order]), bounds),
         }
 
 
-def _count_shard(shard: pa.Table, common: Broadcast) -> Iterator[Columns]:
+def _count_shard(shard: pa.Table, common: Broadcast, first_common_shard: int) -> Iterator[Columns]:
     """The frequency and leader of every signature that occurs more than once."""
-    is_common = shard["common"].to_numpy()
-    ranks, entries = _unpack(shard.filter(is_common))
-    yield _tally(entries, common.value.frequencies[ranks], common.value.leaders[ranks])
-
-    codes, entries = _unpack(shard.filter(~is_common))
-    codes, order = _sorted_with_order(codes)
-    starts, counts = runs(codes)
-    starts, counts = starts[counts > 1], counts[counts > 1]
-    entries = entries.take(order[spread(starts, counts)])
+    codes = _unpack(shard["codes"], "<u4")
+    if shard["shard"][0].as_py() >= first_common_shard:
+        entries = _unpack(shard["entries"], _ENTRY)
+        yield _tally(entries, common.value.frequencies[codes], common.value.leaders[codes])
+        return
+
+    places, counts = _recurring(codes)
+    entries = _unpack(shard["entries"], _ENTRY).take(places)
     leaders = np.minimum.reduceat(entries["doc_id"], np.cumsum(counts) - counts)
     yield _tally(entries, np.repeat(counts, counts), np.repeat(leaders, counts))
 
 
-def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return byte_view(packets["codes"])[0].view("<u4"), byte_view(packets["entries"])[0].view(_ENTRY)
+def _unpack(packets: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
+    return byte_view(packets)[0].view(dtype)
+
+
+def _recurring(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the codes that occur more than once, code by code, and how many each has."""
+    codes, order = _sorted_with_order(codes)
+    starts, counts = runs(codes)
+    return order[spread(starts[counts > 1], counts[counts > 1])], counts[counts > 1]
 
 
 def _tally(entries: np.ndarray, frequencies: np.ndarray, leaders: np.ndarray) -> Columns:
