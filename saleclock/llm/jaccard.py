@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reduced to groups of near duplicates.
+"""An exact Jaccard self-join on word shingles, reduced to groups or to counts of links.
 
 PartEnum signatures bring similar documents together in candidate groups. A group is verified in
 tiles of bounded size, and a tile reports only a spanning forest of its links, never the pairs.
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleclock.llm.arrays import merge_labels, offsets_of
-from saleclock.llm.columns import ids_and_texts
+from saleclock.llm.columns import WORD, ids_and_texts
 from saleclock.llm.forests import lowest_linked
-from saleclock.llm.partenum import PartEnum, Sets
+from saleclock.llm.partenum import PartEnum, Sets, overlaps
 from saleclock.llm.signature_groups import candidate_groups
 from saleclock.llm.tasks import Batches, Columns, grouped, map_batches, portions, settle
 
@@ -67,6 +67,36 @@ def drop_near_duplicates(
     return rows.withColumn("place", place).where("place = 1").select("row.*")
 
 
+def count_links(
+    docs: DataFrame, scheme: PartEnum = PartEnum(), block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
+    """Each row's `doc_id` and `n_links`, the number of other rows that it links with directly.
+
+    Equal texts are compared as one. But all the different texts of a crowd of near copies have to
+    meet, tile by tile, so unlike `near_duplicate_groups` this takes quadratic work there.
+
+    Every row counts, whether its id is null or repeated, and so does a pair exactly at the
+    threshold. Whole texts are compared; a null text or one without words has no links. Other
+    columns are ignored, and no rows give no rows.
+    """
+    rows = ids_and_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    texts = settle(
+        rows.where(F.col("text").rlike(WORD))
+        .groupBy("digest")
+        .agg(F.any_value("text").alias("text"), F.count("*").alias("copies"))
+        .withColumn("doc_id", F.monotonically_increasing_id())
+    )
+    candidates = candidate_groups(texts.select("doc_id", "text"), scheme)
+    tiles = _all_tiles(settle(_with_group_layout(candidates, block_documents)))
+    filled = tiles.join(texts.drop("digest"), "doc_id")
+    ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    found = map_batches(ordered, partial(_tally, scheme=scheme), "doc_id long, links long")
+    with_copies = found.union(texts.selectExpr("doc_id", "copies - 1"))
+    totals = with_copies.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
+    per_text = settle(totals.join(texts, "doc_id").select("digest", "n_links"))
+    return rows.join(per_text, "digest", "left").selectExpr("doc_id", "nvl(n_links, 0) AS n_links")
+
+
 def _later_copies(texts: DataFrame, scheme: PartEnum, block_documents: int) -> DataFrame:
     """The `doc_id` of every document that is linked to a lower one, and the lowest as `root`."""
     texts = texts.where(F.col("doc_id").isNotNull())
@@ -155,20 +185,27 @@ def _cross_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _verify(batches: Batches, scheme: PartEnum) -> Iterator[Columns]:
-    """Tie each document of a tile to the lowest that it is connected with inside the tile."""
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """A tile for every block and every two blocks, and each member's `earlier` leaders.
+
+    A document has no more leaders than signatures, which bounds that list.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("leader")
+    earlier = F.collect_list("leader").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        members.withColumns({"earlier": earlier, "own": _block_among("blocks")})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .select("doc_id", "own", "earlier", *_TILE)
+    )
 
-    def with_sets(part: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, sizes = scheme.sets(part["text"])
-        sets = pa.LargeListArray.from_arrays(offsets_of(sizes), shingles)
-        return part.drop_columns("text").append_column("set", sets).filter(sizes > 0)
 
+def _verify(batches: Batches, scheme: PartEnum) -> Iterator[Columns]:
+    """Tie each document of a tile to the lowest that it is connected with inside the tile."""
     nodes, roots = [], []
-    for _, pieces in grouped(map(with_sets, portions(batches, "text")), *_TILE):
-        tile = pa.concat_batches(list(pieces))
+    for _, tile in _shingled_tiles(batches, scheme):
         tile = tile.take(np.argsort(tile["doc_id"].to_numpy()))
-        doc_ids, sets = tile["doc_id"].to_numpy(), tile["set"]
-        similar = scheme.similar(Sets(sets.values.to_numpy(), np.diff(sets.offsets.to_numpy())))
+        doc_ids, similar = tile["doc_id"].to_numpy(), scheme.similar(_as_sets(tile["set"]))
         lowest = doc_ids[merge_labels(np.arange(len(tile)), *np.nonzero(np.triu(similar, 1)))]
         nodes += doc_ids[lowest != doc_ids].tolist()
         roots += lowest[lowest != doc_ids].tolist()
@@ -176,3 +213,34 @@ def _verify(batches: Batches, scheme: PartEnum) -> Iterator[Columns]:
             yield {"node": nodes, "root": roots}
             nodes, roots = [], []
     yield {"node": nodes, "root": roots}
+
+
+def _tally(batches: Batches, scheme: PartEnum) -> Iterator[Columns]:
+    """Count the rows that each text links with. A pair counts under its lowest common leader."""
+    doc_ids, links = [], []
+    for (_, low, high), tile in _shingled_tiles(batches, scheme):
+        sides = np.arange(len(tile)) if low == high else tile["own"].to_numpy()
+        first_meeting = (sides[:, None] != sides) & (overlaps(_as_sets(tile["earlier"])) == 0)
+        linked = first_meeting & scheme.similar(_as_sets(tile["set"]))
+        doc_ids += tile["doc_id"].to_pylist()
+        links += (linked @ tile["copies"].to_numpy()).tolist()
+        if len(links) >= _LINKS_PER_BATCH:
+            yield {"doc_id": doc_ids, "links": links}
+            doc_ids, links = [], []
+    yield {"doc_id": doc_ids, "links": links}
+
+
+def _shingled_tiles(batches: Batches, scheme: PartEnum) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The key and the rows of each tile, with a `set` of shingles in place of each text."""
+
+    def with_sets(part: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, sizes = scheme.sets(part["text"])
+        sets = pa.LargeListArray.from_arrays(offsets_of(sizes), shingles)
+        return part.drop_columns("text").append_column("set", sets).filter(sizes > 0)
+
+    for key, pieces in grouped(map(with_sets, portions(batches, "text")), *_TILE):
+        yield key, pa.concat_batches(list(pieces))
+
+
+def _as_sets(lists: pa.Array) -> Sets:
+    return Sets(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())

@@ -1,11 +1,12 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import chain
 
 import pyarrow as pa
 import pytest
 
 from saleclock.llm import forests, jaccard, jobs
-from saleclock.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from saleclock.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_groups
 from saleclock.llm.partenum import FINEST_BAND, PartEnum
 from saleclock.llm.signature_groups import candidate_groups
 from tests.compare import assert_same_rows, tuples
@@ -91,6 +92,27 @@ def test_odd_rows_keep_one_of_each_group(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("scheme", "block_documents"), [(PartEnum(), 20), (PartEnum(60, 2), 512)])
+def test_link_counts_match_brute_force(spark, scheme, block_documents):
+    chance, base = random.Random(7), prose(7, 110)
+    texts = [edited(base, n % 200, 1 + n % 5) for n in range(260)] + [base] * 40 + ODD_TEXTS * 2
+    texts += [" ".join(chance.choices("abcDd", k=chance.randrange(9))) for _ in range(150)]
+    sets = {n: plain.shingles(text, scheme.width) for n, text in enumerate(texts)}
+    edges = plain.links(sets, lambda a, b: plain.similar(a, b, scheme.percent))
+    degrees = Counter(chain.from_iterable(edges))
+    found = count_links(documents(spark, list(enumerate(texts))), scheme, block_documents)
+    assert tuples(found) == [(n, degrees[n]) for n in sets]
+
+
+def test_every_odd_row_has_its_own_link_count(spark):
+    words = prose(8, 20).split()
+    text, at_threshold = " ".join(words), " ".join(words[:16])
+    rows = [(1, text), (1, text), (1, "other"), (None, at_threshold), (2, None), (3, None)]
+    docs = with_clashing_columns(documents(spark, rows))
+    assert tuples(count_links(docs)) == [(None, 2), (1, 0), (1, 2), (1, 2), (2, 0), (3, 0)]
+    assert count_links(docs.limit(0)).count() == 0
+
+
 def test_the_sample_corpus_matches_the_definition(spark, sample_dir):
     expected = defined_result("near_duplicates", sample_dir, "documents")
     assert_same_rows(jobs.near_duplicates(spark, sample_dir), expected)
