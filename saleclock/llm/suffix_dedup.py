@@ -173,7 +173,8 @@ def _sample_windows(
         .limit(2 * size)
     )
     content = F.substring("text", F.col("first").cast("int") + 1, F.lit(window))
-    return texts.join(F.broadcast(drawn), _TEXT).withColumn("text", content).toArrow()
+    # Repeated rows share their name, and each would bring its own copy of a drawn window.
+    return texts.join(F.broadcast(drawn), _TEXT).withColumn("text", content).distinct().toArrow()
 
 
 def _route(batches: Batches, window: int, splitters: Broadcast) -> Iterator[Columns]:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -79,6 +80,14 @@ def test_odd_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_a_row_repeated_many_times_does_not_swell_the_sample(spark, monkeypatch):
+    splitters = Mock(wraps=suffix_dedup.Splitters)
+    monkeypatch.setattr(suffix_dedup, "Splitters", splitters)
+    assert_matches_brute_force(spark, [(None, prose(11, 80))] * 300 + [(1, prose(12, 80))], 200)
+    sample, _, buckets, *_ = splitters.call_args.args
+    assert len(sample) <= 2 * suffix_dedup.SAMPLES_PER_BUCKET * buckets
+
+
 def test_a_text_longer_than_one_scan(spark):
     text = random.Random(0).randbytes(600_000).hex()
     across = text[(1 << 20) - 150 : (1 << 20) + 150]
