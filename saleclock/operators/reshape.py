@@ -11,6 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from saleclock.functions import ColumnOrName
+from saleclock.session import MAX_SHUFFLE_PARTITIONS
+
+TASK_ROWS_SETTING = "spark.saleclock.taskRows"
+# Without the setting, a task sorts or groups about this many narrow rows at most.
+TASK_ROWS = 500_000
+# Fewer rows are still shared among all cores, or this many tasks, if each gets enough to pay off.
+MIN_WAVE, MIN_TASK_ROWS = 8, 20_000
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -75,3 +82,20 @@ def lay_out_for_fitting(rows: DataFrame, count: int, key: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, None) or TASK_ROWS)
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The partitions to shuffle so many rows into, so that a task's share does not grow with them.
+
+    Adaptive execution only merges partitions, and by their compressed size, which for a log is a
+    small fraction of the memory that its sorts take. It leaves a stated number alone. That is at
+    least two, as a join would shuffle a single partition again.
+    """
+    wave = max(spark.sparkContext.defaultParallelism, MIN_WAVE)
+    needed = math.ceil(rows / task_rows(spark))
+    whole_waves = min(math.ceil(needed / wave) * wave, math.ceil(rows / MIN_TASK_ROWS))
+    return min(max(needed, whole_waves, 2), MAX_SHUFFLE_PARTITIONS)

@@ -38,6 +38,7 @@ class Skew:
     heavy_keys: list = field(default_factory=list)
     # By width, the starts of the slices in which some heavy key is overfull.
     overfull: dict[int, list[int]] = field(default_factory=dict)
+    heavy_rows: int = 0
 
     @property
     def has_pile(self) -> bool:
@@ -99,8 +100,8 @@ def measure_skew(events: DataFrame, key: str, time: str, counts: DataFrame | Non
     if not suspects:
         return skew
 
-    keys, starts = _find_overfull(events.where(_among(bucket, suspects)), key, time, 0, limit)
-    overfull = {}
+    sizes, starts = _find_overfull(events.where(_among(bucket, suspects)), key, time, 0, limit)
+    keys, overfull = sorted(sizes), {}
     while starts:
         width = SLICE_WIDTHS[len(overfull)]
         overfull[width] = starts
@@ -108,13 +109,13 @@ def measure_skew(events: DataFrame, key: str, time: str, counts: DataFrame | Non
             break
         crowded = events.where(F.col(key).isin(keys)).where(_among(_start(time, width), starts))
         _, starts = _find_overfull(crowded, key, time, len(overfull), limit)
-    return replace(skew, heavy_keys=keys, overfull=overfull)
+    return replace(skew, heavy_keys=keys, overfull=overfull, heavy_rows=sum(sizes.values()))
 
 
 def _find_overfull(
     events: DataFrame, key: str, time: str, level: int, limit: int
-) -> tuple[list, list[int]]:
-    """The keys with more than `limit` events, and the starts of their slices that have as many."""
+) -> tuple[dict, list[int]]:
+    """The size of each key with over `limit` events, and the starts of slices that have as many."""
     overfull = (
         events.groupBy(key, F.expr(f"{_start(time, SLICE_WIDTHS[level])} AS start"))
         .count()
@@ -127,7 +128,8 @@ def _find_overfull(
         .selectExpr(key, "inline(array_append(slices, struct(n AS count, bigint(NULL) AS start)))")
     )
     found = overfull.orderBy(F.desc("count")).limit(MAX_CUTS).collect()
-    return sorted({row[key] for row in found}), sorted({row.start for row in found} - {None})
+    sizes = {row[key]: row["count"] for row in reversed(found)}
+    return sizes, sorted({row.start for row in found} - {None})
 
 
 def _start(time: str, width: int) -> str:

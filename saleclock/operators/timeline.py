@@ -3,7 +3,7 @@
 Every event is shuffled once. Ordinary keys go by key; removing repeats, windows, joins on the key
 and aggregates per key then share that partitioning and a single sort. Heavy keys go by key and
 slice of time, and window values are carried from slice to slice, so the results are the same as
-without the cuts.
+without the cuts. The number of tasks follows the number of events, so their size stays bounded.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from saleclock.functions import known, named
 from saleclock.functions.times import instant_at
-from saleclock.operators.reshape import shuffle_partitions
+from saleclock.operators.reshape import shuffle_partitions, task_count, task_rows
 from saleclock.operators.skew import Skew, measure_skew
 from saleclock.operators.windows import WindowValue, with_window_values
 
 # A column of every timeline: whether the key's event before has the same time.
 TIED = "tied_with_previous"
 
+# Up to this many wanted keys are sent to every executor, to drop the others before the shuffle.
+MAX_BROADCAST_KEYS = 200_000
+
 _SLICE = "_slice"
 
 
@@ -59,9 +62,7 @@ class Timeline:
             if only is not None:
                 heavy = heavy.join(skew.of_heavy_keys(only), key, "left_semi")
             sliced = _presort(_slice(heavy, skew, time), key, time)
-        if only is not None:
-            events = events.join(only, key, "left_semi")
-        timeline = cls(key, order, skew, _presort(events.repartition(key), key, time), sliced)
+        timeline = cls(key, order, skew, _presort(_deal(events, skew, only), key, time), sliced)
 
         # Once the events are sorted anyway, this is much cheaper than `distinct`.
         same = [f"{name} <=> lag({name}) OVER {{window}}" for name in order]
@@ -135,15 +136,28 @@ class Timeline:
         return replace(self, ordinary=to_ordinary(self.ordinary), sliced=sliced)
 
 
+def _deal(ordinary: DataFrame, skew: Skew, only: DataFrame | None) -> DataFrame:
+    """Shuffle the ordinary keys' events by key. A join with many wanted keys shares the shuffle."""
+    spark, key, rows = ordinary.sparkSession, skew.key, skew.rows - skew.heavy_rows
+    # A join would shuffle the events again if they were in fewer partitions than the session's.
+    tasks = max(task_count(spark, rows), shuffle_partitions(spark))
+    layout = [tasks, key] if rows > task_rows(spark) else [key]
+    if only is None:
+        return ordinary.repartition(*layout)
+    if only.count() <= MAX_BROADCAST_KEYS:
+        return ordinary.join(F.broadcast(only), key, "left_semi").repartition(*layout)
+    wanted = only.repartition(*layout).hint("shuffle_hash")
+    return ordinary.repartition(*layout).join(wanted, key, "left_semi")
+
+
 def _slice(heavy: DataFrame, skew: Skew, time: str) -> DataFrame:
     """Shuffle the heavy keys' events by slice. A pile of copies is thinned out beforehand."""
     if skew.has_pile:
         heavy = heavy.distinct()
     # Known not to be null, the slice draws no inferred filters, so all passes share its shuffle.
     start = F.coalesce(skew.slice_start(time), F.lit(0))
-    # One key's events compress so well that adaptive execution would merge their partitions.
-    partitions = shuffle_partitions(heavy.sparkSession)
-    return heavy.withColumn(_SLICE, start).repartition(partitions, _SLICE, skew.key)
+    tasks = task_count(heavy.sparkSession, skew.heavy_rows)
+    return heavy.withColumn(_SLICE, start).repartition(tasks, _SLICE, skew.key)
 
 
 def _presort(events: DataFrame, key: str, time: str) -> DataFrame:
