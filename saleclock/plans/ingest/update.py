@@ -36,7 +36,7 @@ def update_core_tables(tables: Warehouse) -> None:
         documents, game_list = tables.read_all("history_documents", "game_list")
         checked = materialize(check_listed_documents(documents, game_list))
         tables.replace("history_quarantine", quarantined(checked))
-        merge_into_log(tables, accepted_prices(checked))
+        merge_into_log(tables, materialize(accepted_prices(checked)))
 
     run_together(
         tables.spark,
