@@ -11,6 +11,7 @@ from saleclock.catalog import JOBS
 from saleclock.operators import timeline
 from saleclock.operators.reshape import TASK_ROWS_SETTING
 from saleclock.operators.skew import SLICE_ROWS_SETTING
+from saleclock.sources.incremental import EventTable
 from tests.builders import document, game, history_entry, info_body, listing, price, write_tables
 from tests.compare import assert_same_rows, defined_result
 
@@ -71,3 +72,16 @@ def largest_sort(session, log_dir) -> Callable[[str], int]:
 
 def test_episodes_are_found_in_small_tasks(largest_sort):
     assert largest_sort("discount_episodes") <= MOST_ROWS
+
+
+def test_a_backlog_is_stored_and_made_into_episodes_in_small_tasks(largest_sort):
+    stored, append_new = [], EventTable.append_new
+
+    def watch(*arguments) -> DataFrame:
+        stored.append(append_new(*arguments))
+        return stored[-1]
+
+    with patch.object(EventTable, "append_new", watch):
+        assert largest_sort("stream_discount_episodes") <= MOST_ROWS
+    files = stored[0].groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= MOST_ROWS
