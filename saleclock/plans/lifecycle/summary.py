@@ -149,8 +149,9 @@ def assess(games: DataFrame, activity: DataFrame, cutoff: Column) -> DataFrame:
         f" coalesce(wait <= {days}, false), NULL) AS {horizon_flag(days)}"
         for days in HORIZONS
     ]
+    blanks = {name: blank for name, blank in _WITHOUT_RECORDS.items() if name in activity.columns}
     return (
-        with_eligibility(games.join(activity, "game_id", "left").fillna(_WITHOUT_RECORDS), cutoff)
+        with_eligibility(games.join(activity, "game_id", "left").fillna(blanks), cutoff)
         .withColumn("wait", days_between("reported_release_date", "first_discount_at"))
         .selectExpr(
             "*",

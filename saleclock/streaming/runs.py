@@ -2,17 +2,26 @@
 
 A run is delivered as a folder of any number of files, and then announced by one small notice. The
 stream follows the notices, so it never takes in part of a run.
+
+The report and the checks need only counts, extremes and flags of each game. Those of a run's new
+records are folded into the stored ones, so no game's past is sorted again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleclock.functions import known
 from saleclock.functions.times import instant_at
-from saleclock.operators.reshape import literal_table
+from saleclock.operators.reshape import task_count
 from saleclock.plans.lifecycle.dimension import describe_games
 from saleclock.plans.lifecycle.publish import Analysis, tallied_activity
-from saleclock.plans.lifecycle.records import RECORD_SCHEMA, record_timeline, to_records
-from saleclock.scratch import materialize
+from saleclock.plans.lifecycle.records import (
+    RECORD_SCHEMA,
+    prices_in_dollars,
+    record_timeline,
+    to_records,
+)
+from saleclock.scratch import caching, materialize
 from saleclock.session import run_together
 from saleclock.sources import filesystem
 from saleclock.sources.incremental import AppendTable
@@ -26,6 +35,22 @@ _REPORT_SCHEMA = (
     " distinct_price_records bigint, valid_discount_records bigint, invalid_price_records bigint,"
     " eligible_games bigint, censored_games bigint, cutoff timestamp, checks_passed boolean"
 )
+# How a game's figures from several runs make one. Of repeated rows, the verdict asks only for any.
+_FOLDS = {
+    "first_price_observed_at": F.min,
+    "last_observed_at": F.max,
+    "first_discount_at": F.min,
+    "has_ambiguous_price_history": F.max,
+    "price_record_count": F.sum,
+    "invalid_price_record_count": F.sum,
+    "price_rows": F.sum,
+    "repeated_rows": F.max,
+    "valid_discounts": F.sum,
+    "discount_rows": F.sum,
+    "rows_in_range": F.sum,
+}
+# A game's row passes through several joins and aggregates in one task, so it counts as so many.
+_ROWS_PER_GAME = 5
 
 
 class RunReports(Follower):
@@ -39,9 +64,11 @@ class RunReports(Follower):
         self.records = price_events(tables, "run_records", RECORD_SCHEMA)
         self.reports = AppendTable(tables.commits(self.name), _REPORT_SCHEMA)
         self.notices = tables.path("run_notices")
+        self._games: tuple[DataFrame, int] | None = None
 
     def prepare(self):
         """Land the runs after the last one that has landed, in one pass, and announce them."""
+        self._games = None
         spark, landings = self.tables.spark, self.tables.commits("run_deliveries")
         new = self.tables.read(self.feed).withColumn("run", F.unix_micros("fetched_at"))
         if landed := self._deliveries():
@@ -81,41 +108,79 @@ class RunReports(Follower):
         }
         return dict(sorted(found.items()))
 
+    def _described_games(self) -> tuple[DataFrame, int]:
+        """The listed games and the tasks that they fill, worked out once for each start."""
+        if self._games is None:
+            games = describe_games(*self.tables.read_all("game_list", "game_info"))
+            stored = materialize(games.select("game_id", "is_game", "reported_release_date"))
+            self._games = stored, task_count(self.tables.spark, _ROWS_PER_GAME * stored.count())
+        return self._games
+
     def _take_in(self, number: int, run: int, folder: str) -> None:
-        """Work out again the games that got new records. Storing their activity ends the run."""
+        """Fold the run's new records into their games' activity. Storing that ends the run."""
         tables, spark = self.tables, self.tables.spark
-        game_list, game_info = tables.read_all("game_list", "game_info")
         delivered = spark.read.schema(PARQUET_TABLES[self.feed]).parquet(folder)
-        new = self.records.append_new(to_records(delivered), number)
-
-        touched = materialize(new.select("game_id").distinct())
-        fresh = tallied_activity(record_timeline(self.records.read(), only=touched), game_info)
-        before = tables.read(_ACTIVITY) if number else literal_table(spark, [], fresh.schema)
-        kept = before.join(touched, "game_id", "left_anti")
-        arrivals = new.join(before, "game_id", "left").selectExpr(
-            "count(*)", "count_if(observed_at < last_observed_at)"
-        )
-        activity, delivered_rows, (new_records, late_records) = run_together(
+        new, delivered_rows, (listed, tasks) = run_together(
             spark,
-            lambda: tables.draft(_ACTIVITY, fresh.unionByName(kept)),
+            lambda: self.records.append_new(to_records(delivered), number),
             delivered.count,
-            arrivals.first,
+            self._described_games,
         )
 
-        (end,) = activity.rows.selectExpr("unix_micros(max(last_observed_at))").first()
-        games = describe_games(game_list, game_info)
-        analysis = Analysis(games, activity.rows, instant_at(end), delivered_rows)
-        summary = materialize(analysis.assessed_games())
-        report = analysis.report(summary, published=not analysis.failures(games, summary))
-        figures = {
-            "fetched_at": instant_at(run),
-            "delivered_rows": F.col("source_price_records"),
-            "new_records": F.lit(new_records),
-            "late_records": F.lit(late_records),
-            "checks_passed": F.col("published"),
-        }
-        self.reports.append(report.withColumns(figures), number)
-        activity.publish()
+        # Kept in the same partitions, the tables of games are joined and checked without a shuffle.
+        with caching() as keep:
+            fresh, (earlier, late_records), new_records, games = run_together(
+                spark,
+                lambda: tallied_activity(record_timeline(new), tables.read("game_info")),
+                lambda: self._look_back(new) if number else (None, 0),
+                new.count,
+                lambda: keep(listed.repartition(tasks, "game_id")),
+            )
+            parts = fresh.select("game_id", *_FOLDS)
+            if earlier is not None:
+                parts = parts.unionByName(earlier.select(*parts.columns))
+            folds = [fold(name).alias(name) for name, fold in _FOLDS.items()]
+            folded = parts.repartition(tasks, "game_id").groupBy("game_id").agg(*folds)
+            draft = tables.draft(_ACTIVITY, folded)
+            activity = keep(draft.rows.repartition(tasks, "game_id"))
+
+            (end,) = activity.selectExpr("unix_micros(max(last_observed_at))").first()
+            analysis = Analysis(games, activity, instant_at(end), delivered_rows)
+            summary = analysis.assessed_games()
+            report = analysis.report(summary, published=not analysis.failures(games, summary))
+            figures = {
+                "fetched_at": instant_at(run),
+                "delivered_rows": F.col("source_price_records"),
+                "new_records": F.lit(new_records),
+                "late_records": F.lit(late_records),
+                "checks_passed": F.col("published"),
+            }
+            self.reports.append(report.withColumns(figures), number)
+        draft.publish()
+
+    def _look_back(self, new: DataFrame) -> tuple[DataFrame, int]:
+        """The stored activity with the clashes that new records cause, and how many are late."""
+        before = self.tables.read(_ACTIVITY)
+        placed = new.join(before.select("game_id", "last_observed_at"), "game_id")
+        overlapping = materialize(placed.where("observed_at <= last_observed_at"))
+        clashes = _clashes(self.records.read_at(overlapping))
+        late_records = overlapping.where("observed_at < last_observed_at").count()
+        return before.unionByName(clashes, allowMissingColumns=True), late_records
+
+
+def _clashes(records: DataFrame) -> DataFrame:
+    """What no single run shows: a row for each time at which a game has several records."""
+    return (
+        records.where(known("game_id", "observed_at"))
+        .groupBy("game_id", "observed_at", *prices_in_dollars(), "discount_pct")
+        .agg(F.count("*").alias("n"))
+        .groupBy("game_id", "observed_at")
+        .agg(
+            F.expr("sum(n) > 1 AS has_ambiguous_price_history"),
+            F.expr("sum(n) FILTER (WHERE n > 1) AS repeated_rows"),
+        )
+        .where("has_ambiguous_price_history")
+    )
 
 
 def stream_run_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
