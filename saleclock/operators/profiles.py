@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
 from saleclock.functions import named
-from saleclock.operators.quantiles import QUARTILES, describe
-from saleclock.operators.reshape import each_of, fill_groups, literal_table, union_labelled
+from saleclock.operators.quantiles import QUARTILES, EvenBlocks, describe
+from saleclock.operators.reshape import (
+    each_of,
+    fill_groups,
+    literal_table,
+    task_count,
+    union_labelled,
+)
 from saleclock.scratch import materialize
 
 COLUMN = ["table_name", "column_name"]
@@ -16,6 +22,11 @@ COLUMN = ["table_name", "column_name"]
 # The columns that `tally_values` adds.
 _TALLIED, _ROWS = "_tallied_column", "_rows"
 
+# Instants are ranked in blocks of six hours, in microseconds.
+_TIME_BLOCK = 6 * 3600 * 1_000_000
+# Enough lots for hashing to give all tasks a similar load. A tied value leaves a row in each lot.
+_LOTS_PER_TASK = 64
+
 
 def tally_values(rows: DataFrame) -> DataFrame:
     """Count the values of every column in one scan, and store the counts column by column.
@@ -62,11 +73,13 @@ def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def describe_times(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, extremes and exact quartiles of every timestamp column, to the microsecond."""
-    columns, micros = _cells(tables, TimestampType, F.unix_micros)
+    spark = next(iter(tables.values())).sparkSession
+    tasks = task_count(spark, sum(rows.count() for rows in tables.values()))
+    columns, micros = _cells(tables, TimestampType, F.unix_micros, tasks)
     places = {"earliest": "min_value", **{name: name for name in QUARTILES}, "latest": "max_value"}
     instants = {name: f"timestamp_micros(floor({figure}))" for name, figure in places.items()}
-    figures = describe(micros, COLUMN, "value", "weight").select(*COLUMN, "n", *named(instants))
-    return fill_groups(columns, figures, ["n"])
+    figures = describe(micros, COLUMN, "value", "weight", EvenBlocks(_TIME_BLOCK, tasks))
+    return fill_groups(columns, figures.select(*COLUMN, "n", *named(instants)), ["n"])
 
 
 def describe_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -118,9 +131,16 @@ def correlate(rows: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
 
 
 def _cells(
-    tables: Mapping[str, DataFrame], kind: type[DataType], convert: Callable[[Column], Column]
+    tables: Mapping[str, DataFrame],
+    kind: type[DataType],
+    convert: Callable[[Column], Column],
+    tasks: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The tables' columns of one kind, and each `value` of any of them with its `weight`."""
+    """The tables' columns of one kind, and each `value` of any of them with its `weight`.
+
+    With `tasks`, the rows are dealt to so many, and each merges equal values. Left to the scan,
+    that would hold all the distinct values of a file split in memory.
+    """
     columns, values = [], {}
     for table, rows in tables.items():
         fields = rows.drop(_TALLIED, _ROWS).schema
@@ -128,7 +148,23 @@ def _cells(
         if names:
             columns += [(table, name) for name in names]
             cases = each_of({name: convert(F.col(name)) for name in names}, "column_name", "value")
-            values[table] = weighted(rows, names).select("weight", cases)
+            picked = weighted(rows, names)
+            if tasks:
+                values[table] = _merge_ties(picked, names, cases, tasks)
+            else:
+                values[table] = picked.select("weight", cases)
     cells = union_labelled("table_name", values)
     schema = "table_name string, column_name string"
     return literal_table(cells.sparkSession, columns, schema), cells
+
+
+def _merge_ties(rows: DataFrame, names: Sequence[str], cases: Column, tasks: int) -> DataFrame:
+    lot = F.pmod(F.xxhash64(*names), F.lit(_LOTS_PER_TASK * tasks))
+    return (
+        rows.withColumn("_lot", lot)
+        .repartition(tasks, "_lot")
+        .select("_lot", "weight", cases)
+        .groupBy("_lot", "column_name", "value")
+        .agg(F.sum("weight").alias("weight"))
+        .drop("_lot")
+    )

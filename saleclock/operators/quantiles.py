@@ -6,6 +6,7 @@ blocks of neighbouring values. Rows with a null group or value are left out.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ _IS_LOW = f"value < q1 - {FENCE_IQRS} * (q3 - q1)"
 _IS_HIGH = f"value > q3 + {FENCE_IQRS} * (q3 - q1)"
 
 
+class EvenBlocks(NamedTuple):
+    """Blocks of one `width`, dealt to so many `tasks` before any value is counted.
+
+    This suits values such as instants, which lie close together on a logarithmic scale and are
+    mostly distinct. Heavy ties should be thinned out beforehand.
+    """
+
+    width: int
+    tasks: int
+
+
 def count_values(
     rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:
@@ -50,23 +62,36 @@ def rank_values(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     partitions = shuffle_partitions(counts.sparkSession)
     density = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS_PER_LOG_UNIT)
     block = F.expr(f"coalesce(floor(sign(value) * log1p(abs(value)) * {density}), 0)")
+    return _rank_in_blocks(counts.withColumn("block", block), group)
+
+
+def _rank_in_blocks(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     sums = {
         "last_rank": RunningSum("frequency"),
         "n": GroupSum("frequency"),
         "total": GroupSum(F.expr("frequency * value")),
     }
-    ranked = with_window_values(counts.withColumn("block", block), sums, group, ["value"], "block")
+    ranked = with_window_values(counts, sums, group, ["value"], "block")
     return ranked.drop("block").withColumn("mean_rank", F.expr("last_rank - (frequency - 1) / 2"))
 
 
 def describe(
-    rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    weight: str | None = None,
+    blocks: EvenBlocks | None = None,
 ) -> DataFrame:
     """Per non-empty group: n, mean, stddev, min_value, q1, median, q3 and max_value.
 
     Figures that the caller does not select are not computed.
     """
-    return _describe_counts(count_values(rows, group, value, weight), group)
+    if blocks is None:
+        return _describe_counts(count_values(rows, group, value, weight), group)
+    block = F.expr(f"coalesce(floor(double({value}) / {blocks.width}), 0)")
+    dealt = rows.withColumn("block", block).repartition(blocks.tasks, "block", *group)
+    counts = count_values(dealt, ["block", *group], value, weight)
+    return _describe_ranks(_rank_in_blocks(counts, group), group)
 
 
 def box_stats(
@@ -109,18 +134,18 @@ def outliers(
 
 
 def _describe_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    return _describe_ranks(rank_values(counts, group), group)
+
+
+def _describe_ranks(ranked: DataFrame, group: Sequence[str]) -> DataFrame:
     squares = "if(count(*) = 1, 0, sum(frequency * pow(value - total / n, 2)))"
-    return (
-        rank_values(counts, group)
-        .groupBy(*group)
-        .agg(
-            F.expr("max(n) AS n"),
-            F.expr("if(count(*) = 1, min(value), max(total / n)) AS mean"),
-            F.expr(f"sqrt(try_divide({squares}, max(n) - 1)) AS stddev"),
-            F.expr("min(value) AS min_value"),
-            *[_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()],
-            F.expr("max(value) AS max_value"),
-        )
+    return ranked.groupBy(*group).agg(
+        F.expr("max(n) AS n"),
+        F.expr("if(count(*) = 1, min(value), max(total / n)) AS mean"),
+        F.expr(f"sqrt(try_divide({squares}, max(n) - 1)) AS stddev"),
+        F.expr("min(value) AS min_value"),
+        *[_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()],
+        F.expr("max(value) AS max_value"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleclock.catalog import JOBS
-from saleclock.operators import timeline
+from saleclock.operators import quantiles, timeline
 from saleclock.operators.reshape import TASK_ROWS_SETTING
 from saleclock.operators.skew import SLICE_ROWS_SETTING
 from saleclock.sources.incremental import EventTable
@@ -85,3 +85,10 @@ def test_a_backlog_is_stored_and_made_into_episodes_in_small_tasks(largest_sort)
         assert largest_sort("stream_discount_episodes") <= MOST_ROWS
     files = stored[0].groupBy(F.input_file_name()).count()
     assert files.agg(F.max("count")).first()[0] <= MOST_ROWS
+
+
+def test_instants_of_a_few_days_are_ranked_in_small_tasks(session, log_dir):
+    name = "timestamp_summary"
+    with patch.object(quantiles, "with_window_values", wraps=quantiles.with_window_values) as ranks:
+        assert_same_rows(JOBS[name](session, log_dir), defined_result(name, log_dir))
+    assert largest_task(ranks.call_args.args[0]) <= MOST_ROWS
