@@ -74,6 +74,12 @@ def test_episodes_are_found_in_small_tasks(largest_sort):
     assert largest_sort("discount_episodes") <= MOST_ROWS
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_changed_games_are_refreshed_in_small_tasks(largest_sort, broadcast_keys):
+    with patch.object(timeline, "MAX_BROADCAST_KEYS", broadcast_keys):
+        assert largest_sort("refresh_discount_summary") <= MOST_ROWS
+
+
 def test_a_backlog_is_stored_and_made_into_episodes_in_small_tasks(largest_sort):
     stored, append_new = [], EventTable.append_new
 
