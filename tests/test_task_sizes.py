@@ -84,6 +84,10 @@ def test_depths_by_age_are_counted_in_small_tasks(largest_sort):
     assert largest_sort("discount_depth_by_age") <= MOST_ROWS
 
 
+def test_daily_changes_are_found_in_small_tasks(largest_sort):
+    assert largest_sort("daily_games_on_sale") <= MOST_ROWS
+
+
 def test_a_backlog_is_stored_and_made_into_episodes_in_small_tasks(largest_sort):
     stored, append_new = [], EventTable.append_new
 
