@@ -88,6 +88,10 @@ def test_daily_changes_are_found_in_small_tasks(largest_sort):
     assert largest_sort("daily_games_on_sale") <= MOST_ROWS
 
 
+def test_a_rebuild_summarizes_in_small_tasks(largest_sort):
+    assert largest_sort("rebuild_from_raw") <= MOST_ROWS
+
+
 def test_a_backlog_is_stored_and_made_into_episodes_in_small_tasks(largest_sort):
     stored, append_new = [], EventTable.append_new
 
