@@ -92,6 +92,10 @@ def test_a_rebuild_summarizes_in_small_tasks(largest_sort):
     assert largest_sort("rebuild_from_raw") <= MOST_ROWS
 
 
+def test_prices_are_weighted_in_small_tasks(largest_sort):
+    assert largest_sort("time_weighted_prices") <= MOST_ROWS
+
+
 def test_a_backlog_is_stored_and_made_into_episodes_in_small_tasks(largest_sort):
     stored, append_new = [], EventTable.append_new
 
