@@ -20,7 +20,15 @@ from saleclock.llm.columns import WORD, ids_and_texts
 from saleclock.llm.forests import lowest_linked
 from saleclock.llm.partenum import PartEnum, Sets, overlaps
 from saleclock.llm.signature_groups import candidate_groups
-from saleclock.llm.tasks import Batches, Columns, grouped, map_batches, portions, settle
+from saleclock.llm.tasks import (
+    Batches,
+    Columns,
+    grouped,
+    map_batches,
+    portions,
+    settle,
+    small_batches,
+)
 
 BLOCK_DOCUMENTS = 512
 # Up to so many candidates are broadcast, to keep the other texts out of the shuffle.
@@ -47,8 +55,9 @@ def near_duplicate_groups(
             yield {"doc_id": part["doc_id"], "n_shingles": scheme.sets(part["text"]).sizes}
 
     texts = ids_and_texts(docs)
-    sizes = map_batches(texts, measure, "doc_id long, n_shingles long")
-    linked = sizes.join(_later_copies(texts, scheme, block_documents), "doc_id", "left")
+    with small_batches(docs.sparkSession):
+        sizes = settle(map_batches(texts, measure, "doc_id long, n_shingles long"))
+        linked = sizes.join(_later_copies(texts, scheme, block_documents), "doc_id", "left")
     return linked.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
@@ -60,7 +69,8 @@ def drop_near_duplicates(
     Of rows that share that id, one with the lowest text stays. Of rows without an id, one stays for
     each text.
     """
-    copies = _later_copies(ids_and_texts(docs), scheme, block_documents)
+    with small_batches(docs.sparkSession):
+        copies = _later_copies(ids_and_texts(docs), scheme, block_documents)
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id", "left_anti")
     same = Window.partitionBy("doc_id", F.when(F.isnull("doc_id"), F.col("row.text")))
     place = F.row_number().over(same.orderBy(F.asc_nulls_last("row.text")))
@@ -86,6 +96,13 @@ def count_links(
         .agg(F.any_value("text").alias("text"), F.count("*").alias("copies"))
         .withColumn("doc_id", F.monotonically_increasing_id())
     )
+    with small_batches(docs.sparkSession):
+        per_text = _links_per_text(texts, scheme, block_documents)
+    return rows.join(per_text, "digest", "left").selectExpr("doc_id", "nvl(n_links, 0) AS n_links")
+
+
+def _links_per_text(texts: DataFrame, scheme: PartEnum, block_documents: int) -> DataFrame:
+    """The `digest` and `n_links` of distinct texts, each of which stands for so many `copies`."""
     candidates = candidate_groups(texts.select("doc_id", "text"), scheme)
     tiles = _all_tiles(settle(_with_group_layout(candidates, block_documents)))
     filled = tiles.join(texts.drop("digest"), "doc_id")
@@ -93,8 +110,7 @@ def count_links(
     found = map_batches(ordered, partial(_tally, scheme=scheme), "doc_id long, links long")
     with_copies = found.union(texts.selectExpr("doc_id", "copies - 1"))
     totals = with_copies.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
-    per_text = settle(totals.join(texts, "doc_id").select("digest", "n_links"))
-    return rows.join(per_text, "digest", "left").selectExpr("doc_id", "nvl(n_links, 0) AS n_links")
+    return settle(totals.join(texts, "doc_id").select("digest", "n_links"))
 
 
 def _later_copies(texts: DataFrame, scheme: PartEnum, block_documents: int) -> DataFrame:

@@ -25,7 +25,7 @@ from saleclock.llm.partenum import FINEST_BAND, PartEnum, Signatures
 from saleclock.llm.tasks import Batches, Columns, map_batches, map_groups, portions, settle
 from saleclock.operators.reshape import shuffle_partitions
 
-# A shard takes about 70 bytes of memory per signature. The larger, the fuller its packets.
+# A shard takes some tens of bytes of memory per signature. The larger, the fuller its packets.
 SHARD_SIGNATURES = 2_000_000
 # One document in so many is sampled, and a signature is common if the sample has it so often.
 SAMPLE_ONE_IN, COMMON_FROM = 64, 6
@@ -33,7 +33,9 @@ SAMPLE_ONE_IN, COMMON_FROM = 64, 6
 MAX_COMMON = 1 << 20
 
 _BANDS = 32
-_ENTRY = np.dtype([("doc_id", "<i8"), ("need", "<i4"), ("band", "<i4")])
+# An entry owns so many consecutive `codes` of its packet.
+_ENTRY = np.dtype([("doc_id", "<i8"), ("need", "<i4"), ("codes", "<i4")])
+_PACKETS = "shard long, band int, codes binary, entries binary"
 _USES = "doc_id long, band int, need int, frequency long, leader long, signatures long"
 
 
@@ -58,7 +60,7 @@ def candidate_groups(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     shards = 1 + (per_band + (SAMPLE_ONE_IN << np.arange(_BANDS)) // 2) // shard_size
     shared = spark.sparkContext.broadcast(common)
     pack = partial(_pack, scheme=scheme, common=shared, shards=shards)
-    packets = map_batches(texts, pack, "shard long, codes binary, entries binary")
+    packets = map_batches(texts, pack, _PACKETS)
     count = partial(_count_shard, common=shared, first_common_shard=int(shards.sum()))
     uses = map_groups(packets, "shard", count, _USES)
 
@@ -117,35 +119,44 @@ def _pack(
     """
     first_shard = offsets_of(shards)
     for doc_ids, found in _signed(batches, scheme):
-        entries = np.rec.fromarrays([doc_ids, found.needs, found.bands], dtype=_ENTRY)
         codes, draws = found.values.astype("<u4"), found.values >> 33
         hits, ranks = look_up(common.value.values, found.values)
         codes[hits], draws[hits] = ranks, mix(doc_ids[found.entries[hits]]) >> 33
         band = (found.bands - FINEST_BAND)[found.entries]
         packet = first_shard[band] + (draws.view(np.int64) * shards[band] >> 31)
         packet[hits] += first_shard[-1]
-        packet, order = _sorted_with_order(packet)
-        starts, _ = runs(packet)
-        bounds = np.append(starts, len(order))
+
+        by_entry = np.argsort(found.entries, kind="stable")
+        packet, by_packet = _sorted_with_order(packet[by_entry])
+        order = by_entry[by_packet]
+        firsts, lengths = runs(packet, found.entries[order])
+        entry = found.entries[order[firsts]]
+        entries = np.rec.fromarrays([doc_ids[entry], found.needs[entry], lengths], dtype=_ENTRY)
+        starts, _ = runs(packet[firsts])
         yield {
-            "shard": packet[starts],
-            "codes": binary_column(codes[order], bounds),
-            "entries": binary_column(entries.take(found.entries[order]), bounds),
+            "shard": packet[firsts[starts]],
+            "band": found.bands[entry[starts]],
+            "codes": binary_column(codes[order], np.append(firsts[starts], len(order))),
+            "entries": binary_column(entries, np.append(starts, len(entries))),
         }
 
 
 def _count_shard(shard: pa.Table, common: Broadcast, first_common_shard: int) -> Iterator[Columns]:
     """The frequency and leader of every signature that occurs more than once."""
-    codes = _unpack(shard["codes"], "<u4")
+    codes, entries = _unpack(shard["codes"], "<u4"), _unpack(shard["entries"], _ENTRY)
+    entry = np.repeat(np.arange(len(entries), dtype=np.int32), entries["codes"])
     if shard["shard"][0].as_py() >= first_common_shard:
-        entries = _unpack(shard["entries"], _ENTRY)
-        yield _tally(entries, common.value.frequencies[codes], common.value.leaders[codes])
-        return
+        frequencies, leaders = common.value.frequencies[codes], common.value.leaders[codes]
+    else:
+        places, counts = _recurring(codes)
+        entry = entry[places]
+        lowest = np.minimum.reduceat(entries["doc_id"][entry], np.cumsum(counts) - counts)
+        frequencies, leaders = np.repeat(counts, counts), np.repeat(lowest, counts)
 
-    places, counts = _recurring(codes)
-    entries = _unpack(shard["entries"], _ENTRY).take(places)
-    leaders = np.minimum.reduceat(entries["doc_id"], np.cumsum(counts) - counts)
-    yield _tally(entries, np.repeat(counts, counts), np.repeat(leaders, counts))
+    uses = _tally(entry=entry, frequency=frequencies, leader=leaders)
+    users = entries[uses.pop("entry")]
+    band = np.full(len(users), shard["band"][0].as_py())
+    yield {"doc_id": users["doc_id"], "band": band, "need": users["need"], **uses}
 
 
 def _unpack(packets: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
@@ -155,20 +166,22 @@ def _unpack(packets: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
 def _recurring(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the codes that occur more than once, code by code, and how many each has."""
     codes, order = _sorted_with_order(codes)
-    starts, counts = runs(codes)
-    return order[spread(starts[counts > 1], counts[counts > 1])], counts[counts > 1]
+    same = np.concatenate([[False], codes[1:] == codes[:-1], [False]])
+    recurs = same[:-1] | same[1:]
+    _, counts = runs(codes[recurs])
+    return order[recurs], counts
 
 
-def _tally(entries: np.ndarray, frequencies: np.ndarray, leaders: np.ndarray) -> Columns:
-    keys = {name: entries[name] for name in _ENTRY.names}
-    uses = pa.table({**keys, "frequency": frequencies, "leader": leaders})
-    counted = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
-    names = [*uses.column_names, "signatures"]
-    return {name: column.to_numpy() for name, column in zip(names, counted.columns)}
+def _tally(**columns: np.ndarray) -> dict[str, np.ndarray]:
+    """The distinct rows of the columns, and how many `signatures` have each."""
+    counted = pa.table(columns).group_by(list(columns), use_threads=False)
+    values = counted.aggregate([([], "count_all")]).columns
+    return {name: column.to_numpy() for name, column in zip([*columns, "signatures"], values)}
 
 
 def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort 32-bit keys along with their positions, which is much faster than `argsort`."""
-    both = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
-    both.sort()
-    return (both >> 32).view(np.int64), (both & 0xFFFFFFFF).view(np.int64)
+    both = np.empty((len(keys), 2), "<u4")
+    both[:, 0], both[:, 1] = np.arange(len(keys), dtype="<u4"), keys
+    both.reshape(-1).view("<u8").sort()
+    return both[:, 1], both[:, 0]

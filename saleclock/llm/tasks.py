@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -28,7 +29,10 @@ Columns = Mapping[str, object]
 
 # Working arrays take some tens of bytes for each byte of a portion.
 PORTION_BYTES = 2 * 1024 * 1024
+# Just under two portions, as Spark ends a batch only after the row that fills it.
+SMALL_BATCH_BYTES = 4_000_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: WeakSet = WeakSet()
 _shipping = Lock()
@@ -89,13 +93,26 @@ def portions(batches: Batches, column: str, limit: int = PORTION_BYTES) -> Batch
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store the rows in the shared folder, and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run inside the block hand their rows to Python a few megabytes at a time.
+
+    A batch is held several times over, by the JVM and by Python, all of it outside Spark's heap.
+    """
+    return _setting(spark, _BATCH_BYTES, str(SMALL_BATCH_BYTES))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def _ship_package(spark: SparkSession) -> None:

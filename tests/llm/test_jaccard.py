@@ -1,11 +1,12 @@
 import random
 from collections import Counter, defaultdict
 from itertools import chain
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
-from saleclock.llm import forests, jaccard, jobs
+from saleclock.llm import forests, jaccard, jobs, signature_groups, tasks
 from saleclock.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_groups
 from saleclock.llm.partenum import FINEST_BAND, PartEnum
 from saleclock.llm.signature_groups import candidate_groups
@@ -79,6 +80,35 @@ def test_boilerplate_gathers_no_candidates(spark):
     assert candidate_groups(docs, PartEnum()).count() < 7
 
 
+def test_a_packet_names_a_document_once_for_all_its_signatures(spark):
+    docs = documents(spark, [(n, prose(n, 600)) for n in range(40)])
+    with patch.object(signature_groups, "map_groups", wraps=tasks.map_groups) as counting:
+        candidate_groups(docs, PartEnum())
+    packets = counting.call_args.args[0]
+    codes, entries = packets.selectExpr("sum(length(codes))", "sum(length(entries))").first()
+    assert entries < codes / 4
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates, count_links])
+def test_texts_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch, operator):
+    def map_small_batches(rows, function, schema):
+        def checked(batch):
+            if batch.nbytes > 5_000_000:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        in_one_task = rows.coalesce(1)
+        return tasks.map_batches(in_one_task, lambda given: function(map(checked, given)), schema)
+
+    for module in (jaccard, signature_groups):
+        monkeypatch.setattr(module, "map_batches", map_small_batches)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(200).selectExpr("id AS doc_id", "repeat(md5(string(id)), 1500) AS text")
+    assert len(operator(docs).collect()) == 200
+    assert spark.conf.get(setting) == before
+
+
 def test_odd_rows_keep_one_of_each_group(spark):
     text, long = prose(6, 90), ODD_TEXTS[-1]
     rows = [(1, text), (1, text), (2, text.replace("the", "THE")), (3, None), (4, None), (5, "")]
