@@ -115,6 +115,16 @@ class Timeline:
             return [self]
         return [replace(self, sliced=None), replace(self, ordinary=self.ordinary.limit(0))]
 
+    def by_instant(self, rows: DataFrame) -> DataFrame:
+        """Lay out rows made from one of the `parts`, to group them by key and time in small tasks.
+
+        Those of the ordinary keys already are. Those of the heavy keys no longer know their slice.
+        """
+        if self.sliced is None:
+            return rows
+        tasks = task_count(rows.sparkSession, self.skew.heavy_rows)
+        return rows.repartition(tasks, self.key, self.order[0])
+
     def rows(self) -> DataFrame:
         if self.sliced is None:
             return self.ordinary

@@ -41,7 +41,9 @@ def tallied_activity(timeline: Timeline, game_info: DataFrame) -> DataFrame:
     """Per game, its activity and the tallies for the checks, all from one shuffle of the log."""
     games = release_dates(game_info)
     tallies = union_all(
-        tally_records(list_price_records(part, games), list_discount_records(part, games))
+        tally_records(
+            part.by_instant(list_price_records(part, games)), list_discount_records(part, games)
+        )
         for part in timeline.parts()
     )
     return game_activity(timeline, game_info).join(tallies, "game_id", "full")

@@ -11,7 +11,11 @@ from saleclock.catalog import JOBS
 from saleclock.operators import quantiles, timeline
 from saleclock.operators.reshape import TASK_ROWS_SETTING
 from saleclock.operators.skew import SLICE_ROWS_SETTING
+from saleclock.plans.lifecycle import publish
+from saleclock.plans.lifecycle.checks import PRICE_KEY
+from saleclock.plans.lifecycle.records import price_timeline
 from saleclock.sources.incremental import EventTable
+from saleclock.sources.warehouse import read_tables
 from tests.builders import document, game, history_entry, info_body, listing, price, write_tables
 from tests.compare import assert_same_rows, defined_result
 
@@ -80,6 +84,15 @@ def test_changed_games_are_refreshed_in_small_tasks(largest_sort, broadcast_keys
         assert largest_sort("refresh_discount_summary") <= MOST_ROWS
 
 
+def test_a_heavy_game_is_checked_for_repeats_in_small_tasks(session, log_dir):
+    history, game_info = read_tables(session, log_dir, "game_history", "game_info")
+    with patch.object(publish, "tally_records", wraps=publish.tally_records) as tallies:
+        publish.tallied_activity(price_timeline(history), game_info)
+    keys = tallies.call_args.args[0].groupBy(*PRICE_KEY).count()
+    assert keys.count() == 600
+    assert largest_task(keys) <= 400
+
+
 def test_depths_by_age_are_counted_in_small_tasks(largest_sort):
     assert largest_sort("discount_depth_by_age") <= MOST_ROWS
 
