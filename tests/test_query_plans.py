@@ -72,6 +72,13 @@ def test_the_checks_share_the_shuffle_of_the_summary(spark, strained_spark, awkw
         assert count(r"FileScan parquet \[game_id#\d+,observed_at", plan) == parts
 
 
+def test_no_task_sorts_both_the_prices_and_the_discounts(spark, awkward_dir):
+    history, game_info = read_tables(spark, awkward_dir, "game_history", "game_info")
+    plan = physical_plan(tallied_activity(price_timeline(history), game_info), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert any("discount_rows#" in columns and "price_rows#" not in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("name", ["approx_price_quantiles", "approx_games_on_sale"])
 def test_sketches_leave_the_scan_all_its_tasks(spark, sample_dir, name):
     assert "Coalesce" not in physical_plan(JOBS[name](spark, sample_dir))
