@@ -4,16 +4,16 @@ The first pass counts events per hash bucket of the key. The buckets are few, so
 nothing, however many keys there are. Only if a bucket is overfull do further passes look at its
 keys, and then at ever narrower slices of their time.
 
-What counts as overfull does not grow with the log. Only the `MAX_CUTS` fullest keys and slices are
-cut, which bounds what is collected; any others just make longer tasks, with the same results.
+More than one task's rows are always overfull. Only the `MAX_CUTS` fullest keys and slices are cut,
+which bounds what is collected; any others just make longer tasks, with the same results.
 """
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleclock.operators.reshape import shuffle_partitions
+from saleclock.operators.reshape import shuffle_partitions, task_rows
 
 SLICE_ROWS_SETTING = "spark.saleclock.sliceRows"
 # Without the setting, cutting pays off above this many rows and this share of a shuffle partition.
@@ -71,7 +71,7 @@ class Skew:
 
 
 def slice_limit(rows: int, partitions: int) -> int:
-    """The most events that a key or a slice keeps in one task, in a log of so many."""
+    """The events of a key or a slice above which cutting it pays off, in a log of so many."""
     return min(max(int(PARTITION_SHARE * rows / partitions), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
 
 
@@ -80,7 +80,7 @@ def measure_skew(events: DataFrame, key: str, time: str, counts: DataFrame | Non
 
     `counts` spares the first pass: rows of a key, a number `n` of its events, and their `latest`.
     """
-    setting = events.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
+    spark = events.sparkSession
     bucket = f"pmod(xxhash64({key}), {BUCKETS})"
     if counts is None:
         counts = events.selectExpr(key, "1 AS n", f"{time} AS latest")
@@ -90,12 +90,12 @@ def measure_skew(events: DataFrame, key: str, time: str, counts: DataFrame | Non
         .selectExpr(
             "coalesce(sum(n), 0)",
             "unix_micros(max(latest))",
-            f"collect_list(struct(bucket, n)) FILTER (WHERE n > {setting or MIN_SLICE_ROWS})",
+            f"collect_list(struct(bucket, n)) FILTER (WHERE n > {_most_uncut(spark, 0)})",
         )
         .first()
     )
     skew = Skew(key, rows, end_micros)
-    limit = int(setting or slice_limit(rows, shuffle_partitions(events.sparkSession)))
+    limit = _most_uncut(spark, rows)
     suspects = [number for number, n in large if n > limit]
     if not suspects:
         return skew
@@ -112,6 +112,12 @@ def measure_skew(events: DataFrame, key: str, time: str, counts: DataFrame | Non
     return replace(skew, heavy_keys=keys, overfull=overfull, heavy_rows=sum(sizes.values()))
 
 
+def _most_uncut(spark: SparkSession, rows: int) -> int:
+    """The most events that a key or a slice keeps in one task, in a log of so many."""
+    setting = spark.conf.get(SLICE_ROWS_SETTING, None)
+    return int(setting or min(slice_limit(rows, shuffle_partitions(spark)), task_rows(spark)))
+
+
 def _find_overfull(
     events: DataFrame, key: str, time: str, level: int, limit: int
 ) -> tuple[dict, list[int]]:

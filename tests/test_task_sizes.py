@@ -101,6 +101,14 @@ def test_daily_changes_are_found_in_small_tasks(largest_sort):
     assert largest_sort("daily_games_on_sale") <= MOST_ROWS
 
 
+def test_a_game_with_more_rows_than_a_task_is_sliced_by_default(spark, log_dir):
+    session, name = spark.newSession(), "daily_games_on_sale"
+    session.conf.set(TASK_ROWS_SETTING, 100)
+    with patch.object(timeline, "_presort", wraps=timeline._presort) as sorts:
+        assert_same_rows(JOBS[name](session, log_dir), defined_result(name, log_dir))
+    assert max(largest_task(call.args[0]) for call in sorts.call_args_list) <= 250
+
+
 def test_a_rebuild_summarizes_in_small_tasks(largest_sort):
     assert largest_sort("rebuild_from_raw") <= MOST_ROWS
 
