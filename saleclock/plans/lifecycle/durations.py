@@ -13,17 +13,15 @@ from saleclock.sources.warehouse import read_table
 def weigh_prices_by_time(history: DataFrame) -> DataFrame:
     """Each game's tracked and discounted time and its mean price, up to the end of the log."""
     timeline = price_timeline(history)
-    records = timeline.where(IS_VALID).with_window_values(next_at=Next("observed_at")).rows()
+    records = timeline.where(IS_VALID).with_window_values(next_at=Next("observed_at"))
     held = micros_between("observed_at", F.coalesce("next_at", timeline.end))
-    totals = (
-        records.withColumn("held", held)
-        .groupBy("game_id")
-        .agg(
-            F.expr("sum(held) AS tracked"),
-            F.expr(f"sum(if({IS_DISCOUNT}, held, 0)) AS discounted"),
-            F.expr("sum(double(held) * deal_cents) AS weighted_cents"),
-        )
-    )
+    sums = [
+        F.expr("sum(held) AS tracked"),
+        F.expr(f"sum(if({IS_DISCOUNT}, held, 0)) AS discounted"),
+        F.expr("sum(double(held) * deal_cents) AS weighted_cents"),
+    ]
+    spans = records.with_columns(held=held)
+    totals = spans.transform(lambda rows: rows.groupBy("game_id").agg(*sums)).rows()
     return totals.select(
         "game_id",
         (F.col("tracked") / MICROS_PER_DAY).alias("tracked_days"),

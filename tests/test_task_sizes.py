@@ -117,6 +117,10 @@ def test_prices_are_weighted_in_small_tasks(largest_sort):
     assert largest_sort("time_weighted_prices") <= MOST_ROWS
 
 
+def test_weighted_prices_are_summed_where_the_games_were_sorted(session, log_dir):
+    assert largest_task(JOBS["time_weighted_prices"](session, log_dir)) <= MOST_ROWS / 10
+
+
 def test_a_backlog_is_stored_and_made_into_episodes_in_small_tasks(largest_sort):
     stored, append_new = [], EventTable.append_new
 
