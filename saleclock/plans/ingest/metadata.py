@@ -25,7 +25,12 @@ ENGAGEMENT_COLUMNS = ("early_access", "peak_player_count")
 
 
 def parse_metadata(documents: DataFrame) -> DataFrame:
-    """Add each document's `game_id` and its parsed `info`, which is null if it is unreadable."""
+    """Add each document's `game_id` and its parsed `info`, which is null if it is unreadable.
+
+    Documents that are parsed already stay as they are.
+    """
+    if "info" in documents.columns:
+        return documents
     keyed = documents.withColumn("game_id", document_id("file_name"))
     return with_costly_column(keyed, "info", parse_whole("body", INFO_BODY))
 
@@ -68,6 +73,12 @@ def keep_last_title(titles: DataFrame) -> DataFrame:
     return last_per_key(titles, ["game_id"], "list_pos").drop("list_pos")
 
 
+def parse_landed_metadata(tables: Warehouse) -> DataFrame:
+    """The landed `documents`, parsed once for several steps. Only unreadable ones keep a `body`."""
+    parsed = parse_metadata(tables.read("info_documents"))
+    return materialize(parsed.withColumn("body", F.expr("if(info IS NULL, body, NULL)")))
+
+
 def store_staged_metadata(tables: Warehouse) -> DataFrame:
     """Replace the staging CSV, and list the ids whose document has to be fetched (again)."""
     game_list, documents = tables.read_all("game_list", "info_documents")
@@ -85,9 +96,11 @@ def store_staged_metadata(tables: Warehouse) -> DataFrame:
     return staged
 
 
-def store_unreadable_metadata(tables: Warehouse) -> DataFrame:
+def store_unreadable_metadata(tables: Warehouse, documents: DataFrame | None = None) -> DataFrame:
     """Replace the quarantine of metadata documents by those that cannot be read."""
-    unreadable = parse_metadata(tables.read("info_documents")).where("info IS NULL")
+    if documents is None:
+        documents = tables.read("info_documents")
+    unreadable = parse_metadata(documents).where("info IS NULL")
     return tables.replace("metadata_quarantine", unreadable.select("game_id", "fetched_at", "body"))
 
 
@@ -125,9 +138,10 @@ def store_enriched_games(tables: Warehouse) -> DataFrame:
     return tables.replace("game_info", enriched.select("title", *others, "new.*"))
 
 
-def store_upserted_games(tables: Warehouse) -> DataFrame:
+def store_upserted_games(tables: Warehouse, documents: DataFrame | None = None) -> DataFrame:
     """Upsert the usable documents into the game table, and return it with each change_kind."""
-    stored, game_list, documents = tables.read_all("game_info", "game_list", "info_documents")
+    stored, game_list, landed = tables.read_all("game_info", "game_list", "info_documents")
+    documents = landed if documents is None else documents
     stored = stored.drop("has_release_date", "review_tier")
     incoming = type_games(keep_last_title(game_list), flatten_metadata(documents))
     merged = materialize(upsert(stored, incoming.select(*stored.columns), "game_id"))
@@ -135,9 +149,10 @@ def store_upserted_games(tables: Warehouse) -> DataFrame:
     return merged
 
 
-def store_upserted_tags(tables: Warehouse) -> DataFrame:
+def store_upserted_tags(tables: Warehouse, documents: DataFrame | None = None) -> DataFrame:
     """Replace the tags of the games that have a usable document."""
-    stored, game_list, documents = tables.read_all("game_tags", "game_list", "info_documents")
+    stored, game_list, landed = tables.read_all("game_tags", "game_list", "info_documents")
+    documents = landed if documents is None else documents
     games = type_games(game_list, flatten_metadata(documents))
     fetched = materialize(games.select("game_id", "title", "tags"))
     kept = stored.join(materialize(listed_ids(fetched)), "game_id", "left_anti")

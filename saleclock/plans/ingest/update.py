@@ -13,6 +13,7 @@ from saleclock.plans.ingest.history import (
     quarantined,
 )
 from saleclock.plans.ingest.metadata import (
+    parse_landed_metadata,
     store_unreadable_metadata,
     store_upserted_games,
     store_upserted_tags,
@@ -38,13 +39,16 @@ def update_core_tables(tables: Warehouse) -> None:
         tables.replace("history_quarantine", quarantined(checked))
         merge_into_log(tables, materialize(accepted_prices(checked)))
 
-    run_together(
-        tables.spark,
-        merge_prices,
-        lambda: store_upserted_games(tables),
-        lambda: store_upserted_tags(tables),
-        lambda: store_unreadable_metadata(tables),
-    )
+    def apply_metadata() -> None:
+        documents = parse_landed_metadata(tables)
+        run_together(
+            tables.spark,
+            lambda: store_upserted_games(tables, documents),
+            lambda: store_upserted_tags(tables, documents),
+            lambda: store_unreadable_metadata(tables, documents),
+        )
+
+    run_together(tables.spark, merge_prices, apply_metadata)
 
 
 def apply_collection_batch(

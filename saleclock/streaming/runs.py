@@ -4,15 +4,18 @@ A run is delivered as a folder of any number of files, and then announced by one
 stream follows the notices, so it never takes in part of a run.
 
 The report and the checks need only counts, extremes and flags of each game. Those of a run's new
-records are folded into the stored ones, so no game's past is sorted again.
+records are folded into the stored ones, so no game's past is sorted again. The stored records are
+read once per run, to find both the repeats and the clashes among its rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from saleclock.functions import known
 from saleclock.functions.times import instant_at
-from saleclock.operators.reshape import task_count
+from saleclock.operators.reshape import task_count, union_labelled
 from saleclock.plans.lifecycle.dimension import describe_games
 from saleclock.plans.lifecycle.publish import Analysis, tallied_activity
 from saleclock.plans.lifecycle.records import (
@@ -27,7 +30,7 @@ from saleclock.sources import filesystem
 from saleclock.sources.incremental import AppendTable
 from saleclock.sources.schemas import PARQUET_TABLES
 from saleclock.sources.warehouse import Warehouse, open_warehouse
-from saleclock.streaming.follower import Follower, price_events
+from saleclock.streaming.follower import BYTES_PER_BATCH, Follower, price_events
 
 _ACTIVITY = "run_activity"
 _REPORT_SCHEMA = (
@@ -65,10 +68,12 @@ class RunReports(Follower):
         self.reports = AppendTable(tables.commits(self.name), _REPORT_SCHEMA)
         self.notices = tables.path("run_notices")
         self._games: tuple[DataFrame, int] | None = None
+        self._cached_games = ExitStack()
 
     def prepare(self):
         """Land the runs after the last one that has landed, in one pass, and announce them."""
         self._games = None
+        self._cached_games.close()
         spark, landings = self.tables.spark, self.tables.commits("run_deliveries")
         new = self.tables.read(self.feed).withColumn("run", F.unix_micros("fetched_at"))
         if landed := self._deliveries():
@@ -98,6 +103,10 @@ class RunReports(Follower):
     def result(self):
         return self.reports.read()
 
+    def catch_up(self, bytes_per_batch=BYTES_PER_BATCH):
+        with self._cached_games:
+            return super().catch_up(bytes_per_batch)
+
     def _deliveries(self) -> dict[int, str]:
         """The folder of each landed run by its start in epoch microseconds, oldest first."""
         found = {
@@ -109,32 +118,31 @@ class RunReports(Follower):
         return dict(sorted(found.items()))
 
     def _described_games(self) -> tuple[DataFrame, int]:
-        """The listed games and the tasks that they fill, worked out once for each start."""
+        """The listed games and the tasks that they fill, laid out once for each start."""
         if self._games is None:
             games = describe_games(*self.tables.read_all("game_list", "game_info"))
             stored = materialize(games.select("game_id", "is_game", "reported_release_date"))
-            self._games = stored, task_count(self.tables.spark, _ROWS_PER_GAME * stored.count())
+            tasks = task_count(self.tables.spark, _ROWS_PER_GAME * stored.count())
+            keep = self._cached_games.enter_context(caching())
+            self._games = keep(stored.repartition(tasks, "game_id")), tasks
         return self._games
 
     def _take_in(self, number: int, run: int, folder: str) -> None:
         """Fold the run's new records into their games' activity. Storing that ends the run."""
         tables, spark = self.tables, self.tables.spark
         delivered = spark.read.schema(PARQUET_TABLES[self.feed]).parquet(folder)
-        new, delivered_rows, (listed, tasks) = run_together(
-            spark,
-            lambda: self.records.append_new(to_records(delivered), number),
-            delivered.count,
-            self._described_games,
-        )
+        records = to_records(delivered)
+        games, tasks = self._described_games()
 
         # Kept in the same partitions, the tables of games are joined and checked without a shuffle.
         with caching() as keep:
-            fresh, (earlier, late_records), new_records, games = run_together(
+            resumed = self.records.has_batch(number)
+            held = keep(self.records.read_at(records)) if number else None
+            new = self.records.append_new(records, number, held)
+            fresh, (earlier, late) = run_together(
                 spark,
                 lambda: tallied_activity(record_timeline(new), tables.read("game_info")),
-                lambda: self._look_back(new) if number else (None, 0),
-                new.count,
-                lambda: keep(listed.repartition(tasks, "game_id")),
+                lambda: self._look_back(new, held, resumed) if number else (None, new.limit(0)),
             )
             parts = fresh.select("game_id", *_FOLDS)
             if earlier is not None:
@@ -144,28 +152,41 @@ class RunReports(Follower):
             draft = tables.draft(_ACTIVITY, folded)
             activity = keep(draft.rows.repartition(tasks, "game_id"))
 
-            (end,) = activity.selectExpr("unix_micros(max(last_observed_at))").first()
-            analysis = Analysis(games, activity, instant_at(end), delivered_rows)
+            totals = _totals(activity, delivered=delivered, new=new, late=late)
+            analysis = Analysis(games, activity, instant_at(totals.end_micros), totals.delivered)
             summary = analysis.assessed_games()
             report = analysis.report(summary, published=not analysis.failures(games, summary))
             figures = {
                 "fetched_at": instant_at(run),
                 "delivered_rows": F.col("source_price_records"),
-                "new_records": F.lit(new_records),
-                "late_records": F.lit(late_records),
+                "new_records": F.lit(totals.new),
+                "late_records": F.lit(totals.late),
                 "checks_passed": F.col("published"),
             }
             self.reports.append(report.withColumns(figures), number)
         draft.publish()
 
-    def _look_back(self, new: DataFrame) -> tuple[DataFrame, int]:
-        """The stored activity with the clashes that new records cause, and how many are late."""
+    def _look_back(
+        self, new: DataFrame, held: DataFrame, resumed: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored activity with the clashes that new records cause, and those that are late.
+
+        A `resumed` run had stored its new records before the stop, so they are among those `held`.
+        """
         before = self.tables.read(_ACTIVITY)
         placed = new.join(before.select("game_id", "last_observed_at"), "game_id")
         overlapping = materialize(placed.where("observed_at <= last_observed_at"))
-        clashes = _clashes(self.records.read_at(overlapping))
-        late_records = overlapping.where("observed_at < last_observed_at").count()
-        return before.unionByName(clashes, allowMissingColumns=True), late_records
+        clashes = _clashes(held if resumed else held.unionByName(overlapping.select(*held.columns)))
+        late = overlapping.where("observed_at < last_observed_at")
+        return before.unionByName(clashes, allowMissingColumns=True), late
+
+
+def _totals(activity: DataFrame, **tables: DataFrame) -> Row:
+    """The number of rows in each table and the `end_micros` of the activity, from one aggregate."""
+    labels = union_labelled("name", {name: rows.select() for name, rows in tables.items()})
+    both = labels.unionByName(activity.select("last_observed_at"), allowMissingColumns=True)
+    counts = [f"count_if(name = '{name}') AS {name}" for name in tables]
+    return both.selectExpr(*counts, "unix_micros(max(last_observed_at)) AS end_micros").first()
 
 
 def _clashes(records: DataFrame) -> DataFrame:

@@ -3,10 +3,16 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from saleclock.sources.incremental import EventTable
 from saleclock.streaming import runs
 from tests.builders import game, listing, price, write_tables
-from tests.compare import assert_same_rows, defined_result
+from tests.compare import assert_same_rows, defined_result, tuples
+from tests.faults import stopping_before_commit
+
+GAMES = {"game_list": listing(*zip("AB", "ab")), "game_info": [game("a"), game("b")]}
+FIRST_RUN = [price(name, at, 10.0, 10.0, 0, fetched=50) for name in "ab" for at in (0, 9)]
 
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
@@ -25,3 +31,29 @@ def test_only_the_new_records_of_a_run_are_sorted(request, tmp_path, session):
         reports = runs.stream_run_reports(spark, data_dir)
     assert_same_rows(reports, defined_result("stream_run_reports", data_dir))
     assert [call.args[0].rows().count() for call in tallies.call_args_list] == [120, 1, 2]
+
+
+def test_one_read_of_the_stored_records_finds_repeats_and_clashes(strained_spark, tmp_path):
+    def gaps(fetched: int) -> list[dict]:
+        return 2 * [price(None, 1, 1.0, 1.0, 0, fetched), price("b", 2, None, 1.0, 0, fetched)]
+
+    clashing_pile = 30 * [price("a", 0, 5.0, 10.0, 50, fetched=60)]
+    unplaced = 2 * [price("b", None, 1.0, 1.0, 0, 50), price(None, 3, 1.0, 1.0, 0, 60)]
+    history = [*FIRST_RUN, *gaps(50), *gaps(60), *clashing_pile, *unplaced]
+    data_dir = write_tables(tmp_path, game_history=history, **GAMES)
+    with patch.object(EventTable, "read_at", autospec=True, side_effect=EventTable.read_at) as read:
+        reports = runs.stream_run_reports(strained_spark, data_dir)
+    figures = tuples(reports, "delivered_rows", "new_records", "late_records", "eligible_games")
+    assert figures == [(10, 7, 0, 2), (36, 2, 1, 1)]
+    assert read.call_count == 1
+
+
+def test_the_records_of_a_resumed_run_do_not_clash_with_themselves(spark, tmp_path, out_dir):
+    first = write_tables(tmp_path / "first", game_history=FIRST_RUN, **GAMES)
+    runs.stream_run_reports(spark, first, out_dir)
+    clashing, late = price("a", 0, 5.0, 10.0, 50, 60), price("b", 4, 5.0, 10.0, 50, 60)
+    second = write_tables(tmp_path / "second", game_history=[*FIRST_RUN, clashing, late], **GAMES)
+    with stopping_before_commit("run_reports"), pytest.raises(StreamingQueryException):
+        runs.stream_run_reports(spark, second, out_dir)
+    reports = runs.stream_run_reports(spark, second, out_dir)
+    assert_same_rows(reports, defined_result("stream_run_reports", second))
