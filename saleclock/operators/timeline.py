stream_run_reports: measure the skew of a run once

Symptom: Each run's records were scanned for skew twice, before and after their repeats were removed.
Evidence: In the code, both the comparison with the stored records and the timeline call measure_skew.
Fix: One measurement lays out both shuffles. New records are measured again only on resume or if repeats may be what made a game heavy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5695 -> 4088 s, shuffle 9.48 -> 8.42 GB, spill 0.00 -> 0.00 GB, read 43.98 -> 30.65 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 18166 -> 16056 s, shuffle 64.86 -> 68.55 GB, spill 2.64 -> 2.88 GB, read 392.65 -> 272.05 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 1678 -> 1040 MB; with hot keys, at 1 GB of input CPU 5427 -> 5125 s, shuffle 9.68 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 45.75 -> 32.52 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -46,17 +46,19 @@ class Timeline:
         only: DataFrame | None = None,
         counts: DataFrame | None = None,
         first_by: str | None = None,
+        skew: Skew | None = None,
     ) -> "Timeline":
         """Lay out the events that have a key and a time. This measures their skew at once.
 
         Events at one time are ordered by their other columns, from left to right, nulls last.
         `only` is a table of distinct keys to keep; `skew` and `end` still describe all events.
         `counts` is passed on to `measure_skew`. `first_by` names the last column if copies of one
-        event may differ in it; the copy with the lowest value is kept.
+        event may differ in it; the copy with the lowest value is kept. Given the `skew` of a log
+        that contains the events, nothing is measured, and `end` is that log's.
         """
         events = events.where(known(key, time))
         order = (time, *(name for name in events.columns if name not in (key, time)))
-        skew = measure_skew(events, key, time, counts)
+        skew = skew or measure_skew(events, key, time, counts)
 
         sliced = None
         if skew.heavy_keys:

@@ -17,6 +17,7 @@ from saleclock.functions.prices import (
     to_dollars,
 )
 from saleclock.functions.times import days_between
+from saleclock.operators.skew import Skew
 from saleclock.operators.timeline import Timeline
 from saleclock.operators.windows import Previous, RunningSum
 from saleclock.plans.lifecycle.dimension import listed_ids, release_dates
@@ -57,13 +58,13 @@ def prices_in_dollars() -> list[Column]:
     ]
 
 
-def record_timeline(records: DataFrame, **options: DataFrame | str | None) -> Timeline:
+def record_timeline(records: DataFrame, **options: DataFrame | Skew | str | None) -> Timeline:
     """Each game's distinct records in order, with their `record_status`. See `Timeline.of`."""
     return Timeline.of(records, "game_id", "observed_at", **options).transform(classify)
 
 
 def price_timeline(
-    history: DataFrame, first_by: str | None = None, **options: DataFrame
+    history: DataFrame, first_by: str | None = None, **options: DataFrame | Skew | None
 ) -> Timeline:
     records = to_records(history, first_by) if first_by else to_records(history)
     return record_timeline(records, first_by=first_by, **options)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from saleclock.functions import known
 from saleclock.functions.times import instant_at
 from saleclock.operators.reshape import task_count, union_labelled
+from saleclock.operators.skew import Skew, measure_skew
 from saleclock.plans.lifecycle.dimension import describe_games
 from saleclock.plans.lifecycle.publish import Analysis, tallied_activity
 from saleclock.plans.lifecycle.records import (
@@ -138,10 +139,10 @@ class RunReports(Follower):
         with caching() as keep:
             resumed = self.records.has_batch(number)
             held = keep(self.records.read_at(records)) if number else None
-            new = self.records.append_new(records, number, held)
+            new, skew = self._store_new(records, number, held)
             fresh, (earlier, late) = run_together(
                 spark,
-                lambda: tallied_activity(record_timeline(new), tables.read("game_info")),
+                lambda: tallied_activity(record_timeline(new, skew=skew), tables.read("game_info")),
                 lambda: self._look_back(new, held, resumed) if number else (None, new.limit(0)),
             )
             parts = fresh.select("game_id", *_FOLDS)
@@ -166,6 +167,20 @@ class RunReports(Follower):
             self.reports.append(report.withColumns(figures), number)
         draft.publish()
 
+    def _store_new(
+        self, records: DataFrame, number: int, held: DataFrame | None
+    ) -> tuple[DataFrame, Skew | None]:
+        """The run's new records as stored, and a skew that suits them if one has been measured."""
+        if self.records.has_batch(number):
+            return self.records.append_new(records, number), None
+        instant = ("game_id", "observed_at")
+        compared = records if held is None else records.unionByName(held)
+        skew = measure_skew(compared.where(known(*instant)), *instant)
+        new = self.records.append_new(records, number, held, skew)
+        # A game that is heavy only by its repeats needs no slices once they are gone.
+        may_be_lighter = skew.has_pile or (skew.heavy_keys and held is not None)
+        return new, None if may_be_lighter else skew
+
     def _look_back(
         self, new: DataFrame, held: DataFrame, resumed: bool
     ) -> tuple[DataFrame, DataFrame]:

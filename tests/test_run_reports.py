@@ -5,6 +5,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from saleclock.operators import instants, timeline
+from saleclock.operators.skew import measure_skew
 from saleclock.sources.incremental import EventTable
 from saleclock.streaming import runs
 from tests.builders import game, listing, price, write_tables
@@ -57,3 +59,17 @@ def test_the_records_of_a_resumed_run_do_not_clash_with_themselves(spark, tmp_pa
         runs.stream_run_reports(spark, second, out_dir)
     reports = runs.stream_run_reports(spark, second, out_dir)
     assert_same_rows(reports, defined_result("stream_run_reports", second))
+
+
+def test_one_measurement_lays_out_both_shuffles_of_a_run(spark, tmp_path):
+    gaps = 2 * [price(None, 1, 1.0, 1.0, 0, 60), price("b", None, 1.0, 1.0, 0, 50)]
+    repeated, late = price("a", 0, 10.0, 10.0, 0, 60), price("b", 4, 5.0, 10.0, 50, 60)
+    data_dir = write_tables(tmp_path, game_history=[*FIRST_RUN, *gaps, repeated, late], **GAMES)
+    with (
+        patch.object(instants, "measure_skew", wraps=measure_skew) as further,
+        patch.object(timeline, "measure_skew", further),
+    ):
+        reports = runs.stream_run_reports(spark, data_dir)
+    figures = tuples(reports, "delivered_rows", "new_records", "late_records")
+    assert figures == [(4, 2, 1), (6, 5, 0)]
+    assert not further.called
