@@ -6,9 +6,11 @@ batch, running them all again changes nothing that is already right.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saleclock.operators.skew import Skew
 from saleclock.plans.ingest.history import (
     accepted_prices,
     check_listed_documents,
+    measure_merge,
     merge_into_log,
     quarantined,
 )
@@ -27,17 +29,23 @@ from saleclock.session import run_together
 from saleclock.sources.warehouse import Warehouse, open_warehouse
 
 
-def update_core_tables(tables: Warehouse) -> None:
-    """Apply the landed batch to the four core tables, and quarantine its unusable documents."""
+def update_core_tables(tables: Warehouse) -> Skew:
+    """Apply the landed batch to the four core tables, and quarantine its unusable documents.
+
+    Returns the skew of the rows that the price log was merged from.
+    """
     tables.locate(*LANDED_TABLES, *CORE_TABLES)
     store_titles(tables)
     store_mapping(tables)
 
-    def merge_prices() -> None:
+    def merge_prices() -> Skew:
         documents, game_list = tables.read_all("history_documents", "game_list")
         checked = materialize(check_listed_documents(documents, game_list))
         tables.replace("history_quarantine", quarantined(checked))
-        merge_into_log(tables, materialize(accepted_prices(checked)))
+        prices = materialize(accepted_prices(checked))
+        skew = measure_merge(tables.read("game_history"), prices)
+        merge_into_log(tables, prices, skew)
+        return skew
 
     def apply_metadata() -> None:
         documents = parse_landed_metadata(tables)
@@ -48,7 +56,8 @@ def update_core_tables(tables: Warehouse) -> None:
             lambda: store_unreadable_metadata(tables, documents),
         )
 
-    run_together(tables.spark, merge_prices, apply_metadata)
+    skew, _ = run_together(tables.spark, merge_prices, apply_metadata)
+    return skew
 
 
 def apply_collection_batch(
@@ -60,8 +69,9 @@ def apply_collection_batch(
     and listed in `unlisted_price_ids`. Returns the main figures of every listed game.
     """
     tables = open_warehouse(spark, data_dir, out_dir)
-    update_core_tables(tables)
-    build = republish_listed_games(tables)
+    skew = update_core_tables(tables)
+    # The merge removes a pile of copies, and a layout made for one would shuffle needlessly.
+    build = republish_listed_games(tables, None if skew.has_pile else skew)
     return (
         build.dimension.select("game_id", "steam_review_score", "tags")
         .join(build.summary, "game_id")

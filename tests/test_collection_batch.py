@@ -4,9 +4,9 @@ from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
-from saleclock.operators import instants, skew
+from saleclock.operators import instants, skew, timeline
 from saleclock.plans.ingest import history, metadata
-from saleclock.plans.ingest.update import update_core_tables
+from saleclock.plans.ingest.update import apply_collection_batch, update_core_tables
 from saleclock.sources.warehouse import open_warehouse, read_table
 from tests.builders import day, document, game, info_body, listing, price, table, write_tables
 from tests.compare import physical_plan, tuples
@@ -53,3 +53,16 @@ def test_metadata_is_parsed_once_for_games_tags_and_quarantine(spark, tmp_path):
     quarantine = tuples(tables.read("metadata_quarantine"), "game_id", "body")
     assert quarantine == [("b", '{"type": '), ("c", None), ("notes.txt", "no JSON")]
     assert parses.call_count == 1
+
+
+def test_the_first_analysis_is_laid_out_as_the_merge_was(strained_spark, tmp_path):
+    heavy = [price("a", at, 10.0, 10.0, 0) for at in range(20)]
+    odd = [price("b", 0, None, 1.0, 0), price("b", None, 1.0, 1.0, 0), price(None, 30, 1.0, 1.0, 0)]
+    unlisted = [price("z", 40, 1.0, 1.0, 0)]
+    games = {"game_list": listing(*zip("AB", "ab")), "game_info": [game("a"), game("b")]}
+    data_dir = write_tables(tmp_path, game_history=heavy + 2 * odd + unlisted, **games)
+    with patch.object(timeline, "measure_skew", wraps=skew.measure_skew) as further:
+        applied = apply_collection_batch(strained_spark, data_dir)
+    figures = tuples(applied, "game_id", "price_record_count", "followup_days")
+    assert figures == [("a", 20, 19), ("b", 1, 19)]
+    assert not further.called
